@@ -1,0 +1,70 @@
+"""Task-side reading of one budget CSV, whole or by byte range.
+
+Spark's CSV source matches columns by position and mends broken rows one at a time. Budget
+files each bring their own header and are to be rejected whole when broken, so they are parsed
+here, strictly, and handed to Spark as text.
+"""
+
+import csv
+import io
+import re
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+from outturn.sources.locations import arrow_location
+
+COLUMNS = ("id", "year", "month", "department", "category", "budget_eur", "version")
+
+# What a broken file raises. Failures of the storage itself are not listed: they fail the task.
+DAMAGE = (csv.Error, UnicodeDecodeError)
+
+# The longest start of a text that leaves no quoted field open. A quote opens a field only at
+# the field's start; anywhere else it is an ordinary character.
+_OUTSIDE_QUOTES = re.compile(rb'(?:[^"]++|(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])")*+')
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+
+
+def plan_slices(uri: str, size: int, slice_bytes: int) -> list[tuple[int, int]]:
+    """Byte ranges of about `slice_bytes` that each start at a record. Only quotes are examined."""
+    cuts, in_quotes = [0], False
+    with _open(uri) as file:
+        if file.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
+            file.seek(0)
+        while block := file.read(slice_bytes) + file.readline():
+            block = b'"' + block if in_quotes else block
+            in_quotes = b'"' in block and _OUTSIDE_QUOTES.match(block).end() < len(block)
+            if not in_quotes and file.tell() < size:
+                cuts.append(file.tell())
+    return list(pairwise([*cuts, size]))
+
+
+def read_slice(uri: str, bounds: tuple[int, int] | None) -> Iterator[list[str | None]]:
+    """Yield the header, then the data rows within `bounds`, with None for each empty field."""
+    csv.field_size_limit(sys.maxsize)
+    start, end = bounds or (0, None)
+    with _open(uri) as file:
+        file.seek(start)
+        content = file.read() if end is None else file.read(end - start)
+    records = _records(io.BytesIO(content), at_file_start=start == 0)
+    header = next(records, []) if start == 0 else _header(uri)
+    yield header
+    for record in records:
+        if len(record) > len(header):
+            raise csv.Error(f"a row has {len(record)} fields but the header has {len(header)}")
+        yield [field or None for field in record] + [None] * (len(header) - len(record))
+
+
+def _open(uri: str) -> io.BufferedReader:
+    system, path = arrow_location(uri)
+    return io.BufferedReader(system.open_input_file(path))
+
+
+def _header(uri: str) -> list[str]:
+    with _open(uri) as file:
+        return next(_records(file, at_file_start=True), [])
+
+
+def _records(content: io.BufferedIOBase, at_file_start: bool) -> Iterator[list[str]]:
+    text = io.TextIOWrapper(content, "utf-8-sig" if at_file_start else "utf-8", newline="")
+    return filter(None, csv.reader(text, strict=True))
