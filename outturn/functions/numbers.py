@@ -3,8 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's own cast is too generous for money: it accepts 'NaN', '15d' and hexadecimal floats.
-DECIMAL_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# Spark's own cast is too generous for money: it accepts 'NaN', '15d' and hexadecimal floats. Once
+# these characters are ruled out, it accepts exactly the decimal numbers.
+NOT_IN_A_DECIMAL = "[^-+.0-9eE ]"
 INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
 VERSION_PATTERN = r"\A[vV][0-9]{1,9}\z"
 
@@ -20,7 +21,7 @@ def finite(number: str) -> Column:
 def parse_decimal(text: str) -> Column:
     """The value of text such as ' 45.10 ', '.75' or '1.25e3'; null for '87,5', 'n/a' or '1e999'."""
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{DECIMAL_PATTERN}'
+        f"""CASE WHEN {text} NOT RLIKE '{NOT_IN_A_DECIMAL}'
                   AND abs(try_cast({text} AS double)) < {_INFINITY}
                  THEN try_cast({text} AS double) END"""
     )

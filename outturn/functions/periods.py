@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from outturn.functions.dates import date_attribute
 
 YEAR_PATTERN = r"\A[1-9][0-9]{3}\z"
-MONTH_PATTERN = r"\A(?:0?[1-9]|1[0-2])\z"
+MONTH_SPELLINGS = (*(f"{month:02d}" for month in range(1, 13)), *"123456789")
 
 
 def period_end(year: str = "year", month: str = "month") -> Column:
@@ -17,7 +17,7 @@ def period_end(year: str = "year", month: str = "month") -> Column:
     """
     return F.expr(
         f"""CASE WHEN string({year}) RLIKE r'{YEAR_PATTERN}'
-                  AND string({month}) RLIKE r'{MONTH_PATTERN}'
+                  AND string({month}) IN {MONTH_SPELLINGS}
                  THEN last_day(make_date(int({year}), int({month}), 1)) END"""
     )
 

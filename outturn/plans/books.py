@@ -72,6 +72,11 @@ class Books:
             self._read("project_aliases", schemas.PROJECT_ALIASES),
         )
 
+    def validate(self) -> None:
+        """Fail if the registry, the aliases or the pinned rates list a key twice."""
+        self.projects.validate()
+        schemas.require_unique("pinned_rates", self.pinned_rates, "currency")
+
     def stored(self, name: str) -> StoredTable:
         """The table `name` in the output folder."""
         return StoredTable(self.spark, f"{self.out_dir}/{name}")

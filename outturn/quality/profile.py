@@ -1,8 +1,8 @@
 """A first look at a table: what its columns hold, and how it begins and ends."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outturn.operators.joins import spread_join
@@ -10,46 +10,34 @@ from outturn.operators.rows import stack, stack_tagged
 from outturn.plans.gold import LINE
 
 
-def profile_columns(rows: DataFrame, weight: str | None = None, distinct: bool = True) -> DataFrame:
-    """One row per column: its type, the row count, null counts and exact `distinct_count`.
+def count_missing(rows: DataFrame) -> DataFrame:
+    """`null_count` per column, in one pass that shuffles a single row per task."""
+    counts = rows.selectExpr(*[f"count_if(`{name}` IS NULL) AS `{name}`" for name in rows.columns])
+    return counts.unpivot([], None, "column_name", "null_count")
 
-    `weight` names a column that says how many rows each row stands for. Without `distinct` the
-    profile is a single pass that shuffles one row per task.
-    """
-    copies = weight or "1"
-    described = [
-        f"""named_struct(
-            'column_name', '{name}', 'data_type', '{data_type}',
-            'non_null_count', coalesce(sum(nvl2(`{name}`, {copies}, 0)), 0),
-            'distinct_count', {f"count(DISTINCT `{name}`)" if distinct else "bigint(NULL)"})"""
-        for name, data_type in rows.dtypes
-        if name != weight
-    ]
-    summary = rows.selectExpr(
-        f"coalesce(sum({copies}), 0) AS row_count", f"array({', '.join(described)}) AS described"
-    )
-    return summary.selectExpr("row_count", "inline(described)").selectExpr(
-        "column_name",
-        "data_type",
-        "row_count",
-        "non_null_count",
-        "row_count - non_null_count AS null_count",
-        *(["distinct_count"] if distinct else []),
-    )
+
+def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
+    """One row per column: its type, the row count, null counts and exact `distinct_count`."""
+    return _profiles(rows, rows.dtypes, {table_name: "1L"})
 
 
-def profile_gold(budget: DataFrame, expenses: DataFrame) -> DataFrame:
-    """The profile that gold would have, without forming its pairs.
+def profile_layers(budget: DataFrame, expenses: DataFrame) -> DataFrame:
+    """`profile_columns` of both silver tables and of gold, without forming gold's pairs.
 
-    A silver row appears in gold once per partner, so each side is profiled with the other
-    side's rows per line as its weight.
+    A silver row appears in gold once per partner, so counting each side's values a second time,
+    weighted by the other side's rows on the line, gives gold's figures in the same pass.
     """
 
-    def with_partners(side: DataFrame, other: DataFrame) -> DataFrame:
-        return spread_join(side, other.groupBy(*LINE).agg(F.expr("count(*) AS partners")), LINE)
+    def profile_side(name: str, side: DataFrame, other: DataFrame) -> DataFrame:
+        partners = other.groupBy(*LINE).agg(F.expr("count(*) AS partners"))
+        weighted = spread_join(side, partners, LINE, "left")
+        return _profiles(weighted, side.dtypes, {name: "1L", "gold": "partners"})
 
-    sides = [with_partners(budget, expenses), with_partners(expenses, budget).drop(*LINE)]
-    return stack(profile_columns(side, weight="partners") for side in sides)
+    expense_side = profile_side("silver_expenses", expenses, budget)
+    listed_twice = f"table_name = 'gold' AND column_name IN {LINE}"
+    return profile_side("silver_budget", budget, expenses).unionByName(
+        expense_side.where(f"NOT ({listed_twice})")
+    )
 
 
 def first_and_last(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
@@ -58,7 +46,7 @@ def first_and_last(rows: DataFrame, order_by: Sequence[str], count: int = 5) ->
     Nulls sort last. Each task keeps only its own best rows, so the table is never sorted.
     """
 
-    def edge(direction) -> DataFrame:
+    def edge(direction: Callable[[Column], Column]) -> DataFrame:
         order = [direction(F.expr(expression)) for expression in order_by]
         steps_inward = F.row_number().over(Window.orderBy(*order)).cast("bigint")
         return rows.orderBy(*order).limit(count).select(steps_inward.alias("row_position"), "*")
@@ -66,3 +54,45 @@ def first_and_last(rows: DataFrame, order_by: Sequence[str], count: int = 5) ->
     from_the_start = rows.selectExpr("count(*) + 1").scalar() - F.col("row_position")
     tail = edge(F.desc_nulls_first).withColumn("row_position", from_the_start)
     return stack_tagged("edge", {"head": edge(F.asc_nulls_last), "tail": tail})
+
+
+def _profiles(
+    rows: DataFrame, columns: Sequence[tuple[str, str]], weights: Mapping[str, str]
+) -> DataFrame:
+    """Profile `columns` once per table in `weights`, which says how often a row occurs in each."""
+    # Cells are unpivoted into one slot per data type, so that they compare as values, not as text.
+    types = dict.fromkeys(data_type for _, data_type in columns)
+    slots = [f"value_{number}" for number in range(len(types))]
+    cells = [
+        ", ".join([str(position), *[f"`{name}`" if own == slot else "NULL" for slot in types]])
+        for position, (name, own) in enumerate(columns)
+    ]
+    unpivoted = f"stack({len(columns)}, {', '.join(cells)}) AS (position, {', '.join(slots)})"
+    copies = ", ".join(f"'{table}', sum({weight})" for table, weight in weights.items())
+    values = (
+        rows.selectExpr("*", unpivoted)
+        .groupBy("position", *slots)
+        .agg(F.expr(f"map({copies}) AS per_table"))
+        .selectExpr(
+            "position",
+            f"{' OR '.join(f'{slot} IS NOT NULL' for slot in slots)} AS is_filled",
+            "explode(per_table) AS (table_name, copies)",
+        )
+    )
+    listed_even_if_empty = rows.sparkSession.range(len(columns), numPartitions=1).select(
+        F.expr("int(id) AS position"), F.explode(F.lit(list(weights))).alias("table_name")
+    )
+    names, data_types = (F.lit(list(listing)) for listing in zip(*columns, strict=True))
+    return (
+        stack([values, listed_even_if_empty])
+        .groupBy("table_name", "position")
+        .agg(
+            F.get(names, "position").alias("column_name"),
+            F.get(data_types, "position").alias("data_type"),
+            F.expr("coalesce(sum(copies), 0) AS row_count"),
+            F.expr("coalesce(sum(copies) FILTER (WHERE is_filled), 0) AS non_null_count"),
+            F.expr("coalesce(sum(copies) FILTER (WHERE NOT is_filled), 0) AS null_count"),
+            F.expr("count(copies) FILTER (WHERE is_filled) AS distinct_count"),
+        )
+        .drop("position")
+    )

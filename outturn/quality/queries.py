@@ -12,14 +12,7 @@ from outturn.quality.quarantine import quarantine_rows
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values and exact cardinality of each silver and gold column."""
-    books = Books(spark, data_dir)
-    budget, expenses = books.budget(), books.expenses()
-    profiles = {
-        "silver_budget": profile.profile_columns(budget),
-        "silver_expenses": profile.profile_columns(expenses),
-        "gold": profile.profile_gold(budget, expenses),
-    }
-    return stack_tagged("table_name", profiles)
+    return profile.profile_layers(*Books(spark, data_dir).silver())
 
 
 def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:

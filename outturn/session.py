@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 import outturn
@@ -17,21 +17,34 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ledgers compress to about ten bytes a row, so even a few megabytes are worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Jobs share their cleaning steps, and so their generated code: keep it and load it directly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("outturn")
+    """Start a session with `settings`, and with the library's defaults where nothing else is set.
+
+    Leave `master` out under spark-submit, whose own options then win over the defaults.
+    """
+    chosen = SparkConf().setAll(list((settings or {}).items()))
     if master is not None:
-        builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+        chosen.setMaster(master)
+    # What spark-submit and spark-defaults.conf have set is only visible once the JVM is up.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
+    for name, value in DEFAULT_SETTINGS.items():
+        conf.setIfMissing(name, value)
+    return SparkSession.builder.config(conf=conf).appName("outturn").getOrCreate()
 
 
 def ship_with_tasks() -> None:

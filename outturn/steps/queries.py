@@ -18,7 +18,7 @@ from outturn.plans.books import Books
 from outturn.plans.gold import LINE, pair
 from outturn.plans.long_fact import date_span, spanned_months, tagged_records
 from outturn.plans.publish import GOLD_LAYOUT
-from outturn.quality.profile import profile_columns
+from outturn.quality.profile import count_missing, profile_columns
 from outturn.rates.conversion import with_rate
 from outturn.sources.folder import deliveries_among
 from outturn.storage.csv_export import read_csv, write_csv
@@ -262,12 +262,14 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per column of the silver tables, without the cost of a full profile."""
-    return _silver_profile(spark, data_dir, "null_count")
+    tables = _silver(spark, data_dir)
+    return stack_tagged("table_name", {name: count_missing(rows) for name, rows in tables.items()})
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of distinct non-null values per column of the silver tables."""
-    return _silver_profile(spark, data_dir, "distinct_count")
+    profiles = stack(profile_columns(rows, name) for name, rows in _silver(spark, data_dir).items())
+    return profiles.select("table_name", "column_name", "distinct_count")
 
 
 # Pairing and modelling
@@ -309,11 +311,3 @@ def _calendar(spark: SparkSession, data_dir: str, **attributes: str) -> DataFram
 def _silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     books = Books(spark, data_dir)
     return {"silver_budget": books.budget(), "silver_expenses": books.expenses()}
-
-
-def _silver_profile(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
-    profiles = {
-        name: profile_columns(rows, distinct=measure == "distinct_count")
-        for name, rows in _silver(spark, data_dir).items()
-    }
-    return stack_tagged("table_name", profiles).select("table_name", "column_name", measure)

@@ -104,11 +104,12 @@ class StoredTable:
     def replace_parts(self, rows: DataFrame, part_of: Column, outdated: Iterable[str]) -> None:
         """Swap the `outdated` parts for `rows`, each filed under the part name `part_of`.
 
-        Other parts are neither read nor written. Part names must be fit for folder names. Rows
-        are rebalanced first, so a part that holds much of the table is written by many tasks.
+        Other parts are neither read nor written. Every task files its own rows, which needs no
+        shuffle and keeps a part that holds much of the table spread over many tasks. So parts
+        should be few, and their names fit for folders.
         """
         folder = f"data/{uuid.uuid4().hex}"
-        filed = rows.withColumn(_PART_COLUMN, part_of).hint("rebalance", _PART_COLUMN)
+        filed = rows.withColumn(_PART_COLUMN, part_of)
         write_new_folder(filed, f"{self.path}/{folder}", [_PART_COLUMN])
         parts = self._folders()
         for part in outdated:

@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from outturn import schemas
+from outturn.plans.projects import Projects
 from outturn.session import build_session, scoped_settings
+from tests import odd_rows
+from tests.delivered_files import ODD_FILES
+from tests.support import table, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +20,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
@@ -29,6 +35,40 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_tables(data_root, tmp_path_factory) -> Path:
+    """The smallest sample tables, with every odd row and file of the tests added."""
+    return write_tables(
+        tmp_path_factory.mktemp("odd"),
+        on_top_of=data_root / "sf0.001",
+        budget_rows=odd_rows.BUDGET_ROWS,
+        expense_rows=odd_rows.EXPENSE_ROWS,
+        landing_files=[(name, odd_rows.USUAL, content) for name, content in ODD_FILES.items()],
+        pinned_rates=odd_rows.PINNED_RATES,
+        project_aliases=odd_rows.ALIASES,
+        project_registry=odd_rows.REGISTRY,
+        rate_responses=odd_rows.RATE_RESPONSES,
+    )
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def projects(spark) -> Projects:
+    return Projects(
+        table(spark, schemas.PROJECT_REGISTRY, odd_rows.REGISTRY),
+        table(spark, schemas.PROJECT_ALIASES, odd_rows.ALIASES),
+    )
+
+
+@pytest.fixture(scope="session")
+def rates(spark):
+    return table(spark, schemas.PINNED_RATES, odd_rows.PINNED_RATES)
+
+
 @pytest.fixture
 def as_if_large(spark):
     """No input counts as small, so operators take the plans they would take on a cluster."""

@@ -1,26 +1,28 @@
 """Building small tables, and comparing results with what is expected."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from outturn import schemas
 from outturn.catalog import statement
 
-INPUT_TABLES = (
-    "budget_rows",
-    "expense_rows",
-    "landing_files",
-    "pinned_rates",
-    "project_aliases",
-    "project_registry",
-    "rate_responses",
-)
+INPUT_TABLES = {
+    "budget_rows": schemas.BUDGET_ROWS,
+    "expense_rows": schemas.EXPENSE_ROWS,
+    "landing_files": schemas.LANDING_FILES,
+    "pinned_rates": schemas.PINNED_RATES,
+    "project_aliases": schemas.PROJECT_ALIASES,
+    "project_registry": schemas.PROJECT_REGISTRY,
+    "rate_responses": schemas.RATE_RESPONSES,
+}
 
 
 def arrow_table(layout: StructType, rows: Iterable[tuple]) -> pa.Table:
@@ -34,6 +36,26 @@ def table(spark: SparkSession, layout: StructType | str, rows: Iterable[tuple])
     return spark.createDataFrame(arrow_table(layout, rows), layout)
 
 
+def write_tables(folder: Path, on_top_of: Path | None = None, **rows: Iterable[tuple]) -> Path:
+    """Write all input tables to `folder`: the given rows, after those of another folder if named."""
+    folder.mkdir(exist_ok=True)
+    for name, layout in INPUT_TABLES.items():
+        parts = [arrow_table(layout, rows.get(name, ()))]
+        if on_top_of is not None:
+            parts.insert(0, pq.read_table(on_top_of / f"{name}.parquet").cast(parts[0].schema))
+        pq.write_table(pa.concat_tables(parts), folder / f"{name}.parquet")
+    return folder
+
+
+def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
+    """Put delivered files into `folder`, and return its path."""
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples. Timestamps come back as instants, whatever the session's zone."""
     arrow = result if isinstance(result, pa.Table) else result.toArrow()
@@ -43,7 +65,6 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over the input tables in `folder`."""
     with duckdb.connect() as database:
-        database.execute("SET TimeZone = 'UTC'")
         for name in INPUT_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return database.execute(sql).to_arrow_table()
