@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +14,14 @@ from outturn.plans.layered import STAGES, LayeredRun
 from outturn.plans.publish import publish_folder, published_row_counts, remodel_gold_csv
 from outturn.plans.silver import revalue_layer
 from outturn.rates.responses import newest_rates
-from outturn.schemas import SchemaError, require_unique
-from outturn.session import build_session
+from outturn.schemas import EXPENSE_ROWS, SchemaError, require_unique
+from outturn.session import build_session, scoped_settings
+from outturn.sources.rate_service import fetch_responses
 from outturn.storage.csv_export import write_csv
 from outturn.storage.stored_table import StoredTable
-from outturn.streaming.landing import ingest_as_files_land
-from outturn.streaming.runtime import StreamJob
+from outturn.streaming import landing, ledger, monitors
+from outturn.streaming.alerts import alert_on_overspending
+from outturn.streaming.runtime import StreamJob, read_inbox
 
 log = logging.getLogger("outturn")
 
@@ -26,6 +29,7 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "folder of <project>_budget.csv and <project>.db"},
     "--tables": {"required": True, "help": "folder of the Parquet input tables"},
     "--out": {"required": True, "help": "folder for the results"},
+    "--every": {"help": "keep running and look this often, such as '1 minute'"},
     "--rates": {
         "choices": ("newest", "pinned"),
         "default": "newest",
@@ -75,12 +79,38 @@ def _revalue(args: argparse.Namespace) -> None:
     revalue_layer(StoredTable(books.spark, args.layer), _rates(books, args))
 
 
+def _fetch(args: argparse.Namespace) -> None:
+    """Ask the rate service about every registry currency, and add its answers to rate_responses."""
+    books = _books(args)
+    url = Path(args.url_file).read_text(encoding="utf-8").strip()
+    responses = fetch_responses(books.projects.registry, url)
+    responses.write.mode("append").parquet(books.path("rate_responses"))
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Ingest the files that have landed since the last time into bronze."""
     books = _books(args)
-    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job = StreamJob(books.spark, args.out, trigger)
-    ingest_as_files_land(job, args.landing, books.projects).awaitTermination()
+    with scoped_settings(books.spark, landing.many_small_files(books.spark)):
+        landing.ingest_as_files_land(_job(args), args.landing, books.projects).awaitTermination()
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Run a streaming job on the ledger rows that have reached an inbox since the last time."""
+    books, job = _books(args), _job(args)
+    rows, projects = read_inbox(books.spark, args.inbox, EXPENSE_ROWS), books.projects
+    match args.name:
+        case "silver":
+            query = ledger.append_silver_expenses(job, rows, projects, _rates(books, args))
+        case "dedup":
+            query = ledger.drop_resent_rows(job, rows)
+        case "deliveries":
+            query = monitors.monitor_deliveries(job, rows, projects)
+        case "spending":
+            budgets = monitors.monthly_budgets(books.budget())
+            query = monitors.monitor_spending(job, rows, budgets, projects, _rates(books, args))
+        case "alerts":
+            query = alert_on_overspending(job, rows, books.budget(), projects, _rates(books, args))
+    query.awaitTermination()
 
 
 def _query(args: argparse.Namespace) -> None:
@@ -114,6 +144,11 @@ def _books(args: argparse.Namespace) -> Books:
     return books
 
 
+def _job(args: argparse.Namespace) -> StreamJob:
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    return StreamJob(_session(), args.out, trigger)
+
+
 def _rates(books: Books, args: argparse.Namespace) -> DataFrame:
     if args.rates == "newest":
         return newest_rates(books.rate_responses)
@@ -145,8 +180,18 @@ def _parser() -> argparse.ArgumentParser:
     revalue = add(_revalue, "--tables", "--rates")
     revalue.add_argument("--layer", required=True, help="the stored silver_expenses table")
 
-    watch = add(_watch, "--landing", "--tables", "--out")
-    watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    fetch = add(_fetch, "--tables")
+    fetch.add_argument(
+        "--url-file",
+        required=True,
+        help="file with the service's address, its key included and {currency} for the code",
+    )
+
+    add(_watch, "--landing", "--tables", "--out", "--every")
+
+    stream = add(_stream, "--tables", "--out", "--rates", "--every")
+    stream.add_argument("name", choices=("silver", "dedup", "deliveries", "spending", "alerts"))
+    stream.add_argument("--inbox", required=True, help="folder in which Parquet ledger rows arrive")
 
     query = add(_query, "--tables", "--out")
     query.add_argument("name", choices=all_queries(), metavar="name", help="see `outturn list`")

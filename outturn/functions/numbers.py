@@ -9,22 +9,20 @@ NOT_IN_A_DECIMAL = "[^-+.0-9eE ]"
 INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
 VERSION_PATTERN = r"\A[vV][0-9]{1,9}\z"
 
-# Spark orders NaN above infinity, so one comparison with this rules out both.
-_INFINITY = "double('Infinity')"
+# The remainder by infinity leaves a finite number exactly as it is and makes the others NaN.
+# Unlike a range check it names the number only once, so text is not parsed twice.
+_IF_FINITE = "nanvl({} % double('Infinity'), NULL)"
 
 
 def finite(number: str) -> Column:
     """The number as a double, or null for NaN and the infinities."""
-    return F.expr(f"CASE WHEN abs(double({number})) < {_INFINITY} THEN double({number}) END")
+    return F.expr(_IF_FINITE.format(f"double({number})"))
 
 
 def parse_decimal(text: str) -> Column:
     """The value of text such as ' 45.10 ', '.75' or '1.25e3'; null for '87,5', 'n/a' or '1e999'."""
-    return F.expr(
-        f"""CASE WHEN {text} NOT RLIKE '{NOT_IN_A_DECIMAL}'
-                  AND abs(try_cast({text} AS double)) < {_INFINITY}
-                 THEN try_cast({text} AS double) END"""
-    )
+    value = _IF_FINITE.format(f"try_cast({text} AS double)")
+    return F.expr(f"CASE WHEN {text} NOT RLIKE '{NOT_IN_A_DECIMAL}' THEN {value} END")
 
 
 def parse_integer(text: str) -> Column:

@@ -8,6 +8,9 @@ from outturn.functions.dates import date_attribute
 YEAR_PATTERN = r"\A[1-9][0-9]{3}\z"
 MONTH_SPELLINGS = (*(f"{month:02d}" for month in range(1, 13)), *"123456789")
 
+# SQL for the UTC day of the timestamp `{}`. A plain cast would use the session's time zone.
+UTC_DATE = "date_from_unix_date(int(floor(unix_seconds({}) / 86400)))"
+
 
 def period_end(year: str = "year", month: str = "month") -> Column:
     """The last day of the delivered year and month, or null if they are not a valid period.
@@ -54,7 +57,7 @@ def month_ends(first: str, last: str) -> Column:
 
 def utc_date(instant: str) -> Column:
     """The UTC day of a timestamp."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+    return F.expr(UTC_DATE.format(instant))
 
 
 def days_after(day: str, instant: str) -> Column:
@@ -62,6 +65,15 @@ def days_after(day: str, instant: str) -> Column:
     return F.datediff(utc_date(instant), day)
 
 
+def arrival_position(instant: str = "received_at", row_id: str = "id") -> Column:
+    """One number that orders rows by a timestamp and then by a 64-bit id, null ids last.
+
+    Spark can take the least of a number by hashing, where a pair of values would need a sort.
+    """
+    micros = f"cast(unix_micros({instant}) AS decimal(18))"
+    return F.expr(f"{micros} * {2**64 + 1} + coalesce({row_id}, {2**63})")
+
+
 def quarter_name(day: str) -> Column:
     """'2024-Q3', or 'undated' for null: the name under which stored tables file a period's rows."""
     return F.coalesce(date_attribute(day, "year_quarter"), F.lit("undated"))

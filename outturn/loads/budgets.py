@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.functions.numbers import version_number
-from outturn.functions.periods import quarter_name
+from outturn.functions.periods import days_after
 from outturn.loads.upsert import upsert
-from outturn.operators.ordering import with_preceding
+from outturn.operators.ordering import Groups, in_groups
 from outturn.operators.rows import greatest_per_key
 from outturn.storage.stored_table import StoredTable
 
@@ -24,9 +24,9 @@ def budget_in_force(budget: DataFrame) -> DataFrame:
     return greatest_per_key(_versions(budget, "country"), _LINE, _PRECEDENCE)
 
 
-def merge_budget_load(table: StoredTable, budget: DataFrame) -> None:
-    """Merge one load into the stored lines in force, rewriting only the quarters it covers."""
-    upsert(table, _versions(budget), _LINE, _PRECEDENCE, quarter_name("date"))
+def merge_budget_load(table: StoredTable, load: str, budget: DataFrame) -> None:
+    """Merge one load into the stored lines in force, rewriting only the years it covers."""
+    upsert(table, load, _versions(budget), _LINE, _PRECEDENCE, part_of=F.year("date"))
 
 
 def budget_history(budget: DataFrame) -> DataFrame:
@@ -35,17 +35,42 @@ def budget_history(budget: DataFrame) -> DataFrame:
     An arrival opens an interval only if it outranks all earlier ones and changes something, so
     repeats and late lower versions leave no trace.
     """
-    arrivals = greatest_per_key(_versions(budget), [*_LINE, "received_at"], _PRECEDENCE)
+    return in_groups(_versions(budget), _LINE, _intervals)
+
+
+def revisions_after_month_end(budget: DataFrame) -> DataFrame:
+    """Project-months whose budget in force is not the one that stood when the month ended.
+
+    Raising a budget after the fact makes an overspend disappear from the reports.
+    """
+    standing = f"max(struct({', '.join(_PRECEDENCE)}))"
+    lines = (
+        _versions(budget)
+        .withColumn("delay", days_after("date", "received_at"))
+        .groupBy(*_LINE)
+        .agg(F.expr(f"{standing} FILTER (WHERE delay <= 0) AS old"), F.expr(f"{standing} AS new"))
+    )
+    months = lines.groupBy("project_id", "date").agg(
+        F.expr("count_if(new.budget_eur IS DISTINCT FROM old.budget_eur) AS revised_lines"),
+        F.expr("coalesce(sum(old.budget_eur), 0D) AS month_end_budget_eur"),
+        F.expr("coalesce(sum(new.budget_eur), 0D) AS current_budget_eur"),
+    )
+    revised = months.where("revised_lines > 0")
+    return revised.selectExpr("*", "current_budget_eur - month_end_budget_eur AS revision_eur")
+
+
+def _intervals(versions: DataFrame, lines: Groups) -> DataFrame:
+    arrivals = greatest_per_key(versions, [*_LINE, "received_at"], _PRECEDENCE)
     standing = ("max", f"struct({', '.join(_PRECEDENCE)})")
-    changes = with_preceding(arrivals, _LINE, ["received_at"], standing=standing).where(
+    changes = lines.with_preceding(arrivals, ["received_at"], standing=standing).where(
         """standing IS NULL
            OR version_number > standing.version_number
            OR version_number = standing.version_number
               AND budget_eur IS DISTINCT FROM standing.budget_eur"""
     )
     newest_first = [F.desc("received_at")]
-    intervals = with_preceding(
-        changes.drop("standing"), _LINE, newest_first, valid_to=("min", "received_at")
+    intervals = lines.with_preceding(
+        changes.drop("standing"), newest_first, valid_to=("min", "received_at")
     )
     return intervals.selectExpr(
         *_LINE,
@@ -58,6 +83,5 @@ def budget_history(budget: DataFrame) -> DataFrame:
 
 
 def _versions(budget: DataFrame, *keep: str) -> DataFrame:
-    return budget.where("date IS NOT NULL").select(
-        *_LINE, version_number("version").alias("version_number"), "budget_eur", "received_at", *keep
-    )
+    number = version_number("version").alias("version_number")
+    return budget.where("date IS NOT NULL").select(*_LINE, number, "budget_eur", "received_at", *keep)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import lookup
+from outturn.operators.joins import lookup, null_safe_join
+from outturn.operators.sizing import measured
 from outturn.plans.star import LABEL_DIMENSIONS, Dimension, labels, number_members
 from outturn.storage.stored_table import StoredTable
 
@@ -20,14 +21,16 @@ def extend_dimensions(
 
     Stored members are never rewritten. `first_load` records the load that added each one.
     """
+    if table.last_load() == str(load):
+        return
     members = labels(rows, dimensions).distinct()
     if table.parts():
         stored = table.read()
-        new = lookup(members, stored, ["dimension", "member"], "left_anti")
-        last_ids = stored.groupBy("dimension").agg(F.expr("max(member_id) AS last_id"))
+        new = null_safe_join(members, stored, ["dimension", "member"], "left_anti")
+        last_ids = measured(stored.groupBy("dimension").agg(F.expr("max(member_id) AS last_id")))
         numbered = lookup(number_members(new), last_ids, ["dimension"]).selectExpr(
             "dimension", "member", "member_id + coalesce(last_id, 0) AS member_id"
         )
     else:
         numbered = number_members(members)
-    table.append(numbered.withColumn("first_load", F.lit(load)))
+    table.append(numbered.withColumn("first_load", F.lit(load)), str(load))

@@ -1,57 +1,43 @@
-"""Keeping stored gold up to date without pairing all of history again."""
+"""Keeping stored gold up to date without pairing all of history again.
 
-from pyspark.sql import DataFrame, SparkSession
+Stored gold is filed by quarter. Its column `computed_in` names the load that last computed a row.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.functions.periods import quarter_name
 from outturn.loads.upsert import touched_parts
 from outturn.operators.joins import lookup
-from outturn.operators.rows import stack
 from outturn.plans.gold import pair
-from outturn.session import run_together
 from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 
 _PROJECT_MONTH = ("project_id", "date")
 
 
-class IncrementalGold:
-    """Gold in `folder`, beside the silver rows of every load so far.
+def store_gold(table: StoredTable, load: str, budget: DataFrame, expenses: DataFrame) -> None:
+    """Replace all of stored gold with the pairs of the two silver tables."""
+    gold = pair(budget, expenses).withColumn("computed_in", F.lit(load))
+    table.replace_parts(gold, quarter_name("date"), table.parts(), load)
 
-    Silver has to be kept: a new expense pairs with old budget rows, including those that had no
-    partner before and so are not in gold.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self._budget = StoredTable(spark, f"{folder}/budget_loads")
-        self._expenses = StoredTable(spark, f"{folder}/expense_loads")
-        self._gold = StoredTable(spark, f"{folder}/gold")
-
-    def read(self) -> DataFrame:
-        """Gold over all loads, with `computed_in`, the load that last computed each row."""
-        return self._gold.read()
-
-    def apply(self, load: str, budget: DataFrame, expenses: DataFrame) -> None:
-        """Add one load of silver rows, and pair again only the project-months that it touches.
-
-        Quarters without such a month are not rewritten. If the run stops, apply the load again.
-        """
-        run_together(
-            self.spark,
-            [lambda: self._budget.put(load, budget), lambda: self._expenses.put(load, expenses)],
-        )
-        budget, expenses = self._budget.read(), self._expenses.read()
-        part_of, outdated, kept = quarter_name("date"), [], []
-        if self._gold.exists():
-            touched = self._project_months(load)
-            budget = lookup(budget, touched, _PROJECT_MONTH, "left_semi")
-            expenses = lookup(expenses, touched, _PROJECT_MONTH, "left_semi")
-            outdated = touched_parts(touched, part_of)
-            kept = [lookup(self._gold.read(outdated), touched, _PROJECT_MONTH, "left_anti")]
-        paired = pair(budget, expenses).withColumn("computed_in", F.lit(load))
-        self._gold.replace_parts(stack([paired, *kept]), part_of, outdated)
-
-    def _project_months(self, load: str) -> DataFrame:
-        rows = stack(side.read([load]) for side in (self._budget, self._expenses))
-        return materialize(rows.select(*_PROJECT_MONTH).distinct(), "touched")
+def refresh_gold(
+    table: StoredTable, load: str, budget: DataFrame, expenses: DataFrame, arrived: DataFrame
+) -> None:
+    """Pair again only the project-months in `arrived`, the new silver rows of either side.
+
+    `budget` and `expenses` are the whole silver tables, new rows included: a new expense also
+    pairs with old budget rows that had no partner before and so are not in gold. Quarters
+    without a touched month are not rewritten, and a refresh can be repeated safely.
+    """
+    if table.last_load() == load:
+        return
+    touched = materialize(arrived.select(*_PROJECT_MONTH).distinct(), "touched")
+    quarters = touched_parts(touched, quarter_name("date"))
+    recomputed = pair(
+        lookup(budget, touched, _PROJECT_MONTH, "left_semi"),
+        lookup(expenses, touched, _PROJECT_MONTH, "left_semi"),
+    ).withColumn("computed_in", F.lit(load))
+    kept = lookup(table.read(quarters), touched, _PROJECT_MONTH, "left_anti")
+    table.replace_parts(recomputed.unionByName(kept), quarter_name("date"), quarters, load)

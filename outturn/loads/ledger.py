@@ -1,10 +1,12 @@
 """The ledger as it stands: the latest state of each entry, and the raw rows filed by period."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.functions.periods import period_end, quarter_name
-from outturn.loads.upsert import upsert
+from outturn.functions.periods import UTC_DATE, period_end, quarter_name
+from outturn.loads.upsert import merge_load
 from outturn.operators.rows import greatest_per_key
 from outturn.plans.projects import Projects
 from outturn.session import run_together
@@ -15,34 +17,52 @@ ENTRY = ("project_id", "id")
 # The last delivery of an entry wins. Corrections may arrive in the same second as the original.
 _PRECEDENCE = ("received_at", "amount_local", "date", "department", "category")
 
-# Consecutive entries share a bucket, so a delivery from a few projects touches few buckets,
-# while a very large ledger is still spread over all of them.
-_ENTRIES_KEPT_TOGETHER = 4096
-
 
 def latest_entries(expenses: DataFrame) -> DataFrame:
     """One row per entry among silver expenses with `id` and `received_at`: its latest state."""
     return greatest_per_key(expenses.where("id IS NOT NULL"), ENTRY, _PRECEDENCE)
 
 
+def corrected_entries(expenses: DataFrame) -> DataFrame:
+    """The entries whose latest state differs from their first, and what that changes in EUR.
+
+    `was_moved` marks those put on another month, department or category. A blank amount counts
+    as 0 in `change_eur`, which is null only if neither state has a EUR amount.
+    """
+    state = f"struct({', '.join(_PRECEDENCE)}, amount_eur)"
+    entries = (
+        expenses.where("id IS NOT NULL")
+        .groupBy(*ENTRY)
+        .agg(F.expr(f"min({state}) AS old"), F.expr(f"max({state}) AS new"))
+    )
+    same_line = " AND ".join(f"old.{name} <=> new.{name}" for name in _PRECEDENCE[2:])
+    return entries.selectExpr(
+        *ENTRY,
+        "old.received_at AS first_received_at",
+        "new.received_at AS corrected_at",
+        "old.amount_local AS first_amount_local",
+        "new.amount_local",
+        "coalesce(new.amount_eur - old.amount_eur, new.amount_eur, -old.amount_eur) AS change_eur",
+        f"NOT ({same_line}) AS was_moved",
+    ).where("was_moved OR amount_local IS DISTINCT FROM first_amount_local")
+
+
 def merge_ledger_load(
-    ledger: StoredTable, unnumbered: StoredTable, load: str, expenses: DataFrame, buckets: int = 8
+    ledger: StoredTable, unnumbered: StoredTable, load: str, expenses: DataFrame
 ) -> None:
     """Merge one load of silver expenses, with `id` and `received_at`, into `ledger`.
 
-    Rows without an id cannot be matched with a correction; they are kept in `unnumbered` under
-    the name of their `load`. `buckets` must stay the same for the life of the table.
+    Entries are filed by the quarter in which their latest state arrived. Corrections mostly follow
+    within months, so old quarters are seldom rewritten. Rows without an id cannot be matched with
+    a correction; they are kept in `unnumbered` under the name of their `load`.
     """
     columns = ("received_at", "date", "department", "category", "amount_local", "amount_eur")
     rows = expenses.select(*ENTRY, *columns)
-    bucket = F.expr(f"pmod(xxhash64(project_id, id DIV {_ENTRIES_KEPT_TOGETHER}), {buckets})")
-    run_together(
-        rows.sparkSession,
-        [
-            lambda: upsert(ledger, rows.where("id IS NOT NULL"), ENTRY, _PRECEDENCE, bucket),
-            lambda: unnumbered.put(load, rows.where("id IS NULL")),
-        ],
-    )
+    quarter = quarter_name(UTC_DATE.format("received_at"))
+    writes = [partial(merge_load, ledger, load, rows, latest_entries, quarter, find_by=ENTRY)]
+    if unnumbered.last_load() != load:
+        writes.append(partial(unnumbered.put, rows.where("id IS NULL"), load))
+    run_together(rows.sparkSession, writes)
 
 
 def store_delivered_rows(bronze: StoredTable, expense_rows: DataFrame, projects: Projects) -> None:

@@ -1,7 +1,7 @@
-"""Backfills of the stored tables from a folder of input tables.
+"""Backfills of the stored tables from a folder of input tables, and what later loads changed.
 
-Each applies the delivered rows in the loads in which they arrived. It then applies one load a
-second time, as a scheduler does after a failure, and returns the table as read back.
+A backfill applies the delivered rows in the loads in which they arrived. It then applies the last
+load a second time, as a scheduler does that missed the first success, and returns the stored table.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,16 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from outturn.loads.budgets import budget_history, merge_budget_load
+from outturn.loads.budgets import budget_history, merge_budget_load, revisions_after_month_end
 from outturn.loads.dimensions import extend_dimensions
-from outturn.loads.gold_refresh import IncrementalGold
-from outturn.loads.ledger import delivered_in_period, merge_ledger_load, store_delivered_rows
+from outturn.loads.gold_refresh import refresh_gold, store_gold
+from outturn.loads.ledger import (
+    corrected_entries,
+    delivered_in_period,
+    merge_ledger_load,
+    store_delivered_rows,
+)
+from outturn.operators.rows import stack
 from outturn.plans.books import Books
 
 # UTC days on which a new load begins.
@@ -35,8 +41,8 @@ def budget_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     books = Books(spark, data_dir, out_dir)
     table = books.stored("budget_in_force")
     loads = _by_arrival(books.budget("version", "received_at"), YEARLY_LOADS)
-    for _, rows in _with_replay(loads):
-        merge_budget_load(table, rows)
+    for number, rows in _with_replay(loads):
+        merge_budget_load(table, f"load-{number}", rows)
     return table.read()
 
 
@@ -57,13 +63,13 @@ def incremental_gold_refresh(
 ) -> DataFrame:
     """Store gold, then bring it up to date with the latest delivery; `refreshed` marks its work."""
     books = Books(spark, data_dir, out_dir)
-    earlier_budget, new_budget = _by_arrival(books.budget("received_at"), LATEST_DELIVERY)
-    earlier_expenses, new_expenses = _by_arrival(books.expenses("received_at"), LATEST_DELIVERY)
-    earlier = ("earlier", earlier_budget, earlier_expenses)
-    latest = ("latest", new_budget, new_expenses)
-    gold = IncrementalGold(spark, books.out_dir)
-    for load, budget, expenses in (earlier, latest, latest):
-        gold.apply(load, budget.drop("received_at"), expenses.drop("received_at"))
+    gold = books.stored("gold")
+    old_budget, new_budget = _by_arrival(books.budget("received_at"), LATEST_DELIVERY)
+    old_expenses, new_expenses = _by_arrival(books.expenses("received_at"), LATEST_DELIVERY)
+    store_gold(gold, "earlier", old_budget.drop("received_at"), old_expenses.drop("received_at"))
+    silver = books.silver()
+    for _, arrived in _with_replay([stack([new_budget, new_expenses])]):
+        refresh_gold(gold, "latest", *silver, arrived)
     return gold.read().selectExpr("* EXCEPT (computed_in)", "computed_in = 'latest' AS refreshed")
 
 
@@ -77,6 +83,16 @@ def budget_version_history(
     return table.read()
 
 
+def late_budget_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Project-months whose budget was changed after the month had ended, and by how much."""
+    return revisions_after_month_end(Books(spark, data_dir).budget("version", "received_at"))
+
+
+def ledger_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries that were corrected after they first arrived, with their first and latest amount."""
+    return corrected_entries(Books(spark, data_dir).expenses("id", "received_at"))
+
+
 def period_slice(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2025, month: int = 7
 ) -> DataFrame:
@@ -99,6 +115,6 @@ def _by_arrival(rows: DataFrame, first_days: Sequence[str]) -> list[DataFrame]:
 
 
 def _with_replay(loads: Sequence[DataFrame]) -> list[tuple[int, DataFrame]]:
-    """The loads numbered from 1, followed by the oldest again, which must undo nothing."""
+    """The loads numbered from 1, followed by the last one again."""
     numbered = list(enumerate(loads, start=1))
-    return [*numbered, numbered[0]]
+    return [*numbered, numbered[-1]]

@@ -1,15 +1,49 @@
-"""Merging rows into a stored table that holds one row per key."""
+"""Merging a load into a stored table that holds one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from outturn.operators.rows import greatest_per_key
+from outturn.operators.joins import lookup
+from outturn.operators.rows import greatest_per_key, stack
+from outturn.operators.sizing import measured
 from outturn.storage.stored_table import StoredTable
 
 
+def merge_load(
+    table: StoredTable,
+    load: str,
+    rows: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
+    part_of: Column | None = None,
+    find_by: Sequence[str] = (),
+) -> None:
+    """Replace the stored rows by `combine` of them and `rows`, unless `load` was just merged.
+
+    The table stays as it was until the merge is complete. If it is filed by `part_of`, only the
+    parts that `rows` fall in are rewritten. Where a key's old row may lie in another part than
+    its new one, name the key in `find_by`: those columns alone are searched for further parts.
+    """
+    if table.last_load() == load:
+        return
+    touched = table.parts()
+    if touched and part_of is not None:
+        affected = [rows]
+        if find_by:
+            keys = measured(rows.select(*find_by).distinct())
+            affected.append(lookup(table.read(), keys, find_by, "left_semi"))
+        touched = touched_parts(stack(affected), part_of)
+    merged = combine(stack([table.read(touched), rows]) if touched else rows)
+    if part_of is None:
+        table.replace(merged, load)
+    else:
+        table.replace_parts(merged, part_of, touched, load)
+
+
 def upsert(
     table: StoredTable,
+    load: str,
     rows: DataFrame,
     keys: Sequence[str],
     precedence: Sequence[str],
@@ -17,19 +51,13 @@ def upsert(
 ) -> None:
     """Insert new keys; for known ones keep the greater row by the `precedence` columns.
 
-    The winner depends on the rows alone, not on which came last, so loads may come in any order
-    or twice. The table stays as it was until the merge is complete. If it is filed by `part_of`,
-    which must follow from the keys, only the parts that `rows` fall in are read and rewritten.
+    The winner depends on the rows alone, not on which came last, so loads may come in any order,
+    and any of them again. `part_of` must follow from the keys.
     """
-    if part_of is None:
-        candidates = table.read().unionByName(rows) if table.parts() else rows
-        table.replace(greatest_per_key(candidates, keys, precedence))
-        return
-    touched = touched_parts(rows, part_of) if table.parts() else []
-    candidates = table.read(touched).unionByName(rows) if touched else rows
-    table.replace_parts(greatest_per_key(candidates, keys, precedence), part_of, touched)
+    keep_greatest = partial(greatest_per_key, keys=keys, precedence=precedence)
+    merge_load(table, load, rows, keep_greatest, part_of)
 
 
 def touched_parts(rows: DataFrame, part_of: Column) -> list[str]:
-    """The distinct part names of `rows`: hash buckets or quarters, so never many."""
+    """The distinct part names of `rows`. They are years or quarters, so the calendar bounds them."""
     return [name for (name,) in rows.select(part_of.cast("string")).distinct().collect()]

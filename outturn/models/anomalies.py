@@ -3,7 +3,9 @@
 Four traits of a row are each reduced to a class, and scored by how rare that class is among
 comparable rows: log2 of the commonest class's count over its own. The usual scores 0, and one
 in a thousand scores about 10. The scores share this unit, so they can be added, and the largest
-names the reason. Nothing has to be labelled or tuned, and every step is a count.
+names the reason. Nothing has to be labelled or tuned.
+
+The ledger is read twice, once to count and once to score. Only the counts are shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,17 +17,20 @@ from pyspark.sql import functions as F
 from outturn.fiscal import CLOSED_THROUGH, LATE_AFTER_DAYS
 from outturn.functions.periods import days_after
 from outturn.operators.joins import lookup
-from outturn.operators.medians import with_group_median
 from outturn.operators.sizing import measured
 from outturn.storage.scratch import materialize
 
 # For each trait: the columns that say which rows are comparable, and those that hold its class.
 _TRAITS = {
-    "amount": (["period_state"], ["size_class"]),
-    "labels": (["country"], ["department", "category"]),
+    "amount": (["is_open"], ["sign", "doublings"]),
+    "labels": (["country"], ["category", "department"]),
     "currency": (["project_id"], ["stated_currency"]),
-    "arrival": (["period_state"], ["delay_class"]),
+    "arrival": (["is_open"], ["delay_class"]),
 }
+
+# An amount's class is its distance, in doublings, from the geometric mean of this group.
+_AMOUNT_GROUP = ("project_id", "category")
+
 _SHOWN = (
     "project_id",
     "id",
@@ -44,39 +49,67 @@ def score_entries(expenses: DataFrame, closed_through: date = CLOSED_THROUGH) ->
 
     The expenses must carry `id`, `received_at` and the sender's `stated_currency`.
     """
-    classed = materialize(_with_classes(expenses, closed_through), "classes")
-    scored = classed
+    rows = _described(expenses, closed_through)
+    counts = _count_traits(rows)
+    usual = materialize(
+        counts["amount"]
+        .where("magnitude IS NOT NULL")
+        .groupBy(*_AMOUNT_GROUP)
+        .agg(F.expr("int(rint(sum(magnitude * class_rows) / sum(class_rows))) AS usual_magnitude")),
+        "usual",
+    )
+    counts["amount"], scored = _with_doublings(counts["amount"], usual), _with_doublings(rows, usual)
     for trait, (peers, classes) in _TRAITS.items():
-        rarity = _rarity(classed, peers, classes).withColumnRenamed("rarity", f"{trait}_score")
+        rarity = _rarity(counts[trait], peers, classes, f"{trait}_score")
         scored = lookup(scored, rarity, [*peers, *classes])
     scores = [f"{trait}_score" for trait in _TRAITS]
     ranked = ", ".join(f"struct({trait}_score AS score, '{trait}' AS trait)" for trait in _TRAITS)
-    return scored.selectExpr(*_SHOWN, *scores, f"{' + '.join(scores)} AS anomaly_score").selectExpr(
-        "*", f"if(anomaly_score > 0, greatest({ranked}).trait, NULL) AS main_reason"
+    return scored.selectExpr(
+        *_SHOWN,
+        *scores,
+        f"{' + '.join(scores)} AS anomaly_score",
+        f"if(anomaly_score > 0, greatest({ranked}).trait, NULL) AS main_reason",
     )
 
 
-def _with_classes(expenses: DataFrame, closed_through: date) -> DataFrame:
-    """Class amounts by doublings from their project and category's median, and delays likewise."""
-    sized = expenses.select(
-        *_SHOWN,
-        "country",
-        F.expr("log2(abs(amount_local)) AS magnitude"),
-        days_after("date", "received_at").alias("delay"),
-    )
-    return with_group_median(sized, ["project_id", "category"], "magnitude").selectExpr(
+def _described(expenses: DataFrame, closed_through: date) -> DataFrame:
+    return expenses.withColumn("delay", days_after("date", "received_at")).selectExpr(
         *_SHOWN,
         "country",
         # Blank amounts and early arrivals are what is expected of the open months.
-        f"if(date > DATE '{closed_through}', 'open', 'closed') AS period_state",
-        "concat_ws(':', int(sign(amount_local)), int(rint(magnitude - group_median))) AS size_class",
-        f"int(sign(delay)) * floor(log2(1 + abs(delay) / {LATE_AFTER_DAYS})) AS delay_class",
+        f"(date > DATE '{closed_through}') IS TRUE AS is_open",
+        "int(sign(amount_local)) AS sign",
+        "int(rint(log2(abs(amount_local)))) AS magnitude",
+        f"int(sign(delay) * floor(log2(1 + abs(delay) / {LATE_AFTER_DAYS}))) AS delay_class",
+    )
+
+
+def _count_traits(rows: DataFrame) -> dict[str, DataFrame]:
+    """`class_rows` for every trait, in one pass. Amounts are still counted by their magnitude."""
+    groupings = {trait: [*peers, *classes] for trait, (peers, classes) in _TRAITS.items()}
+    groupings["amount"] = [*_AMOUNT_GROUP, "is_open", "sign", "magnitude"]
+    columns = dict.fromkeys(name for grouping in groupings.values() for name in grouping)
+    # A grouping's last column is in no other, and so identifies it.
+    cases = [f"WHEN grouping({names[-1]}) = 0 THEN '{trait}'" for trait, names in groupings.items()]
+    counts = materialize(
+        rows.groupingSets(list(groupings.values()), *columns).agg(
+            F.expr(f"CASE {' '.join(cases)} END AS trait"), F.expr("count(*) AS class_rows")
+        ),
+        "traits",
     )
+    return {trait: counts.where(f"trait = '{trait}'") for trait in groupings}
+
+
+def _with_doublings(rows: DataFrame, usual: DataFrame) -> DataFrame:
+    compared = lookup(rows, usual, _AMOUNT_GROUP)
+    return compared.selectExpr("*", "magnitude - usual_magnitude AS doublings")
 
 
-def _rarity(rows: DataFrame, peers: Sequence[str], classes: Sequence[str]) -> DataFrame:
-    counts = measured(rows.groupBy(*peers, *classes).agg(F.expr("count(*) AS class_rows")))
-    commonest = counts.groupBy(*peers).agg(F.expr("max(class_rows) AS commonest_rows"))
-    return lookup(counts, commonest, peers).selectExpr(
-        *peers, *classes, "log2(commonest_rows / class_rows) AS rarity"
+def _rarity(counts: DataFrame, peers: Sequence[str], classes: Sequence[str], name: str) -> DataFrame:
+    totals = measured(counts.groupBy(*peers, *classes).agg(F.expr("sum(class_rows) AS class_rows")))
+    commonest = measured(totals.groupBy(*peers).agg(F.expr("max(class_rows) AS commonest_rows")))
+    return measured(
+        lookup(totals, commonest, peers).selectExpr(
+            *peers, *classes, f"log2(commonest_rows / class_rows) AS {name}"
+        )
     )

@@ -2,7 +2,6 @@
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -10,69 +9,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outturn.operators.joins import lookup
-from outturn.operators.sizing import is_small, shuffle_width
+from outturn.operators.sizing import is_small, measured, shuffle_width
 from outturn.plans.star import DEPARTMENT, label_dimension, label_members
 from outturn.session import run_together
 from outturn.storage.scratch import materialize
 
+# K-means holds its centres on the driver, while misspellings add departments without end. Beyond
+# this many, departments share the axes of the vectors. Reported distances always keep them apart.
+_MAX_AXES = 2048
 
-def spending_profiles(expenses: DataFrame) -> DataFrame:
-    """Per project, each department's share of its positive amounts, as the vector `features`.
 
-    Shares need no exchange rate. Misspellings make departments many while each project uses few,
-    so the vector is sparse; `profile` holds the same numbers as plain arrays.
-    """
+def department_shares(expenses: DataFrame) -> DataFrame:
+    """Each department's `share` of its project's positive amounts. Shares need no exchange rate."""
     amounts = materialize(
-        expenses.where("amount_local > 0")
-        .groupBy("project_id", "country", "department")
-        .agg(F.expr("sum(amount_local) AS amount")),
+        expenses.groupBy("project_id", "country", "department")
+        .agg(F.expr("sum(greatest(amount_local, 0)) AS amount"))
+        .where("amount > 0"),
         "amounts",
     )
-    departments = label_dimension(label_members(amounts, [DEPARTMENT]), DEPARTMENT)
-    projects = (
-        lookup(amounts, departments, ["department"])
-        .groupBy("project_id", "country")
-        .agg(
-            F.expr("sort_array(collect_list(struct(int(department_id - 1) AS axis, amount))) AS used"),
-            F.expr("sum(amount) AS total"),
-        )
-        .withColumn("width", departments.selectExpr("int(count(*))").scalar())
-    )
+    totals = amounts.groupBy("project_id").agg(F.expr("sum(amount) AS total"))
     # Twelve decimals drop the noise of summation order, so equal profiles are exactly equal.
-    profile = """struct(0Y AS type, width AS size, used.axis AS indices,
-                        transform(used.amount, amount -> bround(amount / total, 12)) AS values)"""
-    # A vector's JSON form is the one way to build a sparse vector without a Python function.
-    as_json = F.expr("to_json(struct(profile AS vector))")
-    vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-    profiles = projects.selectExpr("project_id", "country", f"{profile} AS profile")
-    return materialize(profiles.withColumn("features", vector), "profiles")
+    return lookup(amounts, totals, ["project_id"]).selectExpr(
+        "project_id", "country", "department", "bround(amount / total, 12) AS share"
+    )
 
 
 def cluster_projects(expenses: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame:
-    """Each project's `cluster_id` by k-means on its profile, and its `distance` from the centre.
+    """Each project's `cluster_id` by k-means on its shares, and its `distance` from the centre.
 
     K-means finds only a local optimum, so it is started from several seeds and the tightest
     result is kept. With fewer distinct profiles than `groups`, each is a cluster of its own.
     """
-    spark = expenses.sparkSession
-    profiles = spending_profiles(expenses)
+    shares = department_shares(expenses)
+    profiles = materialize(_profiles(shares), "profiles")
     if profiles.isEmpty():
-        return profiles.selectExpr("project_id", "country", "0 AS cluster_id", "0D AS distance")
-    model = _tightest_model(profiles, groups, starts)
-    centres = model.clusterCenters()
-    listing = {
-        "cluster_id": pa.array(range(len(centres)), pa.int32()),
-        "centre": centres,
-        "centre_square": [centre @ centre for centre in centres],
-    }
-    # |x - c|^2 is |c|^2 plus x * (x - 2c) over the departments that the project uses.
-    square = """aggregate(
-        zip_with(profile.values, profile.indices, (x, axis) -> x * (x - 2 * centre[axis])),
-        centre_square, (total, term) -> total + term)"""
-    assigned = lookup(model.transform(profiles), spark.createDataFrame(pa.table(listing)), ["cluster_id"])
-    return assigned.selectExpr(
-        "project_id", "country", "cluster_id", f"sqrt(greatest({square}, 0)) AS distance"
+        return shares.selectExpr("project_id", "country", "0 AS cluster_id", "0D AS distance")
+    members = _tightest_model(profiles, groups, starts).transform(profiles).drop("features")
+    return _distances(materialize(lookup(shares, members, ["project_id"]), "clusters"))
+
+
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each project's shares as the sparse vector `features`."""
+    departments = label_dimension(label_members(shares, [DEPARTMENT]), DEPARTMENT)
+    projects = (
+        lookup(shares, departments, ["department"])
+        .groupBy("project_id", F.expr(f"int(department_id % {_MAX_AXES}) AS axis"))
+        .agg(F.expr("sum(share) AS share"))
+        .groupBy("project_id")
+        .agg(F.expr("sort_array(collect_list(struct(axis, share))) AS used"))
     )
+    # A vector's JSON form is the one way to build a sparse vector without a Python function.
+    sparse = f"struct(0 AS type, {_MAX_AXES} AS size, used.axis AS indices, used.share AS values)"
+    as_json = F.expr(f"to_json(struct({sparse} AS vector))")
+    vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
+    return projects.select("project_id", vector.alias("features"))
 
 
 def _tightest_model(profiles: DataFrame, groups: int, starts: int) -> KMeansModel:
@@ -92,3 +82,28 @@ def _tightest_model(profiles: DataFrame, groups: int, starts: int) -> KMeansMode
     finally:
         training.unpersist()
     return min(models, key=lambda model: round(model.summary.trainingCost, 9))
+
+
+def _distances(shares: DataFrame) -> DataFrame:
+    """Each project's Euclidean distance from the mean of its cluster, over all departments."""
+    sizes = shares.groupBy("cluster_id").agg(F.expr("count(DISTINCT project_id) AS projects"))
+    sums = shares.groupBy("cluster_id", "department").agg(F.expr("sum(share) AS total"))
+    centres = materialize(
+        lookup(sums, measured(sizes), ["cluster_id"]).selectExpr(
+            "cluster_id", "department", "total / projects AS centre"
+        ),
+        "centres",
+    )
+    squares = centres.groupBy("cluster_id").agg(F.expr("sum(centre * centre) AS centre_square"))
+    # |x - c|^2 is |c|^2 plus x * (x - 2c) over the departments that the project uses.
+    projects = (
+        lookup(shares, centres, ["cluster_id", "department"])
+        .groupBy("project_id", "country", "cluster_id")
+        .agg(F.expr("sum(share * (share - 2 * centre)) AS own_terms"))
+    )
+    return lookup(projects, measured(squares), ["cluster_id"]).selectExpr(
+        "project_id",
+        "country",
+        "cluster_id",
+        "bround(sqrt(greatest(centre_square + own_terms, 0)), 6) AS distance",
+    )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from outturn.fiscal import HALF_CENT
 from outturn.operators.joins import lookup
 from outturn.operators.medians import with_group_median
+from outturn.operators.sizing import measured
 from outturn.plans.gold import both_sides
 from outturn.storage.scratch import materialize
 
@@ -114,7 +115,7 @@ class SpendingModel:
             ("month", ["month"], "effect"),
         ):
             values = self.terms.where(f"term = '{term}'").selectExpr(*keys, f"{value} AS {term}_term")
-            scored = lookup(scored, values, keys)
+            scored = lookup(scored, measured(values), keys)
         log_forecast = f"""ln(planned_eur) + coalesce(project_term, {general})
                            + coalesce(department_term, 0) + coalesce(month_term, 0)"""
         headroom = f"ln(budget_eur + {HALF_CENT}) - ({log_forecast})"

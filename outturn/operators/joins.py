@@ -2,6 +2,10 @@
 
 A missing label or an invalid period is a value like any other here: a budget row without a
 department pairs with the expense rows without one.
+
+Hot keys are salted. On one side their rows are dealt over all shuffle partitions, and on the
+other they are copied to each. The salt is the input partition's number: unlike a random one it is
+the same when a lost task is run again, and unlike a hash of the row it separates identical copies.
 """
 
 from collections.abc import Sequence
@@ -9,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.sizing import broadcast_limit, hot_key_condition, is_small, shuffle_width
-from outturn.storage.scratch import materialize
+from outturn.operators.sizing import is_small, shuffle_width
+from outturn.operators.skew import hot_join_keys, hot_keys, is_among, key_hash
 
 # Join types that never output a row of the right side on its own.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
@@ -28,36 +32,49 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
-def spread_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join two large tables, salting the keys that are hot in `rows`.
-
-    Rows of a hot key are dealt over all shuffle partitions, and its rows in `other` are copied
-    to each. The salt is the input partition's number: unlike a random one it is the same when
-    a lost task is run again, and unlike a hash of the row it also separates identical copies.
-    Milder skew, and skew in `other`, is left to adaptive execution.
-    """
-    is_hot = hot_key_condition(rows, keys)
-    if is_hot is None:
-        return null_safe_join(rows, other, keys, how)
-    salts = f"CASE WHEN {is_hot} THEN {shuffle_width(rows.sparkSession)} ELSE 1 END"
-    dealt = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
-    copied = other.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Attach the columns of `table`, which has at most one row per key, to `rows`.
 
-    The table is broadcast only if its size is known to allow it. One that is computed from
-    large inputs, such as a summary, is written out first to learn its real size; if it is
-    still too large, the join falls back to `spread_join`.
+    The table is broadcast if it is known to be small. Otherwise both are shuffled, and the keys
+    that are hot in `rows` are salted. Pass a summary of large inputs through `measured` first.
     """
-    small = is_small(table)
-    if not small and broadcast_limit(table.sparkSession) > 0:
-        table = materialize(table, "lookup")
-        small = is_small(table)
-    if small:
+    if is_small(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
-    return spread_join(rows, table, keys, how)
+    hashed = key_hash(rows, keys)
+    return _salted_join(rows, table, keys, how, hashed, hot_keys(rows, hashed), [])
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two large tables that may both have any number of rows per key."""
+    hashed = key_hash(left, keys)
+    return _salted_join(left, right, keys, "inner", hashed, *hot_join_keys(left, right, hashed))
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hashed: str,
+    hot_on_left: Sequence[int],
+    hot_on_right: Sequence[int],
+) -> DataFrame:
+    left = _with_slot(left, hashed, dealt=hot_on_left, copied=hot_on_right)
+    right = _with_slot(right, hashed, dealt=hot_on_right, copied=hot_on_left)
+    # With the slot first, the sort before the join is decided by a number and not by the labels.
+    return null_safe_join(left, right, ["_slot", *keys], how).drop("_slot")
+
+
+def _with_slot(
+    rows: DataFrame, hashed: str, dealt: Sequence[int], copied: Sequence[int]
+) -> DataFrame:
+    """Add `_slot`: the key's hash, plus one salt for a `dealt` key or every salt for a `copied`."""
+    width = shuffle_width(rows.sparkSession)
+    first = hashed
+    if dealt:
+        first = f"{hashed} + if({is_among(hashed, dealt)}, spark_partition_id() % {width}, 0)"
+    slotted = rows.withColumn("_slot", F.expr(first))
+    if not copied:
+        return slotted
+    last = f"_slot + if({is_among(hashed, copied)}, {width - 1}, 0)"
+    return slotted.withColumn("_slot", F.expr(f"explode(sequence(_slot, {last}))"))

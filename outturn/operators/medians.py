@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import lookup
-from outturn.operators.ordering import with_preceding
-from outturn.operators.sizing import measured, split_hot_groups
+from outturn.operators.joins import null_safe_join
+from outturn.operators.ordering import HotGroups
+from outturn.operators.skew import split_hot_groups
 from outturn.storage.scratch import materialize
 
 
@@ -15,9 +15,10 @@ def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     """Add `group_median` and `group_rows`, both over the group's non-null `value`s, to every row.
 
     Groups that fit a task take one window. Hot groups never meet in a task: their median is
-    found from counts and attached to the rows where they lie.
+    found from counts and attached to the rows where they lie. There are fewer hot groups than
+    shuffle partitions, which bounds what is broadcast.
     """
-    ordinary, hot = split_hot_groups(measured(rows), keys)
+    ordinary, hot = split_hot_groups(rows, keys)
     group = Window.partitionBy(*keys)
     result = ordinary.withColumns(
         {"group_median": F.median(value).over(group), "group_rows": F.count(value).over(group)}
@@ -25,16 +26,18 @@ def with_group_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
     if hot is None:
         return result
     medians = _medians_from_counts(hot.where(f"{value} IS NOT NULL"), keys, value)
-    return result.unionByName(lookup(hot, medians, keys).fillna(0, "group_rows"))
+    attached = null_safe_join(hot, F.broadcast(medians), keys, "left")
+    return result.unionByName(attached.fillna(0, "group_rows"))
 
 
-def _medians_from_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def _medians_from_counts(hot: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count each distinct value, then keep the one or two that cover the middle of the group."""
-    counts = materialize(rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies")), "counts")
+    counts = materialize(hot.groupBy(*keys, value).agg(F.expr("count(*) AS copies")), "counts")
     sizes = counts.groupBy(*keys).agg(F.expr("sum(copies) AS group_rows"))
-    placed = lookup(with_preceding(counts, keys, [value], below=("sum", "copies")), sizes, keys)
+    placed = HotGroups(keys).with_preceding(counts, [value], below=("sum", "copies"))
     return (
-        placed.where("group_rows - 2 * coalesce(below, 0) BETWEEN 0 AND 2 * copies")
+        null_safe_join(placed, F.broadcast(sizes), keys)
+        .where("group_rows - 2 * coalesce(below, 0) BETWEEN 0 AND 2 * copies")
         .groupBy(*keys, "group_rows")
         .agg(F.avg(value).alias("group_median"))
     )

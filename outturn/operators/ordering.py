@@ -5,13 +5,15 @@ instead cut into evenly sized slices along (group, order), so that each spans ma
 runs the window on its own rows and adds what the group's earlier slices carry over.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from outturn.operators.joins import null_safe_join
-from outturn.operators.sizing import measured, split_hot_groups
+from outturn.operators.sizing import measured
+from outturn.operators.skew import split_hot_groups
 from outturn.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -27,22 +29,80 @@ _COMBINE = {
 }
 
 
+@dataclass(frozen=True)
+class Groups:
+    """Ordered operations on groups that each fit a task."""
+
+    keys: Sequence[str]
+
+    def with_rank(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+        """Add `name`: 1 plus the number of rows of the group that come strictly earlier."""
+        group = Window.partitionBy(*self.keys).orderBy(*order)
+        return rows.withColumn(name, F.rank().over(group).cast("bigint"))
+
+    def with_preceding(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        """Add each measure over the group's earlier rows; null on the group's first row."""
+        group = Window.partitionBy(*self.keys).orderBy(*order)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns(
+            {name: F.expr(f"{how}({of})").over(earlier) for name, (how, of) in measures.items()}
+        )
+
+
+class HotGroups(Groups):
+    """The same operations on groups that have to be sliced."""
+
+    def with_rank(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+        sliced = self._slice(rows, order, {name: ("sum", "1")})
+        ranked = Groups([*self.keys, "_slice"]).with_rank(sliced, order, name)
+        return ranked.selectExpr(*rows.columns, f"{name} + coalesce(_carried_{name}, 0) AS {name}")
+
+    def with_preceding(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
+        sliced = self._slice(rows, order, measures)
+        within = Groups([*self.keys, "_slice"]).with_preceding(sliced, order, **measures)
+        combined = [
+            f"{_COMBINE[how].format(f'_carried_{name}', name)} AS {name}"
+            for name, (how, _) in measures.items()
+        ]
+        return within.selectExpr(*rows.columns, *combined)
+
+    def _slice(self, rows: DataFrame, order: Order, measures: Mapping[str, Measure]) -> DataFrame:
+        """Add `_slice`, and `_carried_<measure>` over the earlier slices of the row's group."""
+        # Range boundaries are sampled, so the slices are written down before they are used twice.
+        ranged = rows.repartitionByRange(*self.keys, *order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+        totals = sliced.groupBy(*self.keys, "_slice").agg(
+            *[F.expr(f"{how}({of}) AS _total_{name}") for name, (how, of) in measures.items()]
+        )
+        carry = {f"_carried_{name}": (how, f"_total_{name}") for name, (how, _) in measures.items()}
+        carried = (
+            Groups(self.keys)
+            .with_preceding(totals, ["_slice"], _previous_slice=("max", "_slice"), **carry)
+            .where("_previous_slice IS NOT NULL")
+        )
+        # Only a slice's first group can have begun earlier: at most one row per slice is broadcast.
+        return null_safe_join(sliced, F.broadcast(carried), [*self.keys, "_slice"], "left")
+
+
+def in_groups(
+    rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]
+) -> DataFrame:
+    """Apply `work` to the ordinary groups and to the hot ones, each with operations that suit them.
+
+    For a job of several steps per group: ordinary groups are shuffled once for all the steps.
+    `rows` are read more than once, so pass costly ones through `measured`.
+    """
+    ordinary, hot = split_hot_groups(rows, keys)
+    result = work(ordinary.repartition(*keys), Groups(keys))
+    return result if hot is None else result.unionByName(work(hot, HotGroups(keys)))
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add `name`: 1 plus the number of rows of the group that come strictly earlier in `order`.
 
     Ties share a rank. Where `order` has no ties this numbers the rows from 1 without gaps.
     """
-
-    def rank_within(*group: str) -> Column:
-        return F.rank().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
-
-    ordinary, hot = split_hot_groups(measured(rows), keys)
-    result = ordinary.withColumn(name, rank_within(*keys))
-    if hot is None:
-        return result
-    rank = rank_within(*keys, "_slice") + F.expr("coalesce(_carried_rows, 0)")
-    sliced = _slice(hot, keys, order, {"rows": ("sum", "1")})
-    return result.unionByName(sliced.select(*rows.columns, rank.alias(name)))
+    return in_groups(measured(rows), keys, lambda part, groups: groups.with_rank(part, order, name))
 
 
 def with_preceding(
@@ -52,23 +112,9 @@ def with_preceding(
 
     For example, `spent_before=("sum", "amount_eur")`. `order` must have no ties in a group.
     """
-
-    def measures_within(*group: str) -> dict[str, Column]:
-        before = _rows_before(group, order)
-        return {
-            name: F.expr(f"{how}({value})").over(before) for name, (how, value) in measures.items()
-        }
-
-    ordinary, hot = split_hot_groups(measured(rows), keys)
-    result = ordinary.withColumns(measures_within(*keys))
-    if hot is None:
-        return result
-    combined = [
-        f"{_COMBINE[how].format(f'_carried_{name}', name)} AS {name}"
-        for name, (how, _) in measures.items()
-    ]
-    sliced = _slice(hot, keys, order, measures).withColumns(measures_within(*keys, "_slice"))
-    return result.unionByName(sliced.selectExpr(*rows.columns, *combined))
+    return in_groups(
+        measured(rows), keys, lambda part, groups: groups.with_preceding(part, order, **measures)
+    )
 
 
 def first_per_group(
@@ -81,31 +127,3 @@ def first_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).where(f"{name} <= {count}")
-
-
-def _rows_before(group: Sequence[str], order: Order) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _slice(
-    rows: DataFrame, keys: Sequence[str], order: Order, measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Add `_slice`, and `_carried_<measure>` over the earlier slices of the row's group."""
-    # Range boundaries are sampled, so the slices are written down before they are used twice.
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    sliced = materialize(ranged, "slices")
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
-        *[F.expr(f"{how}({value}) AS _total_{name}") for name, (how, value) in measures.items()]
-    )
-    earlier = _rows_before(keys, ["_slice"])
-    carried = per_slice.select(
-        *keys,
-        "_slice",
-        F.count("_slice").over(earlier).alias("_earlier_slices"),
-        *[
-            F.expr(f"{how}(_total_{name})").over(earlier).alias(f"_carried_{name}")
-            for name, (how, _) in measures.items()
-        ],
-    ).where("_earlier_slices > 0")
-    # Only a slice's first group can have begun earlier: at most one row per slice is broadcast.
-    return null_safe_join(sliced, F.broadcast(carried), [*keys, "_slice"], "left")

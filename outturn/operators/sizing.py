@@ -1,21 +1,14 @@
-"""The two questions that operators ask before they choose a plan: how big, and how uneven?"""
+"""How big a table is. Nothing is broadcast without asking here first."""
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from outturn.storage.scratch import materialize
 
-_SAMPLE_FRACTION = 0.01
-
-# Fewer sampled rows than this say nothing about a key's share.
-_MIN_SAMPLED_ROWS = 10
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative when broadcasts are turned off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<prefix>[kmgtp]?)b?")
+_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -24,16 +17,18 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every table that `rows` is computed from is within the broadcast limit.
+    """Whether the tables that `rows` come from are together within the broadcast threshold.
 
     The check uses file sizes and runs no job. It bounds any result of filters, lookups and
     aggregations; do not ask it about rows that were multiplied. A source of unknown size is
-    never small.
+    never small, and neither is anything while broadcasts are turned off.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-    return all(size <= limit for size in sizes)
+    return _source_bytes(rows) <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def fits_a_task(rows: DataFrame) -> bool:
+    """Whether the tables that `rows` come from are no larger than Spark likes one task's input."""
+    return _source_bytes(rows) <= min(_size_setting(rows, name) for name in _TASK_SIZES)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -44,33 +39,12 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, "measured")
 
 
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A SQL condition on `keys` that picks out the keys too frequent for one task, if any are.
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
+
 
-    A key is hot when it holds more of a 1% sample than an even share of one shuffle partition.
-    So there are fewer hot keys than partitions, and only their hashes are collected. The sample
-    only decides how work is divided: results are the same whichever keys it picks.
-    """
-    if rows.isStreaming or is_small(rows):
-        return None
-    types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'cast({key} AS {types[key]})' for key in keys)})"
-    width = shuffle_width(rows.sparkSession)
-    counts = (
-        rows.sample(_SAMPLE_FRACTION, seed=0)
-        .selectExpr(f"{key_hash} AS key_hash")
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(width + 1)
-    )
-    sampled = dict(counts.collect())
-    even_share = sampled.pop(None, 0) / width
-    hot = [value for value, count in sampled.items() if count > max(even_share, _MIN_SAMPLED_ROWS)]
-    return f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})" if hot else None
-
-
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit a task, and those of the hot groups (None without any)."""
-    is_hot = hot_key_condition(rows, keys)
-    return (rows, None) if is_hot is None else (rows.where(f"NOT ({is_hot})"), rows.where(is_hot))
+def _size_setting(rows: DataFrame, name: str) -> int:
+    """A setting such as '10MB', '128m' or '-1', in bytes."""
+    size = _SIZE.fullmatch(rows.sparkSession.conf.get(name).strip().lower())
+    return int(size["number"]) * 1024 ** _PREFIXES.index(size["prefix"])

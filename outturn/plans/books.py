@@ -77,6 +77,10 @@ class Books:
         self.projects.validate()
         schemas.require_unique("pinned_rates", self.pinned_rates, "currency")
 
+    def path(self, name: str) -> str:
+        """The file or folder of the input table `name`."""
+        return f"{self.data_dir}/{name}.parquet"
+
     def stored(self, name: str) -> StoredTable:
         """The table `name` in the output folder."""
         return StoredTable(self.spark, f"{self.out_dir}/{name}")
@@ -106,4 +110,4 @@ class Books:
         return pair(*self.silver())
 
     def _read(self, name: str, layout: StructType) -> DataFrame:
-        return read_table(self.spark, f"{self.data_dir}/{name}.parquet", layout)
+        return read_table(self.spark, self.path(name), layout)

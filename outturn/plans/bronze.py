@@ -7,6 +7,7 @@ once into a working table, from which the rows, the audit and the column report
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from outturn.functions.numbers import parse_decimal, parse_integer
 from outturn.operators.joins import lookup
 from outturn.operators.rows import stack
+from outturn.operators.sizing import measured
 from outturn.plans.projects import Projects
 from outturn.session import run_together
 from outturn.sources.folder import (
@@ -140,17 +142,18 @@ class Delivery:
         """
         spark = self.chunks.sparkSession
         writes = [
-            lambda kind=kind: bronze_table(spark, folder, kind).replace(
-                self.rows(kind), skip_if_empty=True
-            )
+            partial(bronze_table(spark, folder, kind).replace, self.rows(kind), skip_if_empty=True)
             for kind in self.kinds
         ]
-        run_together(spark, [*writes, lambda: self.report(folder)])
+        run_together(spark, [*writes, partial(self.report, folder)])
 
     def _loaded_chunks(self, kind: str) -> DataFrame:
-        broken = self.chunks.where("error IS NOT NULL").select("file_name")
         filled = self.chunks.where(f"kind = '{kind}' AND row_count > 0")
-        return lookup(filled, broken, ["file_name"], "left_anti")
+        return lookup(filled, self._broken_files, ["file_name"], "left_anti")
+
+    @cached_property
+    def _broken_files(self) -> DataFrame:
+        return measured(self.chunks.where("error IS NOT NULL").select("file_name"))
 
 
 def bronze_table(spark: SparkSession, folder: str, kind: str) -> StoredTable:

@@ -1,8 +1,10 @@
 """Gold: budget beside actual spending on each budget line."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from outturn.operators.joins import spread_join
+from outturn.operators.rows import stack
 
 # A budget line. Country follows from the project and is listed so that it appears only once.
 LINE = ("date", "project_id", "country", "department", "category")
@@ -22,9 +24,13 @@ def pair(budget: DataFrame, expenses: DataFrame) -> DataFrame:
     return spread_join(expenses, budget, LINE).selectExpr(*[f"`{name}`" for name in columns])
 
 
-def matched_budget(budget: DataFrame, expenses: DataFrame) -> DataFrame:
-    """The budget rows that appear in gold, each once: gold's lines without forming its pairs."""
-    return spread_join(budget, expenses.select(*LINE).distinct(), LINE, "left_semi")
+def gold_lines(budget: DataFrame, expenses: DataFrame, *budget_measures: Column) -> DataFrame:
+    """Each line of gold once, with any aggregates of its budget rows, without forming the pairs."""
+    planned = budget.selectExpr("*", "true AS is_budget")
+    spent = expenses.selectExpr(*LINE, "false AS is_budget")
+    is_paired = F.expr("bool_or(is_budget) AND NOT bool_and(is_budget) AS is_paired")
+    lines = stack([planned, spent]).groupBy(*LINE).agg(is_paired, *budget_measures)
+    return lines.where("is_paired").drop("is_paired")
 
 
 def both_sides(budget: DataFrame, expenses: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import lookup, null_safe_join
-from outturn.operators.sizing import is_small
+from outturn.operators.joins import lookup
+from outturn.operators.sizing import measured
+from outturn.rates.conversion import with_rate
 from outturn.schemas import require_unique
-from outturn.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -30,43 +30,34 @@ class Projects:
 
     def with_canonical_id(self, rows: DataFrame) -> DataFrame:
         """Add `canonical_id`: the row's `project_id`, or its replacement if that is an alias."""
-        replacements = self.aliases.selectExpr(
-            "alias_id AS project_id", "project_id AS canonical_id"
-        )
-        replaced = lookup(rows, replacements, ["project_id"])
+        replaced = lookup(rows, self._replacements, ["project_id"])
         return replaced.withColumn("canonical_id", F.expr("coalesce(canonical_id, project_id)"))
 
-    def resolve(self, rows: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    def resolve(
+        self, rows: DataFrame, keep_unknown: bool = False, rates: DataFrame | None = None
+    ) -> DataFrame:
         """Add `canonical_id` and the registry's `country` and `original_currency`.
 
         Rows of unregistered projects are dropped; with `keep_unknown` they stay, with nulls in
-        all three columns. `project_id` stays as delivered.
+        the added columns. `project_id` stays as delivered. Given `rates`, the currency's `rate`
+        and `rate_status` are added too, and are looked up per project rather than per row.
         """
+        facts = self._spellings if rates is None else with_rate(self._spellings, rates)
+        overridden = [name for name in facts.columns if name != "project_id"]
         how = "left" if keep_unknown else "inner"
-        rows = rows.drop("country", "original_currency")
-        if self._spellings is not None:
-            return lookup(rows, self._spellings, ["project_id"], how)
-        resolved = lookup(self.with_canonical_id(rows), self._facts, ["canonical_id"], how)
-        if not keep_unknown:
-            return resolved
-        return resolved.withColumn("canonical_id", F.expr("nvl2(country, canonical_id, NULL)"))
+        return lookup(rows.drop(*overridden), facts, ["project_id"], how)
 
     @cached_property
-    def _facts(self) -> DataFrame:
-        return self.registry.selectExpr(
-            "project_id AS canonical_id", "country", "currency AS original_currency"
-        )
+    def _replacements(self) -> DataFrame:
+        return self.aliases.selectExpr("alias_id AS project_id", "project_id AS canonical_id")
 
     @cached_property
-    def _spellings(self) -> DataFrame | None:
-        """Every id that leads to a registered project; None while both tables can be broadcast.
-
-        Both grow with the number of projects. Once they need a shuffle, joining them to each
-        other first means that the delivered rows are shuffled once rather than twice.
-        """
-        if is_small(self.registry) and is_small(self.aliases):
-            return None
-        aliased = self.aliases.selectExpr("alias_id AS project_id", "project_id AS canonical_id")
-        own = self.registry.selectExpr("project_id", "project_id AS canonical_id")
-        spellings = null_safe_join(own, aliased, ["project_id"], "left_anti").unionByName(aliased)
-        return materialize(null_safe_join(spellings, self._facts, ["canonical_id"]), "spellings")
+    def _spellings(self) -> DataFrame:
+        """Every id that leads to a registered project, so that delivered rows need one join."""
+        facts = self.registry.selectExpr(
+            "project_id AS canonical_id", "country", "currency AS original_currency"
+        )
+        own = facts.selectExpr("canonical_id AS project_id", "*")
+        not_replaced = lookup(own, self._replacements, ["project_id"], "left_anti")
+        replaced = lookup(self._replacements, facts, ["canonical_id"], "inner")
+        return measured(not_replaced.unionByName(replaced))

@@ -10,11 +10,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outturn.functions.periods import arrival_position
 from outturn.operators.joins import lookup
 from outturn.plans import star
 from outturn.plans.books import Books
 from outturn.plans.bronze import bronze_table
-from outturn.plans.gold import matched_budget
+from outturn.plans.gold import gold_lines
 from outturn.plans.layered import LayeredRun
 from outturn.plans.long_fact import long_fact, month_calendar
 from outturn.plans.publish import (
@@ -139,9 +140,11 @@ def dim_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_key_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-first dimensions, numbered in the order in which their budget rows arrived."""
-    order = ("received_at", "id")
+    books = Books(spark, data_dir)
+    first_arrival = F.min(arrival_position()).alias("arrival")
+    lines = gold_lines(books.budget("received_at", "id"), books.local_expenses(), first_arrival)
     dimensions = (star.DEPARTMENT, star.CATEGORY, star.PROJECT)
-    return star.members_by_first_appearance(_gold_lines(spark, data_dir, *order), dimensions, order)
+    return star.members_by_first_appearance(lines, dimensions, "arrival")
 
 
 def fact_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,9 +187,9 @@ def _stored_bronze(books: Books, kind: str) -> DataFrame:
     return bronze_table(books.spark, books.out_dir, kind).read().drop("file_name", "extras")
 
 
-def _gold_lines(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+def _gold_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
-    return matched_budget(books.budget(*keep), books.local_expenses())
+    return gold_lines(books.budget(), books.local_expenses())
 
 
 def _dimension(spark: SparkSession, data_dir: str, dimension: star.Dimension) -> DataFrame:

@@ -8,13 +8,13 @@ unregistered projects.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outturn.functions.numbers import finite, parse_decimal
 from outturn.functions.periods import period_end
 from outturn.plans.projects import Projects
-from outturn.rates.conversion import convert
+from outturn.rates.conversion import IN_EUR, convert
 from outturn.schemas import require_columns
 from outturn.storage.stored_table import StoredTable
 
@@ -45,26 +45,16 @@ def clean_local_expenses(
     The sender's own `currency` and `amount_eur` are not trusted and play no part. With
     `keep_unknown`, rows of unregistered projects stay under a null project and country.
     """
-    types = dict(rows.dtypes)
-    require_columns("the ledger", types, [*_LINE_COLUMNS, "amount_local", *keep])
-    read_amount = parse_decimal if types["amount_local"] == "string" else finite
-    return projects.resolve(rows, keep_unknown).select(
-        "department",
-        "category",
-        read_amount("amount_local").alias("amount_local"),
-        F.expr("canonical_id AS project_id"),
-        "country",
-        "original_currency",
-        period_end().alias("date"),
-        *keep,
-    )
+    columns = _ledger_columns(rows, keep)
+    return projects.resolve(rows, keep_unknown).select(*columns)
 
 
 def clean_expenses(
     rows: DataFrame, projects: Projects, rates: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The silver expenses: `clean_local_expenses` with `rate` and `amount_eur` from `rates`."""
-    return convert(clean_local_expenses(rows, projects, keep), rates)
+    columns = _ledger_columns(rows, keep)
+    return projects.resolve(rows, rates=rates).select(*columns, "rate").selectExpr("*", IN_EUR)
 
 
 def fill_expenses(expenses: DataFrame) -> DataFrame:
@@ -93,3 +83,19 @@ def revalue_layer(table: StoredTable, rates: DataFrame) -> None:
     No old rate is kept. The old layer stays readable until the new one is complete.
     """
     table.replace(convert(table.read(), rates))
+
+
+def _ledger_columns(rows: DataFrame, keep: Sequence[str]) -> list[Column | str]:
+    types = dict(rows.dtypes)
+    require_columns("the ledger", types, [*_LINE_COLUMNS, "amount_local", *keep])
+    read_amount = parse_decimal if types["amount_local"] == "string" else finite
+    return [
+        "department",
+        "category",
+        read_amount("amount_local").alias("amount_local"),
+        F.expr("canonical_id AS project_id"),
+        "country",
+        "original_currency",
+        period_end().alias("date"),
+        *keep,
+    ]

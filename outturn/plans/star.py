@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from outturn.functions.dates import date_attribute, date_columns
 from outturn.operators.joins import lookup
 from outturn.operators.ordering import with_rank
+from outturn.operators.sizing import measured
 from outturn.storage.scratch import materialize
 
 
@@ -72,19 +73,18 @@ def label_members(rows: DataFrame, dimensions: Sequence[Dimension] = LABEL_DIMEN
 
 
 def members_by_first_appearance(
-    rows: DataFrame, dimensions: Sequence[Dimension], order_by: Sequence[str]
+    rows: DataFrame, dimensions: Sequence[Dimension], position: str
 ) -> DataFrame:
-    """Stacked key-first dimensions, numbered by each member's earliest row in `order_by`.
+    """Stacked key-first dimensions, numbered by each member's least value in column `position`.
 
-    Nulls in `order_by` come last, and members that appear together go by name.
+    Members that appear together go by name.
     """
-    position = ", ".join(f"{column} IS NULL, {column}" for column in order_by)
     first_seen = (
-        labels(rows, dimensions, order_by)
+        labels(rows, dimensions, [position])
         .groupBy("dimension", "member")
-        .agg(F.expr(f"min(struct({position})) AS first_seen"))
+        .agg(F.min(position).alias("first_seen"))
     )
-    order = ["first_seen", F.asc_nulls_last("member")]
+    order = [F.asc_nulls_last("first_seen"), F.asc_nulls_last("member")]
     numbered = with_rank(first_seen, ["dimension"], order, "member_key")
     return numbered.selectExpr("dimension", "member_key", "member AS member_name")
 
@@ -99,7 +99,7 @@ def with_dimension_keys(gold: DataFrame, members: DataFrame) -> DataFrame:
     """Add the five dimension keys to gold. The date key is computed and needs no join."""
     keyed = gold.withColumn("date_id", date_attribute("date", "day_key"))
     for dimension in LABEL_DIMENSIONS:
-        keyed = lookup(keyed, label_dimension(members, dimension), [dimension.column])
+        keyed = lookup(keyed, measured(label_dimension(members, dimension)), [dimension.column])
     return keyed
 
 

@@ -7,15 +7,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.functions.numbers import finite
+from outturn.operators.joins import lookup
 from outturn.operators.medians import with_group_median
 from outturn.operators.ordering import with_preceding
+from outturn.operators.sizing import measured
 
 
 def id_gaps(expenses: DataFrame) -> DataFrame:
-    """Ranges of `id` that a project's ledger skips, a sign of an incomplete delivery."""
-    ids = expenses.select("project_id", "id").where("id IS NOT NULL").distinct()
-    neighbours = with_preceding(ids, ["project_id"], ["id"], previous_id=("max", "id"))
-    return neighbours.where("previous_id + 1 < id").selectExpr(
+    """Ranges of `id` that a project's ledger skips, a sign of an incomplete delivery.
+
+    Each task packs its ids into masks of 64 consecutive ones, so only those are shuffled and sorted.
+    """
+    highest = "base + (length(bin({})) - 1)"
+    masks = (
+        expenses.where("id IS NOT NULL")
+        .groupBy("project_id", F.expr("id & ~63L AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS seen"))
+    )
+    before = ("max", highest.format("seen"))
+    run_starts = (
+        with_preceding(masks, ["project_id"], ["base"], before_mask=before)
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("bit_get(seen & ~shiftleft(seen, 1), bit) = 1")
+        .selectExpr("*", "base + bit AS id", "seen & ~shiftleft(-1L, bit) AS lower")
+        .selectExpr("*", f"if(lower = 0, before_mask, {highest.format('lower')}) AS previous_id")
+    )
+    return run_starts.where("previous_id + 1 < id").selectExpr(
         "project_id",
         "previous_id + 1 AS gap_start",
         "id - 1 AS gap_end",
@@ -26,18 +43,56 @@ def id_gaps(expenses: DataFrame) -> DataFrame:
 def repeated_amounts(expenses: DataFrame) -> DataFrame:
     """Positive amounts booked on one budget line under more than one `id`, and the excess in EUR.
 
-    A row sent again under the same id is a repeated delivery, not a double posting.
+    A row sent again under the same id is a repeated delivery, not a double posting. Double
+    postings are rare, so a first pass finds the suspects by shuffling nothing but hashes and ids.
     """
+    posting = ("project_id", "date", "department", "category", "amount_local")
+    hashed = expenses.selectExpr(
+        "*", f"if(amount_local > 0, xxhash64({', '.join(posting)}), NULL) AS posting_hash"
+    )
+    suspects = (
+        hashed.groupBy("posting_hash")
+        .agg(F.expr("posting_hash IS NOT NULL AND min(id) < max(id) AS is_suspect"))
+        .where("is_suspect IS TRUE")
+    )
     return (
-        expenses.where("id IS NOT NULL AND date IS NOT NULL AND amount_local > 0")
-        .groupBy("project_id", "date", "department", "category", "amount_local")
+        lookup(hashed, measured(suspects), ["posting_hash"], "left_semi")
+        .groupBy(*posting)
         .agg(
             F.expr("count(DISTINCT id) AS entry_count"),
             F.expr("min(id) AS first_id"),
             F.expr("max(id) AS last_id"),
             F.expr("max(amount_eur) * (count(DISTINCT id) - 1) AS excess_eur"),
         )
-        .where("entry_count > 1")
+        .where("entry_count > 1 AND date IS NOT NULL")
+    )
+
+
+def reversals_without_posting(expenses: DataFrame) -> DataFrame:
+    """Amounts reversed under more `id`s than they were booked under, and the excess in EUR.
+
+    A reversal may come in any month, but must carry its posting's project, labels and amount. One
+    that does not lowers reported spending with nothing to show for it. Reversals are few, so only
+    the rows that share their amounts are grouped.
+    """
+    keys = ("project_id", "department", "category", "reversed_local")
+    sized = expenses.selectExpr("*", "abs(amount_local) AS reversed_local")
+    reversed_amounts = measured(sized.where("amount_local < 0").select(*keys).distinct())
+    return (
+        lookup(sized, reversed_amounts, keys, "left_semi")
+        .groupBy(*keys, "id")
+        .agg(
+            F.expr("bool_or(amount_local < 0) AS is_reversal"),
+            F.expr("bool_or(amount_local > 0) AS is_posting"),
+            F.expr("max(abs(amount_eur)) AS eur"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.expr("count_if(is_reversal) AS reversal_count"),
+            F.expr("count_if(is_posting) AS posting_count"),
+            F.expr("max(eur) * (count_if(is_reversal) - count_if(is_posting)) AS unmatched_eur"),
+        )
+        .where("reversal_count > posting_count")
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import spread_join
+from outturn.operators.joins import lookup
 from outturn.operators.rows import stack, stack_tagged
 from outturn.plans.gold import LINE
 
@@ -30,7 +30,7 @@ def profile_layers(budget: DataFrame, expenses: DataFrame) -> DataFrame:
 
     def profile_side(name: str, side: DataFrame, other: DataFrame) -> DataFrame:
         partners = other.groupBy(*LINE).agg(F.expr("count(*) AS partners"))
-        weighted = spread_join(side, partners, LINE, "left")
+        weighted = lookup(side, partners, LINE)
         return _profiles(weighted, side.dtypes, {name: "1L", "gold": "partners"})
 
     expense_side = profile_side("silver_expenses", expenses, budget)

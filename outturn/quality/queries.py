@@ -30,6 +30,11 @@ def budget_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return Books(spark, data_dir).delivery("budget").column_usage("budget")
 
 
+def ledger_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the ledgers really have, extra and absent ones included."""
+    return Books(spark, data_dir).delivery("expenses").column_usage("expenses")
+
+
 def key_set_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether budgets and expenses cover the same projects, before and after aliases."""
     books = Books(spark, data_dir)
@@ -46,8 +51,12 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project, how much money gold's pairing loses and how much it repeats."""
-    books = Books(spark, data_dir)
-    return reconcile.pairing_effects(books.budget(), books.expenses())
+    return reconcile.pairing_effects(*Books(spark, data_dir).silver())
+
+
+def unbudgeted_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, the spending that matches no budget line, and at which level the match fails."""
+    return reconcile.unbudgeted_by_cause(*Books(spark, data_dir).silver())
 
 
 def invalid_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +91,11 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.repeated_amounts(Books(spark, data_dir).expenses("id"))
 
 
+def unmatched_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negative entries that reverse an amount which was never booked, or not that often."""
+    return entries.reversals_without_posting(Books(spark, data_dir).expenses("id"))
+
+
 def expense_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries far above what is usual for their project and category."""
     return entries.outsized_amounts(Books(spark, data_dir).local_expenses("id"))

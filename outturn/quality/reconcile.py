@@ -105,3 +105,40 @@ def pairing_effects(budget: DataFrame, expenses: DataFrame) -> DataFrame:
         F.expr("sum(budget_eur * greatest(entries - 1, 0)) AS budget_eur_repeated"),
         F.expr("sum(actual_eur * greatest(budgets - 1, 0)) AS actual_eur_repeated"),
     )
+
+
+def unbudgeted_by_cause(budget: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Per project, the expenses that gold loses, by the widest thing they have `no_budget_for`.
+
+    A 'project' or 'month' without a budget points to a missing delivery or a bad period, and a
+    'department' or 'category' to a misspelled label or to spending that nobody planned. Lines are
+    totalled level by level; each level settles those of its children that alone lack a budget.
+    """
+    keys = ["project_id", "date", "department", "category"]
+    level = (
+        both_sides(budget, expenses)
+        .groupBy(*keys)
+        .agg(
+            F.expr("bool_or(is_budget) AS budgeted"),
+            F.expr("count_if(NOT is_budget) AS entries"),
+            F.expr("sum(actual_eur) AS eur"),
+        )
+    )
+    measures, causes = ["entries", "eur"], ("category", "department", "month")
+    for depth, cause in enumerate(causes, start=1):
+        totals = {name: f"sum({name})" for name in measures}
+        for name in ("entries", "eur"):
+            unbudgeted = f"sum({name}) FILTER (WHERE NOT budgeted)"
+            totals[f"{cause}_{name}"] = f"if(bool_or(budgeted), {unbudgeted}, NULL)"
+        level = level.groupBy(*keys[:-depth]).agg(
+            F.expr("bool_or(budgeted) AS budgeted"),
+            *[F.expr(f"{total} AS {name}") for name, total in totals.items()],
+        )
+        measures = list(totals)
+    settled = ", ".join(f"'{cause}', {cause}_entries, {cause}_eur" for cause in causes)
+    per_cause = level.selectExpr(
+        "project_id",
+        f"stack(4, {settled}, 'project', if(budgeted, 0, entries), eur)"
+        " AS (no_budget_for, row_count, actual_eur)",
+    )
+    return per_cause.where("row_count > 0").fillna(0.0, "actual_eur")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from outturn.fiscal import REPORTING_CURRENCY
 from outturn.functions.numbers import finite
 from outturn.operators.joins import lookup
+from outturn.operators.sizing import measured
 
 IS_REPORTING_CURRENCY = f"original_currency = '{REPORTING_CURRENCY}'"
+IN_EUR = "amount_local * rate AS amount_eur"
 
 
 def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
@@ -17,7 +19,7 @@ def with_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
     'unknown_currency' if `rates` has no such row; 'missing_rate' if that row has no usable rate;
     and otherwise 'converted'.
     """
-    listed = rates.select(
+    listed = measured(rates).select(
         F.expr("currency AS original_currency"),
         finite("rate").alias("rate"),
         F.expr("'missing_rate' AS rate_status"),
@@ -36,15 +38,13 @@ def convert(rows: DataFrame, rates: DataFrame) -> DataFrame:
     A row without a rate stays, with a null amount: missing money must not look like none.
     """
     rated = with_rate(rows.drop("rate", "amount_eur"), rates).drop("rate_status")
-    return rated.selectExpr("*", "amount_local * rate AS amount_eur")
+    return rated.selectExpr("*", IN_EUR)
 
 
 def convert_and_explain(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """`convert`, with a `status` per row: 'missing_amount', or else its `rate_status`."""
     explained = with_rate(rows.drop("rate", "amount_eur"), rates).selectExpr(
-        "*",
-        "amount_local * rate AS amount_eur",
-        "if(amount_local IS NULL, 'missing_amount', rate_status) AS status",
+        "*", IN_EUR, "if(amount_local IS NULL, 'missing_amount', rate_status) AS status"
     )
     return explained.drop("rate_status")
 

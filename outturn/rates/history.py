@@ -7,10 +7,12 @@ bounded by the calendar, however densely the service was asked.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from outturn.functions.numbers import share
 from outturn.functions.periods import month_ends, utc_date
 from outturn.operators.joins import lookup
 from outturn.operators.rows import greatest_per_key
-from outturn.rates.conversion import IS_REPORTING_CURRENCY
+from outturn.operators.sizing import measured
+from outturn.rates.conversion import IN_EUR, IS_REPORTING_CURRENCY
 from outturn.rates.responses import RECENCY, response_rates
 
 
@@ -20,15 +22,8 @@ def daily_rates(responses: DataFrame) -> DataFrame:
     Days without a quote carry the last one forward; `age_days` says how stale it is, and
     `day_ratio` compares it with the day before.
     """
-    by_day = Window.partitionBy("currency").orderBy("period")
-    last_day = _last_day_asked(responses)
-    quotes = _closing_quotes(responses, utc_date("fetched_at")).withColumns(
-        {
-            "previous_rate": F.lag("rate").over(by_day),
-            "held_through": F.coalesce(F.date_sub(F.lead("period").over(by_day), 1), last_day),
-        }
-    )
-    days = quotes.selectExpr("*", "explode(sequence(0, datediff(held_through, period))) AS age_days")
+    ages = "explode(sequence(0, datediff(held_through, period))) AS age_days"
+    days = _daily_quotes(responses).selectExpr("*", ages)
     return days.selectExpr(
         "currency",
         "date_add(period, age_days) AS rate_date",
@@ -38,6 +33,43 @@ def daily_rates(responses: DataFrame) -> DataFrame:
     )
 
 
+def days_without_quote(responses: DataFrame, min_days: int = 7) -> DataFrame:
+    """Runs of at least `min_days` in which a currency got no usable quote, and the rates around.
+
+    Month-ends in such a run are converted at `rate_before`. `rate_after` shows how far off that
+    may be, and is null while the run lasts.
+    """
+    runs = _daily_quotes(responses).selectExpr(
+        "currency",
+        "date_add(period, 1) AS first_day",
+        "held_through AS last_day",
+        "datediff(held_through, period) AS day_count",
+        "rate AS rate_before",
+        "next_rate AS rate_after",
+    )
+    return runs.where(f"day_count >= {min_days}")
+
+
+def drift_from_market(expenses: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per foreign currency in use: its fixed rate, its last good quote, and what lies between."""
+    spent = (
+        expenses.where(f"NOT ({IS_REPORTING_CURRENCY})")
+        .groupBy(F.expr("original_currency AS currency"))
+        .agg(
+            F.expr("coalesce(sum(amount_local), 0D) AS total_local"),
+            F.expr("max(rate) AS pinned_rate"),
+        )
+    )
+    market = greatest_per_key(_usable_quotes(responses), ["currency"], RECENCY).selectExpr(
+        "currency", "rate AS market_rate", "fetched_at AS quoted_at"
+    )
+    return spent.join(market, "currency", "left").select(
+        "*",
+        share("market_rate", "pinned_rate").alias("market_ratio"),
+        F.expr("total_local * (market_rate - pinned_rate) AS revaluation_eur"),
+    )
+
+
 def convert_at_month_end(expenses: DataFrame, responses: DataFrame) -> DataFrame:
     """Add `rate`, `rate_fetched_at` and `amount_eur`, by the newest quote up to each row's date.
 
@@ -62,21 +94,36 @@ def convert_at_month_end(expenses: DataFrame, responses: DataFrame) -> DataFrame
     rate_month = F.when(F.col("date") > last_month, last_month).otherwise(F.col("date"))
     placed = expenses.withColumn("rate_month", rate_month)
     return (
-        lookup(placed, grid, ["original_currency", "rate_month"])
+        lookup(placed, measured(grid), ["original_currency", "rate_month"])
         .drop("rate_month")
         .withColumn("rate", F.expr(f"if({IS_REPORTING_CURRENCY}, 1D, rate)"))
-        .selectExpr("*", "amount_local * rate AS amount_eur")
+        .selectExpr("*", IN_EUR)
+    )
+
+
+def _daily_quotes(responses: DataFrame) -> DataFrame:
+    """Each day's closing quote, its neighbours' rates, and the last day for which it holds."""
+    by_day = Window.partitionBy("currency").orderBy("period")
+    before_next = F.date_sub(F.lead("period").over(by_day), 1)
+    return _closing_quotes(responses, utc_date("fetched_at")).withColumns(
+        {
+            "previous_rate": F.lag("rate").over(by_day),
+            "next_rate": F.lead("rate").over(by_day),
+            "held_through": F.coalesce(before_next, _last_day_asked(responses)),
+        }
     )
 
 
 def _closing_quotes(responses: DataFrame, period: Column) -> DataFrame:
     """The newest usable response of each `currency` in each `period`."""
-    usable = response_rates(responses).where("rate > 0")
-    quotes = usable.select(
-        F.expr("base_currency AS currency"), period.alias("period"), *RECENCY, "rate"
-    )
+    quotes = _usable_quotes(responses).withColumn("period", period)
     return greatest_per_key(quotes, ["currency", "period"], RECENCY)
 
 
+def _usable_quotes(responses: DataFrame) -> DataFrame:
+    usable = response_rates(responses).where("rate > 0")
+    return usable.selectExpr("base_currency AS currency", *RECENCY, "rate")
+
+
 def _last_day_asked(responses: DataFrame) -> Column:
     return responses.select(F.max(utc_date("fetched_at"))).scalar()

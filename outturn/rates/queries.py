@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outturn.operators.joins import lookup
 from outturn.plans.books import Books
+from outturn.rates import history
 from outturn.rates.conversion import convert_and_explain, currencies_without_rate
-from outturn.rates.history import convert_at_month_end, daily_rates
 from outturn.rates.responses import latest_quotes, newest_rates, response_rates
 from outturn.rates.routes import shortest_routes
 
@@ -29,7 +29,18 @@ def latest_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily EUR rate history that shows how stale each day's rate is."""
-    return daily_rates(Books(spark, data_dir).rate_responses)
+    return history.daily_rates(Books(spark, data_dir).rate_responses)
+
+
+def rate_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a week or more in which a currency got no usable EUR quote."""
+    return history.days_without_quote(Books(spark, data_dir).rate_responses)
+
+
+def pinned_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pinned rate is from the last good quote, and what revaluing would change."""
+    books = Books(spark, data_dir)
+    return history.drift_from_market(books.expenses(), books.rate_responses)
 
 
 def cross_rate_paths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,5 +66,5 @@ def unmapped_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def historical_rate_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each expense in EUR at the rate that was known at the end of its month."""
     books = Books(spark, data_dir)
-    converted = convert_at_month_end(books.local_expenses("id"), books.rate_responses)
+    converted = history.convert_at_month_end(books.local_expenses("id"), books.rate_responses)
     return converted.select(*_ENTRY_COLUMNS, "rate", "rate_fetched_at", "amount_eur")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import lookup
+from outturn.operators.joins import null_safe_join
 from outturn.operators.ordering import first_per_group
-from outturn.operators.sizing import measured
 
 # 2**14 registers: a standard error of 0.8%, and all but exact counts for small groups.
 _SKETCH_BITS = 14
@@ -68,12 +67,10 @@ def sample_entries(expenses: DataFrame, per_country: int = 100, seed: int = 0) -
     Entries are drawn in the order of a seeded hash of project and `id`. The draw is therefore
     repeatable in any row order, and sending an entry twice does not double its chance.
     """
-    entries = measured(
-        expenses.where("id IS NOT NULL").select("project_id", "id", "country").distinct()
-    )
+    entries = expenses.where("id IS NOT NULL").select("project_id", "id", "country").distinct()
     strata = entries.groupBy("country").agg(F.expr("count(*) AS stratum_entries"))
     lottery = [F.expr(f"xxhash64({seed}, project_id, id)"), "project_id", "id"]
     drawn = first_per_group(entries, ["country"], lottery, per_country, "draw").drop("draw")
-    return lookup(drawn, strata, ["country"]).selectExpr(
+    return null_safe_join(drawn, strata, ["country"]).selectExpr(
         "*", f"stratum_entries / least(stratum_entries, {per_country}) AS weight"
     )

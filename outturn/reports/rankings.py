@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outturn.fiscal import CLOSED_THROUGH, HALF_CENT
 from outturn.operators.joins import lookup
 from outturn.operators.ordering import first_per_group, with_preceding, with_rank
+from outturn.operators.sizing import measured
 from outturn.reports.variance import closed_totals
 from outturn.storage.scratch import materialize
 
@@ -47,7 +48,7 @@ def rank_projects(
     order = [F.desc("spent_ratio")]
     ranked = with_rank(projects, ["year", "country"], order, "country_rank")
     ranked = with_rank(ranked, ["year"], order, "overall_rank")
-    return lookup(ranked, countries, ["year", "country"])
+    return lookup(ranked, measured(countries), ["year", "country"])
 
 
 def category_shares(expenses: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def category_shares(expenses: DataFrame) -> DataFrame:
         rows_before=("sum", "1"),
         eur_before=("sum", "actual_eur"),
     ).fillna(0, ["rows_before", "eur_before"])
-    return lookup(placed, countries, ["country"]).selectExpr(
+    return lookup(placed, measured(countries), ["country"]).selectExpr(
         "country",
         "category",
         "actual_eur",

@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sketches per country and month are many more than the 128 after which Spark sorts instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Ledgers compress to about ten bytes a row, so even a few megabytes are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
     # Jobs share their cleaning steps, and so their generated code: keep it and load it directly.

@@ -1 +1 @@
-"""Where rows come from: Parquet input tables, and folders of budget CSVs and SQLite ledgers."""
+"""Where rows come from: Parquet tables, budget CSVs, SQLite ledgers and the rate service."""

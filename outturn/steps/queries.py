@@ -288,9 +288,9 @@ def union_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels of all budget rows, matched or not, numbered in order of first appearance."""
-    order = ("received_at", "id")
-    budget = Books(spark, data_dir).budget(*order)
-    return star.members_by_first_appearance(budget, star.LABEL_DIMENSIONS, order)
+    budget = Books(spark, data_dir).budget("received_at", "id")
+    placed = budget.withColumn("arrival", periods.arrival_position())
+    return star.members_by_first_appearance(placed, star.LABEL_DIMENSIONS, "arrival")
 
 
 def attach_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ and a small numbered commit record, written last, names the folders that make up
         data/3f9c.../part-00000.parquet
         commits/0000000007.json
 
-There is one writer per table at a time. Nothing is ever deleted: `superseded_folders` lists
-what a housekeeping job may remove once no reader needs it.
+There is one writer per table at a time; of two that overlap, the later fails. Nothing is ever
+deleted: `superseded_folders` lists what a housekeeping job may remove once no reader needs it.
 """
 
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,14 +29,20 @@ _ONLY_PART = "all"
 
 @dataclass(frozen=True)
 class _Commit:
-    number: int
-    schema: dict
-    parts: dict[str, str]
-    batch_id: int | None
+    """The state of a table. Number 0 stands for a table that was never written."""
+
+    number: int = 0
+    schema: dict | None = None
+    parts: dict[str, str] = field(default_factory=dict)
+    load: str | None = None
 
 
 class StoredTable:
-    """A Parquet table at `path`, made of named parts that can be replaced one by one."""
+    """A Parquet table at `path`, made of named parts that can be replaced one by one.
+
+    A write may name the `load` or batch it belongs to. The name is committed with the rows, so
+    a job that is started again can tell from `last_load` whether its work is already there.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -45,104 +51,99 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished. Files of a write that stopped half-way do not count."""
-        return self._latest() is not None
+        return self._latest().number > 0
 
     def parts(self) -> list[str]:
         """Names of the parts that the table has now."""
-        return list(self._folders())
+        return list(self._latest().parts)
 
-    def last_batch_id(self) -> int | None:
-        """The `batch_id` given to the latest write; lets a stream recognise a replayed batch."""
-        latest = self._latest()
-        return latest.batch_id if latest else None
+    def last_load(self) -> str | None:
+        """The load named by the latest finished write."""
+        return self._latest().load
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The table as it stands now, or only the named parts. Later writes do not affect it."""
         latest = self._latest()
-        if latest is None:
+        if latest.number == 0:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        schema = StructType.fromJson(latest.schema)
         wanted = latest.parts if parts is None else latest.parts.keys() & set(parts)
-        folders = [f"{self.path}/{latest.parts[part]}" for part in sorted(wanted)]
-        if not folders:
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        folders = [latest.parts[part] for part in sorted(wanted)]
+        return self._scan(folders, StructType.fromJson(latest.schema))
 
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, with no rows, unless it already exists."""
-        if not self.exists():
-            self._commit(schema, {})
+        base = self._latest()
+        if base.number == 0:
+            self._commit(base, schema, {}, None)
 
     def replace(
-        self, rows: DataFrame, *, skip_if_empty: bool = False, batch_id: int | None = None
+        self, rows: DataFrame, load: str | None = None, *, skip_if_empty: bool = False
     ) -> bool:
         """Make `rows` the whole table; they may be derived from the table itself.
 
         With `skip_if_empty`, an empty result leaves the earlier rows in place, so that a failed
         delivery does not wipe a layer. Returns whether the table changed.
         """
+        base = self._latest()
         folder = self._write(rows)
-        if skip_if_empty and self._is_empty(folder, rows.schema):
+        if skip_if_empty and self._scan([folder], rows.schema).isEmpty():
             self.create_if_missing(rows.schema)
             return False
-        self._commit(rows.schema, {_ONLY_PART: folder}, batch_id)
+        self._commit(base, rows.schema, {_ONLY_PART: folder}, load)
         return True
 
-    def put(self, part: str, rows: DataFrame) -> None:
+    def put(self, rows: DataFrame, load: str) -> None:
         """Add `rows` as a part named after their load. Putting it again adds nothing twice."""
-        folder = self._write(rows)
-        self._commit(rows.schema, {**self._folders(), part: folder})
+        base = self._latest()
+        self._commit(base, rows.schema, {**base.parts, load: self._write(rows)}, load)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add `rows`, if there are any, beside those already stored."""
+    def append(self, rows: DataFrame, load: str | None = None) -> None:
+        """Add `rows` beside those already stored."""
+        base = self._latest()
         folder = self._write(rows)
-        if self._is_empty(folder, rows.schema):
-            self.create_if_missing(rows.schema)
-        else:
-            self._commit(rows.schema, {**self._folders(), folder: folder})
+        self._commit(base, rows.schema, {**base.parts, folder: folder}, load)
 
-    def replace_parts(self, rows: DataFrame, part_of: Column, outdated: Iterable[str]) -> None:
+    def replace_parts(
+        self, rows: DataFrame, part_of: Column, outdated: Iterable[str], load: str | None = None
+    ) -> None:
         """Swap the `outdated` parts for `rows`, each filed under the part name `part_of`.
 
         Other parts are neither read nor written. Every task files its own rows, which needs no
         shuffle and keeps a part that holds much of the table spread over many tasks. So parts
         should be few, and their names fit for folders.
         """
-        folder = f"data/{uuid.uuid4().hex}"
-        filed = rows.withColumn(_PART_COLUMN, part_of)
-        write_new_folder(filed, f"{self.path}/{folder}", [_PART_COLUMN])
-        parts = self._folders()
-        for part in outdated:
-            parts.pop(part, None)
+        base, outdated = self._latest(), set(outdated)
+        folder = self._write(rows.withColumn(_PART_COLUMN, part_of), _PART_COLUMN)
+        parts = {part: where for part, where in base.parts.items() if part not in outdated}
         for name in SharedPath(self.spark, f"{self.path}/{folder}").names(f"{_PART_COLUMN}=*"):
-            parts[name.partition("=")[2]] = f"{folder}/{name}"
-        self._commit(rows.schema, parts)
+            part = name.partition("=")[2]
+            if part in parts:
+                raise ValueError(f"rows fall in part {part} of {self.path}, which is not outdated")
+            parts[part] = f"{folder}/{name}"
+        self._commit(base, rows.schema, parts, load)
 
     def superseded_folders(self) -> list[str]:
         """Data folders of which the current table uses nothing. Ask only while no job writes."""
-        used = {folder.split("/")[1] for folder in self._folders().values()}
+        used = {folder.split("/")[1] for folder in self._latest().parts.values()}
         written = SharedPath(self.spark, f"{self.path}/data").names("*")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        write_new_folder(rows, f"{self.path}/{folder}")
+        write_new_folder(rows, f"{self.path}/{folder}", partition_by)
         return folder
 
-    def _is_empty(self, folder: str, schema: StructType) -> bool:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}").isEmpty()
-
-    def _folders(self) -> dict[str, str]:
-        latest = self._latest()
-        return dict(latest.parts) if latest else {}
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{each}" for each in folders])
 
-    def _latest(self) -> _Commit | None:
+    def _latest(self) -> _Commit:
         name = self._commits.last_name("*.json")
-        return _Commit(**json.loads((self._commits / name).read_text())) if name else None
+        return _Commit(**json.loads((self._commits / name).read_text())) if name else _Commit()
 
     def _commit(
-        self, schema: StructType, parts: dict[str, str], batch_id: int | None = None
+        self, base: _Commit, schema: StructType, parts: dict[str, str], load: str | None
     ) -> None:
-        latest = self._latest()
-        commit = _Commit(latest.number + 1 if latest else 1, schema.jsonValue(), parts, batch_id)
+        commit = _Commit(base.number + 1, schema.jsonValue(), parts, load)
         (self._commits / f"{commit.number:010d}.json").create_text(json.dumps(asdict(commit)))

@@ -9,18 +9,21 @@ in the middle of an instant, so a crossing at a batch's last instant waits for t
 for `close_alerts`: a reversal in that same instant could still undo it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.fiscal import HALF_CENT
-from outturn.operators.ordering import with_preceding
+from outturn.operators.ordering import Groups, in_groups
 from outturn.operators.rows import stack
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses
 from outturn.streaming.runtime import StreamJob
 
 _GROUP = ("project_id", "department", "year")
+_IS_OVER = f"spent_eur - annual_budget_eur > {HALF_CENT}"
 
 # What `alerted_in` holds for the alerts that `close_alerts` raises; otherwise a batch's name.
 _AT_CLOSE = "close"
@@ -35,14 +38,14 @@ def alert_on_overspending(
         balances.replace(_opening_balances(budget))
     job.table("alerts").create_if_missing(_as_alerts(balances.read([])).schema)
 
-    def post(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if balances.last_batch_id() != batch_id:
-            expenses = clean_expenses(batch, projects, rates, ["received_at"])
+    def post(batch: DataFrame, load: str) -> None:
+        if balances.last_load() != load:
             (last_instant,) = batch.selectExpr("unix_micros(max(received_at))").first()
-            posted = _post(balances.read(), expenses, last_instant or 0, name)
-            balances.replace(posted, batch_id=batch_id)
-        _publish(job, name)
+            postings = _postings(clean_expenses(batch, projects, rates, ["received_at"]))
+            rows = stack([balances.read().where("alerted_in IS NULL"), postings])
+            settle = partial(_new_balances, last_instant=last_instant or 0, load=load)
+            balances.replace(in_groups(rows, _GROUP, settle), load)
+        _publish(job, load)
 
     return job.for_each_batch(expense_rows, post)
 
@@ -50,9 +53,9 @@ def alert_on_overspending(
 def close_alerts(job: StreamJob) -> None:
     """Raise the alerts that wait on the last instant. Call it once no more rows will come."""
     balances = job.table("balances")
-    waiting = f"alerted_in IS NULL AND spent_eur - annual_budget_eur > {HALF_CENT}"
+    waiting = f"alerted_in IS NULL AND {_IS_OVER}"
     raised = F.expr(f"if({waiting}, '{_AT_CLOSE}', alerted_in)")
-    balances.replace(balances.read().withColumn("alerted_in", raised), batch_id=balances.last_batch_id())
+    balances.replace(balances.read().withColumn("alerted_in", raised), balances.last_load())
     _publish(job, _AT_CLOSE)
 
 
@@ -65,35 +68,30 @@ def _opening_balances(budget: DataFrame) -> DataFrame:
     )
 
 
-def _post(balances: DataFrame, expenses: DataFrame, last_instant: int, batch: str) -> DataFrame:
-    """The balances after a batch.
+def _postings(expenses: DataFrame) -> DataFrame:
+    return expenses.where("amount_eur IS NOT NULL").selectExpr(
+        "project_id", "department", "year(date) AS year", "received_at", "amount_eur AS spent_eur"
+    )
+
+
+def _new_balances(rows: DataFrame, groups: Groups, last_instant: int, load: str) -> DataFrame:
+    """The balances that follow from the old ones and a batch's postings, stacked in `rows`.
 
     One that crosses its budget is frozen at that moment, and leaves the table with the next batch.
     """
-    postings = expenses.where("amount_eur IS NOT NULL").selectExpr(
-        "project_id", "department", "year(date) AS year", "received_at", "amount_eur AS spent_eur"
-    )
-    steps = (
-        stack([balances.where("alerted_in IS NULL"), postings])
-        .groupBy(*_GROUP, "received_at")
-        .agg(F.expr("sum(spent_eur) AS step_eur"), F.expr("max(annual_budget_eur) AS limit_eur"))
+    steps = rows.groupBy(*_GROUP, "received_at").agg(
+        F.expr("sum(spent_eur) AS step_eur"), F.expr("max(annual_budget_eur) AS limit_eur")
     )
     # The balance is its group's earliest step, and hands its budget on to the later ones.
-    running = with_preceding(
-        steps,
-        _GROUP,
-        ["received_at"],
-        spent_before=("sum", "step_eur"),
-        limit_before=("max", "limit_eur"),
+    running = groups.with_preceding(
+        steps, ["received_at"], spent_before=("sum", "step_eur"), limit_before=("max", "limit_eur")
     ).selectExpr(
         *_GROUP,
         "received_at",
         "coalesce(spent_before, 0) + step_eur AS spent_eur",
         "coalesce(limit_eur, limit_before) AS annual_budget_eur",
     )
-    crossed = (
-        f"spent_eur - annual_budget_eur > {HALF_CENT} AND unix_micros(received_at) < {last_instant}"
-    )
+    crossed = f"{_IS_OVER} AND unix_micros(received_at) < {last_instant}"
     return (
         running.where("annual_budget_eur IS NOT NULL")
         .selectExpr("*", f"if({crossed}, received_at, NULL) AS crossed_at")
@@ -104,15 +102,17 @@ def _post(balances: DataFrame, expenses: DataFrame, last_instant: int, batch: st
                 "coalesce(min_by(spent_eur, crossed_at), max_by(spent_eur, received_at), 0D)"
                 " AS spent_eur"
             ),
-            F.expr(f"nvl2(min(crossed_at), '{batch}', NULL) AS alerted_in"),
+            F.expr(f"nvl2(min(crossed_at), '{load}', NULL) AS alerted_in"),
         )
     )
 
 
-def _publish(job: StreamJob, name: str) -> None:
-    raised = job.table("balances").read().where(f"alerted_in = '{name}'")
-    job.table("alerts").put(name, _as_alerts(raised))
+def _publish(job: StreamJob, load: str) -> None:
+    raised = job.table("balances").read().where(f"alerted_in = '{load}'")
+    job.table("alerts").put(_as_alerts(raised), load)
 
 
 def _as_alerts(balances: DataFrame) -> DataFrame:
-    return balances.selectExpr(*_GROUP, "received_at AS alerted_at", "spent_eur", "annual_budget_eur")
+    return balances.selectExpr(
+        *_GROUP, "received_at AS alerted_at", "spent_eur", "annual_budget_eur"
+    )

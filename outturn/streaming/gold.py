@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.operators.joins import lookup
-from outturn.operators.rows import stack_tagged
+from outturn.operators.rows import stack
+from outturn.operators.sizing import measured
 from outturn.plans.gold import pair
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses
@@ -24,33 +25,39 @@ def pair_as_rows_arrive(
     rates: DataFrame,
 ) -> StreamingQuery:
     """Append each pair to the table `gold` once, with `paired_at`, when its later row arrived."""
-    sides = {
-        "budget": clean_budget(budget_rows, projects, ["received_at"]),
-        "expenses": clean_expenses(expense_rows, projects, rates, ["received_at"]),
-    }
-    columns = {side: rows.columns for side, rows in sides.items()}
-    arriving = stack_tagged("side", sides)
+    budget = clean_budget(budget_rows, projects, ["received_at"])
+    expenses = clean_expenses(expense_rows, projects, rates, ["received_at"])
+    arriving = stack(
+        [budget.selectExpr("*", "true AS is_budget"), expenses.selectExpr("*", "false AS is_budget")]
+    )
     history, gold = job.table("silver_history"), job.table("gold")
 
     def pairs(budget_from: DataFrame, expenses_from: DataFrame) -> DataFrame:
-        budget = budget_from.where("side = 'budget'").select(columns["budget"])
-        expenses = expenses_from.where("side = 'expenses'").select(columns["expenses"])
-        return pair(budget, expenses).selectExpr(
+        return pair(
+            budget_from.where("is_budget").select(budget.columns),
+            expenses_from.where("NOT is_budget").select(expenses.columns),
+        ).selectExpr(
             "* EXCEPT (received_at_x, received_at_y)",
             "greatest(received_at_x, received_at_y) AS paired_at",
         )
 
-    def add_pairs(batch: DataFrame, batch_id: int) -> None:
-        part = f"batch-{batch_id}"
-        history.put(part, batch)
-        new = history.read([part])
-        old = history.read(set(history.parts()) - {part})
-        # Of the history, only the project-months in this batch go on to a shuffle.
-        months = ["project_id", "date"]
-        old = lookup(old, new.select(months).distinct(), months, "left_semi")
-        gold.put(part, pairs(new.unionByName(old), new).unionByName(pairs(new, old)))
-
-    history.create_if_missing(arriving.schema)
+    def add_pairs(batch: DataFrame, load: str) -> None:
+        earlier = set(history.parts()) - {load}
+        history.put(batch, load)
+        new = history.read([load])
+        if earlier:
+            old = _possible_partners(history.read(earlier), new)
+            gold.put(pairs(new.unionByName(old), new).unionByName(pairs(new, old)), load)
+        else:
+            gold.put(pairs(new, new), load)
+
     if not gold.exists():
-        gold.create_if_missing(pairs(history.read([]), history.read([])).schema)
+        nothing = job.no_rows_of(arriving)
+        gold.create_if_missing(pairs(nothing, nothing).schema)
     return job.for_each_batch(arriving, add_pairs)
+
+
+def _possible_partners(history: DataFrame, new: DataFrame) -> DataFrame:
+    """Old rows of the project-months in which the other side has new ones; no others are shuffled."""
+    wanted = new.selectExpr("project_id", "date", "NOT is_budget AS is_budget").distinct()
+    return lookup(history, measured(wanted), wanted.columns, "left_semi")

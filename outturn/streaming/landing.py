@@ -1,6 +1,8 @@
 """Watching the delivery folder."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.plans.bronze import KINDS, Delivery, ingest_files
@@ -12,6 +14,15 @@ from outturn.streaming.runtime import FILE_SOURCE_OPTIONS, StreamJob
 _FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def many_small_files(spark: SparkSession) -> dict[str, str]:
+    """Session settings to hold while the job runs. Without them Spark starts a task per file."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
+
 def ingest_as_files_land(job: StreamJob, landing_dir: str, projects: Projects) -> StreamingQuery:
     """Append each new file's rows to `bronze_budget` or `bronze_expenses`, and to `ingest_audit`.
 
@@ -23,7 +34,7 @@ def ingest_as_files_land(job: StreamJob, landing_dir: str, projects: Projects) -
     files = (
         job.spark.readStream.format("binaryFile")
         .schema(_FILE_LAYOUT)
-        .options(**FILE_SOURCE_OPTIONS)
+        .options(**FILE_SOURCE_OPTIONS, pathGlobFilter="*.{csv,db}")
         .load(folder)
         .where(f"NOT contains(substr(path, {len(folder) + 2}), '/')")
         .selectExpr("path", "length AS size")
@@ -32,12 +43,11 @@ def ingest_as_files_land(job: StreamJob, landing_dir: str, projects: Projects) -
         for name, rows in _tables(Delivery.empty(job.spark)).items():
             job.table(name).create_if_missing(rows.schema)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        writes = [
-            lambda name=name, rows=rows: job.table(name).put(f"batch-{batch_id}", rows)
-            for name, rows in _tables(ingest_files(batch, projects)).items()
-        ]
-        run_together(job.spark, writes)
+    def ingest(batch: DataFrame, load: str) -> None:
+        tables = _tables(ingest_files(batch, projects))
+        run_together(
+            job.spark, [partial(job.table(name).put, rows, load) for name, rows in tables.items()]
+        )
 
     return job.for_each_batch(files, ingest)
 

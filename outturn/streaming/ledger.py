@@ -1,11 +1,13 @@
 """Row-by-row streams over the incoming ledger: cleaning it, and dropping what was sent before."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses
-from outturn.streaming.runtime import StreamJob
+from outturn.session import scoped_settings
+from outturn.streaming.runtime import STATE_ON_DISK, StreamJob
 
 # Two delivered rows are the same posting if they agree in all of these, exactly as sent.
 POSTING = ("project_id", "id", "year", "month", "department", "category", "amount_local")
@@ -25,9 +27,20 @@ def drop_resent_rows(job: StreamJob, expense_rows: DataFrame) -> StreamingQuery:
 
     A correction differs in some column and passes. Rows without an id cannot be recognised and
     all pass. A copy may come years later, so the state has one entry per posting and never
-    expires; a batch costs a lookup per row, however long the history is.
+    expires; a batch costs a lookup per posting, however long the history is.
+
+    `dropDuplicates` would send every copy of a posting to one task. An aggregation merges copies
+    before the shuffle: a posting is new if the first and the last batch that had it are the same.
     """
     postings = expense_rows.select(*POSTING)
-    first_seen = postings.where("id IS NOT NULL").dropDuplicates()
+    first_seen = (
+        postings.where("id IS NOT NULL")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*POSTING)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
     passing = first_seen.unionByName(postings.where("id IS NULL"))
-    return job.append(passing, "postings", large_state=True)
+    with scoped_settings(job.spark, STATE_ON_DISK):
+        return job.append(passing, "postings", mode="update")

@@ -1,19 +1,16 @@
 """Live summary tables of the incoming ledger.
 
-Both are streaming aggregations: each task totals its own rows before the shuffle, so a hot
-project costs no more than any other, and only the groups that changed are written.
+Each task totals its own rows before the shuffle, so a hot project costs no more than any other.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.fiscal import LATE_AFTER_DAYS
-from outturn.functions.periods import quarter_name, utc_date
-from outturn.loads.upsert import upsert
-from outturn.operators.joins import lookup
+from outturn.functions.periods import utc_date
+from outturn.loads.upsert import merge_load
+from outturn.operators.rows import stack
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses, clean_local_expenses
 from outturn.storage.scratch import materialize
@@ -33,26 +30,42 @@ def monitor_spending(
     projects: Projects,
     rates: DataFrame,
 ) -> StreamingQuery:
-    """Keep the table `spending`: each project-month's total so far against its `monthly_budgets`."""
-    months = (
-        clean_expenses(expense_rows, projects, rates, ["received_at"])
-        .where("date IS NOT NULL")
-        .groupBy("project_id", "date")
-        .agg(
+    """Keep the table `spending`: each project-month's total so far against its `monthly_budgets`.
+
+    Project-months grow with the data and never close, so their totals are not held in executor
+    state as well. Each batch's totals are added to the table, under the batch's name.
+    """
+    table = job.table("spending")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        expenses = clean_expenses(rows, projects, rates, ["received_at"]).where("date IS NOT NULL")
+        return expenses.groupBy("project_id", "date").agg(
             F.expr("count(*) AS row_count"),
             F.expr("sum(amount_eur) AS actual_eur"),
             F.expr("max(received_at) AS last_received_at"),
         )
-    )
 
-    def against_budget(changed: DataFrame) -> DataFrame:
-        return lookup(changed, budgets, ["project_id", "date"]).selectExpr(
-            "* EXCEPT (last_received_at)",
-            "budget_eur - actual_eur AS remaining_eur",
-            "last_received_at",
+    def against_budget(months: DataFrame) -> DataFrame:
+        return (
+            stack([months.drop("budget_eur"), budgets])
+            .groupBy("project_id", "date")
+            .agg(
+                F.expr("sum(row_count) AS row_count"),
+                F.expr("sum(actual_eur) AS actual_eur"),
+                F.expr("sum(budget_eur) AS budget_eur"),
+                F.expr("sum(budget_eur) - sum(actual_eur) AS remaining_eur"),
+                F.expr("max(last_received_at) AS last_received_at"),
+            )
+            .where("row_count > 0")
         )
 
-    return _keep_current(job, "spending", months, ["date", "project_id"], against_budget)
+    def add(batch: DataFrame, load: str) -> None:
+        changes = materialize(totals(batch), "changes")
+        merge_load(table, load, changes, against_budget, part_of=F.year("date"))
+
+    if not table.exists():
+        table.create_if_missing(against_budget(totals(job.no_rows_of(expense_rows))).schema)
+    return job.for_each_batch(expense_rows, add)
 
 
 def monitor_deliveries(
@@ -60,7 +73,8 @@ def monitor_deliveries(
 ) -> StreamingQuery:
     """Keep the table `deliveries`: volume and defects per day of arrival and country.
 
-    Rows of unregistered projects are counted under a null country.
+    Rows of unregistered projects are counted under a null country. Days and countries are few,
+    so this is a plain streaming aggregation whose whole result is stored after each batch.
     """
     days = (
         clean_local_expenses(expense_rows, projects, ["received_at"], keep_unknown=True)
@@ -73,25 +87,6 @@ def monitor_deliveries(
             F.expr(f"count_if(datediff(arrival_date, date) > {LATE_AFTER_DAYS}) AS late_rows"),
         )
     )
-    return _keep_current(job, "deliveries", days, ["arrival_date", "country"])
-
-
-def _keep_current(
-    job: StreamJob,
-    name: str,
-    totals: DataFrame,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamingQuery:
-    """Upsert changed `totals` into a table filed by the quarter of the first key, a date.
-
-    A group's `row_count` only grows, so the row with the greater one is the newer.
-    """
-    table = job.table(name)
-    table.create_if_missing(finish(totals).schema)
-
-    def merge(changed: DataFrame, _batch_id: int) -> None:
-        rows = finish(materialize(changed, "changes"))
-        upsert(table, rows, keys, ["row_count"], quarter_name(keys[0]))
-
-    return job.for_each_batch(totals, merge, mode="update")
+    table = job.table("deliveries")
+    table.create_if_missing(days.schema)
+    return job.for_each_batch(days, table.replace, mode="complete")

@@ -4,11 +4,14 @@ History is replayed as a few deliveries in order of arrival. The job is started
 and stops when it has caught up, so every delivery but the first is handled across a restart.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outturn.operators.rows import stack_tagged
 from outturn.plans.books import Books
+from outturn.session import run_together, scoped_settings
 from outturn.streaming import alerts, gold, landing, ledger, monitors, rates
 from outturn.streaming.replay import replay_files, replay_rows
 from outturn.streaming.runtime import StreamJob
@@ -17,8 +20,9 @@ from outturn.streaming.runtime import StreamJob
 def stream_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each delivered file once, as it lands; return the stored rows totalled per file."""
     books, job = _open(spark, data_dir)
-    for folder in replay_files(books.landing_files):
-        landing.ingest_as_files_land(job, folder, books.projects).awaitTermination()
+    with scoped_settings(spark, landing.many_small_files(spark)):
+        for folder in replay_files(books.landing_files):
+            landing.ingest_as_files_land(job, folder, books.projects).awaitTermination()
     amounts = {"budget": "budget_eur", "expenses": "amount_local"}
     stored = {
         kind: job.table(f"bronze_{kind}").read().withColumnRenamed(amount, "amount")
@@ -38,15 +42,16 @@ def stream_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and convert ledger rows as they arrive, appending each exactly once."""
     books, job = _open(spark, data_dir)
-    for rows in replay_rows(books.expense_rows, "received_at"):
-        ledger.append_silver_expenses(job, rows, books.projects, books.pinned_rates).awaitTermination()
+    static = (books.projects, books.pinned_rates)
+    for rows in _replay_ledger(books):
+        ledger.append_silver_expenses(job, rows, *static).awaitTermination()
     return job.table("silver_expenses").read()
 
 
 def stream_ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop ledger rows that are sent again, while letting real corrections through."""
     books, job = _open(spark, data_dir)
-    for rows in replay_rows(books.expense_rows, "received_at"):
+    for rows in _replay_ledger(books):
         ledger.drop_resent_rows(job, rows).awaitTermination()
     return job.table("postings").read()
 
@@ -54,9 +59,8 @@ def stream_ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair budget and expense rows while both arrive as streams, whichever side comes first."""
     books, job = _open(spark, data_dir)
-    budgets = replay_rows(books.budget_rows, "received_at")
-    expenses = replay_rows(books.expense_rows, "received_at")
-    for sides in zip(budgets, expenses, strict=True):
+    replays = [lambda: replay_rows(books.budget_rows, "received_at"), lambda: _replay_ledger(books)]
+    for sides in zip(*run_together(spark, replays), strict=True):
         gold.pair_as_rows_arrive(job, *sides, books.projects, books.pinned_rates).awaitTermination()
     return job.table("gold").read()
 
@@ -65,7 +69,7 @@ def stream_budget_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each project's monthly spending against its budget."""
     books, job = _open(spark, data_dir)
     static = (monitors.monthly_budgets(books.budget()), books.projects, books.pinned_rates)
-    for rows in replay_rows(books.expense_rows, "received_at"):
+    for rows in _replay_ledger(books):
         monitors.monitor_spending(job, rows, *static).awaitTermination()
     return job.table("spending").read()
 
@@ -74,7 +78,7 @@ def stream_overspend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert when a project department's spending first passes its annual budget."""
     books, job = _open(spark, data_dir)
     static = (books.budget(), books.projects, books.pinned_rates)
-    for rows in replay_rows(books.expense_rows, "received_at"):
+    for rows in _replay_ledger(books):
         alerts.alert_on_overspending(job, rows, *static).awaitTermination()
     alerts.close_alerts(job)
     return job.table("alerts").read()
@@ -91,7 +95,7 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count arriving ledger rows and their defects, day by day and country by country."""
     books, job = _open(spark, data_dir)
-    for rows in replay_rows(books.expense_rows, "received_at"):
+    for rows in _replay_ledger(books):
         monitors.monitor_deliveries(job, rows, books.projects).awaitTermination()
     return job.table("deliveries").read()
 
@@ -99,3 +103,8 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def _open(spark: SparkSession, data_dir: str) -> tuple[Books, StreamJob]:
     books = Books(spark, data_dir)
     return books, StreamJob(spark, books.out_dir)
+
+
+def _replay_ledger(books: Books) -> Iterator[DataFrame]:
+    """No job reads the sender's own currency and conversion, so they are not copied."""
+    return replay_rows(books.expense_rows.drop("currency", "amount_eur"), "received_at")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from outturn.loads.upsert import upsert
+from outturn.loads.upsert import merge_load, upsert
 from outturn.operators.joins import lookup
+from outturn.operators.sizing import measured
 from outturn.rates.responses import RECENCY, response_rates
 from outturn.storage.scratch import materialize
 from outturn.streaming.runtime import StreamJob
@@ -27,12 +28,12 @@ def track_latest_rates(job: StreamJob, responses: DataFrame) -> StreamingQuery:
     relevant.create_if_missing(arriving.schema)
     latest.create_if_missing(_summary(relevant.read([])).schema)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, load: str) -> None:
         batch = materialize(batch, "responses")
-        if relevant.last_batch_id() != batch_id:
-            relevant.replace(_fold(relevant.read().unionByName(batch)), batch_id=batch_id)
-        changed = lookup(relevant.read(), batch.select("currency").distinct(), ["currency"], "left_semi")
-        upsert(latest, _summary(changed), ["currency"], ["response_count"])
+        merge_load(relevant, load, batch, _fold)
+        asked = measured(batch.select("currency").distinct())
+        changed = lookup(relevant.read(), asked, ["currency"], "left_semi")
+        upsert(latest, load, _summary(changed), ["currency"], ["response_count"])
 
     return job.for_each_batch(arriving, merge)
 
@@ -45,7 +46,7 @@ def _fold(responses: DataFrame) -> DataFrame:
         .agg(F.expr("max(response) AS newest_good"))
     )
     return (
-        lookup(responses, newest_good, ["currency"])
+        lookup(responses, measured(newest_good), ["currency"])
         .groupBy("currency", F.expr("greatest(response, newest_good) AS response"))
         .agg(F.expr("sum(stands_for) AS stands_for"))
     )

@@ -14,7 +14,7 @@ DELIVERIES = 3
 
 
 def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
-    """Put `rows` into a new inbox, one delivery per step, and yield its stream after each.
+    """Put `rows` into a new inbox, one delivery per step, and give its stream after each.
 
     Deliveries are of about equal size and follow the timestamp column `arrival`.
     """
@@ -24,15 +24,18 @@ def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) ->
     write_new_folder(_with_delivery(rows, arrival, deliveries), waiting.uri, ["delivery"])
     inbox.make_folder()
     stream = read_inbox(spark, inbox.uri, rows.schema)
-    for number in range(deliveries):
+
+    def deliver(number: int) -> DataFrame:
         delivery = waiting / f"delivery={number}"
         if delivery.exists():
             delivery.move_to(inbox / f"delivery-{number}")
-        yield stream
+        return stream
+
+    return map(deliver, range(deliveries))
 
 
 def replay_files(archive: DataFrame, deliveries: int = DELIVERIES) -> Iterator[str]:
-    """Restore archived files into a new folder in the order they landed, yielding it at each step."""
+    """Restore archived files into a new folder in the order they landed; give it at each step."""
     folder = scratch_path(archive.sparkSession, "landing")
     numbered = _with_delivery(archive, "modified_at", deliveries)
     for number in range(deliveries):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from outturn.session import scoped_settings
+from outturn.storage.scratch import no_rows
 from outturn.storage.stored_table import StoredTable
 
 FILE_SOURCE_OPTIONS = {
@@ -18,7 +18,8 @@ FILE_SOURCE_OPTIONS = {
     "maxFileAge": "36500d",
 }
 
-_LARGE_STATE = {
+# For state that grows with the data: it is kept in RocksDB rather than on the JVM heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,19 +49,23 @@ class StreamJob:
         """A stored table in the job's folder."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
-    def append(self, rows: DataFrame, name: str, large_state: bool = False) -> StreamingQuery:
-        """Append `rows` to the table `name`, each batch as a part that a replay only replaces.
+    def no_rows_of(self, stream: DataFrame) -> DataFrame:
+        """An empty batch of `stream`, from which to derive a table's columns before rows arrive."""
+        return no_rows(self.spark, stream.schema)
 
-        With `large_state`, the stream's state is kept in RocksDB rather than on the JVM heap.
-        """
+    def append(self, rows: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
+        """Append `rows` to the table `name`, each batch as a part that a replay only replaces."""
         table = self.table(name)
         table.create_if_missing(rows.schema)
-        with scoped_settings(self.spark, _LARGE_STATE if large_state else {}):
-            return self.for_each_batch(rows, lambda batch, number: table.put(f"batch-{number}", batch))
+        return self.for_each_batch(rows, table.put, mode)
 
     def for_each_batch(
-        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+        self, rows: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
-        """Call `apply` on each batch. After a stop, the last batch may be given to it again."""
-        writer = rows.writeStream.outputMode(mode).foreachBatch(apply).trigger(**self.trigger)
+        """Call `apply` with each batch and its name. After a stop, the last one may come again."""
+
+        def apply_named(batch: DataFrame, number: int) -> None:
+            apply(batch, f"batch-{number}")
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_named).trigger(**self.trigger)
         return writer.start(checkpointLocation=f"{self.folder}/progress")

@@ -4,20 +4,22 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from outturn import schemas
 from outturn.plans.projects import Projects
-from outturn.session import build_session, scoped_settings
+from outturn.session import build_session
 from tests import odd_rows
 from tests.delivered_files import ODD_FILES
 from tests.support import table, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
@@ -29,6 +31,21 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def as_if_large(spark) -> SparkSession:
+    """A session in which no input counts as small, so operators plan as they would on a cluster."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    return session
+
+
+@pytest.fixture(params=["spark", "as_if_large"])
+def any_size(request) -> SparkSession:
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
@@ -51,6 +68,13 @@ def odd_tables(data_root, tmp_path_factory) -> Path:
     )
 
 
+@pytest.fixture(scope="session")
+def skewed_tables(odd_tables, tmp_path_factory) -> Path:
+    """The odd tables with one budget line that holds half of the ledger."""
+    folder = tmp_path_factory.mktemp("skewed")
+    return write_tables(folder, on_top_of=odd_tables, expense_rows=odd_rows.HOT_LINE)
+
+
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> Path:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -65,16 +89,5 @@ def projects(spark) -> Projects:
 
 
 @pytest.fixture(scope="session")
-def rates(spark):
+def rates(spark) -> DataFrame:
     return table(spark, schemas.PINNED_RATES, odd_rows.PINNED_RATES)
-
-
-@pytest.fixture
-def as_if_large(spark):
-    """No input counts as small, so operators take the plans they would take on a cluster."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with scoped_settings(spark, settings):
-        yield

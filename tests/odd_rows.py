@@ -133,7 +133,7 @@ EXPENSE_ROWS = [
     *[expense_row("T2", period, row_id=None) for period in PERIODS],
     *[expense_row(department=label, category=label, row_id=40) for label in LABELS],
     *[expense_row(category="Odd", amount=text, row_id=50 + n) for n, text in enumerate(AMOUNTS)],
-    *[expense_row("T2", row_id=row_id) for row_id in (-5, 0, 2**32, 2**32 + 2, 2**62)],
+    *[expense_row("T2", row_id=row_id) for row_id in (-65, -5, 0, 63, 64, 2**32, 2**63 - 1)],
     *[
         expense_row("T2", stated=stated, row_id=7)
         for stated in product((None, NAN, 21.0), (None, "two", "TWO"))
@@ -148,6 +148,16 @@ EXPENSE_ROWS = [
     ],
 ]
 
+# A third of these are copies of one row; the others differ in entry number, amount and arrival.
+HOT_LINE = [
+    *[expense_row(amount="0.015625", row_id=999)] * 2000,
+    *[
+        expense_row(amount=str((n % 97 - 3) / 64), received=USUAL + timedelta(hours=n), row_id=n)
+        for n in range(1000, 5100)
+        if n % 41
+    ],
+]
+
 PAYLOADS = [
     None,
     "",

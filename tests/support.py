@@ -1,12 +1,15 @@
 """Building small tables, and comparing results with what is expected."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -67,7 +70,7 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in INPUT_TABLES:
             database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def stated(folder: Path, name: str, select: str = "SELECT * FROM stated") -> pa.Table:
@@ -85,11 +88,34 @@ def assert_same_rows(actual: DataFrame | pa.Table | list, expected: pa.Table | I
     assert len(actual) == len(expected)
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """`assert_same_rows`, with the same column names, order and types."""
-    result = actual.toArrow()
-    assert _columns(result) == _columns(expected)
-    assert_same_rows(result, expected)
+    assert _columns(actual) == _columns(expected)
+    assert_same_rows(actual, expected)
+
+
+@contextmanager
+def running_ahead(
+    request: pytest.FixtureRequest, queries: Mapping, spark: SparkSession, folder: Path
+) -> Iterator[dict[str, Future]]:
+    """Start the queries whose `name` a selected test will ask this parametrised fixture for.
+
+    Small queries mostly wait for their planning, so several at once take little longer than one.
+    Streams change session settings while they run, and take turns.
+    """
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    names = [case["name"] for case in cases if case.get(request.fixturename) == request.param]
+    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+
+    def start(name: str) -> Future:
+        pool = streams if name.startswith("stream_") else batches
+        return pool.submit(lambda: queries[name](spark, str(folder)).toArrow())
+
+    try:
+        yield {name: start(name) for name in dict.fromkeys(names)}
+    finally:
+        batches.shutdown(cancel_futures=True)
+        streams.shutdown(cancel_futures=True)
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -1,15 +1,28 @@
-"""Every query that has a SQL statement returns exactly the rows and columns it states."""
+"""Every query that has a SQL statement returns exactly the rows and columns it states.
+
+Each runs on the sample tables with odd rows added, on tables without rows, and on skewed tables
+with the plans that it would use at scale.
+"""
 
 import pytest
 
 from outturn.catalog import all_queries, has_statement
-from tests.support import assert_same_table, stated
+from tests.support import assert_same_table, running_ahead, stated
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
+SESSIONS = {"odd_tables": "spark", "empty_tables": "spark", "skewed_tables": "as_if_large"}
+
+
+@pytest.fixture(scope="module", params=SESSIONS)
+def run(request):
+    folder = request.getfixturevalue(request.param)
+    session = request.getfixturevalue(SESSIONS[request.param])
+    with running_ahead(request, QUERIES, session, folder) as results:
+        yield folder, results
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, data_root, name):
-    folder = data_root / "sf0.001"
-    assert_same_table(QUERIES[name](spark, str(folder)), stated(folder, name))
+def test_returns_what_its_statement_says(run, name):
+    folder, results = run
+    assert_same_table(results[name].result(), stated(folder, name))
