@@ -84,4 +84,5 @@ def _intervals(versions: DataFrame, lines: Groups) -> DataFrame:
 
 def _versions(budget: DataFrame, *keep: str) -> DataFrame:
     number = version_number("version").alias("version_number")
-    return budget.where("date IS NOT NULL").select(*_LINE, number, "budget_eur", "received_at", *keep)
+    dated = budget.where("date IS NOT NULL")
+    return dated.select(*_LINE, number, "budget_eur", "received_at", *keep)

@@ -1,7 +1,9 @@
 WITH touched AS (
-    SELECT project_id, date FROM registered_budget_rows WHERE received_at >= '2025-07-01 00:00:00+00'
+    SELECT project_id, date FROM registered_budget_rows
+    WHERE received_at >= '2025-07-01 00:00:00+00'
     UNION
-    SELECT project_id, date FROM registered_expense_rows WHERE received_at >= '2025-07-01 00:00:00+00'
+    SELECT project_id, date FROM registered_expense_rows
+    WHERE received_at >= '2025-07-01 00:00:00+00'
 )
 SELECT g.*, t.project_id IS NOT NULL AS refreshed
 FROM gold AS g

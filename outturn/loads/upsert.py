@@ -59,5 +59,5 @@ def upsert(
 
 
 def touched_parts(rows: DataFrame, part_of: Column) -> list[str]:
-    """The distinct part names of `rows`. They are years or quarters, so the calendar bounds them."""
+    """The distinct part names of `rows`: years or quarters, so the calendar bounds them."""
     return [name for (name,) in rows.select(part_of.cast("string")).distinct().collect()]

@@ -8,7 +8,6 @@ names the reason. Nothing has to be labelled or tuned.
 The ledger is read twice, once to count and once to score. Only the counts are shuffled.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -58,7 +57,8 @@ def score_entries(expenses: DataFrame, closed_through: date = CLOSED_THROUGH) ->
         .agg(F.expr("int(rint(sum(magnitude * class_rows) / sum(class_rows))) AS usual_magnitude")),
         "usual",
     )
-    counts["amount"], scored = _with_doublings(counts["amount"], usual), _with_doublings(rows, usual)
+    counts["amount"] = _with_doublings(counts["amount"], usual)
+    scored = _with_doublings(rows, usual)
     for trait, (peers, classes) in _TRAITS.items():
         rarity = _rarity(counts[trait], peers, classes, f"{trait}_score")
         scored = lookup(scored, rarity, [*peers, *classes])
@@ -105,7 +105,7 @@ def _with_doublings(rows: DataFrame, usual: DataFrame) -> DataFrame:
     return compared.selectExpr("*", "magnitude - usual_magnitude AS doublings")
 
 
-def _rarity(counts: DataFrame, peers: Sequence[str], classes: Sequence[str], name: str) -> DataFrame:
+def _rarity(counts: DataFrame, peers: list[str], classes: list[str], name: str) -> DataFrame:
     totals = measured(counts.groupBy(*peers, *classes).agg(F.expr("sum(class_rows) AS class_rows")))
     commonest = measured(totals.groupBy(*peers).agg(F.expr("max(class_rows) AS commonest_rows")))
     return measured(

@@ -14,7 +14,7 @@ from outturn.plans.star import DEPARTMENT, label_dimension, label_members
 from outturn.session import run_together
 from outturn.storage.scratch import materialize
 
-# K-means holds its centres on the driver, while misspellings add departments without end. Beyond
+# K-means sends its centres to every task, while misspellings add departments without end. Beyond
 # this many, departments share the axes of the vectors. Reported distances always keep them apart.
 _MAX_AXES = 2048
 

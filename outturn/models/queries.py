@@ -12,16 +12,21 @@ from outturn.plans.books import Books
 from outturn.storage.scratch import materialize
 
 
-def spend_forecast(spark: SparkSession, data_dir: str, year: int = CLOSED_THROUGH.year) -> DataFrame:
+def spend_forecast(
+    spark: SparkSession, data_dir: str, year: int = CLOSED_THROUGH.year
+) -> DataFrame:
     """A forecast of every month of the year per project department, learned from earlier years."""
     predicted = _predict_year(Books(spark, data_dir), year)
     return predicted.select(*CASE, "budget_eur", "actual_eur", "forecast_eur")
 
 
-def overspend_risk(spark: SparkSession, data_dir: str, year: int = CLOSED_THROUGH.year) -> DataFrame:
+def overspend_risk(
+    spark: SparkSession, data_dir: str, year: int = CLOSED_THROUGH.year
+) -> DataFrame:
     """The chance that each project department goes over budget in each month of the year."""
     predicted = _predict_year(Books(spark, data_dir), year)
-    return predicted.selectExpr(*CASE, f"actual_eur - budget_eur > {HALF_CENT} AS overspent", "risk")
+    overspent = f"actual_eur - budget_eur > {HALF_CENT} AS overspent"
+    return predicted.selectExpr(*CASE, overspent, "risk")
 
 
 def project_spend_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,13 +58,13 @@ def monthly_cases(budget: DataFrame, expenses: DataFrame) -> DataFrame:
             F.expr("sum(actual_eur) AS actual_eur"),
         )
     )
-    totals = [F.expr(f"sum({name}) AS {name}") for name in ("budget_eur", "planned_eur", "actual_eur")]
+    totals = [F.sum(name).alias(name) for name in ("budget_eur", "planned_eur", "actual_eur")]
     return lines.groupBy(*CASE).agg(*totals).where("budget_eur > 0")
 
 
 @dataclass(frozen=True)
 class SpendingModel:
-    """A fitted model: the table of `terms`, the level of an unknown project, and the noise scale."""
+    """A fitted model: its table of `terms`, an unknown project's level, and the noise scale."""
 
     terms: DataFrame
     general_level: float
@@ -105,7 +105,7 @@ class SpendingModel:
         return cls(terms, general.level, max(general.deviation / math.log(4), _LEAST_NOISE))
 
     def predict(self, cases: DataFrame) -> DataFrame:
-        """Add `forecast_eur`, the median outcome, and `risk`, the chance of exceeding the budget."""
+        """Add `forecast_eur`, the median outcome, and `risk`, the chance of going over budget."""
         general = f"{self.general_level!r}D"
         own_level = f"{general} + (level - {general}) * cases / (cases + {_LEVEL_PRIOR_CASES})"
         scored = cases.withColumn("month", F.month("date"))
@@ -114,7 +114,8 @@ class SpendingModel:
             ("department", ["project_id", "department"], "effect"),
             ("month", ["month"], "effect"),
         ):
-            values = self.terms.where(f"term = '{term}'").selectExpr(*keys, f"{value} AS {term}_term")
+            fitted = self.terms.where(f"term = '{term}'")
+            values = fitted.selectExpr(*keys, f"{value} AS {term}_term")
             scored = lookup(scored, measured(values), keys)
         log_forecast = f"""ln(planned_eur) + coalesce(project_term, {general})
                            + coalesce(department_term, 0) + coalesce(month_term, 0)"""

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outturn.storage.scratch import materialize
 
-_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 _SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<prefix>[kmgtp]?)b?")
 _PREFIXES = ("", "k", "m", "g", "t", "p")
 

@@ -22,7 +22,7 @@ _MIN_SAMPLED_ROWS = 10
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a 32-bit hash of `keys`, which gives equal values in any table with these columns."""
     types = dict(rows.dtypes)
-    values = ", ".join(f"cast({key} AS {types[key]})" for key in keys)
+    values = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
     return f"shiftrightunsigned(xxhash64({values}), 32)"
 
 

@@ -133,7 +133,7 @@ class Delivery:
         table.replace(self.audit())
         skipped = table.read().where("status != 'loaded'").groupBy("status").count()
         for status, count in sorted(skipped.collect()):
-            log.warning("skipped %d file(s) as %s; they are listed in %s", count, status, table.path)
+            log.warning("skipped %d file(s) as %s; see %s", count, status, table.path)
 
     def store(self, folder: str) -> None:
         """Store each kind as `folder`/bronze_<kind>, beside the audit.
@@ -184,5 +184,6 @@ def ingest_files(
     """
     wanted = deliveries_among(files).where(F.col("kind").isin(*kinds))
     tagged = projects.resolve(wanted, keep_unknown=True).drop("canonical_id")
-    chunks = read_chunks(tagged, skip=F.expr("country IS NULL OR size = 0"), slice_bytes=slice_bytes)
+    unopened = F.expr("country IS NULL OR size = 0")
+    chunks = read_chunks(tagged, skip=unopened, slice_bytes=slice_bytes)
     return Delivery(materialize(chunks.drop("path"), "delivery"), kinds)

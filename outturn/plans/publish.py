@@ -71,7 +71,9 @@ def remodel_gold_csv(spark: SparkSession, gold_path: str, out_dir: str) -> CsvEx
 
 def published_row_counts(export: CsvExport) -> DataFrame:
     """`table_name` and `row_count` of each table, as read back from the files."""
-    counts = {name: export.read(name).selectExpr("count(*) AS row_count") for name in export.tables()}
+    counts = {
+        name: export.read(name).selectExpr("count(*) AS row_count") for name in export.tables()
+    }
     return stack_tagged("table_name", counts)
 
 

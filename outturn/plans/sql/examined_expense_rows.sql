@@ -1,7 +1,9 @@
 -- Every delivered ledger row with what cleaning finds out about it, registered or not.
 WITH parsed AS (
     SELECT
-        e.* RENAME (project_id AS delivered_id, amount_local AS amount_text, amount_eur AS stated_eur),
+        e.* RENAME (
+            project_id AS delivered_id, amount_local AS amount_text, amount_eur AS stated_eur
+        ),
         r.project_id,
         r.country,
         r.currency AS original_currency,

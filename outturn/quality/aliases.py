@@ -21,7 +21,8 @@ def suggest_aliases(delivered: DataFrame, projects: Projects) -> DataFrame:
     unknown = measured(
         projects.resolve(ids, keep_unknown=True)
         .where("canonical_id IS NULL")
-        .select(F.expr("project_id AS unknown_id"), comparable_id("project_id").alias("typed"), "row_count")
+        .selectExpr("project_id AS unknown_id", "row_count")
+        .withColumn("typed", comparable_id("unknown_id"))
     )
     registered = projects.registry.select(
         F.expr("project_id AS candidate_id"), comparable_id("project_id").alias("meant")
@@ -30,7 +31,8 @@ def suggest_aliases(delivered: DataFrame, projects: Projects) -> DataFrame:
         with_edit_keys(unknown, "typed"), with_edit_keys(registered, "meant"), ["edit_key"]
     )
     look_alike = letters_as_digits("typed") == letters_as_digits("meant")
-    candidates = close.select("unknown_id", "candidate_id", look_alike.alias("look_alike")).distinct()
+    pairs = close.select("unknown_id", "candidate_id", look_alike.alias("look_alike"))
+    candidates = pairs.distinct()
     return null_safe_join(unknown, candidates, ["unknown_id"], "left").selectExpr(
         "unknown_id", "candidate_id", "look_alike IS TRUE AS look_alike", "row_count"
     )

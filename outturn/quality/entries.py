@@ -16,7 +16,7 @@ from outturn.operators.sizing import measured
 def id_gaps(expenses: DataFrame) -> DataFrame:
     """Ranges of `id` that a project's ledger skips, a sign of an incomplete delivery.
 
-    Each task packs its ids into masks of 64 consecutive ones, so only those are shuffled and sorted.
+    Each task packs its ids into masks of 64 neighbours, so only those are shuffled and sorted.
     """
     highest = "base + (length(bin({})) - 1)"
     masks = (
@@ -72,8 +72,8 @@ def reversals_without_posting(expenses: DataFrame) -> DataFrame:
     """Amounts reversed under more `id`s than they were booked under, and the excess in EUR.
 
     A reversal may come in any month, but must carry its posting's project, labels and amount. One
-    that does not lowers reported spending with nothing to show for it. Reversals are few, so only
-    the rows that share their amounts are grouped.
+    that does not lowers reported spending with nothing to show for it. Equal rows without an id
+    count as one. Reversals are few, so only the rows that share their amounts are grouped.
     """
     keys = ("project_id", "department", "category", "reversed_local")
     sized = expenses.selectExpr("*", "abs(amount_local) AS reversed_local")

@@ -20,7 +20,13 @@ def period_spellings(budget_rows: DataFrame, expense_rows: DataFrame) -> DataFra
         .withColumn("date", period_end())
     )
     return spellings.selectExpr(
-        "side", "year", "month", "date IS NOT NULL AS is_valid", "date", "row_count", "project_count"
+        "side",
+        "year",
+        "month",
+        "date IS NOT NULL AS is_valid",
+        "date",
+        "row_count",
+        "project_count",
     )
 
 

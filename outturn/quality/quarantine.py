@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from outturn.fiscal import CLOSED_THROUGH
 from outturn.functions.numbers import parse_decimal
@@ -51,7 +50,7 @@ def quarantine_rows(
     accepted: StoredTable,
     quarantine: StoredTable,
 ) -> None:
-    """Store sound rows in `accepted` and the others in `quarantine`, and check that none is lost."""
+    """Store sound rows in `accepted` and the others in `quarantine`; fail if any is lost."""
     checked = with_rejection_reason(rows, projects, rates)
 
     def store(table: StoredTable, part: DataFrame) -> int:

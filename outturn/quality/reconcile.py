@@ -13,7 +13,9 @@ from outturn.plans.silver import clean_budget, clean_expenses
 
 def key_coverage(budget: DataFrame, expenses: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of either table, with the flags `in_budget` and `in_expenses`."""
-    sides = stack_tagged("side", {"budget": budget.select(*keys), "expenses": expenses.select(*keys)})
+    sides = stack_tagged(
+        "side", {"budget": budget.select(*keys), "expenses": expenses.select(*keys)}
+    )
     return sides.groupBy(*keys).agg(
         F.expr("bool_or(side = 'budget') AS in_budget"),
         F.expr("bool_or(side = 'expenses') AS in_expenses"),
@@ -48,7 +50,8 @@ def account_for_rows(
         expense_rows.selectExpr(*as_delivered), projects, rates, ["delivered_id"]
     )
     silver = stack_tagged(
-        "side", {"budget": budget.withColumnRenamed("budget_eur", "amount_eur"), "expenses": expenses}
+        "side",
+        {"budget": budget.withColumnRenamed("budget_eur", "amount_eur"), "expenses": expenses},
     )
     per_side = [
         f"""struct(

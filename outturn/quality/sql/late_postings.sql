@@ -1,4 +1,6 @@
-WITH delayed AS (SELECT *, timezone('UTC', received_at)::DATE - date AS delay FROM registered_expense_rows)
+WITH delayed AS (
+    SELECT *, timezone('UTC', received_at)::DATE - date AS delay FROM registered_expense_rows
+)
 SELECT
     project_id,
     date,

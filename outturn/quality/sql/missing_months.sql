@@ -5,7 +5,8 @@ WITH silent AS (
 ),
 runs AS (
     SELECT
-        *, year(date) * 12 + month(date) - rank() OVER (PARTITION BY project_id ORDER BY date) AS run
+        *,
+        year(date) * 12 + month(date) - rank() OVER (PARTITION BY project_id ORDER BY date) AS run
     FROM silent
 )
 SELECT project_id, min(date) AS first_date, max(date) AS last_date, count(*)::INT AS month_count

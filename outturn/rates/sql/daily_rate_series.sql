@@ -2,7 +2,9 @@ WITH days AS (
     SELECT
         currency,
         unnest(generate_series(
-            min(quoted_on), (SELECT timezone('UTC', max(fetched_at))::DATE FROM rate_responses), INTERVAL 1 DAY
+            min(quoted_on),
+            (SELECT timezone('UTC', max(fetched_at))::DATE FROM rate_responses),
+            INTERVAL 1 DAY
         ))::DATE AS rate_date
     FROM closing_quotes
     GROUP BY currency

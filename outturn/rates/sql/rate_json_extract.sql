@@ -17,6 +17,7 @@ WITH judged AS (
 )
 SELECT
     response_id, base_currency, fetched_at,
-    CASE WHEN error IS NULL THEN TRY_CAST(answer ->> '$.conversion_rates.EUR' AS DOUBLE) END AS rate,
+    CASE WHEN error IS NULL THEN TRY_CAST(answer ->> '$.conversion_rates.EUR' AS DOUBLE) END
+        AS rate,
     error
 FROM judged

@@ -39,7 +39,7 @@ def distinct_activity(expenses: DataFrame) -> DataFrame:
 
 
 def entry_size_quantiles(expenses: DataFrame) -> DataFrame:
-    """Exact extremes and estimated 50%, 90% and 99% points of entries per country and department."""
+    """Exact extremes and estimated 50%, 90% and 99% points, per country and department."""
     quantiles = f"percentile_approx(amount_eur, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
     return (
         expenses.groupBy("country", "department")

@@ -1,7 +1,9 @@
 WITH totals AS (
     SELECT
         year, project_id, country,
-        sum(planned) AS budget_eur, sum(spent) AS actual_eur, sum(spent) / sum(planned) AS spent_ratio
+        sum(planned) AS budget_eur,
+        sum(spent) AS actual_eur,
+        sum(spent) / sum(planned) AS spent_ratio
     FROM silver_amounts
     WHERE date <= '2025-06-30'
     GROUP BY ALL

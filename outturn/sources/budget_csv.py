@@ -27,14 +27,14 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 def plan_slices(uri: str, size: int, slice_bytes: int) -> list[tuple[int, int]]:
     """Byte ranges of about `slice_bytes` that each start at a record. Only quotes are examined."""
-    cuts, in_quotes = [0], False
+    cuts = [0]
     with _open(uri) as file:
         if file.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
             file.seek(0)
         while block := file.read(slice_bytes) + file.readline():
-            block = b'"' + block if in_quotes else block
-            in_quotes = b'"' in block and _OUTSIDE_QUOTES.match(block).end() < len(block)
-            if not in_quotes and file.tell() < size:
+            while _ends_in_quotes(block) and (line := file.readline()):
+                block = b'"' + line
+            if file.tell() < size:
                 cuts.append(file.tell())
     return list(pairwise([*cuts, size]))
 
@@ -55,6 +55,10 @@ def read_slice(uri: str, bounds: tuple[int, int] | None) -> Iterator[list[str |
         yield [field or None for field in record] + [None] * (len(header) - len(record))
 
 
+def _ends_in_quotes(block: bytes) -> bool:
+    return b'"' in block and _OUTSIDE_QUOTES.match(block).end() < len(block)
+
+
 def _open(uri: str) -> io.BufferedReader:
     system, path = arrow_location(uri)
     return io.BufferedReader(system.open_input_file(path))

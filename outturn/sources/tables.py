@@ -15,14 +15,16 @@ def read_table(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     Without the check Spark would fill a missing column with nulls, and every amount or period
     would quietly turn blank.
     """
-    rows = spark.read.schema(layout).parquet(path)
-    require_columns(path, _stored_columns(spark, path), layout.names)
-    return rows
+    location = SharedPath(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"no table at {path}")
+    require_columns(path, _stored_columns(spark, location.uri), layout.names)
+    return spark.read.schema(layout).parquet(path)
 
 
-def _stored_columns(spark: SparkSession, path: str) -> list[str]:
+def _stored_columns(spark: SparkSession, uri: str) -> list[str]:
     """Column names from a footer: read directly where that is possible, else by a Spark job."""
-    mounted = mounted_path(SharedPath(spark, path).uri)
+    mounted = mounted_path(uri)
     if mounted is None:
-        return spark.read.parquet(path).columns
+        return spark.read.parquet(uri).columns
     return pyarrow.dataset.dataset(mounted, partitioning="hive").schema.names

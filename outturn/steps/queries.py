@@ -250,12 +250,12 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each silver table, and how many of them have or lack a EUR amount."""
     counts = {
-        name: rows.selectExpr(
+        name: rows.withColumnRenamed("budget_eur", "amount_eur").selectExpr(
             "count(*) AS row_count",
-            f"count({amount}) AS rows_with_amount",
-            f"count_if({amount} IS NULL) AS rows_without_amount",
+            "count(amount_eur) AS rows_with_amount",
+            "count(*) - count(amount_eur) AS rows_without_amount",
         )
-        for (name, rows), amount in zip(_silver(spark, data_dir).items(), ("budget_eur", "amount_eur"))
+        for name, rows in _silver(spark, data_dir).items()
     }
     return stack_tagged("table_name", counts)
 

@@ -1,4 +1,5 @@
-SELECT file_path AS file_name, 'budget' AS kind, replace(file_path[:-5], '_budget', '') AS project_id
+SELECT
+    file_path AS file_name, 'budget' AS kind, replace(file_path[:-5], '_budget', '') AS project_id
 FROM landing_files
 WHERE regexp_full_match(file_path, '[^/]*_budget\.csv')
 UNION ALL

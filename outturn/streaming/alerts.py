@@ -32,7 +32,7 @@ _AT_CLOSE = "close"
 def alert_on_overspending(
     job: StreamJob, expense_rows: DataFrame, budget: DataFrame, projects: Projects, rates: DataFrame
 ) -> StreamingQuery:
-    """Append alerts to the table `alerts`. The silver `budget` is read when the job first starts."""
+    """Append alerts to the table `alerts`. The silver `budget` is read at the first start only."""
     balances = job.table("balances")
     if not balances.exists():
         balances.replace(_opening_balances(budget))

@@ -6,6 +6,7 @@ history is kept as Parquet instead, and each batch is joined to it by the skew-a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.operators.joins import lookup
@@ -28,7 +29,7 @@ def pair_as_rows_arrive(
     budget = clean_budget(budget_rows, projects, ["received_at"])
     expenses = clean_expenses(expense_rows, projects, rates, ["received_at"])
     arriving = stack(
-        [budget.selectExpr("*", "true AS is_budget"), expenses.selectExpr("*", "false AS is_budget")]
+        side.withColumn("is_budget", F.lit(side is budget)) for side in (budget, expenses)
     )
     history, gold = job.table("silver_history"), job.table("gold")
 
@@ -58,6 +59,6 @@ def pair_as_rows_arrive(
 
 
 def _possible_partners(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Old rows of the project-months in which the other side has new ones; no others are shuffled."""
+    """Old rows of the project-months with new rows on the other side. No others are shuffled."""
     wanted = new.selectExpr("project_id", "date", "NOT is_budget AS is_budget").distinct()
     return lookup(history, measured(wanted), wanted.columns, "left_semi")

@@ -1,4 +1,6 @@
-WITH budgets AS (SELECT project_id, date, sum(budget_eur) AS budget_eur FROM silver_budget GROUP BY ALL)
+WITH budgets AS (
+    SELECT project_id, date, sum(budget_eur) AS budget_eur FROM silver_budget GROUP BY ALL
+)
 SELECT
     project_id,
     date,

@@ -37,6 +37,7 @@ def as_if_large(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
@@ -52,6 +53,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_tables(data_root) -> Path:
+    """Sample tables large enough to hold every kind of dirt, and to learn from."""
+    return data_root / "sf0.01"
+
+
 @pytest.fixture(scope="session")
 def odd_tables(data_root, tmp_path_factory) -> Path:
     """The smallest sample tables, with every odd row and file of the tests added."""

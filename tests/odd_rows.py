@@ -133,6 +133,7 @@ EXPENSE_ROWS = [
     *[expense_row("T2", period, row_id=None) for period in PERIODS],
     *[expense_row(department=label, category=label, row_id=40) for label in LABELS],
     *[expense_row(category="Odd", amount=text, row_id=50 + n) for n, text in enumerate(AMOUNTS)],
+    *[expense_row(category="Undo", amount=text, row_id=None) for text in ("3", "-3", "-4", "-4")],
     *[expense_row("T2", row_id=row_id) for row_id in (-65, -5, 0, 63, 64, 2**32, 2**63 - 1)],
     *[
         expense_row("T2", stated=stated, row_id=7)

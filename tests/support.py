@@ -40,7 +40,7 @@ def table(spark: SparkSession, layout: StructType | str, rows: Iterable[tuple])
 
 
 def write_tables(folder: Path, on_top_of: Path | None = None, **rows: Iterable[tuple]) -> Path:
-    """Write all input tables to `folder`: the given rows, after those of another folder if named."""
+    """Write all input tables to `folder`: those of `on_top_of`, if named, and the given rows."""
     folder.mkdir(exist_ok=True)
     for name, layout in INPUT_TABLES.items():
         parts = [arrow_table(layout, rows.get(name, ()))]
@@ -59,6 +59,11 @@ def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
     return str(folder)
 
 
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing about half of them fails the job."""
+    return rows.where("pmod(hash(*), 2) = 0 OR raise_error('stopped midway') IS NULL")
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples. Timestamps come back as instants, whatever the session's zone."""
     arrow = result if isinstance(result, pa.Table) else result.toArrow()
