@@ -18,6 +18,7 @@ from outturn.schemas import EXPENSE_ROWS, SchemaError, require_unique
 from outturn.session import build_session, scoped_settings
 from outturn.sources.rate_service import fetch_responses
 from outturn.storage.csv_export import write_csv
+from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 from outturn.streaming import landing, ledger, monitors
 from outturn.streaming.alerts import alert_on_overspending
@@ -139,7 +140,7 @@ def _session() -> SparkSession:
 
 
 def _books(args: argparse.Namespace) -> Books:
-    books = Books(_session(), args.tables)
+    books = Books(_session(), args.tables, reused=True)
     books.projects.validate()
     return books
 
@@ -151,7 +152,7 @@ def _job(args: argparse.Namespace) -> StreamJob:
 
 def _rates(books: Books, args: argparse.Namespace) -> DataFrame:
     if args.rates == "newest":
-        return newest_rates(books.rate_responses)
+        return materialize(newest_rates(books.rate_responses), "rates")
     require_unique("pinned_rates", books.pinned_rates, "currency")
     return books.pinned_rates
 

@@ -1,11 +1,11 @@
 """Strict reading of JSON text through Spark's variant type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def json_object(text: str) -> Column:
-    """The text as a variant if it is exactly one complete JSON object; otherwise null.
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add `name`: the text as a variant if it is exactly one complete JSON object, else null.
 
     Spark's parser stops after the first value and would accept trailing junk. The text is
     therefore parsed inside an array that ends with the text's own hash: finding that hash in
@@ -13,13 +13,14 @@ def json_object(text: str) -> Column:
     a key is ambiguous and also gives null.
     """
     wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    first_if_alone = (
-        f"CASE WHEN try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
-        " THEN variant_get(pair, '$[0]') END"
-    )
-    return F.expr(
-        rf"CASE WHEN {text} RLIKE r'\A[ \t\r\n]*+\{{'"
-        f" THEN transform(array({wrapped}), pair -> {first_if_alone})[0] END"
+    parsed = rf"CASE WHEN {text} RLIKE r'\A[ \t\r\n]*+\{{' THEN {wrapped} END"
+    is_alone = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
+    first = f"CASE WHEN {is_alone} THEN variant_get(_pair, '$[0]') END"
+    # As plain columns, both steps would be copied into every later filter that mentions them.
+    return (
+        rows.withColumn("_pair", F.expr(f"explode(array({parsed}))"))
+        .withColumn(name, F.expr(f"explode(array({first}))"))
+        .drop("_pair")
     )
 
 

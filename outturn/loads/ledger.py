@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.functions.periods import UTC_DATE, period_end, quarter_name
-from outturn.loads.upsert import merge_load
-from outturn.operators.rows import greatest_per_key
+from outturn.loads.upsert import touched_parts
+from outturn.operators.id_masks import id_masks, with_membership
+from outturn.operators.rows import greatest_per_key, stack
 from outturn.plans.projects import Projects
 from outturn.session import run_together
+from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 
 ENTRY = ("project_id", "id")
@@ -58,8 +60,7 @@ def merge_ledger_load(
     """
     columns = ("received_at", "date", "department", "category", "amount_local", "amount_eur")
     rows = expenses.select(*ENTRY, *columns)
-    quarter = quarter_name(UTC_DATE.format("received_at"))
-    writes = [partial(merge_load, ledger, load, rows, latest_entries, quarter, find_by=ENTRY)]
+    writes = [partial(_merge_entries, ledger, load, rows)]
     if unnumbered.last_load() != load:
         writes.append(partial(unnumbered.put, rows.where("id IS NULL"), load))
     run_together(rows.sparkSession, writes)
@@ -76,3 +77,20 @@ def delivered_in_period(bronze: StoredTable, year: int, month: int) -> DataFrame
     """The stored raw rows whose period is spelled as `YYYY` and `MM`. Reads one quarter only."""
     quarter = bronze.read([f"{year}-Q{(month + 2) // 3}"])
     return quarter.where(f"year = '{year}' AND month = '{month:02d}'").drop("date")
+
+
+def _merge_entries(ledger: StoredTable, load: str, rows: DataFrame) -> None:
+    """Only the stored entries that `rows` name again compete with them; the rest are kept as is."""
+    if ledger.last_load() == load:
+        return
+    quarter = quarter_name(UTC_DATE.format("received_at"))
+    if not ledger.parts():
+        ledger.replace_parts(latest_entries(rows), quarter, [], load)
+        return
+    arrived = materialize(id_masks(rows), "arrived")
+    resent = with_membership(ledger.read(), arrived, "is_resent").where("is_resent")
+    quarters = touched_parts(stack([rows, resent]), quarter)
+    stored = with_membership(ledger.read(quarters), arrived, "is_resent")
+    merged = latest_entries(rows.unionByName(stored.where("is_resent").drop("is_resent")))
+    kept = stored.where("NOT is_resent").drop("is_resent")
+    ledger.replace_parts(merged.unionByName(kept), quarter, quarters, load)

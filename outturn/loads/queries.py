@@ -28,7 +28,7 @@ LATEST_DELIVERY = ("2025-07-01",)
 
 def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge ledger deliveries into a table that holds the latest state of each entry."""
-    books = Books(spark, data_dir, out_dir)
+    books = Books(spark, data_dir, out_dir, reused=True)
     ledger, unnumbered = books.stored("ledger"), books.stored("ledger_unnumbered")
     loads = _by_arrival(books.expenses("id", "received_at"), YEARLY_LOADS)
     for number, rows in _with_replay(loads):
@@ -38,7 +38,7 @@ def ledger_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def budget_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge budget deliveries into a table that holds the version in force for each line."""
-    books = Books(spark, data_dir, out_dir)
+    books = Books(spark, data_dir, out_dir, reused=True)
     table = books.stored("budget_in_force")
     loads = _by_arrival(books.budget("version", "received_at"), YEARLY_LOADS)
     for number, rows in _with_replay(loads):
@@ -50,7 +50,7 @@ def stable_dimension_keys(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Grow the label dimensions load by load without ever changing a key."""
-    books = Books(spark, data_dir, out_dir)
+    books = Books(spark, data_dir, out_dir, reused=True)
     table = books.stored("stable_dimensions")
     loads = _by_arrival(books.local_expenses("received_at"), YEARLY_LOADS)
     for number, rows in _with_replay(loads):
@@ -62,7 +62,7 @@ def incremental_gold_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Store gold, then bring it up to date with the latest delivery; `refreshed` marks its work."""
-    books = Books(spark, data_dir, out_dir)
+    books = Books(spark, data_dir, out_dir, reused=True)
     gold = books.stored("gold")
     old_budget, new_budget = _by_arrival(books.budget("received_at"), LATEST_DELIVERY)
     old_expenses, new_expenses = _by_arrival(books.expenses("received_at"), LATEST_DELIVERY)

@@ -5,9 +5,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
-from outturn.operators.joins import lookup
 from outturn.operators.rows import greatest_per_key, stack
-from outturn.operators.sizing import measured
 from outturn.storage.stored_table import StoredTable
 
 
@@ -17,23 +15,17 @@ def merge_load(
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     part_of: Column | None = None,
-    find_by: Sequence[str] = (),
 ) -> None:
     """Replace the stored rows by `combine` of them and `rows`, unless `load` was just merged.
 
-    The table stays as it was until the merge is complete. If it is filed by `part_of`, only the
-    parts that `rows` fall in are rewritten. Where a key's old row may lie in another part than
-    its new one, name the key in `find_by`: those columns alone are searched for further parts.
+    The table stays as it was until the merge is complete. If it is filed by `part_of`, which
+    must follow from the keys, only the parts that `rows` fall in are read and rewritten.
     """
     if table.last_load() == load:
         return
     touched = table.parts()
     if touched and part_of is not None:
-        affected = [rows]
-        if find_by:
-            keys = measured(rows.select(*find_by).distinct())
-            affected.append(lookup(table.read(), keys, find_by, "left_semi"))
-        touched = touched_parts(stack(affected), part_of)
+        touched = touched_parts(rows, part_of)
     merged = combine(stack([table.read(touched), rows]) if touched else rows)
     if part_of is None:
         table.replace(merged, load)
@@ -52,7 +44,7 @@ def upsert(
     """Insert new keys; for known ones keep the greater row by the `precedence` columns.
 
     The winner depends on the rows alone, not on which came last, so loads may come in any order,
-    and any of them again. `part_of` must follow from the keys.
+    and any of them again.
     """
     keep_greatest = partial(greatest_per_key, keys=keys, precedence=precedence)
     merge_load(table, load, rows, keep_greatest, part_of)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from outturn.fiscal import HALF_CENT
 from outturn.operators.joins import lookup
 from outturn.operators.medians import with_group_median
+from outturn.operators.rows import stack
 from outturn.operators.sizing import measured
-from outturn.plans.gold import both_sides
 from outturn.storage.scratch import materialize
 
 CASE = ("project_id", "department", "date")
@@ -48,18 +48,17 @@ def monthly_cases(budget: DataFrame, expenses: DataFrame) -> DataFrame:
     `budget_eur` adds up every budget row, as the reports do. Spending follows a line's amount
     and not the number of its versions, so `planned_eur` counts each line once, at their mean.
     """
-    lines = (
-        both_sides(budget, expenses)
-        .where("date IS NOT NULL")
-        .groupBy(*CASE, "category")
-        .agg(
-            F.expr("sum(budget_eur) AS budget_eur"),
-            F.expr("avg(budget_eur) FILTER (WHERE budget_eur > 0) AS planned_eur"),
-            F.expr("sum(actual_eur) AS actual_eur"),
-        )
+    lines = budget.groupBy(*CASE, "category").agg(
+        F.expr("sum(budget_eur) AS budget_eur"),
+        F.expr("avg(budget_eur) FILTER (WHERE budget_eur > 0) AS planned_eur"),
     )
     totals = [F.sum(name).alias(name) for name in ("budget_eur", "planned_eur", "actual_eur")]
-    return lines.groupBy(*CASE).agg(*totals).where("budget_eur > 0")
+    return (
+        stack([lines, expenses.selectExpr(*CASE, "amount_eur AS actual_eur")])
+        .groupBy(*CASE)
+        .agg(*totals)
+        .where("date IS NOT NULL AND budget_eur > 0")
+    )
 
 
 @dataclass(frozen=True)

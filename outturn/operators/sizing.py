@@ -2,6 +2,7 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from outturn.storage.scratch import materialize
@@ -35,15 +36,31 @@ def fits_a_task(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """`rows` as they are if they are small; otherwise written out, so that their size is known.
+    """`rows` with a size that is known: written out, unless they are small or a table already.
 
     A summary of large inputs is often small itself, and costly to compute a second time.
     """
-    return rows if is_small(rows) else materialize(rows, "measured")
+    is_a_table = _plan(rows).children().isEmpty()
+    return rows if is_a_table or is_small(rows) else materialize(rows, "measured")
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal a small table over all cores by a unique `key`; a larger one is spread already.
+
+    For costly work on rows that compress so well that Spark would give them all to a few tasks.
+    """
+    if rows.isStreaming or not fits_a_task(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def _plan(rows: DataFrame) -> JavaObject:
+    """The logical plan. PySpark has no public way to the sizes that `explain('cost')` prints."""
+    return rows._jdf.queryExecution().analyzed()
 
 
 def _source_bytes(rows: DataFrame) -> int:
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = _plan(rows).collectLeaves()
     return sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
 
 

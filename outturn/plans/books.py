@@ -19,13 +19,17 @@ from outturn.storage.stored_table import StoredTable
 class Books:
     """The tables `<name>.parquet` in `data_dir`, each opened when it is first needed.
 
-    The cleaning methods take the names of delivered columns to carry along, such as `id`.
+    The cleaning methods take the names of delivered columns to carry along, such as `id`. For
+    `reused`, see `Projects`.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None = None, reused: bool = False
+    ):
         self.spark = spark
         self.data_dir = data_dir
         self._out_dir = out_dir
+        self._reused = reused
 
     @cached_property
     def out_dir(self) -> str:
@@ -70,6 +74,7 @@ class Books:
         return Projects(
             self._read("project_registry", schemas.PROJECT_REGISTRY),
             self._read("project_aliases", schemas.PROJECT_ALIASES),
+            self._reused,
         )
 
     def validate(self) -> None:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.operators.joins import lookup
-from outturn.operators.sizing import measured
+from outturn.operators.sizing import is_small
 from outturn.rates.conversion import with_rate
 from outturn.schemas import require_unique
+from outturn.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -18,10 +19,14 @@ class Projects:
 
     An alias is replaced once and ids compare exactly. Following chains of renamings or guessing
     at typos is left to the checks in `outturn.quality.aliases`, whose findings a person confirms.
+
+    Set `reused` for a job that cleans load after load: the two tables are then joined once and
+    written down, however small they are.
     """
 
     registry: DataFrame
     aliases: DataFrame
+    reused: bool = False
 
     def validate(self) -> None:
         """Fail if a project or an alias is listed twice."""
@@ -60,4 +65,7 @@ class Projects:
         own = facts.selectExpr("canonical_id AS project_id", "*")
         not_replaced = lookup(own, self._replacements, ["project_id"], "left_anti")
         replaced = lookup(self._replacements, facts, ["canonical_id"], "inner")
-        return measured(not_replaced.unionByName(replaced))
+        spellings = not_replaced.unionByName(replaced)
+        if is_small(spellings) and not self.reused:
+            return spellings
+        return materialize(spellings, "spellings", lasting=True)

@@ -32,7 +32,7 @@ from outturn.storage.csv_export import write_csv
 
 def folder_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the star schema from delivered files, and return its fact with labels for keys."""
-    books = Books(spark, data_dir, out_dir)
+    books = Books(spark, data_dir, out_dir, reused=True)
     rates = newest_rates(books.rate_responses)
     export = publish_folder(spark, books.landing_dir, books.out_dir, books.projects, rates)
     return published_fact_with_labels(export)
@@ -42,7 +42,7 @@ def layered_run_with_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Run the layers in two sittings, and total the long fact by type, project and month."""
-    books = Books(spark, data_dir, out_dir)
+    books = Books(spark, data_dir, out_dir, reused=True)
     rates = newest_rates(books.rate_responses)
     run = LayeredRun(spark, books.landing_dir, books.out_dir, books.projects, rates, uuid4().hex)
     run.run(through="silver")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.functions.numbers import finite
+from outturn.operators.id_masks import id_masks
 from outturn.operators.joins import lookup
 from outturn.operators.medians import with_group_median
 from outturn.operators.ordering import with_preceding
@@ -16,17 +17,13 @@ from outturn.operators.sizing import measured
 def id_gaps(expenses: DataFrame) -> DataFrame:
     """Ranges of `id` that a project's ledger skips, a sign of an incomplete delivery.
 
-    Each task packs its ids into masks of 64 neighbours, so only those are shuffled and sorted.
+    A gap ends where a run of set bits starts. The id before it is the highest lower bit of the
+    same mask, or else the highest bit of the project's earlier masks.
     """
     highest = "base + (length(bin({})) - 1)"
-    masks = (
-        expenses.where("id IS NOT NULL")
-        .groupBy("project_id", F.expr("id & ~63L AS base"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS seen"))
-    )
     before = ("max", highest.format("seen"))
     run_starts = (
-        with_preceding(masks, ["project_id"], ["base"], before_mask=before)
+        with_preceding(id_masks(expenses), ["project_id"], ["base"], before_mask=before)
         .selectExpr("*", "explode(sequence(0, 63)) AS bit")
         .where("bit_get(seen & ~shiftleft(seen, 1), bit) = 1")
         .selectExpr("*", "base + bit AS id", "seen & ~shiftleft(-1L, bit) AS lower")

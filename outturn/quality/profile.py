@@ -1,6 +1,7 @@
 """A first look at a table: what its columns hold, and how it begins and ends."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from outturn.operators.joins import lookup
 from outturn.operators.rows import stack, stack_tagged
 from outturn.plans.gold import LINE
+from outturn.session import run_together
 
 
 def count_missing(rows: DataFrame) -> DataFrame:
@@ -40,20 +42,30 @@ def profile_layers(budget: DataFrame, expenses: DataFrame) -> DataFrame:
     )
 
 
-def first_and_last(rows: DataFrame, order_by: Sequence[str], count: int = 5) -> DataFrame:
-    """The `count` rows at either `edge` of an ascending order, with their `row_position` in it.
+def first_and_last(
+    sections: Sequence[DataFrame], order_by: Sequence[str], count: int = 5
+) -> DataFrame:
+    """The `count` rows at either `edge` of a table, with their `row_position` in it.
 
-    Nulls sort last. Each task keeps only its own best rows, so the table is never sorted.
+    The table is its `sections` one after another, each ascending by `order_by` with nulls last.
+    Only sections that reach an edge are searched, and each task keeps just its own best rows.
     """
+    sizes = run_together(sections[0].sparkSession, [section.count for section in sections])
+
+    def edge(step: int, direction: Callable[[str], Column]) -> DataFrame:
+        rows_passed = accumulate(sizes[::step], initial=0)
+        reached = stack(
+            section.withColumn("_passed", F.lit(passed))
+            for section, passed in zip(sections[::step], rows_passed, strict=False)
+            if passed < count
+        )
+        order = ["_passed", *map(direction, order_by)]
+        inward = F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("row_position")
+        return reached.orderBy(*order).limit(count).select(inward, *sections[0].columns)
 
-    def edge(direction: Callable[[Column], Column]) -> DataFrame:
-        order = [direction(F.expr(expression)) for expression in order_by]
-        steps_inward = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        return rows.orderBy(*order).limit(count).select(steps_inward.alias("row_position"), "*")
-
-    from_the_start = rows.selectExpr("count(*) + 1").scalar() - F.col("row_position")
-    tail = edge(F.desc_nulls_first).withColumn("row_position", from_the_start)
-    return stack_tagged("edge", {"head": edge(F.asc_nulls_last), "tail": tail})
+    from_the_start = F.expr(f"{sum(sizes) + 1} - row_position")
+    tail = edge(-1, F.desc_nulls_first).withColumn("row_position", from_the_start)
+    return stack_tagged("edge", {"head": edge(1, F.asc_nulls_last), "tail": tail})
 
 
 def _profiles(

@@ -9,7 +9,6 @@ from outturn.functions.numbers import parse_decimal
 from outturn.functions.periods import period_end
 from outturn.functions.text import is_blank
 from outturn.plans.projects import Projects
-from outturn.rates.conversion import with_rate
 from outturn.session import run_together
 from outturn.storage.stored_table import StoredTable
 
@@ -25,7 +24,7 @@ def with_rejection_reason(
 
     A blank amount is a defect only in a closed month.
     """
-    parsed = with_rate(projects.resolve(rows, keep_unknown=True), rates).withColumns(
+    parsed = projects.resolve(rows, keep_unknown=True, rates=rates).withColumns(
         {
             "date": period_end(),
             "amount": parse_decimal("amount_local"),
@@ -36,9 +35,10 @@ def with_rejection_reason(
         CASE WHEN canonical_id IS NULL THEN 'unknown_project'
              WHEN date IS NULL THEN 'bad_period'
              WHEN lacks_label THEN 'missing_label'
-             WHEN amount_local IS NOT NULL AND amount IS NULL THEN 'bad_amount'
-             WHEN amount_local IS NULL AND date <= DATE '{closed_through}' THEN 'missing_amount'
-             WHEN amount IS NOT NULL AND rate IS NULL THEN 'no_rate' END
+             WHEN amount_local IS NULL
+                  THEN if(date <= DATE '{closed_through}', 'missing_amount', NULL)
+             WHEN amount IS NULL THEN 'bad_amount'
+             WHEN rate IS NULL THEN 'no_rate' END
     """
     return parsed.selectExpr(*rows.columns, f"{reason} AS reason")
 

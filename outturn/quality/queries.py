@@ -17,12 +17,12 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five rows of the long fact, expenses before budgets."""
-    books = Books(spark, data_dir)
-    fact = long_fact(books.budget(), books.expenses()).select(
+    fact = long_fact(*Books(spark, data_dir).silver()).select(
         "record_type", "date", "project_id", "country", "department", "category", "amount_eur_final"
     )
+    sections = [fact.where(f"record_type = '{kind}'") for kind in ("Expense", "Budget")]
     order = ["date", "project_id", "department", "category", "amount_eur_final"]
-    return profile.first_and_last(fact, ["record_type = 'Budget'", *order])
+    return profile.first_and_last(sections, order)
 
 
 def budget_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

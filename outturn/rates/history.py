@@ -11,9 +11,9 @@ from outturn.functions.numbers import share
 from outturn.functions.periods import month_ends, utc_date
 from outturn.operators.joins import lookup
 from outturn.operators.rows import greatest_per_key
-from outturn.operators.sizing import measured
 from outturn.rates.conversion import IN_EUR, IS_REPORTING_CURRENCY
 from outturn.rates.responses import RECENCY, response_rates
+from outturn.storage.scratch import materialize
 
 
 def daily_rates(responses: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def convert_at_month_end(expenses: DataFrame, responses: DataFrame) -> DataFrame
     rate_month = F.when(F.col("date") > last_month, last_month).otherwise(F.col("date"))
     placed = expenses.withColumn("rate_month", rate_month)
     return (
-        lookup(placed, measured(grid), ["original_currency", "rate_month"])
+        lookup(placed, materialize(grid, "rates"), ["original_currency", "rate_month"])
         .drop("rate_month")
         .withColumn("rate", F.expr(f"if({IS_REPORTING_CURRENCY}, 1D, rate)"))
         .selectExpr("*", IN_EUR)

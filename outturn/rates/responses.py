@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.fiscal import REPORTING_CURRENCY
-from outturn.functions.json_values import json_number, json_object, json_text
+from outturn.functions.json_values import json_number, json_text, with_json_object
+from outturn.functions.periods import arrival_position
 from outturn.operators.rows import greatest_per_key
+from outturn.operators.sizing import on_all_cores
 
 # Of two responses the newer is the greater in these columns; retries may share a time.
 RECENCY = ("fetched_at", "response_id")
 
 _RESPONSE_COLUMNS = ("response_id", "base_currency", "fetched_at")
+_RESULT = "try_variant_get(answer, '$.result', 'string')"
 
 
 def response_rates(responses: DataFrame, target: str = REPORTING_CURRENCY) -> DataFrame:
@@ -24,7 +27,7 @@ def response_rates(responses: DataFrame, target: str = REPORTING_CURRENCY) -> Da
         *_RESPONSE_COLUMNS,
         "payload",
         "answer",
-        json_text("variant_get(answer, '$.result')").alias("result"),
+        F.expr(f"{_RESULT} AS result"),
         json_text("""variant_get(answer, '$["error-type"]')""").alias("error_type"),
         json_number(f"variant_get(answer, '$.conversion_rates.{target}')").alias("quoted"),
     )
@@ -58,24 +61,22 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
 
     An entry that is not a number above 0 is skipped without spoiling the rest of its response.
     """
-    succeeded = json_text("variant_get(answer, '$.result')") == "success"
     entries = "try_variant_get(answer, '$.conversion_rates', 'map<string, variant>')"
     quotes = (
         _with_answer(responses)
-        .where(succeeded)
-        .selectExpr(*_RESPONSE_COLUMNS, f"explode({entries}) AS (target_currency, quoted)")
+        .where(f"{_RESULT} = 'success'")
+        .withColumn("recency", arrival_position(*RECENCY))
+        .selectExpr("*", f"explode({entries}) AS (target_currency, quoted)")
         .withColumn("rate", json_number("quoted"))
-        .where("rate > 0")
+        .withColumn("recency", F.expr("if(rate > 0, recency, NULL)"))
     )
     pairs = quotes.groupBy("base_currency", "target_currency").agg(
-        F.max(F.struct(*RECENCY, "rate")).alias("newest"), F.expr("count(*) AS quote_count")
-    )
-    return pairs.select(
-        "base_currency", "target_currency", "newest.rate", "newest.fetched_at", "quote_count"
+        F.expr("max_by(rate, recency) AS rate"),
+        F.expr("max_by(fetched_at, recency) AS fetched_at"),
+        F.expr("count(recency) AS quote_count"),
     )
+    return pairs.where("quote_count > 0")
 
 
 def _with_answer(responses: DataFrame) -> DataFrame:
-    """Add `answer`, the payload as a variant, or null unless it is one complete JSON object."""
-    # As a plain column the parse would be copied into every later filter that mentions it.
-    return responses.withColumn("answer", F.explode(F.array(json_object("payload"))))
+    return with_json_object(on_all_cores(responses, "response_id"), "payload", "answer")

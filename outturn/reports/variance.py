@@ -85,25 +85,32 @@ def yearly_rollup(
 def quarterly_cube(fact: DataFrame) -> DataFrame:
     """The long fact totalled by every subset of quarter, country and department.
 
-    `rolled_up` adds 4, 2 and 1 for each of these that a row is totalled over. Projects are kept
-    apart in a first aggregation, so the cube multiplies that summary and not the fact.
+    `rolled_up` adds 4, 2 and 1 for each of these that a row is totalled over. The cube is taken
+    of a summary per project, not of the fact. As a project lies in one country, each of its rows
+    then counts as one project, in that country and overall.
     """
-    axes = ("year_quarter", "country", "department")
     per_project = (
         fact.where("date IS NOT NULL")
         .withColumn("year_quarter", date_attribute("date", "year_quarter"))
-        .groupBy(*axes, "project_id")
+        .groupBy("project_id", "country", "year_quarter", "department")
         .agg(
             F.expr("sum(if(record_type = 'Budget', amount_eur_final, 0)) AS budget_eur"),
             F.expr("sum(if(record_type = 'Expense', amount_eur_final, 0)) AS actual_eur"),
         )
     )
-    cube = per_project.cube(*axes).agg(
-        F.expr("int(grouping_id()) AS rolled_up"),
+    axes = ("year_quarter", "department")
+    subsets = [("project_id", "country", *kept) for kept in (axes, axes[:1], axes[1:], ())]
+    slices = per_project.groupingSets(subsets, *subsets[0]).agg(
+        F.expr("4 * grouping(year_quarter) + grouping(department) AS slice"), *side_totals()
+    )
+    keys = ("slice", *axes)
+    cube = slices.groupingSets([(*keys, "country"), keys], *keys, "country").agg(
+        F.expr("slice + 2 * grouping(country) AS rolled_up"),
         *side_totals(),
-        F.expr("count(DISTINCT project_id) AS project_count"),
+        F.expr("count(*) AS project_count"),
     )
-    return cube.select("rolled_up", *axes, "budget_eur", "actual_eur", "project_count")
+    measures = ("budget_eur", "actual_eur", "project_count")
+    return cube.select("rolled_up", "year_quarter", "country", "department", *measures)
 
 
 def months_as_columns(fact: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, cloudpickle, inheritable_thread_target
@@ -53,7 +54,7 @@ def build_session(
 def ship_with_tasks() -> None:
     """Send the library's task-side functions along with each task.
 
-    The file readers are the only Python that runs on executors. Serialising them by value
+    The sources are the only Python that runs on executors. Serialising them by value
     means the package does not have to be installed there.
     """
     cloudpickle.register_pickle_by_value(outturn)
@@ -82,5 +83,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(thread_name_prefix="outturn") as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]

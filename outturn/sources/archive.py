@@ -8,7 +8,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from outturn.operators.sizing import fits_a_task
+from outturn.operators.sizing import on_all_cores
 from outturn.session import ship_with_tasks
 from outturn.sources.locations import arrow_location
 from outturn.storage.files import SharedPath
@@ -21,13 +21,9 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     folder, and a task that is run again does no harm.
     """
     ship_with_tasks()
-    spark = archive.sparkSession
-    target = SharedPath(spark, folder)
+    target = SharedPath(archive.sparkSession, folder)
     target.make_folder()
-    files = archive.select("file_path", "content")
-    if fits_a_task(files):
-        # A small archive is read by few tasks, yet may unpack into thousands of files.
-        files = files.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    files = on_all_cores(archive.select("file_path", "content"), "file_path")
     written = files.mapInArrow(partial(_write_files, folder=target.uri), "file_path string")
     written.write.format("noop").mode("append").save()
 

@@ -24,8 +24,8 @@ READERS = {"budget": budget_csv, "expenses": ledger_db}
 # A file above this size is cut into slices of about this size, which are read side by side.
 SLICE_BYTES = 8 * 1024 * 1024
 
-_ROWS_PER_CHUNK = 256
-_CHUNKS_PER_BATCH = 128
+_ROWS_PER_CHUNK = 64
+_CHUNKS_PER_BATCH = 512
 CHUNK_FIELDS = """
     header array<string>, extra_names array<string>, rows array<array<string>>,
     row_count bigint, error string
@@ -67,7 +67,7 @@ def deliveries_among(files: DataFrame) -> DataFrame:
 def read_chunks(files: DataFrame, skip: Column, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Read delivered files into chunks of text rows, each with its file's columns.
 
-    A chunk holds the file's `header` and up to a few hundred `rows`. Their cells are in the
+    A chunk holds the file's `header` and up to a few dozen `rows`. Their cells are in the
     order of the reader's declared columns, followed by those of `extra_names`. Every file gives
     at least one chunk, also those for which `skip` is true and which are not opened. Where a
     file turns out to be broken, a chunk without rows carries the `error`; earlier chunks and

@@ -31,13 +31,6 @@ class SharedPath:
         """Create the folder and its parents, if they are missing."""
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self, prefix: str) -> "SharedPath":
-        """Create a new, uniquely named subfolder, which is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     def names(self, pattern: str) -> list[str]:
         """Names of this folder's entries that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -78,3 +71,19 @@ class SharedPath:
 
     def _matches(self, pattern: str) -> Sequence:
         return self._system.globStatus(self._new_path(f"{self.uri}/{pattern}")) or []
+
+
+class WorkingFolder(SharedPath):
+    """A new, uniquely named folder under `parent`, and so one that is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+
+    def remove(self) -> None:
+        """Remove the folder and everything in it."""
+        self._system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._path)

@@ -6,29 +6,45 @@ blocks, these files outlive the executors that produced them.
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from outturn.storage.files import SharedPath
+from outturn.storage.files import WorkingFolder
 
-_working_folders: dict[str, str] = {}
+_application_folders: dict[str, WorkingFolder] = {}
+_block_folder: ContextVar[WorkingFolder | None] = ContextVar("block_folder", default=None)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh location that every executor can reach and that lasts until the application ends."""
-    shared = _shared_folder(spark)
-    if shared not in _working_folders:
-        _working_folders[shared] = SharedPath(spark, shared).make_temporary_folder("outturn").uri
-    return f"{_working_folders[shared]}/{purpose}-{uuid.uuid4().hex[:12]}"
+def scratch_path(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
+    """A fresh location that every executor can reach.
+
+    It lasts until the application ends or, unless `lasting`, until a `short_lived` block does.
+    """
+    folder = (not lasting and _block_folder.get()) or _application_folder(spark)
+    return f"{folder.uri}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made in this block when it ends, as a stream must after a batch."""
+    folder = WorkingFolder(spark, _application_folder(spark).uri, "block")
+    token = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
     """Compute `rows` once and return them as a Parquet table of known size and without lineage."""
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = scratch_path(spark, purpose, lasting)
     write_new_folder(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -44,6 +60,15 @@ def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = (
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
 
 
+def _application_folder(spark: SparkSession) -> WorkingFolder:
+    shared = _shared_folder(spark)
+    if shared not in _application_folders:
+        folder = WorkingFolder(spark, shared, "outturn")
+        folder.remove_at_exit()
+        _application_folders[shared] = folder
+    return _application_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

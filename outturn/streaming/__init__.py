@@ -1,6 +1,7 @@
 """Continuous forms of the batch jobs, on Structured Streaming.
 
-They use the batch jobs' own cleaning functions, so both give the same rows. Ledger rows arrive
-months late and still count, so no stream here has a watermark that would drop them. Every job
-can be stopped and started again on its folder without losing or doubling a row.
+They apply the batch jobs' own cleaning functions to each micro-batch, so both give the same rows
+and both spread a hot project over many tasks. Ledger rows arrive months late and still count, so
+no stream here has a watermark that would drop them. Every job can be stopped and started again on
+its folder without losing or doubling a row.
 """

@@ -26,38 +26,44 @@ def pair_as_rows_arrive(
     rates: DataFrame,
 ) -> StreamingQuery:
     """Append each pair to the table `gold` once, with `paired_at`, when its later row arrived."""
-    budget = clean_budget(budget_rows, projects, ["received_at"])
-    expenses = clean_expenses(expense_rows, projects, rates, ["received_at"])
-    arriving = stack(
-        side.withColumn("is_budget", F.lit(side is budget)) for side in (budget, expenses)
-    )
-    history, gold = job.table("silver_history"), job.table("gold")
+    arriving = stack([_on_side(budget_rows, True), _on_side(expense_rows, False)])
+
+    def clean(rows: DataFrame) -> DataFrame:
+        keep = ["received_at", "is_budget"]
+        budget = clean_budget(rows.where("is_budget"), projects, keep)
+        return stack([budget, clean_expenses(rows.where("NOT is_budget"), projects, rates, keep)])
 
-    def pairs(budget_from: DataFrame, expenses_from: DataFrame) -> DataFrame:
-        return pair(
-            budget_from.where("is_budget").select(budget.columns),
-            expenses_from.where("NOT is_budget").select(expenses.columns),
-        ).selectExpr(
-            "* EXCEPT (received_at_x, received_at_y)",
-            "greatest(received_at_x, received_at_y) AS paired_at",
-        )
+    history = job.output("silver_history", arriving, clean)
+    gold = job.output("gold", history.read([]), lambda rows: _pairs(rows, rows))
 
     def add_pairs(batch: DataFrame, load: str) -> None:
         earlier = set(history.parts()) - {load}
-        history.put(batch, load)
+        history.put(clean(batch), load)
         new = history.read([load])
         if earlier:
             old = _possible_partners(history.read(earlier), new)
-            gold.put(pairs(new.unionByName(old), new).unionByName(pairs(new, old)), load)
+            gold.put(_pairs(new.unionByName(old), new).unionByName(_pairs(new, old)), load)
         else:
-            gold.put(pairs(new, new), load)
+            gold.put(_pairs(new, new), load)
 
-    if not gold.exists():
-        nothing = job.no_rows_of(arriving)
-        gold.create_if_missing(pairs(nothing, nothing).schema)
     return job.for_each_batch(arriving, add_pairs)
 
 
+def _on_side(rows: DataFrame, is_budget: bool) -> DataFrame:
+    return rows.withColumn("is_budget", F.lit(is_budget))
+
+
+def _pairs(budget_from: DataFrame, expenses_from: DataFrame) -> DataFrame:
+    budget = budget_from.where("is_budget").select(
+        "department", "category", "budget_eur", "project_id", "country", "date", "received_at"
+    )
+    expenses = expenses_from.where("NOT is_budget").drop("is_budget", "budget_eur")
+    return pair(budget, expenses).selectExpr(
+        "* EXCEPT (received_at_x, received_at_y)",
+        "greatest(received_at_x, received_at_y) AS paired_at",
+    )
+
+
 def _possible_partners(history: DataFrame, new: DataFrame) -> DataFrame:
     """Old rows of the project-months with new rows on the other side. No others are shuffled."""
     wanted = new.selectExpr("project_id", "date", "NOT is_budget AS is_budget").distinct()

@@ -17,9 +17,13 @@ def append_silver_expenses(
     job: StreamJob, expense_rows: DataFrame, projects: Projects, rates: DataFrame
 ) -> StreamingQuery:
     """Clean and convert arriving rows into the table `silver_expenses`, with id and arrival."""
-    keep = ("id", "received_at")
-    silver = clean_expenses(expense_rows, projects, rates, keep)
-    return job.append(silver.selectExpr(*keep, "* EXCEPT (id, received_at)"), "silver_expenses")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        silver = clean_expenses(rows, projects, rates, ["id", "received_at"])
+        return silver.selectExpr("id", "received_at", "* EXCEPT (id, received_at)")
+
+    table = job.output("silver_expenses", expense_rows, clean)
+    return job.for_each_batch(expense_rows, lambda batch, load: table.put(clean(batch), load))
 
 
 def drop_resent_rows(job: StreamJob, expense_rows: DataFrame) -> StreamingQuery:
@@ -42,5 +46,7 @@ def drop_resent_rows(job: StreamJob, expense_rows: DataFrame) -> StreamingQuery:
         .drop("is_new")
     )
     passing = first_seen.unionByName(postings.where("id IS NULL"))
+    table = job.table("postings")
+    table.create_if_missing(passing.schema)
     with scoped_settings(job.spark, STATE_ON_DISK):
-        return job.append(passing, "postings", mode="update")
+        return job.for_each_batch(passing, table.put, mode="update")

@@ -1,6 +1,7 @@
 """Live summary tables of the incoming ledger.
 
-Each task totals its own rows before the shuffle, so a hot project costs no more than any other.
+Late rows count for ever, so the totals live in the stored table and not in executor state as well.
+A batch's totals are added to the table together with the batch's name, and so are added once.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,14 @@ from outturn.plans.silver import clean_expenses, clean_local_expenses
 from outturn.storage.scratch import materialize
 from outturn.streaming.runtime import StreamJob
 
+# The columns of the delivery monitor, and the rows that each counts.
+_DAILY_COUNTS = {
+    "row_count": "true",
+    "undated_rows": "date IS NULL",
+    "no_amount_rows": "amount_local IS NULL",
+    "late_rows": f"datediff(arrival_date, date) > {LATE_AFTER_DAYS}",
+}
+
 
 def monthly_budgets(budget: DataFrame) -> DataFrame:
     """`budget_eur` per project and month, written down so that no batch computes it again."""
@@ -30,12 +39,7 @@ def monitor_spending(
     projects: Projects,
     rates: DataFrame,
 ) -> StreamingQuery:
-    """Keep the table `spending`: each project-month's total so far against its `monthly_budgets`.
-
-    Project-months grow with the data and never close, so their totals are not held in executor
-    state as well. Each batch's totals are added to the table, under the batch's name.
-    """
-    table = job.table("spending")
+    """Keep the table `spending`: each project-month's total so far against `monthly_budgets`."""
 
     def totals(rows: DataFrame) -> DataFrame:
         expenses = clean_expenses(rows, projects, rates, ["received_at"]).where("date IS NOT NULL")
@@ -59,12 +63,12 @@ def monitor_spending(
             .where("row_count > 0")
         )
 
+    table = job.output("spending", expense_rows, lambda rows: against_budget(totals(rows)))
+
     def add(batch: DataFrame, load: str) -> None:
         changes = materialize(totals(batch), "changes")
         merge_load(table, load, changes, against_budget, part_of=F.year("date"))
 
-    if not table.exists():
-        table.create_if_missing(against_budget(totals(job.no_rows_of(expense_rows))).schema)
     return job.for_each_batch(expense_rows, add)
 
 
@@ -73,20 +77,22 @@ def monitor_deliveries(
 ) -> StreamingQuery:
     """Keep the table `deliveries`: volume and defects per day of arrival and country.
 
-    Rows of unregistered projects are counted under a null country. Days and countries are few,
-    so this is a plain streaming aggregation whose whole result is stored after each batch.
+    Rows of unregistered projects are counted under a null country.
     """
-    days = (
-        clean_local_expenses(expense_rows, projects, ["received_at"], keep_unknown=True)
-        .withColumn("arrival_date", utc_date("received_at"))
-        .groupBy("arrival_date", "country")
-        .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(date IS NULL) AS undated_rows"),
-            F.expr("count_if(amount_local IS NULL) AS no_amount_rows"),
-            F.expr(f"count_if(datediff(arrival_date, date) > {LATE_AFTER_DAYS}) AS late_rows"),
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return (
+            clean_local_expenses(rows, projects, ["received_at"], keep_unknown=True)
+            .withColumn("arrival_date", utc_date("received_at"))
+            .groupBy("arrival_date", "country")
+            .agg(*[F.expr(f"count_if({test}) AS {name}") for name, test in _DAILY_COUNTS.items()])
         )
+
+    def added_up(days: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in _DAILY_COUNTS]
+        return days.groupBy("arrival_date", "country").agg(*sums)
+
+    table = job.output("deliveries", expense_rows, totals)
+    return job.for_each_batch(
+        expense_rows, lambda batch, load: merge_load(table, load, totals(batch), added_up)
     )
-    table = job.table("deliveries")
-    table.create_if_missing(days.schema)
-    return job.for_each_batch(days, table.replace, mode="complete")

@@ -101,7 +101,7 @@ def stream_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _open(spark: SparkSession, data_dir: str) -> tuple[Books, StreamJob]:
-    books = Books(spark, data_dir)
+    books = Books(spark, data_dir, reused=True)
     return books, StreamJob(spark, books.out_dir)
 
 

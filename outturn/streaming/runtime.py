@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from outturn.storage.scratch import no_rows
+from outturn.storage.scratch import no_rows, short_lived
 from outturn.storage.stored_table import StoredTable
 
 FILE_SOURCE_OPTIONS = {
@@ -49,15 +49,14 @@ class StreamJob:
         """A stored table in the job's folder."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
-    def no_rows_of(self, stream: DataFrame) -> DataFrame:
-        """An empty batch of `stream`, from which to derive a table's columns before rows arrive."""
-        return no_rows(self.spark, stream.schema)
-
-    def append(self, rows: DataFrame, name: str, mode: str = "append") -> StreamingQuery:
-        """Append `rows` to the table `name`, each batch as a part that a replay only replaces."""
+    def output(
+        self, name: str, stream: DataFrame, per_batch: Callable[[DataFrame], DataFrame]
+    ) -> StoredTable:
+        """The table `name`, readable from the start with the columns that `per_batch` gives."""
         table = self.table(name)
-        table.create_if_missing(rows.schema)
-        return self.for_each_batch(rows, table.put, mode)
+        if not table.exists():
+            table.create_if_missing(per_batch(no_rows(self.spark, stream.schema)).schema)
+        return table
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, str], object], mode: str = "append"
@@ -65,7 +64,8 @@ class StreamJob:
         """Call `apply` with each batch and its name. After a stop, the last one may come again."""
 
         def apply_named(batch: DataFrame, number: int) -> None:
-            apply(batch, f"batch-{number}")
+            with short_lived(self.spark):
+                apply(batch, f"batch-{number}")
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(apply_named).trigger(**self.trigger)
         return writer.start(checkpointLocation=f"{self.folder}/progress")

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from outturn.session import run_together
 from outturn.storage.csv_export import CsvExport, read_csv, write_csv
-from outturn.storage.scratch import materialize
+from outturn.storage.scratch import materialize, short_lived
 from outturn.storage.stored_table import StoredTable
 from tests.odd_rows import LABELS
 from tests.support import assert_same_rows, failing_midway, table, tuples
@@ -109,3 +110,17 @@ def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(file.startswith(shared.as_uri()) for file in files)
+
+
+def test_a_short_lived_block_removes_its_own_working_tables_only(spark):
+    def file_of_a_new_table(**options) -> Path:
+        (file,) = materialize(spark.range(1, numPartitions=1), "numbers", **options).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = file_of_a_new_table()
+    with short_lived(spark):
+        inside = [file_of_a_new_table(), *run_together(spark, [file_of_a_new_table])]
+        lasting = file_of_a_new_table(lasting=True)
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert before.exists() and lasting.exists() and file_of_a_new_table().exists()
