@@ -1,34 +1,33 @@
 """Finding the ready-made queries by name, and the SQL that states what each must return.
 
-Every package with a `queries` module keeps such statements in its `sql` folder. They are written
-for DuckDB, as plainly as possible and with no thought for scale, and the tests compare each query
-with its statement. A statement may select from any other by file name.
+A package with a `queries` module keeps such statements in its `sql` folder. They are written for
+DuckDB, as plainly as possible and with no thought for scale, and the tests compare each query with
+its statement. A statement may select from any other by file name.
 """
 
 import inspect
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
-from importlib import import_module
-from pathlib import Path
+from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
 
-_ROOT = Path(__file__).parent
+PACKAGES = ("plans", "rates", "reports", "quality", "loads", "streaming", "models", "steps")
+
 _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all `queries` modules. Each takes a session and an input folder."""
-    modules = [
-        import_module(f"{__package__}.{path.parent.name}.queries")
-        for path in sorted(_ROOT.glob("*/queries.py"))
-    ]
+    modules = [import_module(f"outturn.{package}.queries") for package in PACKAGES]
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
     }
 
 
@@ -48,7 +47,13 @@ def statement(name: str) -> str:
 
 @cache
 def _statements() -> dict[str, str]:
-    return {path.stem: path.read_text(encoding="utf-8") for path in _ROOT.glob("*/sql/*.sql")}
+    folders = [resources.files("outturn") / package / "sql" for package in PACKAGES]
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for folder in folders
+        if folder.is_dir()
+        for file in folder.iterdir()
+    }
 
 
 def _in_dependency_order(name: str) -> Iterator[str]:

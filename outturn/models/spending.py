@@ -27,8 +27,9 @@ from outturn.storage.scratch import materialize
 
 CASE = ("project_id", "department", "date")
 
-# A month that nets to nothing or less counts as this share of its plan, so that it has a log.
-_LEAST_RATIO = 0.01
+# A month's actual counts as within these multiples of its plan. So a month that nets to nothing,
+# or whose plan is all but zero, still has a finite log.
+_LEAST_RATIO, _GREATEST_RATIO = 0.01, 10_000
 
 # Residuals count up to a factor of two either way.
 _RESIDUAL_LIMIT = math.log(2)
@@ -72,17 +73,16 @@ class SpendingModel:
     @classmethod
     def fit(cls, cases: DataFrame, before: date) -> "SpendingModel":
         """Learn from the cases dated before `before` that have an actual, and from no others."""
+        ratio = _clipped("actual_eur / planned_eur", _LEAST_RATIO, _GREATEST_RATIO)
         known = cases.where(f"date < DATE '{before}' AND actual_eur IS NOT NULL").selectExpr(
             "project_id",
             "department",
             "month(date) AS month",
-            f"ln(greatest(actual_eur / planned_eur, {_LEAST_RATIO})) AS log_ratio",
-        )
-        residuals = with_group_median(known, ["project_id"], "log_ratio").selectExpr(
-            "*",
-            f"greatest(least(log_ratio - group_median, {_RESIDUAL_LIMIT}), -{_RESIDUAL_LIMIT})"
-            " AS residual",
+            f"ln({ratio}) AS log_ratio",
         )
+        residual = _clipped("log_ratio - group_median", -_RESIDUAL_LIMIT, _RESIDUAL_LIMIT)
+        levelled = with_group_median(known, ["project_id"], "log_ratio")
+        residuals = levelled.selectExpr("*", f"{residual} AS residual")
         groupings = [("project_id", "department"), ("project_id",), ("month",), ()]
         terms = residuals.groupingSets(groupings, "project_id", "department", "month").agg(
             F.expr(
@@ -124,3 +124,7 @@ class SpendingModel:
             f"bround(exp({log_forecast}), 2) AS forecast_eur",
             f"bround(1 / (1 + exp(({headroom}) / {self.noise!r}D)), 9) AS risk",
         )
+
+
+def _clipped(value: str, least: float, greatest: float) -> str:
+    return f"greatest(least({value}, {greatest}), {least})"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.sizing import shuffle_width
+from outturn.operators.sizing import on_all_cores
 
 # Characters hashed per position. The text outside a block is hashed once for the whole block,
 # which keeps labels of thousands of characters cheap while every character still counts.
@@ -21,9 +21,8 @@ def with_edit_keys(rows: DataFrame, text: str) -> DataFrame:
     positions = f"length({text}) + 1 - _replaced"
     block_length = f"{_BLOCK} - 1 + _replaced"
     outside = f"left({text}, _start), substr({text}, _start + {block_length} + 1)"
-    # Few bytes of text become many keys, so the tasks are not left to be sized by their input.
     blocks = (
-        rows.repartition(shuffle_width(rows.sparkSession), text)
+        on_all_cores(rows, text)
         .withColumn("_replaced", F.expr(f"explode(sequence(0, least(length({text}), 1)))"))
         .withColumn("_start", F.expr(f"explode(sequence(0, {positions} - 1, {_BLOCK}))"))
         .selectExpr(

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import null_safe_join
+from outturn.operators.joins import lookup, null_safe_join
 from outturn.operators.sizing import measured
 from outturn.operators.skew import split_hot_groups
 from outturn.storage.scratch import materialize
@@ -31,15 +31,10 @@ _COMBINE = {
 
 @dataclass(frozen=True)
 class Groups:
-    """Ordered operations on groups that each fit a task."""
+    """Running aggregates over groups that each fit a task."""
 
     keys: Sequence[str]
 
-    def with_rank(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Add `name`: 1 plus the number of rows of the group that come strictly earlier."""
-        group = Window.partitionBy(*self.keys).orderBy(*order)
-        return rows.withColumn(name, F.rank().over(group).cast("bigint"))
-
     def with_preceding(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         """Add each measure over the group's earlier rows; null on the group's first row."""
         group = Window.partitionBy(*self.keys).orderBy(*order)
@@ -50,12 +45,7 @@ class Groups:
 
 
 class HotGroups(Groups):
-    """The same operations on groups that have to be sliced."""
-
-    def with_rank(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        sliced = self._slice(rows, order, {name: ("sum", "1")})
-        ranked = Groups([*self.keys, "_slice"]).with_rank(sliced, order, name)
-        return ranked.selectExpr(*rows.columns, f"{name} + coalesce(_carried_{name}, 0) AS {name}")
+    """The same over groups that have to be sliced."""
 
     def with_preceding(self, rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
         sliced = self._slice(rows, order, measures)
@@ -87,7 +77,7 @@ class HotGroups(Groups):
 def in_groups(
     rows: DataFrame, keys: Sequence[str], work: Callable[[DataFrame, Groups], DataFrame]
 ) -> DataFrame:
-    """Apply `work` to the ordinary groups and to the hot ones, each with operations that suit them.
+    """Apply `work` to the ordinary groups and to the hot ones, each with its kind of `Groups`.
 
     For a job of several steps per group: ordinary groups are shuffled once for all the steps.
     `rows` are read more than once, so pass costly ones through `measured`.
@@ -97,14 +87,6 @@ def in_groups(
     return result if hot is None else result.unionByName(work(hot, HotGroups(keys)))
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Add `name`: 1 plus the number of rows of the group that come strictly earlier in `order`.
-
-    Ties share a rank. Where `order` has no ties this numbers the rows from 1 without gaps.
-    """
-    return in_groups(measured(rows), keys, lambda part, groups: groups.with_rank(part, order, name))
-
-
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: Order, **measures: Measure
 ) -> DataFrame:
@@ -117,6 +99,24 @@ def with_preceding(
     )
 
 
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Add `name`, which numbers each group's rows from 1. `order` must have no ties in a group."""
+    counted = with_preceding(rows, keys, order, _before=("sum", "1"))
+    return counted.selectExpr(*rows.columns, f"coalesce(_before, 0) + 1 AS {name}")
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add `name`: 1 plus the number of the group's rows with a greater `value`.
+
+    Only distinct values are ordered, so any number of rows may tie. `rows` are read twice, and a
+    computed float may differ between the readings: write such rows down first.
+    """
+    values = rows.groupBy(*keys, value).agg(F.expr("count(*) AS _tied"))
+    counted = with_preceding(values, keys, [F.desc(value)], _above=("sum", "_tied"))
+    ranks = counted.selectExpr(*keys, value, f"coalesce(_above, 0) + 1 AS {name}")
+    return lookup(rows, ranks, [*keys, value])
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Order, count: int, name: str
 ) -> DataFrame:

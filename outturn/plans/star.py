@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from outturn.functions.dates import date_attribute, date_columns
 from outturn.operators.joins import lookup
-from outturn.operators.ordering import with_rank
+from outturn.operators.ordering import with_row_number
 from outturn.operators.sizing import measured
 from outturn.storage.scratch import materialize
 
@@ -34,8 +34,11 @@ LABEL_DIMENSIONS = (DEPARTMENT, COUNTRY, CATEGORY, PROJECT)
 
 
 def date_dimension(rows: DataFrame) -> DataFrame:
-    """One row of calendar attributes per date in `rows`. Months without rows are absent."""
-    dates = rows.select("date").dropna().distinct()
+    """One row of calendar attributes per date in `rows`. Months without rows are absent.
+
+    The calendar bounds the result, so it comes as one sorted partition and is exported as one file.
+    """
+    dates = rows.select("date").dropna().distinct().coalesce(1).sortWithinPartitions("date")
     return dates.select(
         date_columns(
             "date",
@@ -64,7 +67,7 @@ def labels(
 
 def number_members(members: DataFrame) -> DataFrame:
     """Add `member_id` to distinct members: from 1 per dimension, by code point, null last."""
-    return with_rank(members, ["dimension"], [F.asc_nulls_last("member")], "member_id")
+    return with_row_number(members, ["dimension"], [F.asc_nulls_last("member")], "member_id")
 
 
 def label_members(rows: DataFrame, dimensions: Sequence[Dimension] = LABEL_DIMENSIONS) -> DataFrame:
@@ -85,7 +88,7 @@ def members_by_first_appearance(
         .agg(F.min(position).alias("first_seen"))
     )
     order = [F.asc_nulls_last("first_seen"), F.asc_nulls_last("member")]
-    numbered = with_rank(first_seen, ["dimension"], order, "member_key")
+    numbered = with_row_number(first_seen, ["dimension"], order, "member_key")
     return numbered.selectExpr("dimension", "member_key", "member AS member_name")
 
 

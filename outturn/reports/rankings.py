@@ -45,9 +45,8 @@ def rank_projects(
     countries = projects.groupBy("year", "country").agg(
         F.expr("sum(actual_eur) / sum(budget_eur) AS country_ratio")
     )
-    order = [F.desc("spent_ratio")]
-    ranked = with_rank(projects, ["year", "country"], order, "country_rank")
-    ranked = with_rank(ranked, ["year"], order, "overall_rank")
+    ranked = with_rank(projects, ["year", "country"], "spent_ratio", "country_rank")
+    ranked = with_rank(measured(ranked), ["year"], "spent_ratio", "overall_rank")
     return lookup(ranked, measured(countries), ["year", "country"])
 
 

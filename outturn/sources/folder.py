@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from outturn.operators.rows import stack
-from outturn.operators.sizing import shuffle_width
 from outturn.session import ship_with_tasks
 from outturn.sources import budget_csv, ledger_db
 from outturn.sources.locations import arrow_location
@@ -24,6 +22,10 @@ READERS = {"budget": budget_csv, "expenses": ledger_db}
 # A file above this size is cut into slices of about this size, which are read side by side.
 SLICE_BYTES = 8 * 1024 * 1024
 
+# What one task should read, and what opening a file is counted as.
+_TASK_BYTES = 128 * 1024 * 1024
+_OPENING_BYTES = 32 * 1024
+
 _ROWS_PER_CHUNK = 64
 _CHUNKS_PER_BATCH = 512
 CHUNK_FIELDS = """
@@ -74,16 +76,15 @@ def read_chunks(files: DataFrame, skip: Column, slice_bytes: int = SLICE_BYTES)
     other slices of that file may already have given rows.
     """
     ship_with_tasks()
-    spark = files.sparkSession
-    tasks = max(shuffle_width(spark), spark.sparkContext.defaultParallelism)
-    whole = files.withColumns({"skip": skip, "bounds": F.expr("binary(NULL)")})
-    needs_cutting = f"size > {slice_bytes} AND NOT skip"
-    cut = (
-        whole.where(needs_cutting)
-        .repartition(tasks, "path")
-        .mapInArrow(partial(_plan_slices, slice_bytes=slice_bytes), whole.schema)
-    )
-    slices = stack([whole.where(f"NOT ({needs_cutting})"), cut])
+    count, total, largest = files.selectExpr("count(*)", "sum(size)", "max(size)").first()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ((total or 0) + count * _OPENING_BYTES) // _TASK_BYTES)
+    slices = files.withColumns({"skip": skip, "bounds": F.expr("binary(NULL)")})
+    if count and largest > slice_bytes:
+        is_large = F.expr(f"size > {slice_bytes} AND NOT skip")
+        plan = partial(_plan_slices, slice_bytes=slice_bytes)
+        cut = slices.where(is_large).repartition(tasks, "path").mapInArrow(plan, slices.schema)
+        slices = slices.where(~is_large).unionByName(cut)
     layout = StructType([*files.schema, *StructType.fromDDL(CHUNK_FIELDS)])
     read = partial(_read_slices, layout=to_arrow_schema(layout))
     return slices.repartition(tasks, "path", "bounds").mapInArrow(read, layout)

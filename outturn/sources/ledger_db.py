@@ -31,6 +31,9 @@ _STORAGE_FAILURES = ("SQLITE_IOERR", "SQLITE_CANTOPEN")
 # Turns a slice size in bytes into one in rows; ledger rows are rarely shorter than this.
 _ROW_BYTES = 64
 
+# Fetching bytes is about this many times faster than decoding them.
+_MAX_FETCHES = 32
+
 # Header bytes 18 and 19 name the journal mode; (1, 1) is the one that works in memory.
 _JOURNAL_MODE = slice(18, 20)
 
@@ -38,13 +41,14 @@ _JOURNAL_MODE = slice(18, 20)
 Bounds = tuple[tuple | None, tuple | None]
 
 
-def plan_slices(uri: str, size: int, slice_bytes: int) -> list[Bounds | None]:
+def plan_slices(uri: str, size: int, slice_bytes: int) -> list[Bounds]:
     """Key ranges that together cover the table, none with more rows than `slice_bytes` suggests.
 
-    SQLite can only seek in a mounted file; a ledger on an object store stays in one piece.
+    SQLite can only seek in a mounted file. Elsewhere every slice fetches the whole file to decode
+    its share of the rows, so there are no more slices than make that worthwhile.
     """
     if mounted_path(uri) is None:
-        return [None]
+        slice_bytes = max(slice_bytes, size // _MAX_FETCHES)
     step = max(slice_bytes // _ROW_BYTES, 1)
     with closing(_connect(uri)) as ledger:
         key = _storage_key(ledger)

@@ -111,6 +111,17 @@ def test_spending_of_the_predicted_year_changes_no_prediction(spark, tmp_path):
     assert set(predictions[0][1]) == {"T1", "T2"}
 
 
+def test_a_plan_of_almost_nothing_still_gives_a_finite_forecast(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        project_registry=REGISTRY,
+        budget_rows=[budget_row(amount=1e-320), budget_row(period=("2025", "02"))],
+        expense_rows=[expense_row()],
+    )
+    (forecast,) = frame(models.spend_forecast(spark, str(folder))).forecast_eur
+    assert np.isfinite(forecast)
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables"])
 def test_every_project_is_with_its_nearest_centre(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -12,7 +12,7 @@ from outturn.operators.graphs import follow_links, with_components
 from outturn.operators.joins import lookup, spread_join
 from outturn.operators.medians import with_group_median
 from outturn.operators.near_match import with_edit_keys
-from outturn.operators.ordering import first_per_group, with_preceding, with_rank
+from outturn.operators.ordering import first_per_group, with_preceding, with_rank, with_row_number
 from outturn.operators.rows import greatest_per_key
 from outturn.operators.sizing import is_small, measured
 from outturn.operators.skew import split_hot_groups
@@ -95,7 +95,7 @@ def test_a_join_with_hot_keys_on_both_sides_is_whole_and_spread(as_if_large):
 
 
 def test_rank(any_size):
-    ranked = with_rank(skewed(any_size).dropna(subset="value"), ["key"], [F.desc("value")], "rank")
+    ranked = with_rank(skewed(any_size).dropna(subset="value"), ["key"], "value", "rank")
     expected = []
     for group in GROUPS.values():
         values = sorted((value for _, _, value in group if value is not None), reverse=True)
@@ -116,7 +116,16 @@ def test_measures_over_preceding_rows(any_size):
 
 def test_a_hot_group_is_ordered_by_many_tasks(as_if_large):
     one_group = skewed(as_if_large).withColumn("key", F.lit("all"))
-    assert largest_task_share(with_rank(one_group, ["key"], ["place"], "rank")) <= 0.5
+    numbered = with_row_number(one_group, ["key"], ["place"], "number")
+    assert_same_rows(numbered.select("place", "number"), [(n, n + 1) for n in range(len(ROWS))])
+    assert largest_task_share(numbered) <= 0.5
+
+
+def test_rows_that_all_tie_are_ranked_by_many_tasks(as_if_large):
+    tied = table(as_if_large, "key string, value double", [("all", 0.0), ("all", -0.0)] * 3000)
+    ranked = with_rank(tied.repartition(8), ["key"], "value", "rank")
+    assert set(tuples(ranked.select("rank"))) == {(1,)}
+    assert largest_task_share(ranked) <= 0.5
 
 
 def test_median(any_size):

@@ -15,7 +15,7 @@ from outturn.sources import ledger_db as ledger_reader
 from outturn.sources import rate_service
 from outturn.sources.archive import restore_folder
 from outturn.sources.tables import read_table
-from tests.delivered_files import ENTRY, ODD_FILES, budget_csv, ledger_db
+from tests.delivered_files import ENTRY, ODD_FILES, budget_csv, in_write_ahead_mode, ledger_db
 from tests.odd_rows import USUAL, budget_row, quote
 from tests.support import arrow_table, assert_same_rows, table, tuples, write_files
 
@@ -107,10 +107,14 @@ def test_a_ledger_is_cut_evenly_however_it_is_keyed(tmp_path, columns, options):
     assert sorted(tuple(map(int, row)) for row in rows) == entries
 
 
-def test_a_ledger_that_is_not_mounted_is_read_from_its_bytes(landing, monkeypatch):
-    _, mounted = read_in_slices(ledger_reader, landing / "T1.db", 64)
+def test_a_ledger_that_is_not_mounted_is_read_from_its_bytes(tmp_path, monkeypatch):
+    path = tmp_path / "T1.db"
+    path.write_bytes(in_write_ahead_mode(ledger_db((n, *ENTRY[1:]) for n in range(500))))
+    _, mounted = read_in_slices(ledger_reader, path, 64)
     monkeypatch.setattr(ledger_reader, "mounted_path", lambda uri: None)
-    assert read_in_slices(ledger_reader, landing / "T1.db", 64) == (1, mounted)
+    count, fetched = read_in_slices(ledger_reader, path, 64)
+    assert 10 < count <= 40
+    assert len(fetched) == 500 and fetched == mounted
 
 
 def test_a_storage_failure_is_not_taken_for_a_bad_file(tmp_path):
