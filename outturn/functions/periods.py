@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from outturn.functions.dates import date_attribute
 
-YEAR_PATTERN = r"\A[1-9][0-9]{3}\z"
 MONTH_SPELLINGS = (*(f"{month:02d}" for month in range(1, 13)), *"123456789")
 
 # SQL for the UTC day of the timestamp `{}`. A plain cast would use the session's time zone.
@@ -18,9 +17,12 @@ def period_end(year: str = "year", month: str = "month") -> Column:
     Nothing is trimmed or guessed: ' 3', '1.0', '13' and 'FY25' are all invalid, so that a
     sender's mistake stays visible instead of landing in some month.
     """
+    year, month = f"string({year})", f"string({month})"
+    # Four bytes that are worth 1000 or more can only be digits. Every row passes through here,
+    # and this is much faster than a regular expression.
     return F.expr(
-        f"""CASE WHEN string({year}) RLIKE r'{YEAR_PATTERN}'
-                  AND string({month}) IN {MONTH_SPELLINGS}
+        f"""CASE WHEN octet_length({year}) = 4 AND {year} >= '1000' AND {year} <= '9999'
+                  AND try_cast({year} AS int) >= 1000 AND {month} IN {MONTH_SPELLINGS}
                  THEN last_day(make_date(int({year}), int({month}), 1)) END"""
     )
 

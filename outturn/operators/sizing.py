@@ -1,4 +1,4 @@
-"""How big a table is. Nothing is broadcast without asking here first."""
+"""How big a table is: what operators ask before they broadcast it or sample it for hot keys."""
 
 import re
 
@@ -49,7 +49,7 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
 
     For costly work on rows that compress so well that Spark would give them all to a few tasks.
     """
-    if rows.isStreaming or not fits_a_task(rows):
+    if not fits_a_task(rows):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 

@@ -11,6 +11,7 @@ from outturn.functions.numbers import share
 from outturn.functions.periods import month_ends, utc_date
 from outturn.operators.joins import lookup
 from outturn.operators.rows import greatest_per_key
+from outturn.operators.sizing import on_all_cores
 from outturn.rates.conversion import IN_EUR, IS_REPORTING_CURRENCY
 from outturn.rates.responses import RECENCY, response_rates
 from outturn.storage.scratch import materialize
@@ -121,7 +122,7 @@ def _closing_quotes(responses: DataFrame, period: Column) -> DataFrame:
 
 
 def _usable_quotes(responses: DataFrame) -> DataFrame:
-    usable = response_rates(responses).where("rate > 0")
+    usable = response_rates(on_all_cores(responses, "response_id")).where("rate > 0")
     return usable.selectExpr("base_currency AS currency", *RECENCY, "rate")
 
 

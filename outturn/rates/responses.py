@@ -23,7 +23,7 @@ _RESULT = "try_variant_get(answer, '$.result', 'string')"
 
 def response_rates(responses: DataFrame, target: str = REPORTING_CURRENCY) -> DataFrame:
     """Each response with either its `rate` into `target` or the `error` that explains its lack."""
-    fields = _with_answer(responses).select(
+    fields = with_json_object(responses, "payload", "answer").select(
         *_RESPONSE_COLUMNS,
         "payload",
         "answer",
@@ -63,7 +63,7 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
     """
     entries = "try_variant_get(answer, '$.conversion_rates', 'map<string, variant>')"
     quotes = (
-        _with_answer(responses)
+        with_json_object(on_all_cores(responses, "response_id"), "payload", "answer")
         .where(f"{_RESULT} = 'success'")
         .withColumn("recency", arrival_position(*RECENCY))
         .selectExpr("*", f"explode({entries}) AS (target_currency, quoted)")
@@ -76,7 +76,3 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
         F.expr("count(recency) AS quote_count"),
     )
     return pairs.where("quote_count > 0")
-
-
-def _with_answer(responses: DataFrame) -> DataFrame:
-    return with_json_object(on_all_cores(responses, "response_id"), "payload", "answer")

@@ -47,14 +47,15 @@ def plan_slices(uri: str, size: int, slice_bytes: int) -> list[Bounds]:
     SQLite can only seek in a mounted file. Elsewhere every slice fetches the whole file to decode
     its share of the rows, so there are no more slices than make that worthwhile.
     """
-    if mounted_path(uri) is None:
-        slice_bytes = max(slice_bytes, size // _MAX_FETCHES)
     step = max(slice_bytes // _ROW_BYTES, 1)
     with closing(_connect(uri)) as ledger:
         key = _storage_key(ledger)
         cuts = _even_cuts(ledger, size, step) if key == "_rowid_" else None
         if cuts is None:
             cuts = list(_counted_cuts(ledger, key, step))
+    if mounted_path(uri) is None:
+        stride = len(cuts) // _MAX_FETCHES + 1
+        cuts = cuts[stride - 1 :: stride]
     return list(pairwise([None, *cuts, None]))
 
 

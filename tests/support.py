@@ -110,7 +110,7 @@ def running_ahead(
     """
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     names = [case["name"] for case in cases if case.get(request.fixturename) == request.param]
-    batches, streams = ThreadPoolExecutor(4), ThreadPoolExecutor(1)
+    batches, streams = ThreadPoolExecutor(6), ThreadPoolExecutor(1)
 
     def start(name: str) -> Future:
         pool = streams if name.startswith("stream_") else batches

@@ -57,7 +57,8 @@ def test_a_period_is_its_last_day_or_null(evaluate):
         return None
 
     years, months = ("1900", "2000", "9999", "FY25"), ("2", "02", "002", " 2", "+2", "12", "00")
-    cases = [*PERIODS, *product(years, months)]
+    garbled = map("".join, product("019 .e+\n\x7fé", repeat=4))
+    cases = [*PERIODS, *product(years, months), *product([*garbled, "20é"], ["3"])]
     found = evaluate("year string, month string", cases, periods.period_end())
     assert found == [plainly(*case) for case in cases]
 

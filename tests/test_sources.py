@@ -113,7 +113,7 @@ def test_a_ledger_that_is_not_mounted_is_read_from_its_bytes(tmp_path, monkeypat
     _, mounted = read_in_slices(ledger_reader, path, 64)
     monkeypatch.setattr(ledger_reader, "mounted_path", lambda uri: None)
     count, fetched = read_in_slices(ledger_reader, path, 64)
-    assert 10 < count <= 40
+    assert 16 <= count <= 32
     assert len(fetched) == 500 and fetched == mounted
 
 
