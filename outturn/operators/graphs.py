@@ -17,6 +17,7 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     merges into whichever of itself and its neighbours has the least hash, and merged nodes'
     edges fall away. A fresh hash per pass shrinks any graph, long paths included, by a constant
     factor on average (Boegeholz, Brand and Todor, "In-database connected component analysis").
+    In every other pass a node with a single edge follows it instead, which folds a star at once.
     """
     labelled = nodes.withColumn("component", F.col("node"))
     for seed in count():
@@ -24,10 +25,14 @@ def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = materialize(edges.distinct(), "edges")
         if edges.isEmpty():
             return labelled
+        survivor = f"min_by(neighbour, xxhash64({seed}, neighbour))"
+        if seed % 2 == 0:
+            others = "FILTER (WHERE neighbour != merged)"
+            survivor = f"if(count(*) {others} = 1, min(neighbour) {others}, {survivor})"
         merges = measured(
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (merged, neighbour)")
             .groupBy("merged")
-            .agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS survivor"))
+            .agg(F.expr(f"{survivor} AS survivor"))
         )
         labelled = _after_merges(labelled, "component", merges)
         edges = _after_merges(_after_merges(edges, "a", merges), "b", merges)

@@ -25,12 +25,16 @@ def spelling_groups(rows: DataFrame, label: str, min_length: int = 5) -> DataFra
         ),
         "spellings",
     )
-    forms = measured(spellings.groupBy("form").agg(F.expr("min(spelling_id) AS node")))
-    # Forms under one edit key are all linked, so a link from each to the least connects as much
-    # as every pair would. There is at most one such form per character of the alphabet.
+    forms = measured(
+        spellings.groupBy("form").agg(
+            F.expr("min(spelling_id) AS node"), F.expr("sum(row_count) AS uses")
+        )
+    )
+    # Forms under one edit key are all linked, so a link from each to the most used connects as
+    # much as every pair would. There is at most one such form per character of the alphabet.
     keyed = with_edit_keys(forms.where(f"length(form) >= {min_length}"), "form")
-    least = F.min("node").over(Window.partitionBy("edit_key"))
-    links = keyed.select(F.expr("node AS a"), least.alias("b"))
+    most_used = F.max(F.struct("uses", "node")).over(Window.partitionBy("edit_key"))
+    links = keyed.select(F.expr("node AS a"), most_used["node"].alias("b"))
     grouped = materialize(with_components(lookup(spellings, forms, ["form"]), links), "groups")
     groups = grouped.groupBy("component").agg(
         F.expr(f"min_by({label}, struct(-row_count, {label})) AS suggested_{label}"),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from outturn.operators.joins import lookup
 from outturn.operators.rows import stack
-from outturn.operators.sizing import measured
+from outturn.operators.sizing import fits_a_task, measured
 from outturn.plans.gold import pair
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses
@@ -65,6 +65,8 @@ def _pairs(budget_from: DataFrame, expenses_from: DataFrame) -> DataFrame:
 
 
 def _possible_partners(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Old rows of the project-months with new rows on the other side. No others are shuffled."""
+    """A long history narrowed to the project-months that have new rows on the other side."""
+    if fits_a_task(history):
+        return history
     wanted = new.selectExpr("project_id", "date", "NOT is_budget AS is_budget").distinct()
     return lookup(history, measured(wanted), wanted.columns, "left_semi")

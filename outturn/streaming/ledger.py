@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from outturn.operators.sizing import shuffle_width
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses
 from outturn.session import scoped_settings
@@ -26,12 +27,15 @@ def append_silver_expenses(
     return job.for_each_batch(expense_rows, lambda batch, load: table.put(clean(batch), load))
 
 
-def drop_resent_rows(job: StreamJob, expense_rows: DataFrame) -> StreamingQuery:
+def drop_resent_rows(
+    job: StreamJob, expense_rows: DataFrame, state_partitions: int | None = None
+) -> StreamingQuery:
     """Append each posting to the table `postings` the first time it arrives.
 
     A correction differs in some column and passes. Rows without an id cannot be recognised and
     all pass. A copy may come years later, so the state has one entry per posting and never
-    expires; a batch costs a lookup per posting, however long the history is.
+    expires; a batch costs a lookup per posting, however long the history is. `state_partitions`,
+    by default the session's shuffle partitions, is fixed by the job's first start.
 
     `dropDuplicates` would send every copy of a posting to one task. An aggregation merges copies
     before the shuffle: a posting is new if the first and the last batch that had it are the same.
@@ -48,5 +52,6 @@ def drop_resent_rows(job: StreamJob, expense_rows: DataFrame) -> StreamingQuery:
     passing = first_seen.unionByName(postings.where("id IS NULL"))
     table = job.table("postings")
     table.create_if_missing(passing.schema)
-    with scoped_settings(job.spark, STATE_ON_DISK):
+    partitions = str(state_partitions or shuffle_width(job.spark))
+    with scoped_settings(job.spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
         return job.for_each_batch(passing, table.put, mode="update")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outturn.operators.rows import stack_tagged
+from outturn.operators.sizing import fits_a_task
 from outturn.plans.books import Books
 from outturn.session import run_together, scoped_settings
 from outturn.streaming import alerts, gold, landing, ledger, monitors, rates
@@ -51,8 +52,10 @@ def stream_silver_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop ledger rows that are sent again, while letting real corrections through."""
     books, job = _open(spark, data_dir)
+    # Every state partition opens a database of its own, which a short history is not worth.
+    partitions = spark.sparkContext.defaultParallelism if fits_a_task(books.expense_rows) else None
     for rows in _replay_ledger(books):
-        ledger.drop_resent_rows(job, rows).awaitTermination()
+        ledger.drop_resent_rows(job, rows, partitions).awaitTermination()
     return job.table("postings").read()
 
 

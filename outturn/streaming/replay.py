@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from outturn.sources.archive import restore_folder
 from outturn.storage.files import SharedPath
-from outturn.storage.scratch import scratch_path, write_new_folder
+from outturn.storage.scratch import scratch_path
 from outturn.streaming.runtime import read_inbox
 
 DELIVERIES = 3
 
+_MIN_FILE_ROWS = 50_000
+
 
 def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Put `rows` into a new inbox, one delivery per step, and give its stream after each.
@@ -21,7 +23,10 @@ def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) ->
     spark = rows.sparkSession
     waiting = SharedPath(spark, scratch_path(spark, "waiting"))
     inbox = SharedPath(spark, scratch_path(spark, "inbox"))
-    write_new_folder(_with_delivery(rows, arrival, deliveries), waiting.uri, ["delivery"])
+    # Enough files that every core has work in every delivery.
+    rows_per_file = rows.count() // (deliveries * spark.sparkContext.defaultParallelism)
+    writer = _with_delivery(rows, arrival, deliveries).write.partitionBy("delivery")
+    writer.option("maxRecordsPerFile", max(rows_per_file, _MIN_FILE_ROWS)).parquet(waiting.uri)
     inbox.make_folder()
     stream = read_inbox(spark, inbox.uri, rows.schema)
 

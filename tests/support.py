@@ -123,6 +123,15 @@ def running_ahead(
         streams.shutdown(cancel_futures=True)
 
 
+def within_one_edit(a: str, b: str) -> bool:
+    """Whether two texts are equal but for at most one inserted, deleted or replaced character."""
+    shared = next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), None)
+    if shared is None:
+        return abs(len(a) - len(b)) <= 1
+    a, b = a[shared:], b[shared:]
+    return a[1:] == b[1:] or a[1:] == b or a == b[1:]
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

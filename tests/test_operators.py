@@ -17,7 +17,7 @@ from outturn.operators.rows import greatest_per_key
 from outturn.operators.sizing import is_small, measured
 from outturn.operators.skew import split_hot_groups
 from outturn.session import scoped_settings
-from tests.support import assert_same_rows, physical_plan, table, tuples
+from tests.support import assert_same_rows, physical_plan, table, tuples, within_one_edit
 
 _RANDOM = random.Random(7)
 
@@ -156,14 +156,6 @@ def test_the_greatest_row_is_taken_whole(spark):
 
 
 def test_texts_share_a_key_exactly_when_one_edit_apart(spark):
-    def within_one_edit(a, b):
-        def shortened(text):
-            return [text[:at] + text[at + 1 :] for at in range(len(text))]
-
-        if len(a) == len(b):
-            return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
-        return a in shortened(b) or b in shortened(a)
-
     texts = {"".join(each) for size in range(4) for each in product("ab\U0001f69a", repeat=size)}
     long = "".join(random.Random(1).choices("cdefg", k=130))
     for at in (0, 62, 63, 64, 65, 127, 128, 129):
