@@ -14,13 +14,14 @@ from outturn.rates.history import convert_at_month_end
 def spending_by_currency(expenses: DataFrame) -> DataFrame:
     """Each year's spending per currency, locally and in EUR, with its share of the EUR total."""
     totals = (
-        expenses.where("date IS NOT NULL AND amount_local IS NOT NULL")
+        expenses.where("date IS NOT NULL")
         .groupBy(F.expr("year(date) AS year"), "original_currency")
         .agg(
-            F.expr("count(DISTINCT project_id) AS project_count"),
+            F.expr("count(DISTINCT nvl2(amount_local, project_id, NULL)) AS project_count"),
             F.expr("sum(amount_local) AS total_local"),
             F.expr("sum(amount_eur) AS total_eur"),
         )
+        .where("project_count > 0")
         .withColumn("year_eur", F.sum("total_eur").over(Window.partitionBy("year")))
     )
     return totals.withColumn("eur_share", share("total_eur", "year_eur")).drop("year_eur")

@@ -20,7 +20,7 @@ def current_budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly variance per project from the budget in force and each entry's latest state."""
     books = Books(spark, data_dir)
     lines = budget_in_force(books.budget("version", "received_at"))
-    entries = latest_entries(books.expenses("id", "received_at"))
+    entries = latest_entries(books.expenses("id", "received_at").drop("original_currency", "rate"))
     return variance.project_month_variances(lines, entries)
 
 

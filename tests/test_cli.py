@@ -98,6 +98,12 @@ def test_list_describes_every_query(outturn, capsys):
     assert [line.split()[1] for line in lines] == list(all_queries())
 
 
+def test_the_readme_points_to_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    jobs = [name for name, query in all_queries().items() if ".steps." not in query.__module__]
+    assert [name for name in jobs if f"`{name}`" not in readme] == []
+
+
 def test_a_missing_input_is_an_error_message(outturn, caplog):
     assert outturn("star --landing {landing}/missing --tables {tables} --out {out}") == 1
     assert "no delivery folder" in caplog.text
