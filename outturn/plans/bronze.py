@@ -26,6 +26,7 @@ from outturn.sources.folder import (
     deliveries_among,
     list_files,
     read_chunks,
+    volume_of,
 )
 from outturn.storage.scratch import materialize, no_rows
 from outturn.storage.stored_table import StoredTable
@@ -185,5 +186,5 @@ def ingest_files(
     wanted = deliveries_among(files).where(F.col("kind").isin(*kinds))
     tagged = projects.resolve(wanted, keep_unknown=True).drop("canonical_id")
     unopened = F.expr("country IS NULL OR size = 0")
-    chunks = read_chunks(tagged, skip=unopened, slice_bytes=slice_bytes)
+    chunks = read_chunks(tagged, volume_of(wanted), skip=unopened, slice_bytes=slice_bytes)
     return Delivery(materialize(chunks.drop("path"), "delivery"), kinds)

@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
@@ -34,6 +35,14 @@ CHUNK_FIELDS = """
 """
 
 
+class Volume(NamedTuple):
+    """The figures of a delivery that decide how it is divided among tasks."""
+
+    file_count: int
+    total_bytes: int
+    largest_bytes: int
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and `size` of the files directly in `folder`. Fails at once if there is no folder.
 
@@ -66,7 +75,15 @@ def deliveries_among(files: DataFrame) -> DataFrame:
     return named.where("kind IS NOT NULL").withColumn("project_id", F.expr(project_id))
 
 
-def read_chunks(files: DataFrame, skip: Column, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def volume_of(files: DataFrame) -> Volume:
+    """How much there is to read in a listing."""
+    totals = files.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)")
+    return Volume(*totals.first())
+
+
+def read_chunks(
+    files: DataFrame, volume: Volume, skip: Column, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Read delivered files into chunks of text rows, each with its file's columns.
 
     A chunk holds the file's `header` and up to a few dozen `rows`. Their cells are in the
@@ -76,11 +93,10 @@ def read_chunks(files: DataFrame, skip: Column, slice_bytes: int = SLICE_BYTES)
     other slices of that file may already have given rows.
     """
     ship_with_tasks()
-    count, total, largest = files.selectExpr("count(*)", "sum(size)", "max(size)").first()
     cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, ((total or 0) + count * _OPENING_BYTES) // _TASK_BYTES)
+    tasks = max(cores, (volume.total_bytes + volume.file_count * _OPENING_BYTES) // _TASK_BYTES)
     slices = files.withColumns({"skip": skip, "bounds": F.expr("binary(NULL)")})
-    if count and largest > slice_bytes:
+    if volume.largest_bytes > slice_bytes:
         is_large = F.expr(f"size > {slice_bytes} AND NOT skip")
         plan = partial(_plan_slices, slice_bytes=slice_bytes)
         cut = slices.where(is_large).repartition(tasks, "path").mapInArrow(plan, slices.schema)
