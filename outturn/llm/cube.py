@@ -1,54 +1,60 @@
-"""The cube method of balanced sampling (Deville and Tillé), for two balancing totals."""
+"""The cube method of balanced sampling (Deville and Tillé), on totals of words and documents.
+
+A unit is a document of some `size` in words that stands for a number of `repeats` of itself.
+"""
 
-from collections.abc import Sequence
 from itertools import product
-from random import Random
 
-_SETTLED = 1e-9
+import numpy as np
 
-# A unit's contribution to each total: words, then documents.
-Load = tuple[int, int]
+_SETTLED = 1e-9
 
 
-def fly(chances: list[float], loads: Sequence[Load], random: Random) -> list[int]:
-    """Push `chances` to 0 or 1, in place, without changing either expected total.
+def fly(
+    chances: np.ndarray, sizes: np.ndarray, repeats: np.ndarray, random: np.random.Generator
+) -> None:
+    """Push all but two `chances` to 0 or 1, in place, without changing either expected total.
 
-    Any three units can move in a direction that both totals ignore. They go forwards or backwards
-    along it until one is settled, with odds that keep every unit's own expectation. Returns the
-    units that are left open: at most two, and mostly from the end of the list.
+    The open units move in a direction that both totals ignore. They go forwards or backwards along
+    it until one is settled, with odds that keep every unit's own expectation. The first open unit
+    moves most, so those that are left are mostly from the end of the list.
     """
-    undecided: list[int] = []
-    for unit, chance in enumerate(chances):
-        if 0 < chance < 1:
-            undecided.append(unit)
-        if len(undecided) < 3:
-            continue
-        direction = _null_vector([loads[each] for each in undecided])
-        moving = [(each, speed) for each, speed in zip(undecided, direction) if speed]
-        ahead = min(((speed > 0) - chances[each]) / speed for each, speed in moving)
-        back = min((chances[each] - (speed < 0)) / speed for each, speed in moving)
-        step = ahead if random.random() * (ahead + back) < back else -back
-        for each, speed in moving:
-            moved = chances[each] + step * speed
-            chances[each] = moved if _SETTLED < moved < 1 - _SETTLED else float(round(moved))
-        undecided = [each for each in undecided if 0 < chances[each] < 1]
-    return undecided
-
-
-def land(chances: list[float], loads: Sequence[Load], undecided: Sequence[int]) -> None:
+    while len(undecided := _undecided(chances)) > 2:
+        direction = _null_vector(sizes[undecided]) / repeats[undecided]
+        moving, speed = undecided[direction != 0], direction[direction != 0]
+        now = chances[moving]
+        ahead, back = (((speed > 0) - now) / speed).min(), ((now - (speed < 0)) / speed).min()
+        now += speed * (ahead if random.random() * (ahead + back) < back else -back)
+        now[now < _SETTLED], now[now > 1 - _SETTLED] = 0, 1
+        chances[moving] = now
+
+
+def land(chances: np.ndarray, sizes: np.ndarray, repeats: np.ndarray) -> None:
     """Settle the last units in the way that misses the word total least, then the documents'."""
+    undecided = _undecided(chances)
 
-    def misses(choice: tuple[float, ...]) -> list[float]:
-        moves = [(taken - chances[unit], loads[unit]) for unit, taken in zip(undecided, choice)]
-        return [abs(sum(move * load[total] for move, load in moves)) for total in (0, 1)]
+    def misses(choice: tuple[int, ...]) -> tuple[float, float]:
+        documents = (choice - chances[undecided]) * repeats[undecided]
+        return abs(documents @ sizes[undecided]), abs(documents.sum())
 
-    best = min(product((0.0, 1.0), repeat=len(undecided)), key=misses)
-    for unit, taken in zip(undecided, best):
-        chances[unit] = taken
+    chances[undecided] = min(product((0, 1), repeat=len(undecided)), key=misses)
 
 
-def _null_vector(loads: Sequence[Load]) -> tuple[int, int, int]:
-    """The cross product of the two constraints; if they are parallel, a trade of two units."""
-    (a, x), (b, y), (c, z) = loads
-    cross = (b * z - c * y, c * x - a * z, a * y - b * x)
-    return cross if any(cross) else (y, -x, 0)
+def _undecided(chances: np.ndarray) -> np.ndarray:
+    return np.flatnonzero((chances > 0) & (chances < 1))
+
+
+def _null_vector(sizes: np.ndarray) -> np.ndarray:
+    """One more of the first unit, and the least change of the others that makes up for it.
+
+    Units of one size cannot make up for another size; two of them are then traded instead.
+    """
+    others, direction = sizes[1:], np.zeros(len(sizes))
+    spread = others - others.mean()
+    variance = spread @ spread
+    if variance:
+        direction[0] = 1
+        direction[1:] = -1 / len(others) - spread * ((sizes[0] - others.mean()) / variance)
+    else:
+        direction[1:3] = 1, -1
+    return direction

@@ -7,8 +7,7 @@ documents that a cell may leave open fly again with those of other cells, and on
 a source lands. So however large a source is, it misses its target by at most half a document.
 """
 
-from random import Random
-
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -45,7 +44,7 @@ def plan_mix(
     share: float = 1.0,
     max_copies: int = 3,
     seed: int = 0,
-    cell_size: int = 2000,
+    cell_size: int = 500,
 ) -> DataFrame:
     """Decide how many `copies` of each document the mix takes.
 
@@ -103,7 +102,8 @@ def _targets(units: DataFrame, weights: DataFrame, share: float, max_copies: int
     while True:
         full = f"weight > 0 AND weight * {level!r}D > {ceiling}"
         free_words = f"sum(source_size) * {share!r}D - sum(if({full}, {ceiling}, 0))"
-        (raised,) = sources.selectExpr(f"try_divide({free_words}, sum(if({full}, 0, weight)))").first()
+        free_weight = f"sum(if({full}, 0, weight))"
+        (raised,) = sources.selectExpr(f"try_divide({free_words}, {free_weight})").first()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.expr(f"least(weight * {level!r}D, {ceiling})"))
         level = raised
@@ -130,9 +130,8 @@ def _draw(units: DataFrame, seed: int, cell_size: int) -> DataFrame:
 def _fly_cell(units: pa.Table) -> pa.Table:
     """Long documents go first, so that short ones are left for the landing."""
     units = units.take(pc.sort_indices(units, [("size", "descending"), ("lot", "ascending")]))
-    chances, repeats = units["chance"].to_pylist(), units["repeats"].to_pylist()
-    loads = [(size * times, times) for size, times in zip(units["size"].to_pylist(), repeats)]
-    undecided = cube.fly(chances, loads, Random(units["lot"][0].as_py()))
+    chances, sizes, repeats = (np.array(units[name]) for name in ("chance", "size", "repeats"))
+    cube.fly(chances, sizes, repeats, np.random.default_rng(abs(units["lot"][0].as_py())))
     if units["cells"][0].as_py() == 1:
-        cube.land(chances, loads, undecided)
+        cube.land(chances, sizes, repeats)
     return units.set_column(units.column_names.index("chance"), "chance", pa.array(chances))
