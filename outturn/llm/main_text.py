@@ -22,17 +22,21 @@ from outturn.llm.tasks import derive, in_slices, text_bytes
 DEFAULT_WEIGHTS = {
     "block": -2.0,
     "length": 0.6,
-    "links": -5.0,
+    "links": -4.3,
     "furniture": -20.0,
     "in_article": 1.5,
     "outside_article": -1.5,
     "in_body": 3.0,
     "title": 4.5,
     "notice": -3.5,
+    "in_thread": -6.0,
 }
 
 _CAPACITY_UNITS = 100
 _PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "ul", "ol", "dl", "dt", "dd"}
+_WHOLE_PAGE = ("root", "html", "body", "form")
+_POSTS = ("div", "li", "article", "section")
+_LONGEST_BYLINE = 60
 _LONGEST_NOTICE = 250
 _NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|newsletter|^advertisement")
 
@@ -77,10 +81,13 @@ def _edges(blocks: Sequence[Block], smoothness: float) -> Iterator[tuple[int, in
 
 def _features(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
     furniture, articles = _regions(elements, blocks)
-    plain = [block for block in blocks if block.element not in furniture]
+    threads = _threads(elements, blocks)
+    plain = [b for b in blocks if b.element not in furniture and b.element not in threads]
     marked = [block for block in plain if block.element in articles]
     body = _body(elements, marked or plain)
     title = _title(plain, body)
+    # What an article says about cookies is no notice, but a flat page has no article to go by.
+    quoted = set() if any(element.tag in _WHOLE_PAGE for element in body) else body
     for block in blocks:
         element, text = block.element, block.text
         yield {
@@ -92,10 +99,56 @@ def _features(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[
             "outside_article": bool(marked) and element not in articles,
             "in_body": element in body,
             "title": block is title,
-            "notice": len(text) < _LONGEST_NOTICE and bool(_NOTICE.search(text.lower())),
+            "notice": element not in quoted and _is_notice(text),
+            "in_thread": element in threads,
         }
 
 
+def _is_notice(text: str) -> bool:
+    return len(text) < _LONGEST_NOTICE and _NOTICE.search(text.lower()) is not None
+
+
+def _threads(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
+    """The elements in comments that no markup names: siblings that each begin with a byline."""
+    first: dict[Element | None, int] = {}
+    for index, block in enumerate(blocks):
+        holder = block.element
+        while holder is not None and holder not in first:
+            first[holder], holder = index, holder.parent
+    posts = [
+        element
+        for element, index in first.items()
+        if element.tag in _POSTS and _opens_with_byline(element, blocks[index : index + 2])
+    ]
+    if len(posts) < 2:
+        return set()
+    siblings = Counter(element.parent for element in first if element.tag in _POSTS)
+    signed = Counter(post.parent for post in posts)
+    listed = {post for post in posts if 1 < signed[post.parent] >= 0.8 * siblings[post.parent]}
+    return _with_descendants(listed, elements)
+
+
+def _opens_with_byline(post: Element, opening: Sequence[Block]) -> bool:
+    if len(opening) < 2:
+        return False
+    byline, text = (block.element for block in opening)
+    fork_depth = (byline.depth + text.depth - opening[1].distance) // 2
+    return (
+        fork_depth >= post.depth
+        and len(opening[0].text) <= _LONGEST_BYLINE
+        and opening[1].link_share < 0.5
+        and byline.tag not in _PARAGRAPHS
+        and text.tag in _PARAGRAPHS - HEADINGS
+    )
+
+
+def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[Element]:
+    for element in elements:
+        if element.parent in chosen:
+            chosen.add(element)
+    return chosen
+
+
 def _regions(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[set, set]:
     """The elements in page furniture, and those in something marked as an article.
 
@@ -132,11 +185,7 @@ def _body(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
             if holder is not None:
                 scores[holder] += share * prose
                 holder = holder.parent
-    body = {holder for holder, score in scores.most_common(1) if score}
-    for element in elements:
-        if element.parent in body:
-            body.add(element)
-    return body
+    return _with_descendants({each for each, score in scores.most_common(1) if score}, elements)
 
 
 def _title(blocks: Sequence[Block], body: set[Element]) -> Block | None:
