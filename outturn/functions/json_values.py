@@ -1,21 +1,35 @@
-"""Strict reading of JSON text through Spark's variant type."""
+"""Strict reading of JSON text, in which the last of two equal keys counts.
+
+Spark's variant type rejects a repeated key, and `from_json` cannot tell 1.5 from "1.5". So every
+string first gets a mark at its start. Values are then read as *marked text*: a string begins with
+the mark, and anything else is its own JSON.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outturn.functions.numbers import parse_decimal
+
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add `name`: the text as a variant if it is exactly one complete JSON object, else null.
 
-    Spark's parser stops after the first value and would accept trailing junk. The text is
-    therefore parsed inside an array that ends with the text's own hash: finding that hash in
-    second place proves that the text held one value and nothing else. An object that repeats
-    a key is ambiguous and also gives null.
+def with_json_object(rows: DataFrame, text: str, name: str, keys: Mapping[str, str]) -> DataFrame:
+    """Add `name`: null unless the text is exactly one complete JSON object, and else a struct.
+
+    `keys` maps each field of the struct to the key whose marked text it holds. Spark's parser
+    stops after the first value and would accept trailing junk. The text is therefore parsed inside
+    an array that ends with its own hash: finding that in second place proves there was no more.
     """
-    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    parsed = rf"CASE WHEN {text} RLIKE r'\A[ \t\r\n]*+\{{' THEN {wrapped} END"
-    is_alone = f"try_variant_get(_pair, '$[1]', 'bigint') = xxhash64({text})"
-    first = f"CASE WHEN {is_alone} THEN variant_get(_pair, '$[0]') END"
+    marked = f"""regexp_replace({text}, r'{_STRING}', '"{_MARK}$1')"""
+    wrapped = f"concat('[', {marked}, ',', xxhash64({text}), ']')"
+    pair = f"from_json({wrapped}, 'array<string>', {_STRICT})"
+    parsed = rf"CASE WHEN {text} RLIKE r'\A[ \t\r\n]*+\{{' THEN {pair} END"
+    is_alone = f"get(_pair, 1) = string(xxhash64({text}))"
+    first = f"CASE WHEN {is_alone} THEN {_fields('_pair[0]', keys)} END"
     # As plain columns, both steps would be copied into every later filter that mentions them.
     return (
         rows.withColumn("_pair", F.expr(f"explode(array({parsed}))"))
@@ -24,11 +38,31 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def json_number(variant: str) -> Column:
-    """The variant as a double if it is a finite JSON number. Text such as "1.5" gives null."""
-    return F.expr(f"try_cast(to_json({variant}) AS double)")
+def json_member(value: str, key: str) -> str:
+    """SQL for the marked text under `key`, if the marked text `value` is an object that has it."""
+    return f"{_fields(value, {'member': key})}.member"
+
+
+def json_entries(value: str) -> Column:
+    """The `key` and marked `value` of each member, if the marked text is an object."""
+    listed = f"map_entries(from_json({value}, 'map<string, string>'))"
+    last_only = "(entry, at) -> array_position(backwards.key, entry.key) = at + 1"
+    unmarked = "entry -> struct(substr(entry.key, 2) AS key, entry.value AS value)"
+    entries = f"backwards -> transform(filter(backwards, {last_only}), {unmarked})"
+    return F.expr(f"transform(array(reverse({listed})), {entries})[0]")
+
+
+def json_number(value: str) -> Column:
+    """The marked text as a double if it is a finite JSON number. Text such as "1.5" gives null."""
+    return parse_decimal(value)
+
+
+def json_text(value: str) -> Column:
+    """The marked text as a string if it is JSON text. Numbers, objects and the like give null."""
+    return F.expr(f"CASE WHEN startswith({value}, '{_MARK}') THEN substr({value}, 2) END")
 
 
-def json_text(variant: str) -> Column:
-    """The variant as a string if it is JSON text. Numbers, objects and the like give null."""
-    return F.expr(f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN string({variant}) END")
+def _fields(value: str, keys: Mapping[str, str]) -> str:
+    stored = ", ".join(f"`{_MARK}{key}` string" for key in keys.values())
+    named = ", ".join(f"{field} string" for field in keys)
+    return f"cast(from_json({value}, '{stored}') AS struct<{named}>)"

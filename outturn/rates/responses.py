@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.fiscal import REPORTING_CURRENCY
-from outturn.functions.json_values import json_number, json_text, with_json_object
+from outturn.functions.json_values import (
+    json_entries,
+    json_member,
+    json_number,
+    json_text,
+    with_json_object,
+)
 from outturn.functions.periods import arrival_position
 from outturn.operators.rows import greatest_per_key
 from outturn.operators.sizing import on_all_cores
@@ -18,18 +24,19 @@ from outturn.operators.sizing import on_all_cores
 RECENCY = ("fetched_at", "response_id")
 
 _RESPONSE_COLUMNS = ("response_id", "base_currency", "fetched_at")
-_RESULT = "try_variant_get(answer, '$.result', 'string')"
+_ANSWER = {"result": "result", "error_type": "error-type", "rates": "conversion_rates"}
 
 
 def response_rates(responses: DataFrame, target: str = REPORTING_CURRENCY) -> DataFrame:
     """Each response with either its `rate` into `target` or the `error` that explains its lack."""
-    fields = with_json_object(responses, "payload", "answer").select(
+    answers = with_json_object(responses, "payload", "answer", _ANSWER)
+    fields = answers.withColumn("entry", F.expr(json_member("answer.rates", target))).select(
         *_RESPONSE_COLUMNS,
         "payload",
         "answer",
-        F.expr(f"{_RESULT} AS result"),
-        json_text("""variant_get(answer, '$["error-type"]')""").alias("error_type"),
-        json_number(f"variant_get(answer, '$.conversion_rates.{target}')").alias("quoted"),
+        json_text("answer.result").alias("result"),
+        json_text("answer.error_type").alias("error_type"),
+        json_number("entry").alias("quoted"),
     )
     return fields.selectExpr(
         *_RESPONSE_COLUMNS,
@@ -61,12 +68,11 @@ def latest_quotes(responses: DataFrame) -> DataFrame:
 
     An entry that is not a number above 0 is skipped without spoiling the rest of its response.
     """
-    entries = "try_variant_get(answer, '$.conversion_rates', 'map<string, variant>')"
     quotes = (
-        with_json_object(on_all_cores(responses, "response_id"), "payload", "answer")
-        .where(f"{_RESULT} = 'success'")
+        with_json_object(on_all_cores(responses, "response_id"), "payload", "answer", _ANSWER)
+        .where(json_text("answer.result") == "success")
         .withColumn("recency", arrival_position(*RECENCY))
-        .selectExpr("*", f"explode({entries}) AS (target_currency, quoted)")
+        .select("*", F.inline(json_entries("answer.rates")).alias("target_currency", "quoted"))
         .withColumn("rate", json_number("quoted"))
         .withColumn("recency", F.expr("if(rate > 0, recency, NULL)"))
     )

@@ -183,6 +183,8 @@ PAYLOADS = [
     '{"result":"success","conversion_rates":{"eur":1.5,"EUR":"1.5","X":true,"Y":{"EUR":2}}}',
     '{"result":"success","conversion_rates":{"EUR":0,"X":-1,"Y":null}}',
     ' \n{"conversion_rates": {"EUR": 25e-1}, "result": "success", "error-type": "none"}\n',
+    '{"result":"success","note":1,"note":2,"conversion_rates":{"EUR":0.5}}',
+    '{"result":"success","conversion_rates":"{\\"EUR\\":0.5}"}',
     '{"result":"success","conversion_rates":{"EUR":-2}}',
 ]
 

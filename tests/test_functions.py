@@ -11,7 +11,7 @@ import pytest
 from outturn.functions import numbers, periods
 from outturn.functions.dates import ATTRIBUTES, date_attribute
 from outturn.functions.text import comparable_id, comparable_label
-from outturn.rates.responses import response_rates
+from outturn.rates.responses import latest_quotes, response_rates
 from outturn.schemas import RATE_RESPONSES
 from outturn.session import scoped_settings
 from tests.odd_rows import AMOUNTS, PERIODS, USUAL, at
@@ -138,3 +138,16 @@ def test_a_response_has_a_rate_or_the_reason_for_none(spark):
     }
     responses = table(spark, RATE_RESPONSES, [(1, "TWO", USUAL, payload) for payload in cases])
     assert tuples(response_rates(responses).select("rate", "error")) == list(cases.values())
+
+
+def test_the_last_of_two_equal_keys_counts(spark):
+    payloads = [
+        '{"result":"success","note":{"a":1,"a":2},"note":2,"conversion_rates":{"EUR":0.5}}',
+        '{"result":"error","result":"success","conversion_rates":{"EUR":1,"X":7,"EUR":2}}',
+        '{"result":"success","conversion_rates":{"EUR":3,"EUR":"n/a","Y":{"a":1,"a":2},"Z":4}}',
+    ]
+    responses = table(spark, RATE_RESPONSES, [(n, "B", USUAL, p) for n, p in enumerate(payloads)])
+    rates = tuples(response_rates(responses).select("rate", "error"))
+    assert rates == [(0.5, None), (2.0, None), (None, "missing-target")]
+    quotes = latest_quotes(responses).select("target_currency", "rate", "quote_count")
+    assert sorted(tuples(quotes)) == [("EUR", 2.0, 2), ("X", 7.0, 1), ("Z", 4.0, 1)]
