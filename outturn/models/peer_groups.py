@@ -1,22 +1,37 @@
-"""Peer groups: projects whose spending divides among departments in a similar way."""
+"""Peer groups: projects whose spending divides among departments in a similar way.
 
-from functools import partial
+Misspellings add departments without end, so neither a profile nor a centre has a bounded length.
+K-means is therefore run on sparse rows: centres are a table that is joined by department, and
+only a few numbers per centre reach the driver. Seeds are drawn by hashing profiles, so the result
+depends neither on the size of the input nor on how it is partitioned.
+"""
+
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from outturn.operators.joins import lookup
-from outturn.operators.sizing import is_small, measured, shuffle_width
-from outturn.plans.star import DEPARTMENT, label_dimension, label_members
-from outturn.session import run_together
-from outturn.storage.scratch import materialize
+from outturn.storage.scratch import materialize, short_lived
+
+_MAX_STEPS = 100
+
+# After this many steps only the tightest start goes on.
+_TRIAL_STEPS = 2
+
+# A project moves only to a centre that is nearer by more than this, so rounding cannot move it.
+_MIN_GAIN = 0.0005
+
+_PROJECT = ("project_id", "country", "profile_id")
+
 
-# K-means sends its centres to every task, while misspellings add departments without end. Beyond
-# this many, departments share the axes of the vectors. Reported distances always keep them apart.
-_MAX_AXES = 2048
+class _Start(NamedTuple):
+    """One run of k-means: the profile that each cluster began with, and its number of projects."""
+
+    seeds: list[int]
+    sizes: list[int]
 
 
 def department_shares(expenses: DataFrame) -> DataFrame:
@@ -34,76 +49,123 @@ def department_shares(expenses: DataFrame) -> DataFrame:
     )
 
 
-def cluster_projects(expenses: DataFrame, groups: int = 4, starts: int = 4) -> DataFrame:
+def cluster_projects(expenses: DataFrame, groups: int = 4, starts: int = 6) -> DataFrame:
     """Each project's `cluster_id` by k-means on its shares, and its `distance` from the centre.
 
-    K-means finds only a local optimum, so it is started from several seeds and the tightest
-    result is kept. With fewer distinct profiles than `groups`, each is a cluster of its own.
+    K-means finds only a local optimum, so several starts share the first passes and the tightest
+    is kept. With fewer distinct profiles than `groups`, each is a cluster of its own.
     """
-    shares = department_shares(expenses)
-    profiles = materialize(_profiles(shares), "profiles")
-    if profiles.isEmpty():
-        return shares.selectExpr("project_id", "country", "0 AS cluster_id", "0D AS distance")
-    members = _tightest_model(profiles, groups, starts).transform(profiles).drop("features")
-    return _distances(materialize(lookup(shares, members, ["project_id"]), "clusters"))
-
-
-def _profiles(shares: DataFrame) -> DataFrame:
-    """Each project's shares as the sparse vector `features`."""
-    departments = label_dimension(label_members(shares, [DEPARTMENT]), DEPARTMENT)
-    projects = (
-        lookup(shares, departments, ["department"])
-        .groupBy("project_id", F.expr(f"int(department_id % {_MAX_AXES}) AS axis"))
-        .agg(F.expr("sum(share) AS share"))
-        .groupBy("project_id")
-        .agg(F.expr("sort_array(collect_list(struct(axis, share))) AS used"))
-    )
-    # A vector's JSON form is the one way to build a sparse vector without a Python function.
-    sparse = f"struct(0 AS type, {_MAX_AXES} AS size, used.axis AS indices, used.share AS values)"
-    as_json = F.expr(f"to_json(struct({sparse} AS vector))")
-    vector = F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]
-    return projects.select("project_id", vector.alias("features"))
-
-
-def _tightest_model(profiles: DataFrame, groups: int, starts: int) -> KMeansModel:
-    spark = profiles.sparkSession
-    # Seeding samples each partition in order, so reruns agree only if the layout does.
-    partitions = 1 if is_small(profiles) else shuffle_width(spark)
-    training = (
-        profiles.repartition(partitions, "project_id")
-        .sortWithinPartitions("project_id")
-        .select("features")
-        .persist()
+    with short_lived(expenses.sparkSession):
+        profiles = (
+            department_shares(expenses)
+            .groupBy("project_id", "country")
+            .agg(F.expr("sort_array(collect_list(struct(department, share))) AS profile"))
+            .withColumn("profile_id", F.expr("xxhash64(to_json(profile))"))
+        )
+        projects = materialize(profiles, "profiles")
+        if projects.isEmpty():
+            found = projects.selectExpr("*", "0 AS cluster_id", "0D AS distance")
+        else:
+            found = _improve(*_seed(projects, groups, starts))
+        result = found.select("project_id", "country", "cluster_id", "distance")
+        return materialize(result, "clusters", lasting=True)
+
+
+def _seed(projects: DataFrame, groups: int, count: int) -> tuple[DataFrame, dict[int, _Start]]:
+    """Draw each next seed among the other profiles, with odds of its squared distance (k-means++)."""
+    starts = {start: _Start([], []) for start in range(count)}
+    for step in range(groups):
+        draws = []
+        for start, (seeds, _) in starts.items():
+            uniform = f"(xxhash64(profile_id, {start}, {step}) / pow(2, 64) + 0.5)"
+            odds = f"pow(array_min(distances_{start}), 2)" if seeds else "1"
+            is_free = f"{_seed_number(seeds)} IS NULL"
+            draws.append(F.expr(f"max(if({is_free}, {odds} / -ln({uniform}), NULL)) AS lot_{start}"))
+        profiles = projects.groupBy("profile_id").agg(F.expr("count(*) AS size"), *draws)
+        winners = [f"max(struct(lot_{start} AS lot, profile_id, size))" for start in starts]
+        drawn = profiles.selectExpr(*winners).first()
+        if drawn[0].lot is None:
+            break
+        for (seeds, sizes), winner in zip(starts.values(), drawn):
+            seeds.append(winner.profile_id)
+            sizes.append(winner.size)
+        seeded = {f"cluster_{start}": F.expr(_seed_number(s)) for start, (s, _) in starts.items()}
+        projects = _with_distances(projects.withColumns(seeded), starts)
+    return projects, starts
+
+
+def _improve(projects: DataFrame, starts: dict[int, _Start]) -> DataFrame:
+    """Move projects to their nearest centre, and centres to their mean, until nothing moves."""
+    best = min(starts)
+    for step in range(_MAX_STEPS):
+        moved = projects.withColumns({f"moved_{s}": F.expr(_nearest(s)) for s in starts})
+        sizes, moves, costs = _tally(moved, starts)
+        # A cluster that would be left empty gets its seed back.
+        while lost := [(s, j) for s in starts for j in range(len(starts[s].seeds)) if not sizes[s, j]]:
+            for start, cluster in lost:
+                back = f"if(profile_id = {starts[start].seeds[cluster]}L, {cluster}, moved_{start})"
+                moved = moved.withColumn(f"moved_{start}", F.expr(back))
+            sizes, moves, costs = _tally(moved, starts)
+        if step >= _TRIAL_STEPS or not moves.total():
+            best = min(starts, key=lambda start: round(costs[start], 6))
+            starts = {best: starts[best]}
+            if not moves[best]:
+                break
+        for start, (seeds, own_sizes) in starts.items():
+            own_sizes[:] = [sizes[start, cluster] for cluster in range(len(seeds))]
+        reassigned = moved.withColumns({f"cluster_{s}": F.col(f"moved_{s}") for s in starts})
+        projects = _with_distances(reassigned, starts)
+    own = (f"cluster_{best} AS cluster_id", f"distances_{best}[cluster_{best}] AS distance")
+    return projects.selectExpr("*", *own)
+
+
+def _seed_number(seeds: Sequence[int]) -> str:
+    listed = ", ".join(f"{seed}L" for seed in seeds) or "bigint(NULL)"
+    return f"int(nullif(array_position(array({listed}), profile_id), 0) - 1)"
+
+
+def _nearest(start: int) -> str:
+    distances, cluster = f"distances_{start}", f"cluster_{start}"
+    nearest = f"int(array_position({distances}, array_min({distances})) - 1)"
+    return f"if({distances}[{cluster}] - array_min({distances}) <= {_MIN_GAIN}, {cluster}, {nearest})"
+
+
+def _tally(moved: DataFrame, starts: Mapping[int, _Start]) -> tuple[Counter, Counter, Counter]:
+    """Projects per start and new cluster; and per start its moves and its squared distances."""
+    outcomes = ", ".join(
+        f"{s}, moved_{s}, moved_{s} IS DISTINCT FROM cluster_{s}, distances_{s}[moved_{s}]"
+        for s in starts
     )
-    settings = {"k": groups, "initSteps": groups - 1, "maxIter": 100, "predictionCol": "cluster_id"}
-    try:
-        fits = [partial(KMeans(seed=seed, **settings).fit, training) for seed in range(starts)]
-        models = run_together(spark, fits)
-    finally:
-        training.unpersist()
-    return min(models, key=lambda model: round(model.summary.trainingCost, 9))
-
-
-def _distances(shares: DataFrame) -> DataFrame:
-    """Each project's Euclidean distance from the mean of its cluster, over all departments."""
-    sizes = shares.groupBy("cluster_id").agg(F.expr("count(DISTINCT project_id) AS projects"))
-    sums = shares.groupBy("cluster_id", "department").agg(F.expr("sum(share) AS total"))
-    centres = materialize(
-        lookup(sums, measured(sizes), ["cluster_id"]).selectExpr(
-            "cluster_id", "department", "total / projects AS centre"
-        ),
-        "centres",
+    totals = (
+        moved.selectExpr(f"stack({len(starts)}, {outcomes}) AS (start, cluster, moves, distance)")
+        .groupBy("start", "cluster")
+        .agg(*map(F.expr, ("count(*)", "count_if(moves)", "sum(distance * distance)")))
     )
-    squares = centres.groupBy("cluster_id").agg(F.expr("sum(centre * centre) AS centre_square"))
+    sizes, moves, costs = Counter(), Counter(), Counter()
+    for start, cluster, size, moving, cost in totals.collect():
+        sizes[start, cluster] = size
+        moves[start] += moving
+        costs[start] += cost
+    return sizes, moves, costs
+
+
+def _with_distances(projects: DataFrame, starts: Mapping[int, _Start]) -> DataFrame:
+    """Set `distances_<start>`: a project's Euclidean distance from the mean of each cluster."""
+    clusters = [f"cluster_{start}" for start in starts]
+    sizes = {(s, j): size for s in starts for j, size in enumerate(starts[s].sizes)}
+    shares = projects.selectExpr(*_PROJECT, *clusters, "inline(profile)")
+    means = [f"sum(if(cluster_{s} = {j}, share, 0)) / {n} AS c_{s}_{j}" for (s, j), n in sizes.items()]
+    centres = materialize(shares.groupBy("department").agg(*map(F.expr, means)), "centres")
+    squares = centres.selectExpr(*[f"sum(c_{s}_{j} * c_{s}_{j})" for s, j in sizes]).first()
     # |x - c|^2 is |c|^2 plus x * (x - 2c) over the departments that the project uses.
-    projects = (
-        lookup(shares, centres, ["cluster_id", "department"])
-        .groupBy("project_id", "country", "cluster_id")
-        .agg(F.expr("sum(share * (share - 2 * centre)) AS own_terms"))
-    )
-    return lookup(projects, measured(squares), ["cluster_id"]).selectExpr(
-        "project_id",
-        "country",
-        "cluster_id",
-        "bround(sqrt(greatest(centre_square + own_terms, 0)), 6) AS distance",
+    distances: dict[int, list[str]] = {start: [] for start in starts}
+    for (start, cluster), square in zip(sizes, squares):
+        own_terms = f"sum(share * (share - 2 * c_{start}_{cluster}))"
+        distances[start].append(f"rint(sqrt(greatest({square!r}D + {own_terms}, 0)) * 1e6) / 1e6")
+    measures = [f"array({', '.join(each)}) AS distances_{s}" for s, each in distances.items()]
+    measured = (
+        lookup(shares, centres, ["department"], "inner")
+        .groupBy(*_PROJECT, *clusters)
+        .agg(F.expr("collect_list(struct(department, share)) AS profile"), *map(F.expr, measures))
     )
+    return materialize(measured, "distances")

@@ -6,8 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from outturn.models import peer_groups
 from outturn.models import queries as models
+from outturn.session import scoped_settings
 from tests.odd_rows import REGISTRY, USUAL, budget_row, expense_row
 from tests.support import assert_same_rows, stated, tuples, write_tables
 
@@ -136,21 +136,34 @@ def test_every_project_is_with_its_nearest_centre(spark, request, tables):
     assert (found.distance**2).sum() < 0.6 * ((shares - shares.mean()) ** 2).sum().sum()
 
 
-def test_clusters_are_the_same_on_a_rerun(as_if_large, odd_tables):
-    runs = [models.project_spend_clusters(as_if_large, str(odd_tables)) for _ in range(2)]
+def test_clusters_depend_neither_on_the_plan_nor_on_partitions(spark, as_if_large, odd_tables):
+    with scoped_settings(as_if_large, {"spark.sql.shuffle.partitions": "3"}):
+        runs = [models.project_spend_clusters(s, str(odd_tables)) for s in (spark, as_if_large)]
     assert_same_rows(*runs)
 
 
-def test_equal_profiles_share_a_cluster_even_when_axes_are_shared(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(peer_groups, "_MAX_AXES", 2)
-    spent = [("T1", "A", "1"), ("T1", "C", "2"), ("T2", "A", "0.1"), ("T2", "C", "0.2")]
-    rows = [expense_row(p, department=d, amount=a) for p, d, a in [*spent, ("T3", "B", "5")]]
-    folder = write_tables(tmp_path, project_registry=REGISTRY, expense_rows=rows)
-    found = frame(models.project_spend_clusters(spark, str(folder))).set_index("project_id")
-    assert found.cluster_id["T1"] == found.cluster_id["T2"] != found.cluster_id["T3"]
+def clusters_of(spark, folder, spent: list[tuple]) -> pd.DataFrame:
+    rows = [expense_row(project, department=name, amount=text) for project, name, text in spent]
+    write_tables(folder, project_registry=REGISTRY, expense_rows=rows)
+    return frame(models.project_spend_clusters(spark, str(folder))).set_index("project_id")
+
+
+@pytest.mark.parametrize("distinct", [1, 2, 3])
+def test_few_distinct_profiles_are_each_a_cluster(spark, tmp_path, distinct):
+    equal = [("T1", "A", "1"), ("T1", "C", "2"), ("T2", "A", "0.1"), ("T2", "C", "0.2")]
+    found = clusters_of(spark, tmp_path, equal + [("T3", "B", "5"), ("T4", None, "5")][: distinct - 1])
+    assert found.cluster_id["T1"] == found.cluster_id["T2"]
+    assert set(found.cluster_id) == set(range(distinct))
     assert (found.distance == 0).all()
 
 
+def test_thousands_of_departments_stay_apart(spark, tmp_path):
+    wide = [("T1", f"{n:04d}", "1") for n in range(3000)]
+    narrow = [("T2", "0000", "1"), ("T3", "2048", "1"), ("T4", "2999", "1"), ("T5", "2999", "7")]
+    found = clusters_of(spark, tmp_path, wide + narrow)
+    assert found.cluster_id.nunique() == 4 and (found.distance == 0).all()
+
+
 def test_planted_mistakes_head_the_review_queue(any_size, tmp_path):
     usual = [expense_row(amount=str(80 + n % 60), row_id=n) for n in range(10, 3000)]
     planted = [
