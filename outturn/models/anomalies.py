@@ -5,7 +5,9 @@ comparable rows: log2 of the commonest class's count over its own. The usual sco
 in a thousand scores about 10. The scores share this unit, so they can be added, and the largest
 names the reason. Nothing has to be labelled or tuned.
 
-The ledger is read twice, once to count and once to score. Only the counts are shuffled.
+The ledger is read twice, once to count and once to score. The counts are added up before they are
+shuffled. Scoring shuffles the ledger once for each table of counts that is too large to broadcast,
+as the two that are kept per project will be.
 """
 
 from datetime import date

@@ -3,18 +3,26 @@
 A missing label or an invalid period is a value like any other here: a budget row without a
 department pairs with the expense rows without one.
 
-Hot keys are salted. On one side their rows are dealt over all shuffle partitions, and on the
-other they are copied to each. The salt is the input partition's number: unlike a random one it is
-the same when a lost task is run again, and unlike a hash of the row it separates identical copies.
+A lookup costs what it reads, so adaptive execution can see its hot keys in the shuffle and split
+them, with no pass of our own. A many-to-many join costs what it puts out, which Spark cannot see.
+Its hot keys are found in a sample, and their pairs are formed on a grid of tiles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.sizing import is_small, shuffle_width
-from outturn.operators.skew import hot_join_keys, hot_keys, is_among, key_hash
+from outturn.operators.sizing import is_small, measured, shuffle_width
+from outturn.operators.skew import (
+    Grid,
+    hot_join_grids,
+    hot_keys,
+    is_among,
+    key_hash,
+    sampled,
+    splits_skewed_joins,
+)
 
 # Join types that never output a row of the right side on its own.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
@@ -32,49 +40,87 @@ def null_safe_join(
     return joined.drop(*renamed.values())
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salted: bool = False
+) -> DataFrame:
     """Attach the columns of `table`, which has at most one row per key, to `rows`.
 
-    The table is broadcast if it is known to be small. Otherwise both are shuffled, and the keys
-    that are hot in `rows` are salted. Pass a summary of large inputs through `measured` first.
+    The table is broadcast if it is known to be small; pass a summary of large inputs through
+    `measured` first. Otherwise both are shuffled. If `salted`, or in a session that does not split
+    skewed joins, `rows` are sampled and their hot keys are salted with their partition's number.
     """
     if is_small(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
-    hashed = key_hash(rows, keys)
-    return _salted_join(rows, table, keys, how, hashed, hot_keys(rows, hashed), [])
-
-
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join of two large tables that may both have any number of rows per key."""
-    hashed = key_hash(left, keys)
-    return _salted_join(left, right, keys, "inner", hashed, *hot_join_keys(left, right, hashed))
-
-
-def _salted_join(
+    hashed, width = key_hash(rows, keys), shuffle_width(rows.sparkSession)
+    row_slot = table_slot = hashed
+    if (salted or not splits_skewed_joins(rows.sparkSession)) and (hot := hot_keys(rows, hashed)):
+        salts = f"if({is_among(hashed, hot)}, {width}, 1)"
+        row_slot = f"{hashed} + spark_partition_id() % {salts}"
+        table_slot = f"explode(sequence({hashed}, {hashed} + {salts} - 1))"
+    # The slot gives the join shuffles of its own, which Spark is free to split, and lets a number
+    # rather than the labels decide the sort.
+    rows = rows.withColumn("_slot", F.expr(row_slot))
+    table = table.withColumn("_slot", F.expr(table_slot))
+    return null_safe_join(rows, table, ["_slot", *keys], how).drop("_slot")
+
+
+def spread_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    how: str,
-    hashed: str,
-    hot_on_left: Sequence[int],
-    hot_on_right: Sequence[int],
+    samples: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    left = _with_slot(left, hashed, dealt=hot_on_left, copied=hot_on_right)
-    right = _with_slot(right, hashed, dealt=hot_on_right, copied=hot_on_left)
-    # With the slot first, the sort before the join is decided by a number and not by the labels.
-    return null_safe_join(left, right, ["_slot", *keys], how).drop("_slot")
+    """The inner join of two tables that may both have any number of rows per key.
 
-
-def _with_slot(
-    rows: DataFrame, hashed: str, dealt: Sequence[int], copied: Sequence[int]
-) -> DataFrame:
-    """Add `_slot`: the key's hash, plus one salt for a `dealt` key or every salt for a `copied`."""
-    width = shuffle_width(rows.sparkSession)
-    first = hashed
-    if dealt:
-        first = f"{hashed} + if({is_among(hashed, dealt)}, spark_partition_id() % {width}, 0)"
-    slotted = rows.withColumn("_slot", F.expr(first))
-    if not copied:
-        return slotted
-    last = f"_slot + if({is_among(hashed, copied)}, {width - 1}, 0)"
-    return slotted.withColumn("_slot", F.expr(f"explode(sequence(_slot, {last}))"))
+    `samples` are the two sides as computed from `sampled` source rows. Without them, sides that
+    are costly to compute are written down, so that drawing a sample does not repeat that work.
+    """
+    if samples is None:
+        left, right = measured(left), measured(right)
+        samples = sampled(left), sampled(right)
+    hashed = key_hash(left, keys)
+    grids = hot_join_grids(*samples, hashed)
+    if grids:
+        left, right = measured(left), measured(right)
+    left, right = (side.withColumn("_slot", F.expr(hashed)) for side in (left, right))
+    if not grids:
+        return null_safe_join(left, right, ["_slot", *keys]).drop("_slot")
+    is_hot = F.expr(is_among("_slot", list(grids)))
+    ordinary = null_safe_join(left.where(~is_hot), right.where(~is_hot), ["_slot", *keys])
+    types = dict(left.dtypes)
+    key = ", ".join(f"try_cast({name} AS {types[name]})" for name in keys)
+    across = _on_grid(left.where(is_hot), key, grids, "rows")
+    down = _on_grid(right.where(is_hot), key, grids, "columns")
+    tiled = across.join(down.drop(*keys).hint("merge"), "_tile").drop("_tile")
+    return ordinary.drop("_slot").unionByName(tiled)
+
+
+def _on_grid(rows: DataFrame, key: str, grids: Mapping[int, Grid], dealt: str) -> DataFrame:
+    """Deal one side into the grid's 'rows' or 'columns', and send each band to all its tiles.
+
+    A row's band follows from its content, so it is the same in any layout and when a lost task is
+    run again. Identical rows travel as one with a count, which is shared out over the bands.
+    """
+    listed = ", ".join(
+        f"{slot}L, struct({grid.rows} AS rows, {grid.columns} AS columns)"
+        for slot, grid in grids.items()
+    )
+    bands = f"_grid.{dealt}"
+    place = "array(_band, _along)" if dealt == "rows" else "array(_along, _band)"
+    return (
+        rows.select("_slot", F.struct("*").dropFields("_slot").alias("_row"))
+        .groupBy("_slot", "_row")
+        .agg(F.expr("count(*) AS _copies"))
+        .selectExpr("*", f"map({listed})[_slot] AS _grid", "hash(to_json(_row)) AS _lot")
+        .selectExpr("*", f"explode(sequence(0, least(_copies, {bands}) - 1)) AS _step")
+        .selectExpr(
+            "_row.*",
+            f"pmod(_lot + _step, {bands}) AS _band",
+            f"explode(sequence(0, _grid.rows * _grid.columns DIV {bands} - 1)) AS _along",
+            f"(_copies - _step + {bands} - 1) DIV {bands} AS _copies",
+        )
+        .withColumn("_tile", F.expr(f"struct({place}, {key})"))
+        .repartition(shuffle_width(rows.sparkSession), "_tile")
+        .withColumn("_copy", F.expr("explode(sequence(1, _copies))"))
+        .drop("_band", "_along", "_copies", "_copy")
+    )

@@ -114,7 +114,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     values = rows.groupBy(*keys, value).agg(F.expr("count(*) AS _tied"))
     counted = with_preceding(values, keys, [F.desc(value)], _above=("sum", "_tied"))
     ranks = counted.selectExpr(*keys, value, f"coalesce(_above, 0) + 1 AS {name}")
-    return lookup(rows, ranks, [*keys, value])
+    return lookup(rows, ranks, [*keys, value], salted=True)
 
 
 def first_per_group(

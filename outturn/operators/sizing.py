@@ -27,12 +27,12 @@ def is_small(rows: DataFrame) -> bool:
     aggregations; do not ask it about rows that were multiplied. A source of unknown size is
     never small, and neither is anything while broadcasts are turned off.
     """
-    return _source_bytes(rows) <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
+    return source_bytes(rows) <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def fits_a_task(rows: DataFrame) -> bool:
     """Whether the tables that `rows` come from are no larger than Spark likes one task's input."""
-    return _source_bytes(rows) <= min(_size_setting(rows, name) for name in _TASK_SIZES)
+    return source_bytes(rows) <= min(_size_setting(rows, name) for name in _TASK_SIZES)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -54,16 +54,17 @@ def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The stored size of the tables that `rows` come from."""
+    sources = _plan(rows).collectLeaves()
+    return sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
+
+
 def _plan(rows: DataFrame) -> JavaObject:
     """The logical plan. PySpark has no public way to the sizes that `explain('cost')` prints."""
     return rows._jdf.queryExecution().analyzed()
 
 
-def _source_bytes(rows: DataFrame) -> int:
-    sources = _plan(rows).collectLeaves()
-    return sum(sources.apply(i).computeStats().sizeInBytes() for i in range(sources.size()))
-
-
 def _size_setting(rows: DataFrame, name: str) -> int:
     """A setting such as '10MB', '128m' or '-1', in bytes."""
     size = _SIZE.fullmatch(rows.sparkSession.conf.get(name).strip().lower())

@@ -2,13 +2,14 @@
 
 A key is hot when, in a sample, it causes more than an even share of one shuffle partition's work.
 So there are fewer hot keys than partitions, and only their hashes are collected. The sample only
-decides how work is divided: results are the same whichever keys it picks. It is not drawn from
-input that one task could take whole.
+decides how work is divided: results are the same whichever keys it picks.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from outturn.operators.sizing import fits_a_task, shuffle_width
@@ -18,6 +19,31 @@ _SAMPLE_FRACTION = 0.01
 # Fewer sampled rows than this say nothing about a key's share.
 _MIN_SAMPLED_ROWS = 10
 
+# Tiles reach their tasks by hash, so a task needs several for the loads to even out.
+_TILES_PER_TASK = 16
+
+
+class Grid(NamedTuple):
+    """Into how many bands a hot key's left rows are dealt, and into how many its right rows."""
+
+    rows: int
+    columns: int
+
+
+def sampled(rows: DataFrame) -> DataFrame:
+    """The share of `rows` from which hot keys are estimated."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution is on for skewed joins, and knows the sizes it needs for that."""
+    get = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    exact_up_to = int(get("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    notes_large_blocks = float(get("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    knows_sizes = notes_large_blocks or shuffle_width(spark) <= exact_up_to
+    return knows_sizes and all(get(name).lower() == "true" for name in switches)
+
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a 32-bit hash of `keys`, which gives equal values in any table with these columns."""
@@ -32,25 +58,27 @@ def is_among(hashed: str, hashes: Sequence[int]) -> str:
 
 
 def hot_keys(rows: DataFrame, hashed: str) -> list[int]:
-    """The values of `hashed` with too many rows. A stream cannot be sampled, and has none."""
+    """The values of `hashed` with too many rows; none in a stream, or in what fits one task."""
     if rows.isStreaming or fits_a_task(rows):
         return []
-    return [key.key_hash for key in _heaviest(_sample(rows, hashed, is_left=True))]
+    return [key.key_hash for key, _ in _heaviest(_hashes(sampled(rows), hashed, is_left=True))]
 
 
-def hot_join_keys(left: DataFrame, right: DataFrame, hashed: str) -> tuple[list[int], list[int]]:
-    """The hot keys of a many-to-many join: those with more rows on the left, and on the right.
+def hot_join_grids(left: DataFrame, right: DataFrame, hashed: str) -> dict[int, Grid]:
+    """A grid for each hot key of a many-to-many join, from `sampled` rows of both sides.
 
-    A key's work includes the pairs that it gives, so it can be hot without being so on either side.
+    A key's work includes the pairs that it gives, so it can be hot even in small tables. Its tiles
+    grow in number with its share of the work, and are square where they can be, which copies least.
     """
-    if fits_a_task(left) and fits_a_task(right):
-        return [], []
-    sides = _sample(left, hashed, is_left=True).union(_sample(right, hashed, is_left=False))
-    hot = _heaviest(sides)
-    return (
-        [key.key_hash for key in hot if key.left_rows >= key.right_rows],
-        [key.key_hash for key in hot if key.left_rows < key.right_rows],
-    )
+    width = shuffle_width(left.sparkSession)
+    sides = _hashes(left, hashed, is_left=True).union(_hashes(right, hashed, is_left=False))
+    grids = {}
+    for key, share in _heaviest(sides):
+        tiles = math.ceil(_TILES_PER_TASK * width * share)
+        square = math.sqrt(tiles * (key.left_rows + 1) / (key.right_rows + 1))
+        rows = min(max(round(square), 1), tiles)
+        grids[key.key_hash] = Grid(rows, math.ceil(tiles / rows))
+    return grids
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -62,12 +90,12 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return rows.where(f"NOT {is_among(hashed, hot)}"), rows.where(is_among(hashed, hot))
 
 
-def _sample(rows: DataFrame, hashed: str, is_left: bool) -> DataFrame:
-    sampled = rows.sample(_SAMPLE_FRACTION, seed=int(is_left))
-    return sampled.selectExpr(f"{hashed} AS key_hash", f"{is_left} AS is_left")
+def _hashes(sample: DataFrame, hashed: str, is_left: bool) -> DataFrame:
+    return sample.selectExpr(f"{hashed} AS key_hash", f"{is_left} AS is_left")
 
 
-def _heaviest(sample: DataFrame) -> list[Row]:
+def _heaviest(sample: DataFrame) -> list[tuple[Row, float]]:
+    """The hot keys, each with its share of all work."""
     width = shuffle_width(sample.sparkSession)
     keys = (
         sample.groupBy("key_hash")
@@ -82,7 +110,7 @@ def _heaviest(sample: DataFrame) -> list[Row]:
     )
     listed = with_total.orderBy(F.desc("work"), "key_hash").take(width + 1)
     return [
-        key
+        (key, key.work / listed[0].work)
         for key in listed[1:]
         if key.work > listed[0].work / width and key.left_rows + key.right_rows > _MIN_SAMPLED_ROWS
     ]

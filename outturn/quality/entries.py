@@ -100,7 +100,7 @@ def outsized_amounts(expenses: DataFrame, factor: float = 10, min_rows: int = 10
     fewer than `min_rows` positive amounts have no usual size and are not judged.
     """
     columns = ("project_id", "id", "date", "category", "amount_local")
-    positive = expenses.where("amount_local > 0").select(*columns)
+    positive = measured(expenses.where("amount_local > 0").select(*columns))
     return (
         with_group_median(positive, ["project_id", "category"], "amount_local")
         .where(f"group_rows >= {min_rows} AND amount_local > {factor} * group_median")

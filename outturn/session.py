@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark would average the sizes of shuffle blocks, and so overlook skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per country and month are many more than the 128 after which Spark sorts instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
@@ -54,8 +56,7 @@ def build_session(
 def ship_with_tasks() -> None:
     """Send the library's task-side functions along with each task.
 
-    The sources are the only Python that runs on executors. Serialising them by value
-    means the package does not have to be installed there.
+    Serialising them by value means that the package does not have to be installed on executors.
     """
     cloudpickle.register_pickle_by_value(outturn)
 

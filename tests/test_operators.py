@@ -5,6 +5,8 @@ import statistics
 from collections import Counter, defaultdict
 from itertools import product
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,8 +87,8 @@ def test_a_summary_of_large_input_is_small_once_measured(spark):
 def test_a_join_with_hot_keys_on_both_sides_is_whole_and_spread(as_if_large):
     left_rows = [*product("a", range(4000)), *product("bcd", range(2))]
     right_rows = [*[("b", 0)] * 4000, *product("ace", range(2))]
-    left = table(as_if_large, "key string, x int", left_rows).repartition(8)
-    right = table(as_if_large, "key string, y int", right_rows).repartition(8)
+    left = table(as_if_large, "key string, x int", left_rows)
+    right = table(as_if_large, "key string, y int", right_rows)
     joined = spread_join(left, right, ["key"])
     partners = {key: [y for other, y in right_rows if other == key] for key in "abcd"}
     assert_same_rows(joined, [(key, x, y) for key, x in left_rows for y in partners[key]])
@@ -94,6 +96,30 @@ def test_a_join_with_hot_keys_on_both_sides_is_whole_and_spread(as_if_large):
         assert largest_task_share(joined.where(f"key = '{key}'")) <= 0.5
 
 
+@pytest.mark.parametrize("values", [1, 3, 4000], ids=["identical", "mixed", "distinct"])
+def test_a_hot_line_from_one_small_file_per_side_is_spread_evenly(spark, tmp_path, values):
+    sides = []
+    for name, count in (("x", 4000), ("y", 1000)):
+        rows = {"key": pa.nulls(count, pa.string()), name: [n % values for n in range(count)]}
+        pq.write_table(pa.table(rows), tmp_path / name)
+        sides.append(spark.read.parquet(str(tmp_path / name)))
+    pairs = spread_join(*sides, ["key"]).withColumn("task", F.spark_partition_id())
+    counts, sums = zip(*tuples(pairs.groupBy("task").agg(F.count("*"), F.expr("sum(x * y)")).drop("task")))
+    assert sum(counts) == 4_000_000 and max(counts) <= 2 * 4_000_000 / 8
+    assert sum(sums) == sum(n % values for n in range(4000)) * sum(n % values for n in range(1000))
+
+
+def test_a_hot_key_of_a_lookup_is_split_with_and_without_adaptation(as_if_large):
+    rows = as_if_large.range(80_000, numPartitions=8).selectExpr("rand(0) AS x", "0 AS key")
+    names = table(as_if_large, "key int, name string", [(0, "hot")])
+    skew_join = "spark.sql.adaptive.skewJoin"
+    for settings in ({"skewedPartitionThresholdInBytes": "1k"}, {"enabled": "false"}):
+        with scoped_settings(as_if_large, {f"{skew_join}.{k}": v for k, v in settings.items()}):
+            found = lookup(rows, names, ["key"]).select(F.spark_partition_id(), "x", "name")
+            tasks = Counter(task for task, _, name in tuples(found) if name == "hot")
+        assert tasks.total() == 80_000 and max(tasks.values()) <= 40_000
+
+
 def test_rank(any_size):
     ranked = with_rank(skewed(any_size).dropna(subset="value"), ["key"], "value", "rank")
     expected = []
