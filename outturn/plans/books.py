@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outturn import schemas
+from outturn.operators.skew import sampled
 from outturn.plans.bronze import KINDS, Delivery, ingest_folder
 from outturn.plans.gold import pair
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses, clean_local_expenses
 from outturn.sources.archive import restore_folder
 from outturn.sources.tables import read_table
+from outturn.storage.publishing import ParquetLayer
 from outturn.storage.scratch import scratch_path
 from outturn.storage.stored_table import StoredTable
 
@@ -86,13 +88,19 @@ class Books:
         """The file or folder of the input table `name`."""
         return f"{self.data_dir}/{name}.parquet"
 
+    def layer(self, name: str) -> ParquetLayer:
+        """The layer `name` in the output folder, which each run replaces as a whole."""
+        return ParquetLayer(self.spark, f"{self.out_dir}/{name}")
+
     def stored(self, name: str) -> StoredTable:
-        """The table `name` in the output folder."""
+        """The table `name` in the output folder, which is kept up load by load."""
         return StoredTable(self.spark, f"{self.out_dir}/{name}")
 
-    def delivery(self, *kinds: str) -> Delivery:
+    def delivery(self, *kinds: str, counts_only: bool = False) -> Delivery:
         """The parsed files of the delivery folder, of the given kinds or of both."""
-        return ingest_folder(self.spark, self.landing_dir, self.projects, kinds or KINDS)
+        return ingest_folder(
+            self.spark, self.landing_dir, self.projects, kinds or KINDS, counts_only=counts_only
+        )
 
     def budget(self, *keep: str) -> DataFrame:
         """The silver budget."""
@@ -110,9 +118,16 @@ class Books:
         """The silver budget and the silver expenses."""
         return self.budget(), self.expenses()
 
-    def gold(self) -> DataFrame:
-        """Every budget row beside every expense row of its line."""
-        return pair(*self.silver())
+    def gold(self, *keep: str) -> DataFrame:
+        """Every budget row beside every expense row of its line.
+
+        Hot lines are looked for in a sample of the delivered rows, so only those are cleaned twice.
+        """
+        samples = (
+            clean_budget(sampled(self.budget_rows), self.projects),
+            clean_local_expenses(sampled(self.expense_rows), self.projects),
+        )
+        return pair(self.budget(*keep), self.expenses(*keep), samples)
 
     def _read(self, name: str, layout: StructType) -> DataFrame:
         return read_table(self.spark, self.path(name), layout)

@@ -9,39 +9,36 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from outturn.functions.numbers import parse_decimal, parse_integer
+from outturn.functions.numbers import finite, parse_decimal, parse_integer
 from outturn.operators.joins import lookup
 from outturn.operators.rows import stack
 from outturn.operators.sizing import measured
 from outturn.plans.projects import Projects
 from outturn.session import run_together
 from outturn.sources.folder import (
-    CHUNK_FIELDS,
-    READERS,
     SLICE_BYTES,
+    chunk_fields,
     deliveries_among,
     list_files,
     read_chunks,
     volume_of,
 )
+from outturn.storage.publishing import ParquetLayer
 from outturn.storage.scratch import materialize, no_rows
-from outturn.storage.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-KINDS = tuple(READERS)
-
-# Cells that become numbers. Periods stay text until silver, so that bad ones remain visible.
-_NUMBER_PARSERS = {
-    "id": parse_integer,
-    "budget_eur": parse_decimal,
-    "amount_local": parse_decimal,
-    "amount_eur": parse_decimal,
+_LINE_COLUMNS = ("id", "year", "month", "department", "category")
+DECLARED = {
+    "budget": (*_LINE_COLUMNS, "budget_eur", "version"),
+    "expenses": (*_LINE_COLUMNS, "amount_local", "amount_eur", "currency"),
 }
+KINDS = tuple(DECLARED)
+
 _FILE_COLUMNS = ("file_name", "kind", "project_id", "country", "original_currency")
 _TAGS = {
     "budget": ("project_id", "country"),
@@ -59,8 +56,8 @@ class Delivery:
     @classmethod
     def empty(cls, spark: SparkSession) -> "Delivery":
         """A delivery of no files. Its tables have all their columns."""
-        layout = ", ".join([*(f"{name} string" for name in _FILE_COLUMNS), CHUNK_FIELDS])
-        return cls(no_rows(spark, StructType.fromDDL(layout)), KINDS)
+        fields = [*(f"{name} string" for name in _FILE_COLUMNS), chunk_fields(DECLARED)]
+        return cls(no_rows(spark, StructType.fromDDL(", ".join(fields))), KINDS)
 
     def rows(self, kind: str) -> DataFrame:
         """The bronze table of one kind, 'budget' or 'expenses'.
@@ -69,19 +66,9 @@ class Delivery:
         of the file's further columns. A map keeps the layer's schema fixed whatever senders add,
         and can hold names that differ from a declared one only in case.
         """
-        declared = READERS[kind].COLUMNS
-        chunks = self._loaded_chunks(kind)
-        cells = [
-            _NUMBER_PARSERS.get(name, F.expr)(f"cells[{position}]").alias(name)
-            for position, name in enumerate(declared)
-        ]
-        extra_cells = f"slice(cells, {len(declared) + 1}, size(extra_names))"
-        return chunks.withColumn("cells", F.explode("rows")).select(
-            *cells,
-            *_TAGS[kind],
-            "file_name",
-            F.expr(f"map_from_arrays(extra_names, {extra_cells}) AS extras"),
-        )
+        extras = "map_from_arrays(extra_names, coalesce(extras, array())) AS extras"
+        cells = self._loaded_chunks(kind).selectExpr("*", "inline(rows)")
+        return cells.select(*map(_typed, DECLARED[kind]), *_TAGS[kind], "file_name", F.expr(extras))
 
     def audit(self) -> DataFrame:
         """One row per file: its `status`, the `row_count` loaded, and the `error` if unreadable."""
@@ -106,14 +93,14 @@ class Delivery:
         This is where a renamed or differently cased header shows up; in bronze it only leaves
         the declared column null.
         """
-        declared = f"array({', '.join(map(repr, READERS[kind].COLUMNS))})"
-        chunks = self._loaded_chunks(kind)
+        declared = f"array({', '.join(map(repr, DECLARED[kind]))})"
+        chunks = self._loaded_chunks(kind).where("row_count > 0")
         per_chunk = chunks.selectExpr(
             "*", f"posexplode(concat({declared}, extra_names)) AS (position, column_name)"
         ).selectExpr(
             "column_name",
             "CASE WHEN array_contains(header, column_name) THEN file_name END AS file_name",
-            "size(array_compact(transform(rows, cells -> cells[position]))) AS filled_rows",
+            "filled[position] AS filled_rows",
         )
         always_listed = chunks.sparkSession.sql(f"SELECT explode({declared}) AS column_name")
         all_rows = chunks.selectExpr("coalesce(sum(row_count), 0)").scalar()
@@ -130,7 +117,7 @@ class Delivery:
 
     def report(self, folder: str) -> None:
         """Store the audit as `folder`/ingest_audit, and warn of the files that were skipped."""
-        table = StoredTable(self.chunks.sparkSession, f"{folder}/ingest_audit")
+        table = ParquetLayer(self.chunks.sparkSession, f"{folder}/ingest_audit")
         table.replace(self.audit())
         skipped = table.read().where("status != 'loaded'").groupBy("status").count()
         for status, count in sorted(skipped.collect()):
@@ -149,17 +136,29 @@ class Delivery:
         run_together(spark, [*writes, partial(self.report, folder)])
 
     def _loaded_chunks(self, kind: str) -> DataFrame:
-        filled = self.chunks.where(f"kind = '{kind}' AND row_count > 0")
-        return lookup(filled, self._broken_files, ["file_name"], "left_anti")
+        own = self.chunks.where(f"kind = '{kind}'")
+        return lookup(own, self._broken_files, ["file_name"], "left_anti")
 
     @cached_property
     def _broken_files(self) -> DataFrame:
         return measured(self.chunks.where("error IS NOT NULL").select("file_name"))
 
 
-def bronze_table(spark: SparkSession, folder: str, kind: str) -> StoredTable:
+def _typed(name: str) -> Column:
+    """Ids and amounts become numbers. Periods stay text until silver, so that bad ones show."""
+    match name:
+        case "id":
+            return F.coalesce("id_number", parse_integer(name)).alias(name)
+        case "amount_local" | "amount_eur":
+            return F.coalesce(finite(f"{name}_number"), parse_decimal(name)).alias(name)
+        case "budget_eur":
+            return parse_decimal(name).alias(name)
+    return F.col(name)
+
+
+def bronze_table(spark: SparkSession, folder: str, kind: str) -> ParquetLayer:
     """The stored bronze layer of one kind."""
-    return StoredTable(spark, f"{folder}/bronze_{kind}")
+    return ParquetLayer(spark, f"{folder}/bronze_{kind}")
 
 
 def ingest_folder(
@@ -168,9 +167,10 @@ def ingest_folder(
     projects: Projects,
     kinds: Sequence[str] = KINDS,
     slice_bytes: int = SLICE_BYTES,
+    counts_only: bool = False,
 ) -> Delivery:
     """Read the budget CSVs and SQLite ledgers directly in `folder`; subfolders are ignored."""
-    return ingest_files(list_files(spark, folder), projects, kinds, slice_bytes)
+    return ingest_files(list_files(spark, folder), projects, kinds, slice_bytes, counts_only)
 
 
 def ingest_files(
@@ -178,13 +178,16 @@ def ingest_files(
     projects: Projects,
     kinds: Sequence[str] = KINDS,
     slice_bytes: int = SLICE_BYTES,
+    counts_only: bool = False,
 ) -> Delivery:
     """Read the deliveries among `files`, a table of `path` and `size`.
 
-    Files of unregistered projects and zero-byte files are audited without being opened.
+    Files of unregistered projects and zero-byte files are audited without being opened. With
+    `counts_only` no cell leaves the tasks, which is enough for the audit and the column report.
     """
-    wanted = deliveries_among(files).where(F.col("kind").isin(*kinds))
+    wanted = deliveries_among(files.select("path", "size")).where(F.col("kind").isin(*kinds))
     tagged = projects.resolve(wanted, keep_unknown=True).drop("canonical_id")
     unopened = F.expr("country IS NULL OR size = 0")
-    chunks = read_chunks(tagged, volume_of(wanted), skip=unopened, slice_bytes=slice_bytes)
+    declared = {kind: DECLARED[kind] for kind in kinds}
+    chunks = read_chunks(tagged, declared, volume_of(wanted), unopened, slice_bytes, counts_only)
     return Delivery(materialize(chunks.drop("path"), "delivery"), kinds)

@@ -1,5 +1,7 @@
 """Gold: budget beside actual spending on each budget line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,18 +12,36 @@ from outturn.operators.rows import stack
 LINE = ("date", "project_id", "country", "department", "category")
 
 
-def pair(budget: DataFrame, expenses: DataFrame) -> DataFrame:
+def pair(
+    budget: DataFrame, expenses: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Gold: every silver budget row with every silver expense row of the same line.
 
     Rows without a partner vanish and repeated rows multiply, so gold's amounts are not fit for
     summing; totals come from `both_sides`. Further columns of either side pass through, and one
-    that both sides have is suffixed `_x` for the budget and `_y` for the expenses.
+    that both sides have is suffixed `_x` for the budget and `_y` for the expenses. For `samples`
+    of the budget and the expenses, see `spread_join`.
     """
     clashing = set(budget.columns) & set(expenses.columns) - set(LINE)
     budget = budget.withColumnsRenamed({name: f"{name}_x" for name in clashing})
     expenses = expenses.withColumnsRenamed({name: f"{name}_y" for name in clashing})
     columns = [*budget.columns, *[name for name in expenses.columns if name not in LINE]]
-    return spread_join(expenses, budget, LINE).selectExpr(*[f"`{name}`" for name in columns])
+    paired = spread_join(expenses, budget, LINE, samples and samples[::-1])
+    return paired.selectExpr(*[f"`{name}`" for name in columns])
+
+
+def stack_sides(budget: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Both silver tables in one, with all their columns and `is_budget`."""
+    sides = ((budget, True), (expenses, False))
+    return stack(rows.withColumn("is_budget", F.lit(is_budget)) for rows, is_budget in sides)
+
+
+def split_sides(
+    rows: DataFrame, budget_columns: Sequence[str], expense_columns: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The reverse of `stack_sides`."""
+    budget, expenses = rows.where("is_budget"), rows.where("NOT is_budget")
+    return budget.select(*budget_columns), expenses.select(*expense_columns)
 
 
 def gold_lines(budget: DataFrame, expenses: DataFrame, *budget_measures: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from outturn.plans.silver import clean_budget, clean_expenses, store_layer
 from outturn.quality.reconcile import key_coverage
 from outturn.session import run_together
 from outturn.storage.files import SharedPath
-from outturn.storage.stored_table import StoredTable
+from outturn.storage.publishing import ParquetLayer
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +37,9 @@ class LayeredRun:
     rates: DataFrame
     run_id: str
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str) -> ParquetLayer:
         """A layer of this run, such as 'silver_budget' or 'fact_analysis'."""
-        return StoredTable(self.spark, f"{self.out_dir}/{name}")
+        return ParquetLayer(self.spark, f"{self.out_dir}/{name}")
 
     def run(self, through: str = STAGES[-1]) -> list[str]:
         """Run the unfinished stages up to and including `through`, and return their names."""

@@ -1,5 +1,7 @@
 """Runs that end in a published star schema: seven CSV tables in one folder."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,20 +9,16 @@ from outturn.operators.joins import lookup
 from outturn.operators.rows import stack_tagged
 from outturn.plans.bronze import ingest_folder
 from outturn.plans.gold import pair
+from outturn.plans.gold_csv import read_gold_csv
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses
-from outturn.plans.star import LABEL_DIMENSIONS, star_schema
+from outturn.plans.star import LABEL_DIMENSIONS, MODELLED_COLUMNS, star_schema
 from outturn.session import run_together
-from outturn.storage.csv_export import CsvExport, read_csv
-
-GOLD_LAYOUT = """
-    department string, category string, budget_eur double, project_id string, country string,
-    date date, amount_local double, original_currency string, rate double, amount_eur double
-"""
+from outturn.storage.csv_export import CsvExport
 
 
 def publish_gold(gold: DataFrame, out_dir: str) -> CsvExport:
-    """Overwrite gold, its five dimensions and its fact in `out_dir`, as one set."""
+    """Replace gold, its five dimensions and its fact in `out_dir`, as one set."""
     export = CsvExport(gold.sparkSession, out_dir)
     export.publish(star_schema(gold))
     return export
@@ -58,13 +56,17 @@ def publish_folder(
 def remodel_gold_csv(spark: SparkSession, gold_path: str, out_dir: str) -> CsvExport:
     """Rebuild the five dimensions and the fact from an exported gold table alone.
 
-    The date dimension is the plain one of `date_id` and `date`. A date that does not parse
-    fails the run before anything is overwritten.
+    A missing column or a value that does not parse fails the run before anything is replaced.
     """
-    tables = star_schema(read_csv(spark, gold_path, GOLD_LAYOUT))
-    del tables["gold_df"]
+    gold = read_gold_csv(spark, gold_path).select(*MODELLED_COLUMNS)
+    return publish_model(star_schema(gold), out_dir)
+
+
+def publish_model(star: Mapping[str, DataFrame], out_dir: str) -> CsvExport:
+    """Publish a `star_schema` without gold, and with only `date_id` and `date` for the dates."""
+    tables = {name: rows for name, rows in star.items() if name != "gold_df"}
     tables["dim_date"] = tables["dim_date"].select("date_id", "date")
-    export = CsvExport(spark, out_dir)
+    export = CsvExport(star["gold_df"].sparkSession, out_dir)
     export.publish(tables)
     return export
 

@@ -71,19 +71,19 @@ def bronze_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered file: whether it was loaded, why not, and how many rows it gave."""
-    return Books(spark, data_dir).delivery().audit().drop("error")
+    return Books(spark, data_dir).delivery(counts_only=True).audit().drop("error")
 
 
 def silver_budget(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store budgets with canonical project ids, the registry's country and month-end dates."""
     books = Books(spark, data_dir, out_dir)
-    return store_layer(books.budget(), books.stored("silver_budget"))
+    return store_layer(books.budget(), books.layer("silver_budget"))
 
 
 def silver_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store expenses with canonical projects, month-end dates and recomputed EUR amounts."""
     books = Books(spark, data_dir, out_dir)
-    return store_layer(books.expenses(), books.stored("silver_expenses"))
+    return store_layer(books.expenses(), books.layer("silver_expenses"))
 
 
 def silver_expenses_filled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def reconvert_stored_silver(
 ) -> DataFrame:
     """Revalue the stored silver expenses at the newest fetched rates, storing them if need be."""
     books = Books(spark, data_dir, out_dir)
-    layer = books.stored("silver_expenses")
+    layer = books.layer("silver_expenses")
     if not layer.exists():
         layer.replace(books.expenses())
     revalue_layer(layer, newest_rates(books.rate_responses))
@@ -149,7 +149,8 @@ def dim_key_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact of the star schema: five dimension keys with budget and actual in EUR."""
-    return star.star_schema(Books(spark, data_dir).gold())["fact_expenses"]
+    modelled = Books(spark, data_dir).gold().select(*star.MODELLED_COLUMNS)
+    return star.star_schema(modelled)["fact_expenses"]
 
 
 def publish_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -169,7 +170,7 @@ def gold_csv_remodel(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def dim_month_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a gap-free month calendar that spans all budgets and expenses."""
     books = Books(spark, data_dir, out_dir)
-    table = books.stored("dim_month_calendar")
+    table = books.layer("dim_month_calendar")
     table.replace(month_calendar(books.budget(), books.local_expenses()), skip_if_empty=True)
     return table.read()
 
@@ -177,7 +178,7 @@ def dim_month_calendar(spark: SparkSession, data_dir: str, out_dir: str | None =
 def fact_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the long fact: every budget and expense row under one EUR measure."""
     books = Books(spark, data_dir, out_dir)
-    table = books.stored("fact_analysis")
+    table = books.layer("fact_analysis")
     table.replace(long_fact(books.budget(), books.expenses()), skip_if_empty=True)
     return table.read()
 

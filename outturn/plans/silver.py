@@ -16,7 +16,7 @@ from outturn.functions.periods import period_end
 from outturn.plans.projects import Projects
 from outturn.rates.conversion import IN_EUR, convert
 from outturn.schemas import require_columns
-from outturn.storage.stored_table import StoredTable
+from outturn.storage.publishing import ParquetLayer
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def fill_expenses(expenses: DataFrame) -> DataFrame:
     )
 
 
-def store_layer(silver: DataFrame, table: StoredTable) -> DataFrame:
+def store_layer(silver: DataFrame, table: ParquetLayer) -> DataFrame:
     """Replace a stored silver layer, warn if any period is invalid, and return what was stored."""
     table.replace(silver)
     stored = table.read()
@@ -77,7 +77,7 @@ def store_layer(silver: DataFrame, table: StoredTable) -> DataFrame:
     return stored
 
 
-def revalue_layer(table: StoredTable, rates: DataFrame) -> None:
+def revalue_layer(table: ParquetLayer, rates: DataFrame) -> None:
     """Convert stored silver expenses again at new rates, without ingesting again.
 
     No old rate is kept. The old layer stays readable until the new one is complete.

@@ -32,6 +32,11 @@ CATEGORY = Dimension("category", "category", "category_id")
 PROJECT = Dimension("project", "project_id", "project_id_numeric")
 LABEL_DIMENSIONS = (DEPARTMENT, COUNTRY, CATEGORY, PROJECT)
 
+# The columns of gold that the star is made from.
+MODELLED_COLUMNS = ("date", *(each.column for each in LABEL_DIMENSIONS), "budget_eur", "amount_eur")
+
+_DATE_AS_LABEL = Dimension("date", "string(date)", "date_id")
+
 
 def date_dimension(rows: DataFrame) -> DataFrame:
     """One row of calendar attributes per date in `rows`. Months without rows are absent.
@@ -106,19 +111,20 @@ def with_dimension_keys(gold: DataFrame, members: DataFrame) -> DataFrame:
     return keyed
 
 
-def star_schema(gold: DataFrame) -> dict[str, DataFrame]:
-    """Gold, the five dimensions and the fact, by table name.
+def star_schema(gold: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """Gold, the five dimensions and the fact, by table name. The fact may `carry` more columns.
 
     Gold and its members are each computed once and written down, so that all seven tables
     describe the same rows and every key in the fact resolves.
     """
     gold = materialize(gold, "gold")
-    members = materialize(label_members(gold), "members")
-    keys = [dimension.key for dimension in LABEL_DIMENSIONS]
-    fact = with_dimension_keys(gold, members).select("date_id", *keys, "budget_eur", "amount_eur")
+    members = materialize(label_members(gold, [*LABEL_DIMENSIONS, _DATE_AS_LABEL]), "members")
+    dates = members.where("dimension = 'date'").selectExpr("try_cast(member AS date) AS date")
+    columns = ["date_id", *(each.key for each in LABEL_DIMENSIONS), "budget_eur", "amount_eur"]
+    fact = with_dimension_keys(gold, members).select(*columns, *carry)
     return {
         "gold_df": gold,
-        "dim_date": date_dimension(gold),
+        "dim_date": date_dimension(dates),
         **{f"dim_{each.name}": label_dimension(members, each) for each in LABEL_DIMENSIONS},
         "fact_expenses": fact,
     }

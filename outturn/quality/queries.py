@@ -27,12 +27,12 @@ def head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the budget files really have, extra and absent ones included."""
-    return Books(spark, data_dir).delivery("budget").column_usage("budget")
+    return Books(spark, data_dir).delivery("budget", counts_only=True).column_usage("budget")
 
 
 def ledger_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that the ledgers really have, extra and absent ones included."""
-    return Books(spark, data_dir).delivery("expenses").column_usage("expenses")
+    return Books(spark, data_dir).delivery("expenses", counts_only=True).column_usage("expenses")
 
 
 def key_set_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

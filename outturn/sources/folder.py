@@ -1,11 +1,13 @@
 """A delivery folder as a table: which files it holds, and their rows, read on the executors."""
 
+import os
 import pickle
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +16,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from outturn.session import ship_with_tasks
-from outturn.sources import budget_csv, ledger_db
-from outturn.sources.locations import arrow_location
+from outturn.sources import csv_file, ledger_db
+from outturn.sources.locations import arrow_location, mounted_path
 from outturn.storage.files import SharedPath
+from outturn.storage.scratch import materialize
 
-READERS = {"budget": budget_csv, "expenses": ledger_db}
+# For each `kind` of file, the columns that it is declared to have.
+Declared = Mapping[str, Sequence[str]]
+
+# A ledger's numbers are not turned into text: they come as a further cell, `<name>_number`.
+_NUMBERS = {"id": pa.int64(), "amount_local": pa.float64(), "amount_eur": pa.float64()}
+_NUMBER_CELLS = "id_number bigint, amount_local_number double, amount_eur_number double"
 
 # A file above this size is cut into slices of about this size, which are read side by side.
 SLICE_BYTES = 8 * 1024 * 1024
@@ -27,12 +35,9 @@ SLICE_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 _OPENING_BYTES = 32 * 1024
 
-_ROWS_PER_CHUNK = 64
-_CHUNKS_PER_BATCH = 512
-CHUNK_FIELDS = """
-    header array<string>, extra_names array<string>, rows array<array<string>>,
-    row_count bigint, error string
-"""
+_ROWS_PER_CHUNK = 128
+_CHUNKS_PER_BATCH = 256
+_FILES_PER_BATCH = 10_000
 
 
 class Volume(NamedTuple):
@@ -43,21 +48,29 @@ class Volume(NamedTuple):
     largest_bytes: int
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` and `size` of the files directly in `folder`. Fails at once if there is no folder.
-
-    Spark's own file sources would hide zero-byte files, which the audit has to report.
-    """
+def require_folder(spark: SparkSession, folder: str) -> str:
+    """The qualified location of `folder`. Fails if there is no such folder."""
     uri = SharedPath(spark, folder).uri
     system, path = arrow_location(uri)
     if system.get_file_info(path).type != FileType.Directory:
-        raise FileNotFoundError(f"no delivery folder at {folder}")
-    files = [entry for entry in system.get_file_info(FileSelector(path)) if entry.is_file]
-    listing = {
-        "path": pa.array([f"{uri}/{file.base_name}" for file in files], pa.string()),
-        "size": pa.array([file.size for file in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(listing))
+        raise FileNotFoundError(f"no folder at {folder}")
+    return uri
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """`path`, `size` and `modified_ns` of a file, or of the files directly in a folder, as of now.
+
+    Spark's own file sources would hide zero-byte files, which the audit has to report. A task
+    writes the listing down, so the driver never holds it. Fails at once if nothing is there.
+    """
+    found = SharedPath(spark, location)
+    if not found.exists():
+        raise FileNotFoundError(f"no file or folder at {location}")
+    ship_with_tasks()
+    listing = spark.range(1, numPartitions=1).mapInArrow(
+        partial(_list, uri=found.uri), "path string, size bigint, modified_ns bigint"
+    )
+    return materialize(listing, "listing")
 
 
 def deliveries_among(files: DataFrame) -> DataFrame:
@@ -81,74 +94,151 @@ def volume_of(files: DataFrame) -> Volume:
     return Volume(*totals.first())
 
 
+def chunk_fields(declared: Declared) -> str:
+    """The columns that `read_chunks` adds to those of a file."""
+    names = dict.fromkeys(name for columns in declared.values() for name in columns)
+    cells = ", ".join([*(f"{name} string" for name in names), _NUMBER_CELLS])
+    return f"""header array<string>, extra_names array<string>, row_count bigint,
+               filled array<bigint>, error string,
+               rows array<struct<{cells}, extras array<string>>>"""
+
+
 def read_chunks(
-    files: DataFrame, volume: Volume, skip: Column, slice_bytes: int = SLICE_BYTES
+    files: DataFrame,
+    declared: Declared,
+    volume: Volume,
+    skip: Column,
+    slice_bytes: int = SLICE_BYTES,
+    counts_only: bool = False,
 ) -> DataFrame:
-    """Read delivered files into chunks of text rows, each with its file's columns.
+    """Read files into chunks of rows. Those of the `kind` 'expenses' are ledgers, all others CSV.
 
-    A chunk holds the file's `header` and up to a few dozen `rows`. Their cells are in the
-    order of the reader's declared columns, followed by those of `extra_names`. Every file gives
-    at least one chunk, also those for which `skip` is true and which are not opened. Where a
-    file turns out to be broken, a chunk without rows carries the `error`; earlier chunks and
-    other slices of that file may already have given rows.
+    A chunk holds some `rows`, unless `counts_only`, with the declared cells by name and those of
+    `extra_names` as a list. Some chunks also sum up a run of rows: the file's `header`, their
+    `row_count`, and how many of them have `filled` each declared and then each extra column.
+
+    Every file gives at least one chunk, also those for which `skip` is true and which are not
+    opened. Where a file turns out to be broken, a chunk without rows carries the `error`; earlier
+    chunks and other slices of that file may already have given rows.
     """
     ship_with_tasks()
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, (volume.total_bytes + volume.file_count * _OPENING_BYTES) // _TASK_BYTES)
-    slices = files.withColumns({"skip": skip, "bounds": F.expr("binary(NULL)")})
+    slices = files.withColumn("skip", skip)
+    slices = slices.selectExpr("*", "binary(NULL) AS bounds", "string(NULL) AS error")
     if volume.largest_bytes > slice_bytes:
         is_large = F.expr(f"size > {slice_bytes} AND NOT skip")
         plan = partial(_plan_slices, slice_bytes=slice_bytes)
         cut = slices.where(is_large).repartition(tasks, "path").mapInArrow(plan, slices.schema)
         slices = slices.where(~is_large).unionByName(cut)
-    layout = StructType([*files.schema, *StructType.fromDDL(CHUNK_FIELDS)])
-    read = partial(_read_slices, layout=to_arrow_schema(layout))
+    layout = StructType([*files.schema, *StructType.fromDDL(chunk_fields(declared))])
+    options = {"declared": declared, "layout": to_arrow_schema(layout), "counts_only": counts_only}
+    read = partial(_read_slices, **options)
     return slices.repartition(tasks, "path", "bounds").mapInArrow(read, layout)
 
 
+def _list(_: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    for files in batched(_entries(uri), _FILES_PER_BATCH):
+        yield pa.record_batch(list(zip(*files)), names=["path", "size", "modified_ns"])
+
+
+def _entries(uri: str) -> Iterator[tuple[str, int, int]]:
+    system, path = arrow_location(uri)
+    if (own := system.get_file_info(path)).is_file:
+        yield uri, own.size, own.mtime_ns or 0
+    elif mounted_path(uri) is None:
+        for entry in system.get_file_info(FileSelector(path)):
+            if entry.is_file:
+                yield f"{uri}/{entry.base_name}", entry.size, entry.mtime_ns or 0
+    else:
+        for entry in os.scandir(path):
+            if entry.is_file():
+                yield f"{uri}/{entry.name}", entry.stat().st_size, entry.stat().st_mtime_ns
+
+
+def _reader_of(file: dict):
+    return ledger_db if file["kind"] == "expenses" else csv_file
+
+
 def _plan_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for file in batch.to_pylist():
-            reader = READERS[file["kind"]]
+            reader = _reader_of(file)
             try:
                 planned = reader.plan_slices(file["path"], file["size"], slice_bytes)
-            except reader.DAMAGE:
-                planned = [None]
-            slices = [{**file, "bounds": pickle.dumps(bounds)} for bounds in planned]
+                slices = [{**file, "bounds": pickle.dumps(bounds)} for bounds in planned]
+            except reader.DAMAGE as error:
+                slices = [{**file, "skip": True, "error": _described(error)}]
             yield pa.RecordBatch.from_pylist(slices, batch.schema)
 
 
-def _read_slices(batches: Iterable[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    slices = (piece for batch in batches for piece in batch.to_pylist())
-    chunks = ({**piece, **chunk} for piece in slices for chunk in _chunks_of(piece))
+def _read_slices(
+    batches: Iterable[pa.RecordBatch], declared: Declared, layout: pa.Schema, counts_only: bool
+) -> Iterator[pa.RecordBatch]:
+    *described, rows = layout
+    no_rows = pa.array([], rows.type.value_type)
+    row_type = None if counts_only else no_rows.type
+    chunks = (
+        {**piece, "rows": no_rows, **chunk}
+        for batch in batches
+        for piece in batch.to_pylist()
+        for chunk in _chunks_of(piece, declared[piece["kind"]], row_type)
+    )
     for group in batched(chunks, _CHUNKS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(group), layout)
+        parts = [chunk["rows"] for chunk in group]
+        nested = pa.ListArray.from_arrays(np.cumsum([0, *map(len, parts)]), pa.concat_arrays(parts))
+        others = pa.RecordBatch.from_pylist(list(group), pa.schema(described))
+        yield others.append_column(rows.name, nested)
 
 
-def _chunks_of(piece: dict) -> Iterator[dict]:
+def _chunks_of(
+    piece: dict, declared: Sequence[str], row_type: pa.StructType | None
+) -> Iterator[dict]:
     if piece["skip"]:
-        yield {"row_count": 0}
+        yield {}
         return
-    reader = READERS[piece["kind"]]
+    reader = _reader_of(piece)
     bounds = pickle.loads(piece["bounds"]) if piece["bounds"] else None
     try:
-        rows = reader.read_slice(piece["path"], bounds)
-        header = next(rows)
-        extra_names = [name for name in dict.fromkeys(header) if name not in reader.COLUMNS]
-        described = {"header": header, "extra_names": extra_names}
-        aligned = _aligned(rows, header, [*reader.COLUMNS, *extra_names])
-        chunk = ()
-        for chunk in batched(aligned, _ROWS_PER_CHUNK):
-            yield {**described, "rows": chunk, "row_count": len(chunk)}
-        if not chunk:
-            yield {**described, "row_count": 0}
+        for batch in reader.read_slice(piece["path"], bounds):
+            header = batch.schema.names
+            # Of a repeated header name, the first counts.
+            columns = {name: batch.column(header.index(name)) for name in header}
+            extra_names = [name for name in columns if name not in declared]
+            counts = {name: len(batch) - column.null_count for name, column in columns.items()}
+            filled = [counts.get(name, 0) for name in [*declared, *extra_names]]
+            named = {"extra_names": extra_names}
+            yield {**named, "header": header, "row_count": len(batch), "filled": filled}
+            if row_type is not None and len(batch):
+                rows = _as_rows(columns, extra_names, len(batch), row_type)
+                for start in range(0, len(rows), _ROWS_PER_CHUNK):
+                    yield {**named, "rows": rows.slice(start, _ROWS_PER_CHUNK)}
     except reader.DAMAGE as error:
-        yield {"row_count": 0, "error": f"{type(error).__name__}: {error}"}
-
-
-def _aligned(rows: Iterator[list], header: list[str], names: Sequence[str]) -> Iterator[list]:
-    """Cells in the order of `names`. Of a repeated header name, the first counts."""
-    if header == names:
-        return rows
-    positions = [header.index(name) if name in header else None for name in names]
-    return ([None if at is None else row[at] for at in positions] for row in rows)
+        yield {"error": _described(error)}
+
+
+def _as_rows(
+    columns: Mapping[str, pa.Array], extra_names: list[str], count: int, row_type: pa.StructType
+) -> pa.StructArray:
+    cells = {}
+    for name in columns.keys() - extra_names:
+        if name in _NUMBERS and columns[name].type == _NUMBERS[name]:
+            cells[f"{name}_number"] = columns[name]
+        else:
+            cells[name] = _as_text(columns[name])
+    if extra_names:
+        by_column = pa.concat_arrays([_as_text(columns[name]) for name in extra_names])
+        by_row = by_column.take(np.arange(len(by_column)).reshape(-1, count).T.ravel())
+        cells["extras"] = pa.ListArray.from_arrays(np.arange(count + 1) * len(extra_names), by_row)
+    filled_up = [cells[f.name] if f.name in cells else pa.nulls(count, f.type) for f in row_type]
+    return pa.StructArray.from_arrays(filled_up, fields=list(row_type))
+
+
+def _as_text(column: pa.Array) -> pa.Array:
+    if column.type == pa.float64():
+        return pa.array([ledger_db.cell_text(cell) for cell in column.to_pylist()], pa.string())
+    return column if column.type == pa.string() else column.cast(pa.string())
+
+
+def _described(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"

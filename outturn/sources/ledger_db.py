@@ -1,95 +1,118 @@
 """Task-side reading of the `expenses` table of one SQLite ledger, whole or by key range.
 
-A delivered ledger is a closed database. It is opened as immutable, so no lock, journal or
-write-ahead file is touched and any number of tasks can read it at once.
+A closed ledger on a mounted file system is opened in place as immutable, so that no lock or
+journal is touched and any number of tasks can read it at once. SQLite can open nothing else without
+writing to it. So a ledger in another store, or one with committed changes in a write-ahead side
+file, is streamed to a copy that only the task sees and that lasts only as long as it reads.
 """
 
+import math
+import shutil
 import sqlite3
-from collections.abc import Iterator
-from contextlib import closing
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from itertools import pairwise
 from urllib.parse import quote
 
+import pyarrow as pa
+
 from outturn.sources.locations import arrow_location, mounted_path
 
-COLUMNS = (
-    "id",
-    "year",
-    "month",
-    "department",
-    "category",
-    "amount_local",
-    "amount_eur",
-    "currency",
-)
+SIDE_FILE_ENDING = "-wal"
 
 # What a broken file raises. Failures of the storage itself become OSError and fail the task.
 DAMAGE = (sqlite3.DatabaseError, UnicodeDecodeError)
 
-_STORAGE_FAILURES = ("SQLITE_IOERR", "SQLITE_CANTOPEN")
+_STORAGE_FAILURES = ("SQLITE_IOERR", "SQLITE_CANTOPEN", "SQLITE_FULL")
 
 # Turns a slice size in bytes into one in rows; ledger rows are rarely shorter than this.
 _ROW_BYTES = 64
 
-# Fetching bytes is about this many times faster than decoding them.
-_MAX_FETCHES = 32
-
-# Header bytes 18 and 19 name the journal mode; (1, 1) is the one that works in memory.
-_JOURNAL_MODE = slice(18, 20)
+_ROWS_PER_BATCH = 16_384
+_COPY_BYTES = 4 * 1024 * 1024
+_ARROW_TYPES = {int: pa.int64(), float: pa.float64(), str: pa.string()}
 
 # The first key of a slice and the first key after it; None where the range is open.
 Bounds = tuple[tuple | None, tuple | None]
 
 
 def plan_slices(uri: str, size: int, slice_bytes: int) -> list[Bounds]:
-    """Key ranges that together cover the table, none with more rows than `slice_bytes` suggests.
+    """Key ranges that together cover the table, each with as many rows as `slice_bytes` suggests.
 
-    SQLite can only seek in a mounted file. Elsewhere every slice fetches the whole file to decode
-    its share of the rows, so there are no more slices than make that worthwhile.
+    Where every slice needs its own copy of the ledger, fewer and longer slices are worthwhile:
+    their length and their number then both grow with the square root of its size.
     """
+    if _path_in_place(uri) is None:
+        slice_bytes = math.isqrt(size * slice_bytes)
     step = max(slice_bytes // _ROW_BYTES, 1)
-    with closing(_connect(uri)) as ledger:
+    with _connected(uri) as ledger:
         key = _storage_key(ledger)
         cuts = _even_cuts(ledger, size, step) if key == "_rowid_" else None
         if cuts is None:
             cuts = list(_counted_cuts(ledger, key, step))
-    if mounted_path(uri) is None:
-        stride = len(cuts) // _MAX_FETCHES + 1
-        cuts = cuts[stride - 1 :: stride]
     return list(pairwise([None, *cuts, None]))
 
 
-def read_slice(uri: str, bounds: Bounds | None) -> Iterator[list[str | None]]:
-    """Yield the column names, then the rows within `bounds`, with every cell as text or None."""
-    try:
-        with closing(_connect(uri)) as ledger:
-            condition, values = _within(_storage_key(ledger), *bounds) if bounds else ("1", [])
-            cursor = ledger.execute(f"SELECT * FROM expenses WHERE {condition}", values)
-            yield [column[0] for column in cursor.description]
-            for row in cursor:
-                yield [cell if cell is None or type(cell) is str else _text(cell) for cell in row]
-    except sqlite3.OperationalError as error:
-        if getattr(error, "sqlite_errorname", "").startswith(_STORAGE_FAILURES):
-            raise OSError(f"cannot read {uri}: {error}") from error
-        raise
-
-
-def _connect(uri: str) -> sqlite3.Connection:
-    mounted = mounted_path(uri)
-    if mounted is not None:
-        return sqlite3.connect(f"file:{quote(mounted)}?mode=ro&immutable=1", uri=True)
-    system, path = arrow_location(uri)
-    with system.open_input_file(path) as file:
-        image = bytearray(file.read())
-    image[_JOURNAL_MODE] = (1, 1)
-    ledger = sqlite3.connect(":memory:")
-    ledger.deserialize(image)
-    return ledger
+def read_slice(uri: str, bounds: Bounds | None) -> Iterator[pa.RecordBatch]:
+    """The rows within `bounds` in batches of bounded size, of which there is at least one."""
+    with _connected(uri) as ledger:
+        condition, values = _within(_storage_key(ledger), *bounds) if bounds else ("1", [])
+        cursor = ledger.execute(f"SELECT * FROM expenses WHERE {condition}", values)
+        names = [column[0] for column in cursor.description]
+        while True:
+            rows = cursor.fetchmany(_ROWS_PER_BATCH)
+            columns = zip(*rows) if rows else [()] * len(names)
+            yield pa.record_batch([_as_array(cells) for cells in columns], names=names)
+            if len(rows) < _ROWS_PER_BATCH:
+                return
 
 
-def _text(cell: int | float | bytes) -> str | None:
+def cell_text(cell: int | float | str | bytes | None) -> str | None:
     """Numbers in a form that reads back exactly. Binary cells have no text."""
-    return None if isinstance(cell, bytes) else repr(cell)
+    return None if cell is None or isinstance(cell, bytes) else str(cell)
+
+
+def _as_array(cells: Sequence) -> pa.Array:
+    """A column in the type that all its cells have, or as text if they differ."""
+    types = set(map(type, cells)) - {type(None)}
+    if len(types) > 1 or bytes in types:
+        return pa.array([cell_text(cell) for cell in cells], pa.string())
+    return pa.array(cells, _ARROW_TYPES[next(iter(types), str)])
+
+
+@contextmanager
+def _connected(uri: str) -> Iterator[sqlite3.Connection]:
+    with ExitStack() as cleanup:
+        if (path := _path_in_place(uri)) is not None:
+            address = f"file:{quote(path)}?mode=ro&immutable=1"
+        else:
+            folder = cleanup.enter_context(tempfile.TemporaryDirectory(prefix="outturn-ledger-"))
+            address = f"file:{quote(_copy(uri, folder))}"
+        try:
+            yield cleanup.enter_context(closing(sqlite3.connect(address, uri=True)))
+        except sqlite3.OperationalError as error:
+            if getattr(error, "sqlite_errorname", "").startswith(_STORAGE_FAILURES):
+                raise OSError(f"cannot read {uri}: {error}") from error
+            raise
+
+
+def _path_in_place(uri: str) -> str | None:
+    return None if _has_side_file(uri) else mounted_path(uri)
+
+
+def _has_side_file(uri: str) -> bool:
+    system, path = arrow_location(uri)
+    return bool(system.get_file_info(path + SIDE_FILE_ENDING).size)
+
+
+def _copy(uri: str, folder: str) -> str:
+    system, path = arrow_location(uri)
+    for ending in ("", SIDE_FILE_ENDING) if _has_side_file(uri) else ("",):
+        with system.open_input_file(path + ending) as source:
+            with open(f"{folder}/ledger.db{ending}", "wb") as target:
+                shutil.copyfileobj(source, target, _COPY_BYTES)
+    return f"{folder}/ledger.db"
 
 
 def _storage_key(ledger: sqlite3.Connection) -> str:

@@ -1,7 +1,8 @@
 """Each step of the main flow on its own, runnable on a folder of input tables.
 
-The layers apply these steps in combination. Here each is applied alone to the whole of its
-input, and its result is shown beside the values it was computed from.
+Each is applied alone to the whole of its input, and its result is shown beside the values it was
+computed from. The layers combine these steps, except that they go from year and month to the
+month-end directly: `period_string` and `parse_date` show the same dates by way of text.
 """
 
 from datetime import date
@@ -15,9 +16,9 @@ from outturn.functions.numbers import parse_decimal
 from outturn.operators.rows import stack, stack_tagged
 from outturn.plans import star
 from outturn.plans.books import Books
-from outturn.plans.gold import LINE, pair
+from outturn.plans.gold import LINE
+from outturn.plans.gold_csv import read_gold_csv
 from outturn.plans.long_fact import date_span, spanned_months, tagged_records
-from outturn.plans.publish import GOLD_LAYOUT
 from outturn.quality.profile import count_missing, profile_columns
 from outturn.rates.conversion import with_rate
 from outturn.sources.folder import deliveries_among
@@ -37,12 +38,12 @@ def project_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_budget_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows read from the budget CSVs, each with its file and its extra columns as JSON."""
+    """The rows of registered projects' budget CSVs, with their file and extra columns as JSON."""
     return _scanned(Books(spark, data_dir).delivery("budget").rows("budget"))
 
 
 def scan_sqlite_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows read from the SQLite ledgers, each with its file and its extra columns as JSON."""
+    """The rows of registered projects' ledgers, with their file and extra columns as JSON."""
     return _scanned(Books(spark, data_dir).delivery("expenses").rows("expenses"))
 
 
@@ -61,17 +62,17 @@ def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def scan_csv_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gold as remodelling sees it: exported as CSV and reloaded with its declared types."""
+    """Gold as remodelling sees it: exported as CSV and reloaded by header name."""
     books = Books(spark, data_dir, out_dir)
     path = f"{books.out_dir}/gold_csv"
     write_csv(books.gold(), path)
-    return read_csv(spark, path, GOLD_LAYOUT)
+    return read_gold_csv(spark, path).drop("extras")
 
 
 def sink_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store gold as Parquet, unless it is empty, and return the stored layer."""
     books = Books(spark, data_dir, out_dir)
-    layer = books.stored("gold_layer")
+    layer = books.layer("gold_layer")
     layer.replace(books.gold(), skip_if_empty=True)
     return layer.read()
 
@@ -79,7 +80,7 @@ def sink_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def scan_parquet(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Resume from the stored silver budget, which is built only if it is not there yet."""
     books = Books(spark, data_dir, out_dir)
-    layer = books.stored("silver_budget")
+    layer = books.layer("silver_budget")
     if not layer.exists():
         layer.replace(books.budget())
     return layer.read()
@@ -277,8 +278,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def budget_actual_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold traced to its sources: `id_x` is each pair's budget row and `id_y` its ledger entry."""
-    books = Books(spark, data_dir)
-    return pair(books.budget("id"), books.expenses("id"))
+    return Books(spark, data_dir).gold("id")
 
 
 def union_tagged(spark: SparkSession, data_dir: str) -> DataFrame:

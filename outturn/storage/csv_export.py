@@ -9,11 +9,12 @@ import json
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from outturn.session import run_together
-from outturn.storage.files import SharedPath
+from outturn.storage.publishing import Publication, replacing
 
 # Spark's defaults trim labels, escape with backslashes and guess the line ending.
 _DIALECT = {
@@ -28,11 +29,42 @@ _DIALECT = {
 # A file with quoted line breaks is read by a single task, so no file may grow without limit.
 ROWS_PER_FILE = 2_000_000
 
+_MANIFEST = "manifest.json"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite the CSV table at `path`."""
-    writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    """Replace the CSV table at `path`, once the new one is complete."""
+    with replacing(rows.sparkSession, path) as draft:
+        _write_new_csv(rows, draft)
+
+
+def write_csv_columns(
+    rows: DataFrame, columns: Mapping[str, Column], path: str, line_end: str = "\r\n"
+) -> None:
+    """Replace the CSV table at `path` with `columns` of `rows`, under any header names.
+
+    Spark's CSV writer refuses names that differ only in case, so the lines are put together here.
+    """
+
+    def line(cells: list[Column]) -> Column:
+        return F.concat_ws(",", *[_quoted(cell.cast("string")) for cell in cells])
+
+    header = F.concat(line([F.lit(name) for name in columns]), F.lit(line_end))
+    # The low 33 bits number the rows of a task, which starts a new file at these intervals.
+    starts_file = F.expr(f"monotonically_increasing_id() % {1 << 33} % {ROWS_PER_FILE} = 0")
+    lines = rows.select(F.concat_ws("", F.when(starts_file, header), line([*columns.values()])))
+    with replacing(rows.sparkSession, path) as draft:
+        lines.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(draft, lineSep=line_end)
+
+
+def _write_new_csv(rows: DataFrame, path: str) -> None:
+    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+
+
+def _quoted(text: Column) -> Column:
+    quote = F.lit('"')
+    in_quotes = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+    return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(F.coalesce(text, F.lit("")))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -55,26 +87,25 @@ class CsvExport:
     """A set of CSV tables in one folder that are only valid together, such as a star schema.
 
     Tables keep fixed paths, `<folder>/<table>`, because reporting tools are pointed at them.
-    `manifest.json` lists them with their types; it is emptied before the first table is touched
-    and filled after the last, so a mix of old and new tables is never offered to a reader.
+    `manifest.json` lists them with their types. None is replaced until all new ones are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._manifest = SharedPath(spark, f"{self.folder}/manifest.json")
+        self.publication = Publication(spark, folder, "csv_export")
 
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite the given tables as one set."""
-        self._manifest.write_text("")
-        writes = [partial(write_csv, rows, self.path(name)) for name, rows in tables.items()]
-        run_together(self.spark, writes)
+        """Replace the given tables as one set. If any write fails, the earlier set stays."""
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        self._manifest.write_text(json.dumps(schemas))
+        with self.publication.draft() as draft:
+            paths = {f"{draft.uri}/{name}": rows for name, rows in tables.items()}
+            run_together(self.spark, [partial(_write_new_csv, paths[at], at) for at in paths])
+            (draft / _MANIFEST).write_text(json.dumps(schemas))
+            self.publication.release(draft)
 
     def path(self, table: str) -> str:
         """The folder of one table."""
-        return f"{self.folder}/{table}"
+        return self.publication.locate(table).uri
 
     def tables(self) -> list[str]:
         """Names of the published tables."""
@@ -85,7 +116,7 @@ class CsvExport:
         return read_csv(self.spark, self.path(table), StructType.fromJson(self._schemas()[table]))
 
     def _schemas(self) -> dict[str, dict]:
-        listing = self._manifest.read_text() if self._manifest.exists() else ""
-        if not listing:
-            raise FileNotFoundError(f"no complete export in {self.folder}")
-        return json.loads(listing)
+        manifest = self.publication.locate(_MANIFEST)
+        if not manifest.exists():
+            raise FileNotFoundError(f"no export has written {manifest.uri}")
+        return json.loads(manifest.read_text())

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +21,8 @@ class SharedPath:
         self._path = self._system.makeQualified(path)
         self.uri: str = self._path.toString()
 
-    def __truediv__(self, child: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self.uri}/{child}")
+    def __truediv__(self, child: str) -> Self:
+        return type(self)(self._spark, f"{self.uri}/{child}")
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -56,11 +57,16 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create_text(self, text: str) -> "OwnPath":
         """Create a new file that appears whole or not at all. Fails if the name is taken."""
         draft = SharedPath(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         draft.write_text(text)
         draft.move_to(self)
+        return OwnPath(self._spark, self.uri)
+
+    def unique_child(self, prefix: str) -> "OwnPath":
+        """A location in this folder that does not exist yet and that nobody else knows of."""
+        return OwnPath(self._spark, f"{self.uri}/{prefix}-{uuid.uuid4().hex}")
 
     def move_to(self, target: "SharedPath") -> None:
         """Rename this file or folder. Never replaces anything."""
@@ -73,17 +79,20 @@ class SharedPath:
         return self._system.globStatus(self._new_path(f"{self.uri}/{pattern}")) or []
 
 
-class WorkingFolder(SharedPath):
-    """A new, uniquely named folder under `parent`, and so one that is safe to remove."""
-
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self.make_folder()
+class OwnPath(SharedPath):
+    """A file or folder that this application has made itself, and so may remove."""
 
     def remove(self) -> None:
-        """Remove the folder and everything in it."""
+        """Remove it, with everything in it."""
         self._system.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Have the folder removed when the application ends."""
+        """Have it removed when the application ends."""
         self._system.deleteOnExit(self._path)
+
+
+def new_folder(parent: SharedPath, prefix: str) -> OwnPath:
+    """Create a uniquely named folder under `parent`."""
+    folder = parent.unique_child(prefix)
+    folder.make_folder()
+    return folder

@@ -9,15 +9,16 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from outturn.storage.files import WorkingFolder
+from outturn.storage.files import OwnPath, SharedPath, new_folder
 
-_application_folders: dict[str, WorkingFolder] = {}
-_block_folder: ContextVar[WorkingFolder | None] = ContextVar("block_folder", default=None)
+_application_folders: dict[str, OwnPath] = {}
+_block_folder: ContextVar[OwnPath | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str, lasting: bool = False) -> str:
@@ -32,7 +33,7 @@ def scratch_path(spark: SparkSession, purpose: str, lasting: bool = False) -> st
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
     """Remove the working tables made in this block when it ends, as a stream must after a batch."""
-    folder = WorkingFolder(spark, _application_folder(spark).uri, "block")
+    folder = new_folder(_application_folder(spark), "block")
     token = _block_folder.set(folder)
     try:
         yield
@@ -41,11 +42,13 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str, lasting: bool = False) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, lasting: bool = False, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute `rows` once and return them as a Parquet table of known size and without lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose, lasting)
-    write_new_folder(rows, path)
+    write_new_folder(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -60,10 +63,10 @@ def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = (
     writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
 
 
-def _application_folder(spark: SparkSession) -> WorkingFolder:
+def _application_folder(spark: SparkSession) -> OwnPath:
     shared = _shared_folder(spark)
     if shared not in _application_folders:
-        folder = WorkingFolder(spark, shared, "outturn")
+        folder = new_folder(SharedPath(spark, shared), "outturn")
         folder.remove_at_exit()
         _application_folders[shared] = folder
     return _application_folders[shared]
@@ -76,5 +79,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="outturn-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="outturn-")

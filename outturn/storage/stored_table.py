@@ -1,26 +1,27 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables of which a load or a batch changes some parts, all at once or not at all.
 
-Spark's overwrite mode removes the old files first. A run that stops half-way then leaves no
-table, and no job can replace the table it is reading. Here every write goes to a new folder,
-and a small numbered commit record, written last, names the folders that make up the table::
+Every write goes to a new folder, and a small numbered commit record, written last, names the
+folders that make up the table::
 
-    silver_expenses/
-        data/3f9c.../part-00000.parquet
+    ledger/
+        data/write-3f9c.../part-00000.parquet
         commits/0000000007.json
 
-There is one writer per table at a time; of two that overlap, the later fails. Nothing is ever
-deleted: `superseded_folders` lists what a housekeeping job may remove once no reader needs it.
+There is one writer per table at a time; of two that overlap, the later fails. An application
+removes its own old versions, so a stream does not pile them up. What earlier applications wrote is
+never deleted: `superseded_folders` lists it for a housekeeping job. A table that is replaced as a
+whole, or that other tools read, is a `ParquetLayer` instead.
 """
 
 import json
-import uuid
+from collections import defaultdict, deque
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from outturn.storage.files import SharedPath
+from outturn.storage.files import OwnPath, SharedPath
 from outturn.storage.scratch import no_rows, write_new_folder
 
 _PART_COLUMN = "table_part"
@@ -37,14 +38,42 @@ class _Commit:
     load: str | None = None
 
 
+@dataclass
+class _OwnWrites:
+    """The commit records and data folders that this application has added to one table."""
+
+    commits: deque[tuple[_Commit, OwnPath]] = field(default_factory=deque)
+    folders: dict[str, OwnPath] = field(default_factory=dict)
+
+    def keep_last(self, versions: int) -> None:
+        while len(self.commits) > versions:
+            expired, record = self.commits.popleft()
+            record.remove()
+            used = {where for commit, _ in self.commits for where in commit.parts.values()}
+            used_writes = {where.split("/")[1] for where in used}
+            for where in set(expired.parts.values()) - used:
+                _, write, *part = where.split("/")
+                if write in self.folders and write not in used_writes:
+                    self.folders.pop(write).remove()
+                elif write in self.folders:
+                    (self.folders[write] / part[0]).remove()
+
+
+_own_writes: defaultdict[str, _OwnWrites] = defaultdict(_OwnWrites)
+
+
 class StoredTable:
     """A Parquet table at `path`, made of named parts that can be replaced one by one.
 
     A write may name the `load` or batch it belongs to. The name is committed with the rows, so
     a job that is started again can tell from `last_load` whether its work is already there.
+    Rows that were read stay readable until `versions_kept` further writes have been made.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, versions_kept: int = 3):
+        if versions_kept < 1:
+            raise ValueError("the current version must be kept")
+        self._versions_kept = versions_kept
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._commits = SharedPath(spark, f"{self.path}/commits")
@@ -62,7 +91,7 @@ class StoredTable:
         return self._latest().load
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The table as it stands now, or only the named parts. Later writes do not affect it."""
+        """The table as it stands now, or only the named parts."""
         latest = self._latest()
         if latest.number == 0:
             raise FileNotFoundError(f"no finished table at {self.path}")
@@ -70,33 +99,40 @@ class StoredTable:
         folders = [latest.parts[part] for part in sorted(wanted)]
         return self._scan(folders, StructType.fromJson(latest.schema))
 
+    def read_filed(self, names: Iterable[str], *loads: str) -> DataFrame:
+        """The rows that `put_filed` has filed under `names`, in the given loads or in any."""
+        wanted, filed = set(names), (part.partition("@") for part in self.parts())
+        return self.read(
+            f"{name}@{load}"
+            for name, _, load in filed
+            if name in wanted and (not loads or load in loads)
+        )
+
     def create_if_missing(self, schema: StructType) -> None:
         """Make the table readable, with no rows, unless it already exists."""
         base = self._latest()
         if base.number == 0:
             self._commit(base, schema, {}, None)
 
-    def replace(
-        self, rows: DataFrame, load: str | None = None, *, skip_if_empty: bool = False
-    ) -> bool:
-        """Make `rows` the whole table; they may be derived from the table itself.
-
-        With `skip_if_empty`, an empty result leaves the earlier rows in place, so that a failed
-        delivery does not wipe a layer. Returns whether the table changed.
-        """
-        base = self._latest()
-        folder = self._write(rows)
-        if skip_if_empty and self._scan([folder], rows.schema).isEmpty():
-            self.create_if_missing(rows.schema)
-            return False
-        self._commit(base, rows.schema, {_ONLY_PART: folder}, load)
-        return True
+    def replace(self, rows: DataFrame, load: str | None = None) -> None:
+        """Make `rows` the whole table; they may be derived from the table itself."""
+        self._commit(self._latest(), rows.schema, {_ONLY_PART: self._write(rows)}, load)
 
     def put(self, rows: DataFrame, load: str) -> None:
         """Add `rows` as a part named after their load. Putting it again adds nothing twice."""
         base = self._latest()
         self._commit(base, rows.schema, {**base.parts, load: self._write(rows)}, load)
 
+    def put_filed(
+        self, rows: DataFrame, part_of: Column, load: str, gather: bool = False
+    ) -> list[str]:
+        """`put`, as one part `<name>@<load>` for each name that `part_of` gives. Returns those."""
+        base, written = self._latest(), self._write_parts(rows, part_of, gather)
+        parts = {part: at for part, at in base.parts.items() if part.partition("@")[2] != load}
+        parts |= {f"{name}@{load}": where for name, where in written.items()}
+        self._commit(base, rows.schema, parts, load)
+        return list(written)
+
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add `rows` beside those already stored."""
         base = self._latest()
@@ -104,23 +140,25 @@ class StoredTable:
         self._commit(base, rows.schema, {**base.parts, folder: folder}, load)
 
     def replace_parts(
-        self, rows: DataFrame, part_of: Column, outdated: Iterable[str], load: str | None = None
+        self,
+        rows: DataFrame,
+        part_of: Column,
+        outdated: Iterable[str],
+        load: str | None = None,
+        gather: bool = False,
     ) -> None:
         """Swap the `outdated` parts for `rows`, each filed under the part name `part_of`.
 
-        Other parts are neither read nor written. Every task files its own rows, which needs no
-        shuffle and keeps a part that holds much of the table spread over many tasks. So parts
-        should be few, and their names fit for folders.
+        Other parts are neither read nor written. Names must be fit for folders. Every task files
+        its own rows, which needs no shuffle. Where parts are many, `gather` their rows first, so
+        that files are not tiny; a large part still stays spread over many tasks.
         """
         base, outdated = self._latest(), set(outdated)
-        folder = self._write(rows.withColumn(_PART_COLUMN, part_of), _PART_COLUMN)
+        written = self._write_parts(rows, part_of, gather)
         parts = {part: where for part, where in base.parts.items() if part not in outdated}
-        for name in SharedPath(self.spark, f"{self.path}/{folder}").names(f"{_PART_COLUMN}=*"):
-            part = name.partition("=")[2]
-            if part in parts:
-                raise ValueError(f"rows fall in part {part} of {self.path}, which is not outdated")
-            parts[part] = f"{folder}/{name}"
-        self._commit(base, rows.schema, parts, load)
+        if clashing := sorted(parts.keys() & written.keys()):
+            raise ValueError(f"rows fall in parts of {self.path} that are not outdated: {clashing}")
+        self._commit(base, rows.schema, parts | written, load)
 
     def superseded_folders(self) -> list[str]:
         """Data folders of which the current table uses nothing. Ask only while no job writes."""
@@ -129,9 +167,18 @@ class StoredTable:
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"data/{uuid.uuid4().hex}"
-        write_new_folder(rows, f"{self.path}/{folder}", partition_by)
-        return folder
+        folder = SharedPath(self.spark, f"{self.path}/data").unique_child("write")
+        write_new_folder(rows, folder.uri, partition_by)
+        name = folder.uri.rpartition("/")[2]
+        _own_writes[self._commits.uri].folders[name] = folder
+        return f"data/{name}"
+
+    def _write_parts(self, rows: DataFrame, part_of: Column, gather: bool) -> dict[str, str]:
+        filed = rows.withColumn(_PART_COLUMN, part_of)
+        filed = filed.hint("rebalance", _PART_COLUMN) if gather else filed
+        folder = self._write(filed, _PART_COLUMN)
+        names = SharedPath(self.spark, f"{self.path}/{folder}").names(f"{_PART_COLUMN}=*")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -146,4 +193,9 @@ class StoredTable:
         self, base: _Commit, schema: StructType, parts: dict[str, str], load: str | None
     ) -> None:
         commit = _Commit(base.number + 1, schema.jsonValue(), parts, load)
-        (self._commits / f"{commit.number:010d}.json").create_text(json.dumps(asdict(commit)))
+        record = self._commits / f"{commit.number:010d}.json"
+        own = _own_writes[self._commits.uri]
+        if base.number == 0:
+            own.commits.clear()
+        own.commits.append((commit, record.create_text(json.dumps(asdict(commit)))))
+        own.keep_last(self._versions_kept)

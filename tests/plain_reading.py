@@ -15,7 +15,7 @@ DECLARED = {
 }
 
 DECIMAL = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
-_FIELD = re.compile(r'(?:"(?P<quoted>(?:[^"]|"")*+)"|(?P<plain>(?!")[^,\r\n]*))(?P<end>,|\r?\n)')
+_FIELD = re.compile(r'(?:"(?P<quoted>(?:[^"]|"")*+)"|(?!"))(?P<plain>[^,\n]*?)(?P<end>,|\r?\n)')
 
 
 @dataclass
@@ -57,7 +57,7 @@ def read_deliveries(tables: Path) -> list[PlainFile]:
 
 
 def _read_into(file: PlainFile, content: bytes) -> None:
-    read = _csv_rows if file.kind == "budget" else _ledger_rows
+    read = csv_rows if file.kind == "budget" else _ledger_rows
     try:
         file.header, *rows = (read(content) if content else []) or [[]]
     except (ValueError, sqlite3.DatabaseError):
@@ -68,7 +68,7 @@ def _read_into(file: PlainFile, content: bytes) -> None:
     file.status = "loaded" if rows else "empty"
 
 
-def _csv_rows(content: bytes) -> list[list]:
+def csv_rows(content: bytes) -> list[list]:
     text = content.decode("utf-8-sig") + "\n"
     rows, row, position = [], [], 0
     while position < len(text):
@@ -76,9 +76,9 @@ def _csv_rows(content: bytes) -> list[list]:
         if cell is None:
             raise ValueError("unclosed quote")
         position = cell.end()
-        row.append((cell["quoted"] or "").replace('""', '"') or cell["plain"] or None)
+        row.append((cell["quoted"] or "").replace('""', '"') + cell["plain"] or None)
         if cell["end"] != ",":
-            if len(row) > 1 or cell["plain"] != "":
+            if len(row) > 1 or cell["plain"] or cell["quoted"] is not None:
                 rows.append(row)
             row = []
     if any(len(row) > len(rows[0]) for row in rows):

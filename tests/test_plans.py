@@ -5,7 +5,8 @@ import re
 import pytest
 
 from outturn.catalog import all_queries
-from tests.support import physical_plan
+from tests.odd_rows import REGISTRY, budget_row, expense_row
+from tests.support import physical_plan, write_tables
 
 QUERIES = all_queries()
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InMemoryTableScan")
@@ -54,6 +55,28 @@ def test_a_period_filter_reaches_the_scan_of_one_quarter(spark, data_root):
     assert all("2025-Q3" in file for file in period.inputFiles())
 
 
+def rows_read_and_shuffled(spark) -> tuple[int, int]:
+    """Totals over the jobs of the group 'counted'."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("counted")]
+    stages = [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+
+@pytest.mark.parametrize("name, shuffles", [("gold", 2), ("expense_anomaly_scores", 7)])
+def test_no_join_is_run_only_to_feed_a_sample(as_if_large, tmp_path, name, shuffles):
+    ledger = [expense_row(row_id=n, department=str(n % 2000)) for n in range(100_000)]
+    write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger, budget_rows=[budget_row()])
+    context, before = as_if_large.sparkContext, rows_read_and_shuffled(as_if_large)
+    context.setLocalProperty("spark.jobGroup.id", "counted")
+    QUERIES[name](as_if_large, str(tmp_path)).write.format("noop").mode("append").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    read, shuffled = (b - a for a, b in zip(before, rows_read_and_shuffled(as_if_large)))
+    assert (read // len(ledger), shuffled // len(ledger)) == (2, shuffles)
+
+
 def test_nothing_is_broadcast_when_nothing_is_small(as_if_large, data_root):
     for name in ("gold", "historical_rate_conversion"):
         rows = QUERIES[name](as_if_large, str(data_root / "sf0.001"))

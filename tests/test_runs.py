@@ -15,7 +15,7 @@ from outturn.plans.layered import STAGES, LayeredRun
 from outturn.plans.projects import Projects
 from outturn.plans.publish import publish_folder, published_row_counts, remodel_gold_csv
 from outturn.plans.silver import clean_budget, clean_expenses, revalue_layer, store_layer
-from outturn.storage.stored_table import StoredTable
+from outturn.storage.publishing import ParquetLayer
 from tests.delivered_files import HEADER, budget_csv, ledger_db
 from tests.odd_rows import budget_row, expense_row
 from tests.support import assert_same_rows, failing_midway, table, tuples, write_files
@@ -51,6 +51,7 @@ def test_a_folder_becomes_a_star_and_a_second_run_replaces_it(
 ):
     publish_folder(spark, landing, str(tmp_path), projects, rates, keep_extras=True)
     assert {row["extras_x"] for row in exported(tmp_path / "gold_df")} == {'{"remark":"ok"}'}
+    remodelled = remodel_gold_csv(spark, str(tmp_path / "gold_df"), str(tmp_path / "again"))
 
     export = publish_folder(spark, landing, str(tmp_path), projects, rates)
     assert dict(tuples(published_row_counts(export))) == {
@@ -62,6 +63,7 @@ def test_a_folder_becomes_a_star_and_a_second_run_replaces_it(
         "dim_project": 2,
         "fact_expenses": GOLD_ROWS,
     }
+    assert_same_rows(remodelled.read("fact_expenses"), export.read("fact_expenses"))
     assert exported(tmp_path / "dim_project") == [
         {"project_id": "T1", "project_id_numeric": "1"},
         {"project_id": "T2", "project_id_numeric": "2"},
@@ -81,12 +83,31 @@ def test_remodelling_stops_at_a_bad_date_before_it_overwrites(spark, tmp_path):
     gold.write_text(f"{header}\nOps,Fuel,1,T1,Testland,2024-02-29,2,EUR,1,2\n")
     export = remodel_gold_csv(spark, str(gold), out)
     gold.write_text(f"{header}\nOps,Fuel,1,T1,Testland,2024-02-30,2,EUR,1,2\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match="not a date: 2024-02-30"):
         remodel_gold_csv(spark, str(gold), out)
     assert export.read("dim_date").columns == ["date_id", "date"]
     assert tuples(export.read("fact_expenses")) == [(20240229, 1, 1, 1, 1, 1.0, 2.0)]
 
 
+def test_gold_is_read_by_header_name_in_any_layout(spark, tmp_path):
+    names = "department,category,budget_eur,project_id,country,date,amount_eur".split(",")
+    cells = ['"a\nb"', "Fuel", "1", "T1", "Testland", "2024-02-29", "2"]
+    files = {
+        "plain.csv": budget_csv(",".join(cells), header=",".join(names)),
+        "other.csv": budget_csv(
+            ",".join(["x", *cells[::-1]]), header=",".join(["Date", *names[::-1]]), end="\r\n"
+        ),
+        "_SUCCESS": b"not a table",
+    }
+    gold, out = write_files(tmp_path / "gold", files), str(tmp_path / "star")
+    export = remodel_gold_csv(spark, gold, out)
+    assert tuples(export.read("fact_expenses")) == [(20240229, 1, 1, 1, 1, 1.0, 2.0)] * 2
+    assert tuples(export.read("dim_department")) == [("a\nb", 1)]
+    write_files(tmp_path / "gold", {"short.csv": budget_csv(header=",".join(names[1:]))})
+    with pytest.raises(schemas.SchemaError, match="short.csv: lacks required columns: department"):
+        remodel_gold_csv(spark, gold, out)
+
+
 def test_a_layered_run_resumes_without_the_folder(
     spark, landing, projects, rates, tmp_path, monkeypatch, caplog
 ):
@@ -104,15 +125,15 @@ def test_a_layered_run_resumes_without_the_folder(
     assert "cover the same projects" in caplog.text
     assert run.table("dim_month_calendar").read().count() == 36
 
-    fact = run.table("fact_analysis").read()
-    assert fact.count() == 2 * GOLD_ROWS
+    fact = tuples(run.table("fact_analysis").read())
+    assert len(fact) == 2 * GOLD_ROWS
     assert replace(run, run_id="again").run() == list(STAGES)
     assert_same_rows(run.table("fact_analysis").read(), fact)
 
 
 def test_silver_warns_of_bad_periods_and_can_be_revalued(spark, projects, rates, tmp_path, caplog):
     rows = [expense_row("T1"), expense_row("T2"), expense_row("T4", period=("2024", "13"))]
-    layer = StoredTable(spark, str(tmp_path))
+    layer = ParquetLayer(spark, str(tmp_path / "silver"))
     store_layer(clean_expenses(table(spark, schemas.EXPENSE_ROWS, rows), projects, rates), layer)
     assert "invalid period" in caplog.text
     for _ in range(2):

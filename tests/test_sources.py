@@ -1,22 +1,30 @@
 """Reading delivery folders, input tables and the rate service. All files are made up."""
 
 import io
+import sqlite3
+import tempfile
+import tracemalloc
+from contextlib import closing
 from pathlib import Path
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from outturn import schemas
 from outturn.plans.bronze import KINDS, bronze_table, ingest_folder
 from outturn.rates.responses import newest_rates
-from outturn.sources import budget_csv as csv_reader
+from outturn.sources import csv_file as csv_reader
 from outturn.sources import ledger_db as ledger_reader
 from outturn.sources import rate_service
 from outturn.sources.archive import restore_folder
 from outturn.sources.tables import read_table
 from tests.delivered_files import ENTRY, ODD_FILES, budget_csv, in_write_ahead_mode, ledger_db
 from tests.odd_rows import USUAL, budget_row, quote
+from tests.plain_reading import csv_rows
 from tests.support import arrow_table, assert_same_rows, table, tuples, write_files
 
 
@@ -33,8 +41,8 @@ def delivery(spark, landing, projects):
 def read_in_slices(reader, path: Path, slice_bytes: int) -> tuple[int, list]:
     uri = f"file:{path}"
     slices = reader.plan_slices(uri, path.stat().st_size, slice_bytes)
-    rows = [row for bounds in slices for row in list(reader.read_slice(uri, bounds))[1:]]
-    return len(slices), rows
+    batches = [batch for bounds in slices for batch in reader.read_slice(uri, bounds)]
+    return len(slices), [row for batch in batches for row in tuples(pa.table(batch))]
 
 
 def test_each_file_gets_the_first_status_that_applies(delivery):
@@ -107,14 +115,72 @@ def test_a_ledger_is_cut_evenly_however_it_is_keyed(tmp_path, columns, options):
     assert sorted(tuple(map(int, row)) for row in rows) == entries
 
 
-def test_a_ledger_that_is_not_mounted_is_read_from_its_bytes(tmp_path, monkeypatch):
-    path = tmp_path / "T1.db"
+@pytest.mark.parametrize("slice_bytes", [1, 10_000])
+def test_a_lone_return_and_text_after_a_closing_quote_are_kept(tmp_path, slice_bytes):
+    path = tmp_path / "T1_budget.csv"
+    path.write_bytes(budget_csv('"Ops" ,Fuel', "Ops\rCare,Fuel", 'a\r"b,c', header="one,two"))
+    _, rows = read_in_slices(csv_reader, path, slice_bytes)
+    assert rows == [("Ops ", "Fuel"), ("Ops\rCare", "Fuel"), ('a\r"b', "c")]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*'a é,"\r\n\ufeff', '""', "\r\n", "x,y\n"])), st.integers(1, 40))
+def test_any_text_reads_as_the_plain_parser_reads_it(tmp_path_factory, pieces, slice_bytes):
+    path = tmp_path_factory.getbasetemp() / "any.csv"
+    path.write_bytes("".join(["one,two\n", *pieces]).encode())
+    try:
+        expected = [(*row, None)[:2] for row in csv_rows(path.read_bytes())[1:]]
+    except ValueError:
+        with pytest.raises(csv_reader.BrokenCsv):
+            read_in_slices(csv_reader, path, slice_bytes)
+    else:
+        assert read_in_slices(csv_reader, path, slice_bytes)[1] == expected
+
+
+def test_regular_files_take_no_python_per_cell(tmp_path, monkeypatch):
+    monkeypatch.delattr(csv_reader, "_irregular_columns")
+    monkeypatch.delattr(ledger_reader, "cell_text")
+    files = {"csv": budget_csv('1,"a\n""b"""', header="x,y", end="\r\n"), "db": ledger_db([ENTRY])}
+    write_files(tmp_path, files)
+    assert read_in_slices(csv_reader, tmp_path / "csv", 100)[1] == [("1", 'a\n"b"')]
+    assert read_in_slices(ledger_reader, tmp_path / "db", 100)[1] == [ENTRY]
+
+
+def test_an_audit_stores_no_cells(spark, landing, projects, delivery):
+    counted = ingest_folder(spark, str(landing), projects, counts_only=True)
+    assert counted.chunks.where("size(rows) > 0").isEmpty()
+    assert_same_rows(counted.audit(), delivery.audit())
+
+
+def test_a_ledger_that_is_not_mounted_is_read_in_bounded_memory(tmp_path, monkeypatch):
+    path, copies = tmp_path / "T1.db", Path(write_files(tmp_path / "copies", {}))
     path.write_bytes(in_write_ahead_mode(ledger_db((n, *ENTRY[1:]) for n in range(500))))
-    _, mounted = read_in_slices(ledger_reader, path, 64)
+    with closing(sqlite3.connect(path)) as ledger:
+        ledger.execute("CREATE TABLE scans AS SELECT zeroblob(40000000)")
+    _, mounted = read_in_slices(ledger_reader, path, 6400)
     monkeypatch.setattr(ledger_reader, "mounted_path", lambda uri: None)
-    count, fetched = read_in_slices(ledger_reader, path, 64)
-    assert 16 <= count <= 32
-    assert len(fetched) == 500 and fetched == mounted
+    monkeypatch.setattr(tempfile, "tempdir", str(copies))
+    tracemalloc.start()
+    count, fetched = read_in_slices(ledger_reader, path, 4)
+    _, most_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 3 and len(fetched) == 500 and fetched == mounted
+    assert most_bytes < path.stat().st_size / 4
+    assert not list(copies.iterdir())
+
+
+def test_only_committed_changes_in_a_side_file_count(tmp_path):
+    live = Path(write_files(tmp_path / "live", {"T1.db": ledger_db([(1,), (2,)], "id")}))
+    with closing(sqlite3.connect(live / "T1.db", isolation_level=None)) as ledger:
+        ledger.executescript(
+            """PRAGMA journal_mode = WAL; PRAGMA cache_size = 1;
+               INSERT INTO expenses VALUES (3); DELETE FROM expenses WHERE id = 1;
+               BEGIN; INSERT INTO expenses VALUES (zeroblob(1000000));"""
+        )
+        files = {name: (live / name).read_bytes() for name in ("T1.db", "T1.db-wal")}
+    copied = Path(write_files(tmp_path / "copied", files))
+    assert read_in_slices(ledger_reader, copied / "T1.db", 1) == (2, [(2,), (3,)])
+    assert {path.name: path.read_bytes() for path in copied.iterdir()} == files
 
 
 def test_a_storage_failure_is_not_taken_for_a_bad_file(tmp_path):

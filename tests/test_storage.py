@@ -3,11 +3,14 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from outturn.session import run_together
 from outturn.storage.csv_export import CsvExport, read_csv, write_csv
+from outturn.storage.files import SharedPath
+from outturn.storage.publishing import ParquetLayer
 from outturn.storage.scratch import materialize, short_lived
 from outturn.storage.stored_table import StoredTable
 from tests.odd_rows import LABELS
@@ -46,12 +49,52 @@ def test_a_write_that_stops_midway_changes_nothing(spark, stored):
     assert (ids(stored), stored.last_load()) == ([0, 1], "first")
 
 
-def test_an_empty_result_can_leave_the_earlier_table(spark, stored):
-    assert not stored.replace(spark.range(0), skip_if_empty=True)
-    assert ids(stored) == []
-    assert stored.replace(spark.range(2), skip_if_empty=True)
-    assert not stored.replace(spark.range(0), skip_if_empty=True)
-    assert ids(stored) == [0, 1]
+def test_an_empty_result_can_leave_the_earlier_layer(spark, tmp_path):
+    layer = ParquetLayer(spark, str(tmp_path / "layer"))
+    layer.replace(spark.range(0), skip_if_empty=True)
+    assert tuples(layer.read()) == []
+    assert layer.replace(spark.range(2), skip_if_empty=True)
+    assert not layer.replace(spark.range(0), skip_if_empty=True)
+    assert_same_rows(layer.read(), [(0,), (1,)])
+
+
+def test_a_layer_is_ordinary_parquet_before_and_after_every_run(spark, tmp_path):
+    path = tmp_path / "my layer"
+    pq.write_table(spark.range(3).toArrow(), path)
+    for _ in range(2):
+        layer = ParquetLayer(spark, str(path))
+        layer.replace(layer.read().selectExpr("id * 10 AS id"))
+    with pytest.raises(Exception, match="stopped midway"):
+        layer.replace(failing_midway(spark.range(100)))
+    expected = [(0,), (100,), (200,)]
+    assert_same_rows(spark.read.parquet(str(path), recursiveFileLookup=True), expected)
+    assert_same_rows(pq.read_table(path), expected)
+    assert len(layer.publication.replaced_folders()) == 2
+    assert not list(tmp_path.glob("_publishing/*/draft-*"))
+
+
+@pytest.mark.parametrize("renames_before_the_stop", [1, 2, 3])
+def test_a_swap_that_is_cut_off_loses_nothing(spark, tmp_path, monkeypatch, renames_before_the_stop):
+    layer, move = ParquetLayer(spark, str(tmp_path / "layer")), SharedPath.move_to
+    layer.replace(spark.range(1))
+    allowed = [move] * renames_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(SharedPath, "move_to", lambda *paths: allowed.pop()(*paths))
+        layer.replace(spark.range(5, 6))
+    layer.replace(layer.read().selectExpr("id + 1 AS id"))
+    assert tuples(pq.read_table(tmp_path / "layer")) == [(6,)]
+
+
+def test_storage_stays_bounded_and_only_own_writes_are_removed(spark, stored):
+    foreign = Path(stored.path, "data/write-of-an-earlier-run")
+    foreign.mkdir(parents=True)
+    stored.replace_parts(spark.range(2, numPartitions=1), F.expr(PARITY), [])
+    for batch in range(20):
+        stored.replace_parts(stored.read(["1"]).selectExpr("id + 2 AS id"), F.expr(PARITY), ["1"])
+        assert len(list(Path(stored.path).rglob("*.parquet"))) <= 4, batch
+    assert ids(stored) == [0, 41]
+    assert len(list(Path(stored.path).rglob("*.json"))) == 3
+    assert foreign.exists()
 
 
 def test_putting_a_load_again_adds_nothing_twice(spark, stored):
@@ -96,14 +139,14 @@ def test_csv_reads_back_exactly_except_that_empty_text_is_null(spark, tmp_path):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
-def test_a_half_published_export_is_not_offered(spark, tmp_path):
+def test_a_publish_that_fails_leaves_the_earlier_export(spark, tmp_path):
     export = CsvExport(spark, str(tmp_path))
     export.publish({"a": spark.range(1), "b": spark.range(2)})
     assert export.tables() == ["a", "b"]
     with pytest.raises(Exception, match="stopped midway"):
         export.publish({"a": spark.range(3), "b": failing_midway(spark.range(100))})
-    with pytest.raises(FileNotFoundError):
-        export.read("a")
+    assert tuples(export.read("a")) == [(0,)]
+    assert [spark.read.csv(str(tmp_path / name), header=True).count() for name in "ab"] == [1, 2]
 
 
 def test_working_tables_go_to_the_sessions_checkpoint_folder(spark):
