@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outturn.loads.upsert import already_applied
 from outturn.operators.joins import lookup, null_safe_join
 from outturn.operators.sizing import measured
 from outturn.plans.star import LABEL_DIMENSIONS, Dimension, labels, number_members
@@ -21,7 +22,7 @@ def extend_dimensions(
 
     Stored members are never rewritten. `first_load` records the load that added each one.
     """
-    if table.last_load() == str(load):
+    if already_applied(table, str(load)):
         return
     members = labels(rows, dimensions).distinct()
     if table.parts():

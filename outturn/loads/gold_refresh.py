@@ -1,43 +1,51 @@
-"""Keeping stored gold up to date without pairing all of history again.
+"""Keeping stored gold up to date without cleaning or pairing all of history again."""
 
-Stored gold is filed by quarter. Its column `computed_in` names the load that last computed a row.
-"""
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.functions.periods import quarter_name
-from outturn.loads.upsert import touched_parts
+from outturn.loads.upsert import already_applied
 from outturn.operators.joins import lookup
-from outturn.plans.gold import pair
+from outturn.plans.gold import pair, split_sides, stack_sides
 from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 
 _PROJECT_MONTH = ("project_id", "date")
 
 
-def store_gold(table: StoredTable, load: str, budget: DataFrame, expenses: DataFrame) -> None:
-    """Replace all of stored gold with the pairs of the two silver tables."""
-    gold = pair(budget, expenses).withColumn("computed_in", F.lit(load))
-    table.replace_parts(gold, quarter_name("date"), table.parts(), load)
+@dataclass(frozen=True)
+class GoldStore:
+    """Stored `gold`, and the `silver` rows of both sides that it was paired from.
 
-
-def refresh_gold(
-    table: StoredTable, load: str, budget: DataFrame, expenses: DataFrame, arrived: DataFrame
-) -> None:
-    """Pair again only the project-months in `arrived`, the new silver rows of either side.
-
-    `budget` and `expenses` are the whole silver tables, new rows included: a new expense also
-    pairs with old budget rows that had no partner before and so are not in gold. Quarters
-    without a touched month are not rewritten, and a refresh can be repeated safely.
+    Silver is kept because a new expense also pairs with old budget rows that had no partner and so
+    are not in gold. Both are filed by month and by one of `project_buckets`, a number that must
+    stay the same from load to load. Gold's `computed_in` names the load that last computed a row.
     """
-    if table.last_load() == load:
-        return
-    touched = materialize(arrived.select(*_PROJECT_MONTH).distinct(), "touched")
-    quarters = touched_parts(touched, quarter_name("date"))
-    recomputed = pair(
-        lookup(budget, touched, _PROJECT_MONTH, "left_semi"),
-        lookup(expenses, touched, _PROJECT_MONTH, "left_semi"),
-    ).withColumn("computed_in", F.lit(load))
-    kept = lookup(table.read(quarters), touched, _PROJECT_MONTH, "left_anti")
-    table.replace_parts(recomputed.unionByName(kept), quarter_name("date"), quarters, load)
+
+    gold: StoredTable
+    silver: StoredTable
+    project_buckets: int = 4
+
+    def add_load(self, load: str, budget: DataFrame, expenses: DataFrame) -> None:
+        """Store newly arrived silver rows, and pair again the project-months that they touch.
+
+        No other part of either table is read or written, and a load can be repeated safely.
+        """
+        if already_applied(self.gold, load):
+            return
+        bucket = f"pmod(xxhash64(project_id), {self.project_buckets})"
+        part_of = F.expr(f"coalesce(left(string(date), 7), 'undated') || '.' || {bucket}")
+        is_first = not self.silver.exists()
+        parts = self.silver.put_filed(stack_sides(budget, expenses), part_of, load, gather=True)
+        silver, kept = self.silver.read_filed(parts), None
+        if not is_first:
+            touched = self.silver.read_filed(parts, load).select(*_PROJECT_MONTH).distinct()
+            touched = materialize(touched, "touched")
+            silver = materialize(lookup(silver, touched, _PROJECT_MONTH, "left_semi"), "silver")
+            if self.gold.exists():
+                kept = lookup(self.gold.read(parts), touched, _PROJECT_MONTH, "left_anti")
+        sides = split_sides(silver, budget.columns, expenses.columns)
+        paired = pair(*sides).withColumn("computed_in", F.lit(load))
+        rows = paired if kept is None else paired.unionByName(kept)
+        self.gold.replace_parts(rows, part_of, parts, load, gather=True)

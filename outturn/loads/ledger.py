@@ -5,24 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.functions.periods import UTC_DATE, period_end, quarter_name
-from outturn.loads.upsert import touched_parts
-from outturn.operators.id_masks import id_masks, with_membership
-from outturn.operators.rows import greatest_per_key, stack
+from outturn.functions.periods import period_end, quarter_name
+from outturn.loads.upsert import upsert
+from outturn.operators.rows import greatest_per_key
 from outturn.plans.projects import Projects
 from outturn.session import run_together
-from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 
 ENTRY = ("project_id", "id")
 
 # The last delivery of an entry wins. Corrections may arrive in the same second as the original.
-_PRECEDENCE = ("received_at", "amount_local", "date", "department", "category")
+PRECEDENCE = ("received_at", "amount_local", "date", "department", "category")
 
 
 def latest_entries(expenses: DataFrame) -> DataFrame:
     """One row per entry among silver expenses with `id` and `received_at`: its latest state."""
-    return greatest_per_key(expenses.where("id IS NOT NULL"), ENTRY, _PRECEDENCE)
+    return greatest_per_key(expenses.where("id IS NOT NULL"), ENTRY, PRECEDENCE)
 
 
 def corrected_entries(expenses: DataFrame) -> DataFrame:
@@ -31,13 +29,13 @@ def corrected_entries(expenses: DataFrame) -> DataFrame:
     `was_moved` marks those put on another month, department or category. A blank amount counts
     as 0 in `change_eur`, which is null only if neither state has a EUR amount.
     """
-    state = f"struct({', '.join(_PRECEDENCE)}, amount_eur)"
+    state = f"struct({', '.join(PRECEDENCE)}, amount_eur)"
     entries = (
         expenses.where("id IS NOT NULL")
         .groupBy(*ENTRY)
         .agg(F.expr(f"min({state}) AS old"), F.expr(f"max({state}) AS new"))
     )
-    same_line = " AND ".join(f"old.{name} <=> new.{name}" for name in _PRECEDENCE[2:])
+    same_line = " AND ".join(f"old.{name} <=> new.{name}" for name in PRECEDENCE[2:])
     return entries.selectExpr(
         *ENTRY,
         "old.received_at AS first_received_at",
@@ -50,17 +48,20 @@ def corrected_entries(expenses: DataFrame) -> DataFrame:
 
 
 def merge_ledger_load(
-    ledger: StoredTable, unnumbered: StoredTable, load: str, expenses: DataFrame
+    ledger: StoredTable, unnumbered: StoredTable, load: str, expenses: DataFrame, buckets: int = 16
 ) -> None:
     """Merge one load of silver expenses, with `id` and `received_at`, into `ledger`.
 
-    Entries are filed by the quarter in which their latest state arrived. Corrections mostly follow
-    within months, so old quarters are seldom rewritten. Rows without an id cannot be matched with
-    a correction; they are kept in `unnumbered` under the name of their `load`.
+    Runs of a project's ids are filed by hash in `buckets`, a number that must stay the same from
+    load to load. An entry never changes its bucket, so only those that the load names are read and
+    rewritten, once. Rows without an id cannot be matched with a correction; they are kept in
+    `unnumbered` under the name of their `load`.
     """
     columns = ("received_at", "date", "department", "category", "amount_local", "amount_eur")
     rows = expenses.select(*ENTRY, *columns)
-    writes = [partial(_merge_entries, ledger, load, rows)]
+    bucket = F.expr(f"pmod(xxhash64(project_id, shiftright(id, 16)), {buckets})")
+    numbered = rows.where("id IS NOT NULL")
+    writes = [partial(upsert, ledger, load, numbered, ENTRY, PRECEDENCE, bucket)]
     if unnumbered.last_load() != load:
         writes.append(partial(unnumbered.put, rows.where("id IS NULL"), load))
     run_together(rows.sparkSession, writes)
@@ -77,20 +78,3 @@ def delivered_in_period(bronze: StoredTable, year: int, month: int) -> DataFrame
     """The stored raw rows whose period is spelled as `YYYY` and `MM`. Reads one quarter only."""
     quarter = bronze.read([f"{year}-Q{(month + 2) // 3}"])
     return quarter.where(f"year = '{year}' AND month = '{month:02d}'").drop("date")
-
-
-def _merge_entries(ledger: StoredTable, load: str, rows: DataFrame) -> None:
-    """Only the stored entries that `rows` name again compete with them; the rest are kept as is."""
-    if ledger.last_load() == load:
-        return
-    quarter = quarter_name(UTC_DATE.format("received_at"))
-    if not ledger.parts():
-        ledger.replace_parts(latest_entries(rows), quarter, [], load)
-        return
-    arrived = materialize(id_masks(rows), "arrived")
-    resent = with_membership(ledger.read(), arrived, "is_resent").where("is_resent")
-    quarters = touched_parts(stack([rows, resent]), quarter)
-    stored = with_membership(ledger.read(quarters), arrived, "is_resent")
-    merged = latest_entries(rows.unionByName(stored.where("is_resent").drop("is_resent")))
-    kept = stored.where("NOT is_resent").drop("is_resent")
-    ledger.replace_parts(merged.unionByName(kept), quarter, quarters, load)

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from outturn.loads.budgets import budget_history, merge_budget_load, revisions_after_month_end
 from outturn.loads.dimensions import extend_dimensions
-from outturn.loads.gold_refresh import refresh_gold, store_gold
+from outturn.loads.gold_refresh import GoldStore
 from outturn.loads.ledger import (
     corrected_entries,
     delivered_in_period,
     merge_ledger_load,
     store_delivered_rows,
 )
-from outturn.operators.rows import stack
 from outturn.plans.books import Books
 
 # UTC days on which a new load begins.
@@ -64,12 +63,11 @@ def incremental_gold_refresh(
     """Store gold, then bring it up to date with the latest delivery; `refreshed` marks its work."""
     books = Books(spark, data_dir, out_dir, reused=True)
     gold = books.stored("gold")
-    old_budget, new_budget = _by_arrival(books.budget("received_at"), LATEST_DELIVERY)
-    old_expenses, new_expenses = _by_arrival(books.expenses("received_at"), LATEST_DELIVERY)
-    store_gold(gold, "earlier", old_budget.drop("received_at"), old_expenses.drop("received_at"))
-    silver = books.silver()
-    for _, arrived in _with_replay([stack([new_budget, new_expenses])]):
-        refresh_gold(gold, "latest", *silver, arrived)
+    store = GoldStore(gold, books.stored("gold_sources"))
+    sides = (books.budget("received_at"), books.expenses("received_at"))
+    earlier, latest = zip(*(_by_arrival(side, LATEST_DELIVERY) for side in sides))
+    for load, arrived in (("earlier", earlier), ("latest", latest), ("latest", latest)):
+        store.add_load(load, *(side.drop("received_at") for side in arrived))
     return gold.read().selectExpr("* EXCEPT (computed_in)", "computed_in = 'latest' AS refreshed")
 
 
@@ -78,7 +76,7 @@ def budget_version_history(
 ) -> DataFrame:
     """Store each budget line's history, so that reports can use the budget as it once stood."""
     books = Books(spark, data_dir, out_dir)
-    table = books.stored("budget_history")
+    table = books.layer("budget_history")
     table.replace(budget_history(books.budget("version", "received_at")))
     return table.read()
 

@@ -1,5 +1,6 @@
 """Merging a load into a stored table that holds one row per key."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -8,6 +9,16 @@ from pyspark.sql import Column, DataFrame
 from outturn.operators.rows import greatest_per_key, stack
 from outturn.storage.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
+
+def already_applied(table: StoredTable, load: str) -> bool:
+    """Whether the table's latest write was this load, which is then reported as skipped."""
+    applied = table.last_load() == load
+    if applied:
+        log.warning("%s already has %s; skipped. Corrected rows need a new name", table.path, load)
+    return applied
+
 
 def merge_load(
     table: StoredTable,
@@ -21,7 +32,7 @@ def merge_load(
     The table stays as it was until the merge is complete. If it is filed by `part_of`, which
     must follow from the keys, only the parts that `rows` fall in are read and rewritten.
     """
-    if table.last_load() == load:
+    if already_applied(table, load):
         return
     touched = table.parts()
     if touched and part_of is not None:
@@ -51,5 +62,5 @@ def upsert(
 
 
 def touched_parts(rows: DataFrame, part_of: Column) -> list[str]:
-    """The distinct part names of `rows`: years or quarters, so the calendar bounds them."""
+    """The distinct part names of `rows`: periods or hash buckets, and so few."""
     return [name for (name,) in rows.select(part_of.cast("string")).distinct().collect()]

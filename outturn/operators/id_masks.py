@@ -8,8 +8,6 @@ leaves little to shuffle, sort or broadcast.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.joins import lookup
-
 _BASE = "id & ~63L AS base"
 _BIT = "int(id & 63)"
 
@@ -21,9 +19,3 @@ def id_masks(entries: DataFrame) -> DataFrame:
         .groupBy("project_id", F.expr(_BASE))
         .agg(F.expr(f"bit_or(shiftleft(1L, {_BIT})) AS seen"))
     )
-
-
-def with_membership(entries: DataFrame, masks: DataFrame, name: str) -> DataFrame:
-    """Add `name`: whether the row's `project_id` and `id` are in `masks`."""
-    masked = lookup(entries.selectExpr("*", _BASE), masks, ["project_id", "base"])
-    return masked.selectExpr(*entries.columns, f"bit_get(seen, {_BIT}) <=> 1 AS {name}")

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from outturn import schemas
 from outturn.catalog import statement
+from outturn.storage.stored_table import StoredTable
 
 INPUT_TABLES = {
     "budget_rows": schemas.BUDGET_ROWS,
@@ -123,6 +124,23 @@ def running_ahead(
         streams.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def parts_used(stored: StoredTable) -> Iterator[tuple[set[str], set[str]]]:
+    """The parts of a table that the block reads and, once it has ended, those that it wrote."""
+    read, written = set(), set()
+    before, plain_read = stored._latest().parts, StoredTable.read
+
+    def noting_read(each: StoredTable, parts: Iterable[str] | None = None) -> DataFrame:
+        parts = set(each.parts()).intersection(each.parts() if parts is None else parts)
+        read.update(parts if each.path == stored.path else ())
+        return plain_read(each, parts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "read", noting_read)
+        yield read, written
+    written.update(part for part, _ in stored._latest().parts.items() - before.items())
+
+
 def within_one_edit(a: str, b: str) -> bool:
     """Whether two texts are equal but for at most one inserted, deleted or replaced character."""
     shared = next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), None)

@@ -5,14 +5,13 @@ import pytest
 from outturn import schemas
 from outturn.loads.budgets import merge_budget_load
 from outturn.loads.dimensions import extend_dimensions
-from outturn.loads.gold_refresh import refresh_gold, store_gold
+from outturn.loads.gold_refresh import GoldStore
 from outturn.loads.ledger import merge_ledger_load
 from outturn.plans.books import Books
 from outturn.plans.silver import clean_budget, clean_expenses
 from outturn.plans.star import CATEGORY
-from outturn.storage.stored_table import StoredTable
 from tests.odd_rows import at, budget_row, expense_row
-from tests.support import assert_same_rows, failing_midway, stated, table, tuples
+from tests.support import assert_same_rows, failing_midway, parts_used, stated, table, tuples
 
 # Two loads that cut across time, and the first of them once more after the second.
 SCRAMBLED = [(f"load-{n}", f"pmod(hash(received_at, category), 2) = {n}") for n in (0, 1, 0)]
@@ -31,10 +30,6 @@ def expenses_of(spark, projects, rates):
     return clean
 
 
-def files_by_part(stored: StoredTable) -> dict[str, list[str]]:
-    return {part: sorted(stored.read([part]).inputFiles()) for part in stored.parts()}
-
-
 def test_ledger_loads_commute_and_repeat(books, odd_tables):
     ledger, unnumbered = books.stored("ledger"), books.stored("unnumbered")
     expenses = books.expenses("id", "received_at")
@@ -53,32 +48,34 @@ def test_budget_loads_commute_repeat_and_survive_a_stop(books, odd_tables):
     assert_same_rows(lines.read(), stated(odd_tables, "budget_upsert"))
 
 
-def test_a_correction_rewrites_only_the_quarter_of_its_entry(books, expenses_of):
+def test_a_correction_reads_and_rewrites_only_the_bucket_of_its_entry(books, expenses_of, caplog):
     ledger, unnumbered = books.stored("ledger"), books.stored("unnumbered")
-    days = ("2024-03-31 23:59", "2024-04-01", "2024-05-01")
-    first = [expense_row(row_id=n, received=at(day)) for n, day in enumerate(days)]
-    merge_ledger_load(ledger, unnumbered, "first", expenses_of(*first))
-    before = files_by_part(ledger)
-    correction = expense_row(row_id=1, amount=None, received=at("2024-11-01"))
-    merge_ledger_load(ledger, unnumbered, "second", expenses_of(correction))
-    after = files_by_part(ledger)
-    assert {part for part in after if after[part] != before.get(part)} == {"2024-Q2", "2024-Q4"}
-    assert dict(tuples(ledger.read().select("id", "amount_eur"))) == {0: 10, 1: None, 2: 10}
+    amounts = {n << 20: 10 for n in range(40)}
+    merge_ledger_load(ledger, unnumbered, "a", expenses_of(*[expense_row(row_id=n) for n in amounts]))
+    correction = expenses_of(expense_row(row_id=0, amount=None, received=at("2024-11-01")))
+    with parts_used(ledger) as (read, written):
+        for _ in range(2):
+            merge_ledger_load(ledger, unnumbered, "b", correction)
+    assert len(read) == 1 and written == read and len(ledger.parts()) > 10
+    assert dict(tuples(ledger.read().select("id", "amount_eur"))) == amounts | {0: None}
+    assert "already has b; skipped" in caplog.text
 
 
 def test_a_refresh_pairs_new_rows_with_old_ones_and_keeps_the_rest(books, projects, expenses_of):
-    months = [("2024", "01"), ("2024", "04"), ("2024", "05")]
-    budget_rows = table(books.spark, schemas.BUDGET_ROWS, [budget_row(period=m) for m in months])
-    budget = clean_budget(budget_rows, projects)
-    *old, new = [expense_row(period=month) for month in months]
-    gold = books.stored("gold")
-    store_gold(gold, "old", budget, expenses_of(*old, keep=()))
-    before = files_by_part(gold)
-    for load in ("new", "new again"):
-        refresh_gold(gold, load, budget, expenses_of(*old, new, keep=()), expenses_of(new))
-        computed = gold.read().selectExpr("month(date)", "computed_in")
-        assert_same_rows(computed, [(1, "old"), (4, "old"), (5, load)])
-    assert files_by_part(gold)["2024-Q1"] == before["2024-Q1"]
+    lines = [(f"T{n}", ("2024", month)) for n in range(1, 7) for month in ("04", "05")]
+    planned = [budget_row(project, period=month) for project, month in lines]
+    budget = clean_budget(table(books.spark, schemas.BUDGET_ROWS, planned), projects)
+    new, *old = [expense_row(project, period=month) for project, month in lines]
+    store = GoldStore(books.stored("gold"), books.stored("silver"))
+    store.add_load("old", budget, expenses_of(*old, keep=()))
+    with parts_used(store.gold) as in_gold, parts_used(store.silver) as in_silver:
+        for _ in range(2):
+            store.add_load("new", budget.limit(0), expenses_of(new, keep=()))
+    (touched,) = {part.partition("@")[0] for part in set().union(*in_gold, *in_silver)}
+    assert {part for part in store.gold.parts() if part.startswith("2024-04")} > {touched}
+    computed = store.gold.read().selectExpr("project_id", "month(date)", "computed_in")
+    expected = [(project, int(month), "old") for project, (_, month) in lines[1:]]
+    assert_same_rows(computed, [("T1", 4, "new"), *expected])
 
 
 def test_a_member_keeps_its_key_whatever_is_loaded_later(books):
