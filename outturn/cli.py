@@ -15,14 +15,14 @@ from outturn.plans.publish import publish_folder, published_row_counts, remodel_
 from outturn.plans.silver import revalue_layer
 from outturn.rates.responses import newest_rates
 from outturn.schemas import EXPENSE_ROWS, SchemaError, require_unique
-from outturn.session import build_session, scoped_settings
+from outturn.session import build_session
 from outturn.sources.rate_service import fetch_responses
 from outturn.storage.csv_export import write_csv
+from outturn.storage.publishing import ParquetLayer
 from outturn.storage.scratch import materialize
-from outturn.storage.stored_table import StoredTable
 from outturn.streaming import landing, ledger, monitors
 from outturn.streaming.alerts import alert_on_overspending
-from outturn.streaming.runtime import StreamJob, read_inbox
+from outturn.streaming.runtime import BATCH_BYTES, StreamJob, read_inbox
 
 log = logging.getLogger("outturn")
 
@@ -77,7 +77,7 @@ def _remodel(args: argparse.Namespace) -> None:
 def _revalue(args: argparse.Namespace) -> None:
     """Convert a stored silver expense layer again, at other rates."""
     books = Books(_session(), args.tables)
-    revalue_layer(StoredTable(books.spark, args.layer), _rates(books, args))
+    revalue_layer(ParquetLayer(books.spark, args.layer), _rates(books, args))
 
 
 def _fetch(args: argparse.Namespace) -> None:
@@ -91,14 +91,15 @@ def _fetch(args: argparse.Namespace) -> None:
 def _watch(args: argparse.Namespace) -> None:
     """Ingest the files that have landed since the last time into bronze."""
     books = _books(args)
-    with scoped_settings(books.spark, landing.many_small_files(books.spark)):
-        landing.ingest_as_files_land(_job(args), args.landing, books.projects).awaitTermination()
+    landing.ingest_as_files_land(_job(args), args.landing, books.projects).awaitTermination()
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Run a streaming job on the ledger rows that have reached an inbox since the last time."""
     books, job = _books(args), _job(args)
-    rows, projects = read_inbox(books.spark, args.inbox, EXPENSE_ROWS), books.projects
+    # Alerts need rows in order of time, and a backlog that is cut by file would not have them so.
+    batch_bytes = None if args.name == "alerts" else BATCH_BYTES
+    rows, projects = read_inbox(books.spark, args.inbox, EXPENSE_ROWS, batch_bytes), books.projects
     match args.name:
         case "silver":
             query = ledger.append_silver_expenses(job, rows, projects, _rates(books, args))
@@ -124,7 +125,7 @@ def _query(args: argparse.Namespace) -> None:
     if args.format == "csv":
         write_csv(result, path)
     else:
-        result.write.mode("overwrite").parquet(path)
+        ParquetLayer(spark, path).replace(result)
     log.info("wrote %s", path)
 
 
@@ -179,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     remodel.add_argument("--gold", required=True, help="the exported gold CSV file or folder")
 
     revalue = add(_revalue, "--tables", "--rates")
-    revalue.add_argument("--layer", required=True, help="the stored silver_expenses table")
+    revalue.add_argument("--layer", required=True, help="silver expenses: a Parquet file or folder")
 
     fetch = add(_fetch, "--tables")
     fetch.add_argument(

@@ -4,9 +4,11 @@ The job keeps a table of balances, one row per project, department and year. A b
 totalled per instant and appended to their balance, which gives running totals; the ordering
 operator spreads a hot department over many tasks, where per-key state would leave it to one.
 
-Rows must arrive in `received_at` order. Rows of one instant count together, and a batch may end
-in the middle of an instant, so a crossing at a batch's last instant waits for the next batch or
-for `close_alerts`: a reversal in that same instant could still undo it.
+Balances are filed by year, and a batch reads and rewrites only the years that it posts to.
+
+Batches must follow `received_at`; one that goes back in time stops the job. Rows of one instant
+count together, and a batch may end in the middle of an instant, so a crossing at a batch's last
+instant waits for the next batch or for `close_alerts`: a reversal could still undo it.
 """
 
 from functools import partial
@@ -16,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.fiscal import HALF_CENT
+from outturn.functions.periods import period_end
 from outturn.operators.ordering import Groups, in_groups
 from outturn.operators.rows import stack
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses
+from outturn.storage.files import SharedPath
 from outturn.streaming.runtime import StreamJob
 
 _GROUP = ("project_id", "department", "year")
@@ -28,6 +32,14 @@ _IS_OVER = f"spent_eur - annual_budget_eur > {HALF_CENT}"
 # What `alerted_in` holds for the alerts that `close_alerts` raises; otherwise a batch's name.
 _AT_CLOSE = "close"
 
+# Balances over their budget are filed apart, because every batch has to look at them.
+_CROSSED = "crossed"
+_PART = f"if({_IS_OVER}, '{_CROSSED}', string(year))"
+
+
+class RowsOutOfOrder(RuntimeError):
+    """A batch holds a row from before the end of an earlier batch."""
+
 
 def alert_on_overspending(
     job: StreamJob, expense_rows: DataFrame, budget: DataFrame, projects: Projects, rates: DataFrame
@@ -35,16 +47,24 @@ def alert_on_overspending(
     """Append alerts to the table `alerts`. The silver `budget` is read at the first start only."""
     balances = job.table("balances")
     if not balances.exists():
-        balances.replace(_opening_balances(budget))
+        balances.replace_parts(_opening_balances(budget), F.expr(_PART), [])
     job.table("alerts").create_if_missing(_as_alerts(balances.read([])).schema)
+    clock = SharedPath(job.spark, f"{job.folder}/settled_until")
 
     def post(batch: DataFrame, load: str) -> None:
+        instant = F.unix_micros("received_at")
+        years = F.collect_set(F.year(period_end()).cast("string"))
+        first, last, touched = batch.select(F.min(instant), F.max(instant), years).first()
         if balances.last_load() != load:
-            (last_instant,) = batch.selectExpr("unix_micros(max(received_at))").first()
+            if first is not None and clock.exists() and first < int(clock.read_text()):
+                raise RowsOutOfOrder(f"{load} has rows received before those of an earlier batch")
+            touched.append(_CROSSED)
             postings = _postings(clean_expenses(batch, projects, rates, ["received_at"]))
-            rows = stack([balances.read().where("alerted_in IS NULL"), postings])
-            settle = partial(_new_balances, last_instant=last_instant or 0, load=load)
-            balances.replace(in_groups(rows, _GROUP, settle), load)
+            rows = stack([balances.read(touched).where("alerted_in IS NULL"), postings])
+            settle = partial(_new_balances, last_instant=last or 0, load=load)
+            balances.replace_parts(in_groups(rows, _GROUP, settle), F.expr(_PART), touched, load)
+        if last is not None:
+            clock.write_text(str(last))
         _publish(job, load)
 
     return job.for_each_batch(expense_rows, post)
@@ -53,9 +73,8 @@ def alert_on_overspending(
 def close_alerts(job: StreamJob) -> None:
     """Raise the alerts that wait on the last instant. Call it once no more rows will come."""
     balances = job.table("balances")
-    waiting = f"alerted_in IS NULL AND {_IS_OVER}"
-    raised = F.expr(f"if({waiting}, '{_AT_CLOSE}', alerted_in)")
-    balances.replace(balances.read().withColumn("alerted_in", raised), balances.last_load())
+    raised = balances.read([_CROSSED]).fillna(_AT_CLOSE, subset="alerted_in")
+    balances.replace_parts(raised, F.expr(_PART), [_CROSSED], balances.last_load())
     _publish(job, _AT_CLOSE)
 
 
@@ -108,7 +127,7 @@ def _new_balances(rows: DataFrame, groups: Groups, last_instant: int, load: str)
 
 
 def _publish(job: StreamJob, load: str) -> None:
-    raised = job.table("balances").read().where(f"alerted_in = '{load}'")
+    raised = job.table("balances").read([_CROSSED]).where(f"alerted_in = '{load}'")
     job.table("alerts").put(_as_alerts(raised), load)
 
 

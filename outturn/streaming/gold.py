@@ -2,17 +2,19 @@
 
 A pair's rows may arrive years apart, so nothing can ever be forgotten. Spark's stream-to-stream
 join would hold both tables in executor state, with all of a hot line in one partition. The
-history is kept as Parquet instead, and each batch is joined to it by the skew-aware batch join.
+history is kept as Parquet instead, filed by quarter, and each batch is joined to its own quarters by
+the skew-aware batch join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from outturn.functions.periods import quarter_name
 from outturn.operators.joins import lookup
 from outturn.operators.rows import stack
 from outturn.operators.sizing import fits_a_task, measured
-from outturn.plans.gold import pair
+from outturn.plans.gold import pair, stack_sides
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses
 from outturn.streaming.runtime import StreamJob
@@ -26,7 +28,7 @@ def pair_as_rows_arrive(
     rates: DataFrame,
 ) -> StreamingQuery:
     """Append each pair to the table `gold` once, with `paired_at`, when its later row arrived."""
-    arriving = stack([_on_side(budget_rows, True), _on_side(expense_rows, False)])
+    arriving = stack_sides(budget_rows, expense_rows)
 
     def clean(rows: DataFrame) -> DataFrame:
         keep = ["received_at", "is_budget"]
@@ -37,11 +39,11 @@ def pair_as_rows_arrive(
     gold = job.output("gold", history.read([]), lambda rows: _pairs(rows, rows))
 
     def add_pairs(batch: DataFrame, load: str) -> None:
-        earlier = set(history.parts()) - {load}
-        history.put(clean(batch), load)
-        new = history.read([load])
+        quarters = history.put_filed(clean(batch), quarter_name("date"), load)
+        new = history.read_filed(quarters, load)
+        earlier = set(gold.parts()) - {load}
         if earlier:
-            old = _possible_partners(history.read(earlier), new)
+            old = _possible_partners(history.read_filed(quarters, *earlier), new)
             gold.put(_pairs(new.unionByName(old), new).unionByName(_pairs(new, old)), load)
         else:
             gold.put(_pairs(new, new), load)
@@ -49,10 +51,6 @@ def pair_as_rows_arrive(
     return job.for_each_batch(arriving, add_pairs)
 
 
-def _on_side(rows: DataFrame, is_budget: bool) -> DataFrame:
-    return rows.withColumn("is_budget", F.lit(is_budget))
-
-
 def _pairs(budget_from: DataFrame, expenses_from: DataFrame) -> DataFrame:
     budget = budget_from.where("is_budget").select(
         "department", "category", "budget_eur", "project_id", "country", "date", "received_at"

@@ -2,56 +2,44 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from outturn.operators.joins import lookup
 from outturn.plans.bronze import KINDS, Delivery, ingest_files
 from outturn.plans.projects import Projects
 from outturn.session import run_together
-from outturn.storage.files import SharedPath
-from outturn.streaming.runtime import FILE_SOURCE_OPTIONS, StreamJob
-
-_FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def many_small_files(spark: SparkSession) -> dict[str, str]:
-    """Session settings to hold while the job runs. Without them Spark starts a task per file."""
-    tasks = str(spark.sparkContext.defaultParallelism)
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-        "spark.sql.files.openCostInBytes": "256k",
-    }
+from outturn.sources.folder import deliveries_among, list_files, require_folder
+from outturn.storage.scratch import materialize
+from outturn.streaming.runtime import StreamJob
 
 
 def ingest_as_files_land(job: StreamJob, landing_dir: str, projects: Projects) -> StreamingQuery:
     """Append each new file's rows to `bronze_budget` or `bronze_expenses`, and to `ingest_audit`.
 
-    The stream carries only names and sizes. The files are read as in a batch run, so a large one
-    is split over tasks and a bad one is skipped. A file must be complete when it appears, and is
-    never read again. Spark does not report zero-byte files or names that begin with '_' or '.'.
+    Spark's file source hides zero-byte files and names that begin with '_' or '.'. So the stream
+    only numbers and times the batches, and each takes those files of the batch job's own listing
+    that the audit lacks. A file must be complete when it appears, and is never read again.
     """
-    folder = SharedPath(job.spark, landing_dir).uri
-    files = (
-        job.spark.readStream.format("binaryFile")
-        .schema(_FILE_LAYOUT)
-        .options(**FILE_SOURCE_OPTIONS, pathGlobFilter="*.{csv,db}")
-        .load(folder)
-        .where(f"NOT contains(substr(path, {len(folder) + 2}), '/')")
-        .selectExpr("path", "length AS size")
-    )
-    if not job.table("ingest_audit").exists():
-        for name, rows in _tables(Delivery.empty(job.spark)).items():
-            job.table(name).create_if_missing(rows.schema)
-
-    def ingest(batch: DataFrame, load: str) -> None:
-        tables = _tables(ingest_files(batch, projects))
-        run_together(
-            job.spark, [partial(job.table(name).put, rows, load) for name, rows in tables.items()]
-        )
-
-    return job.for_each_batch(files, ingest)
-
-
-def _tables(delivery: Delivery) -> dict[str, DataFrame]:
-    bronze = {f"bronze_{kind}": delivery.rows(kind) for kind in KINDS}
-    return {**bronze, "ingest_audit": delivery.audit()}
+    require_folder(job.spark, landing_dir)
+    audit = job.table("ingest_audit")
+    bronze = {kind: job.table(f"bronze_{kind}") for kind in KINDS}
+    if not audit.exists():
+        nothing = Delivery.empty(job.spark)
+        for kind, table in bronze.items():
+            table.create_if_missing(nothing.rows(kind).schema)
+        audit.create_if_missing(nothing.audit().schema)
+
+    def ingest(_: DataFrame, load: str) -> None:
+        # A batch that is run again takes its own files again, and replaces what it stored.
+        seen = audit.read(set(audit.parts()) - {load}).select("file_name")
+        listed = deliveries_among(list_files(job.spark, landing_dir))
+        new = lookup(listed, seen, ["file_name"], "left_anti").select("path", "size")
+        new = materialize(new, "landed")
+        if load in audit.parts() or not new.isEmpty():
+            delivery = ingest_files(new, projects)
+            writes = [partial(bronze[kind].put, delivery.rows(kind), load) for kind in KINDS]
+            run_together(job.spark, [*writes, partial(audit.put, delivery.audit(), load)])
+
+    ticks = job.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return job.for_each_batch(ticks.load(), ingest)

@@ -4,13 +4,15 @@ Late rows count for ever, so the totals live in the stored table and not in exec
 A batch's totals are added to the table together with the batch's name, and so are added once.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.fiscal import LATE_AFTER_DAYS
-from outturn.functions.periods import utc_date
-from outturn.loads.upsert import merge_load
+from outturn.functions.periods import quarter_name, utc_date
+from outturn.loads.upsert import merge_load, touched_parts
 from outturn.operators.rows import stack
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses, clean_local_expenses
@@ -27,9 +29,10 @@ _DAILY_COUNTS = {
 
 
 def monthly_budgets(budget: DataFrame) -> DataFrame:
-    """`budget_eur` per project and month, written down so that no batch computes it again."""
+    """`budget_eur` per project and month, written down by `quarter` for batches to pick from."""
     totals = budget.groupBy("project_id", "date").agg(F.expr("sum(budget_eur) AS budget_eur"))
-    return materialize(totals, "budgets")
+    filed = totals.withColumn("quarter", quarter_name("date"))
+    return materialize(filed, "budgets", partition_by=["quarter"])
 
 
 def monitor_spending(
@@ -49,9 +52,9 @@ def monitor_spending(
             F.expr("max(received_at) AS last_received_at"),
         )
 
-    def against_budget(months: DataFrame) -> DataFrame:
+    def against_budget(quarters: list[str], months: DataFrame) -> DataFrame:
         return (
-            stack([months.drop("budget_eur"), budgets])
+            stack([months.drop("budget_eur"), budgets.where(F.col("quarter").isin(quarters))])
             .groupBy("project_id", "date")
             .agg(
                 F.expr("sum(row_count) AS row_count"),
@@ -63,11 +66,12 @@ def monitor_spending(
             .where("row_count > 0")
         )
 
-    table = job.output("spending", expense_rows, lambda rows: against_budget(totals(rows)))
+    table = job.output("spending", expense_rows, lambda rows: against_budget([], totals(rows)))
 
     def add(batch: DataFrame, load: str) -> None:
-        changes = materialize(totals(batch), "changes")
-        merge_load(table, load, changes, against_budget, part_of=F.year("date"))
+        changes, quarter = materialize(totals(batch), "changes"), quarter_name("date")
+        combine = partial(against_budget, touched_parts(changes, quarter))
+        merge_load(table, load, changes, combine, part_of=quarter)
 
     return job.for_each_batch(expense_rows, add)
 

@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from outturn.operators.rows import stack_tagged
 from outturn.operators.sizing import fits_a_task
 from outturn.plans.books import Books
-from outturn.session import run_together, scoped_settings
+from outturn.session import run_together
 from outturn.streaming import alerts, gold, landing, ledger, monitors, rates
-from outturn.streaming.replay import replay_files, replay_rows
+from outturn.streaming.replay import deliveries_for, replay_files, replay_rows
 from outturn.streaming.runtime import StreamJob
 
 
 def stream_landing_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest each delivered file once, as it lands; return the stored rows totalled per file."""
     books, job = _open(spark, data_dir)
-    with scoped_settings(spark, landing.many_small_files(spark)):
-        for folder in replay_files(books.landing_files):
-            landing.ingest_as_files_land(job, folder, books.projects).awaitTermination()
+    for folder in replay_files(books.landing_files, deliveries_for(books.landing_files)):
+        landing.ingest_as_files_land(job, folder, books.projects).awaitTermination()
     amounts = {"budget": "budget_eur", "expenses": "amount_local"}
     stored = {
         kind: job.table(f"bronze_{kind}").read().withColumnRenamed(amount, "amount")
@@ -62,7 +61,11 @@ def stream_ledger_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair budget and expense rows while both arrive as streams, whichever side comes first."""
     books, job = _open(spark, data_dir)
-    replays = [lambda: replay_rows(books.budget_rows, "received_at"), lambda: _replay_ledger(books)]
+    deliveries = deliveries_for(books.expense_rows)
+    replays = [
+        lambda: replay_rows(books.budget_rows, "received_at", deliveries),
+        lambda: _replay_ledger(books),
+    ]
     for sides in zip(*run_together(spark, replays), strict=True):
         gold.pair_as_rows_arrive(job, *sides, books.projects, books.pinned_rates).awaitTermination()
     return job.table("gold").read()
@@ -90,7 +93,8 @@ def stream_overspend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the last good EUR rate per currency, and count the failures since."""
     books, job = _open(spark, data_dir)
-    for responses in replay_rows(books.rate_responses, "fetched_at"):
+    history = books.rate_responses
+    for responses in replay_rows(history, "fetched_at", deliveries_for(history)):
         rates.track_latest_rates(job, responses).awaitTermination()
     return job.table("latest_rates").read()
 
@@ -110,4 +114,5 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Books, StreamJob]:
 
 def _replay_ledger(books: Books) -> Iterator[DataFrame]:
     """No job reads the sender's own currency and conversion, so they are not copied."""
-    return replay_rows(books.expense_rows.drop("currency", "amount_eur"), "received_at")
+    rows = books.expense_rows.drop("currency", "amount_eur")
+    return replay_rows(rows, "received_at", deliveries_for(rows))

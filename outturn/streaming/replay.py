@@ -1,24 +1,31 @@
 """Feeding a stream from history, for a backfill or to try a job out before it goes live."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outturn.operators.sizing import source_bytes
 from outturn.sources.archive import restore_folder
 from outturn.storage.files import SharedPath
 from outturn.storage.scratch import scratch_path
-from outturn.streaming.runtime import read_inbox
+from outturn.streaming.runtime import BATCH_BYTES, read_inbox
 
 DELIVERIES = 3
 
 _MIN_FILE_ROWS = 50_000
 
 
+def deliveries_for(table: DataFrame) -> int:
+    """Into how many deliveries to cut a stored table, so that none is much above a batch's size."""
+    return max(DELIVERIES, source_bytes(table) // BATCH_BYTES + 1)
+
+
 def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
     """Put `rows` into a new inbox, one delivery per step, and give its stream after each.
 
-    Deliveries are of about equal size and follow the timestamp column `arrival`.
+    Deliveries are of about equal size and follow the timestamp column `arrival`. Each is read as
+    one batch, so batches never overlap in time.
     """
     spark = rows.sparkSession
     waiting = SharedPath(spark, scratch_path(spark, "waiting"))
@@ -28,7 +35,7 @@ def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) ->
     writer = _with_delivery(rows, arrival, deliveries).write.partitionBy("delivery")
     writer.option("maxRecordsPerFile", max(rows_per_file, _MIN_FILE_ROWS)).parquet(waiting.uri)
     inbox.make_folder()
-    stream = read_inbox(spark, inbox.uri, rows.schema)
+    stream = read_inbox(spark, inbox.uri, rows.schema, batch_bytes=None)
 
     def deliver(number: int) -> DataFrame:
         delivery = waiting / f"delivery={number}"
@@ -51,6 +58,16 @@ def replay_files(archive: DataFrame, deliveries: int = DELIVERIES) -> Iterator[s
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     instant = f"unix_seconds({arrival})"
     fractions = [number / deliveries for number in range(1, deliveries)]
-    cuts = rows.selectExpr(f"{instant} AS instant").approxQuantile("instant", fractions, 0.01)
-    passed = [f"int({instant} > {int(cut)})" for cut in cuts]
-    return rows.withColumn("delivery", F.expr(" + ".join(["0", *passed])))
+    error = min(0.01, 0.1 / deliveries)
+    cuts = rows.selectExpr(f"{instant} AS instant").approxQuantile("instant", fractions, error)
+    return rows.withColumn("delivery", F.expr(_cuts_passed(instant, cuts)))
+
+
+def _cuts_passed(value: str, cuts: Sequence[float], before: int = 0) -> str:
+    """SQL for the number of ascending `cuts` below `value`, by halving."""
+    if not cuts:
+        return str(before)
+    middle = len(cuts) // 2
+    above = _cuts_passed(value, cuts[middle + 1 :], before + middle + 1)
+    below = _cuts_passed(value, cuts[:middle], before)
+    return f"if({value} > {int(cuts[middle])}, {above}, {below})"

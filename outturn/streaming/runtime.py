@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 from outturn.storage.scratch import no_rows, short_lived
 from outturn.storage.stored_table import StoredTable
 
-FILE_SOURCE_OPTIONS = {
+# A backlog is worked off in batches of about this size, which bounds their shuffles.
+BATCH_BYTES = 64 * 1024**3
+
+_FILE_SOURCE_OPTIONS = {
     "recursiveFileLookup": "true",
-    # A backlog is worked off in batches of at most this size, which bounds their shuffles.
-    "maxBytesPerTrigger": str(64 * 1024**3),
     # Spark would ignore a file dated a week before the newest, yet a copied file keeps its date.
     "maxFileAge": "36500d",
 }
@@ -28,9 +29,18 @@ STATE_ON_DISK = {
 }
 
 
-def read_inbox(spark: SparkSession, inbox: str, layout: StructType) -> DataFrame:
-    """The Parquet files that appear anywhere under `inbox`, as a stream of `layout` rows."""
-    return spark.readStream.schema(layout).options(**FILE_SOURCE_OPTIONS).parquet(inbox)
+def read_inbox(
+    spark: SparkSession, inbox: str, layout: StructType, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear anywhere under `inbox`, as a stream of `layout` rows.
+
+    A backlog is cut into batches by file. With `batch_bytes=None` it is one batch, as a job needs
+    whose batches must not overlap in time.
+    """
+    reader = spark.readStream.schema(layout).options(**_FILE_SOURCE_OPTIONS)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(inbox)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from outturn import schemas
 from outturn.catalog import all_queries
 from outturn.cli import main
 from outturn.storage.csv_export import CsvExport
+from outturn.storage.publishing import ParquetLayer
 from outturn.storage.stored_table import StoredTable
 from tests.delivered_files import ENTRY, budget_csv, ledger_db
 from tests.odd_rows import PINNED_RATES, REGISTRY, USUAL, at, budget_row, expense_row, quote
@@ -45,7 +46,7 @@ def test_star_and_remodel(outturn, spark, tmp_path):
 
 
 def test_layers_and_revalue(outturn, spark, tmp_path):
-    silver = StoredTable(spark, tmp_path / "out/silver_expenses")
+    silver = ParquetLayer(spark, tmp_path / "out/silver_expenses")
     outturn("layers --landing {landing} --tables {tables} --out {out} --run-id 1 --through silver")
     assert amounts(silver.read()) == [30]
     outturn("revalue --layer {out}/silver_expenses --tables {tables} --rates pinned")

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the order of arrival, and across a crash."""
 
+import random
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -11,20 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from outturn import schemas
 from outturn.plans.books import Books
+from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget
-from outturn.streaming import alerts, gold, landing, ledger, monitors
+from outturn.streaming import alerts, gold, landing, ledger, monitors, queries, replay
 from outturn.streaming.rates import track_latest_rates
 from outturn.streaming.runtime import StreamJob, read_inbox
-from tests.delivered_files import ENTRY, ledger_db
-from tests.odd_rows import USUAL, budget_row, expense_row
+from tests.delivered_files import ENTRY, budget_csv, ledger_db
+from tests.odd_rows import USUAL, at, budget_row, expense_row
 from tests.support import (
     INPUT_TABLES,
     arrow_table,
     assert_same_rows,
+    parts_used,
     stated,
     table,
     tuples,
     write_files,
+    write_tables,
 )
 
 
@@ -47,11 +51,15 @@ class Feed:
         (self._folder / name).mkdir()
         return read_inbox(self.job.spark, str(self._folder / name), INPUT_TABLES[name])
 
+    def deliver(self, number: int) -> None:
+        """Put one delivery into each inbox."""
+        for name, deliveries in self._waiting.items():
+            pq.write_table(deliveries[number], self._folder / name / f"{number}.parquet")
+
     def run(self, start: Callable[..., StreamingQuery], *arguments) -> None:
         """Run the job after each delivery, and crash it at the end of its second batch."""
-        for number, deliveries in enumerate(zip(*self._waiting.values(), strict=True)):
-            for name, rows in zip(self._waiting, deliveries, strict=True):
-                pq.write_table(rows, self._folder / name / f"{number}.parquet")
+        for number in range(max(map(len, self._waiting.values()))):
+            self.deliver(number)
             if number == 1:
                 crash_after_batch(start, self.job, *arguments)
             start(self.job, *arguments).awaitTermination()
@@ -147,6 +155,72 @@ def test_rows_of_one_instant_count_together_even_across_batches(feed, spark, pro
     )
 
 
+def test_alerts_are_the_same_on_a_shuffled_ledger_in_many_batches(
+    spark, odd_tables, tmp_path, monkeypatch
+):
+    path = write_tables(tmp_path, on_top_of=odd_tables) / "expense_rows.parquet"
+    rows = pq.read_table(path)
+    pq.write_table(rows.take(random.Random(0).sample(range(len(rows)), len(rows))), path)
+    monkeypatch.setattr(replay, "BATCH_BYTES", path.stat().st_size // 7)
+    monkeypatch.setattr(replay, "_MIN_FILE_ROWS", 100)
+    raised = queries.stream_overspend_alerts(spark, str(tmp_path))
+    assert len({Path(file).parent for file in raised.inputFiles()}) > 7
+    assert_same_rows(raised, stated(tmp_path, "stream_overspend_alerts"))
+
+
+def test_alerts_stop_at_a_batch_that_goes_back_in_time(feed):
+    stream = feed.stream("expense_rows")
+    feed.deliver(0)
+    alerts.alert_on_overspending(feed.job, stream, feed.books.budget(), *feed.static).awaitTermination()
+    feed.deliver(1)
+    query = alerts.alert_on_overspending(feed.job, stream, feed.books.budget(), *feed.static)
+    with pytest.raises(Exception, match="RowsOutOfOrder"):
+        query.awaitTermination()
+
+
+@pytest.mark.parametrize(
+    "name, own_parts",
+    [("silver_history", {"2024-Q1"}), ("spending", {"2024-Q1"}), ("balances", {"2024", "crossed"})],
+)
+def test_a_batch_for_one_month_uses_only_its_own_parts(feed, name, own_parts):
+    def stream(source: str, *late: tuple):
+        history = pq.read_table(feed.books.path(source))
+        return feed.stream(source, [history, arrow_table(INPUT_TABLES[source], late)])
+
+    expenses = stream("expense_rows", expense_row(received=at("2030-01-01")))
+    start, *inputs = {
+        "silver_history": lambda: (gold.pair_as_rows_arrive, stream("budget_rows"), expenses),
+        "spending": lambda: (
+            monitors.monitor_spending,
+            expenses,
+            monitors.monthly_budgets(feed.books.budget()),
+        ),
+        "balances": lambda: (alerts.alert_on_overspending, expenses, feed.books.budget()),
+    }[name]()
+    feed.deliver(0)
+    start(feed.job, *inputs, *feed.static).awaitTermination()
+    feed.deliver(1)
+    with parts_used(feed.job.table(name)) as (read, written):
+        start(feed.job, *inputs, *feed.static).awaitTermination()
+    assert {part.partition("@")[0] for part in read | written} == own_parts
+
+
+def test_the_landing_stream_sees_what_a_batch_run_sees(spark, tmp_path):
+    registry = [(project, "Testland", "EUR") for project in ("_C", ".D", "E")]
+    projects = Projects(
+        table(spark, schemas.PROJECT_REGISTRY, registry), table(spark, schemas.PROJECT_ALIASES, [])
+    )
+    budget = budget_csv('1,2024,02,"Ops" ,Fuel,1,v1', "2,2024,02,Ops\rCare,Fuel,1,v1")
+    files = {"_C_budget.csv": budget, ".D.db": ledger_db([ENTRY]), "E.db": b""}
+    job, folder = StreamJob(spark, str(tmp_path / "job")), write_files(tmp_path / "landing", files)
+    crash_after_batch(landing.ingest_as_files_land, job, folder, projects)
+    landing.ingest_as_files_land(job, folder, projects).awaitTermination()
+    audit = job.table("ingest_audit").read().select("file_name", "row_count")
+    assert_same_rows(audit, [("_C_budget.csv", 2), (".D.db", 1), ("E.db", 0)])
+    stored = job.table("bronze_budget").read().select("department")
+    assert_same_rows(stored, [("Ops ",), ("Ops\rCare",)])
+
+
 def test_a_landed_file_is_ingested_once(spark, projects, tmp_path):
     job = StreamJob(spark, str(tmp_path / "job"))
     folder = write_files(tmp_path / "landing é", {"T1.db": ledger_db([ENTRY]), "T3.db": b"damaged"})
