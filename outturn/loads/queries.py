@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from outturn.functions.periods import utc_date
 from outturn.loads.budgets import budget_history, merge_budget_load, revisions_after_month_end
+from outturn.loads.closing import close_months
 from outturn.loads.dimensions import extend_dimensions
 from outturn.loads.gold_refresh import GoldStore
 from outturn.loads.ledger import (
@@ -71,6 +74,18 @@ def incremental_gold_refresh(
     return gold.read().selectExpr("* EXCEPT (computed_in)", "computed_in = 'latest' AS refreshed")
 
 
+def month_end_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Close the books month by month into a journal, where later changes are adjustments."""
+    books = Books(spark, data_dir, out_dir, reused=True)
+    journal = books.stored("closing_journal")
+    everything = (books.expense_rows, books.expenses("id", "received_at"))
+    earlier = [_by_arrival(rows, YEARLY_LOADS[-1:])[0] for rows in everything]
+    for delivered, expenses in (earlier, everything, everything):
+        (last_day,) = delivered.select(F.max(utc_date("received_at"))).first()
+        close_months(journal, expenses, today=last_day)
+    return journal.read()
+
+
 def budget_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

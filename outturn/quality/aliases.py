@@ -9,6 +9,7 @@ from outturn.operators.joins import lookup, null_safe_join, spread_join
 from outturn.operators.near_match import with_edit_keys
 from outturn.operators.sizing import measured
 from outturn.plans.projects import Projects
+from outturn.storage.scratch import materialize
 
 
 def suggest_aliases(delivered: DataFrame, projects: Projects) -> DataFrame:
@@ -60,3 +61,25 @@ def trace_aliases(projects: Projects) -> DataFrame:
         "nvl2(outcome, reached, NULL) AS final_id",
         "int(nvl2(outcome, hops, NULL)) AS hops",
     )
+
+
+def with_repaired_ids(projects: Projects, unknown: DataFrame) -> Projects:
+    """`projects`, with an alias for each `project_id` in `unknown` whose meaning is beyond doubt.
+
+    That is the end of its chain of renamings if this is registered, or else its only look-alike.
+    """
+    ids = materialize(unknown.select("project_id").distinct(), "unknown")
+    renamed = trace_aliases(projects).where("status = 'resolved'").select("alias_id", "final_id")
+    misread = (
+        suggest_aliases(ids, projects)
+        .where("look_alike")
+        .groupBy(F.col("unknown_id").alias("alias_id"))
+        .agg(F.expr("if(count(*) = 1, max(candidate_id), NULL) AS candidate_id"))
+    )
+    repairs = ids.selectExpr("project_id AS alias_id")
+    for found in (renamed, misread):
+        repairs = repairs.join(found, "alias_id", "left")
+    repairs = repairs.selectExpr("alias_id", "nvl(final_id, candidate_id) AS project_id").dropna()
+    repairs = materialize(repairs, "repairs")
+    others = lookup(projects.aliases, repairs, ["alias_id"], "left_anti")
+    return Projects(projects.registry, others.unionByName(repairs))

@@ -1,15 +1,20 @@
 """Separating ledger rows that are fit for reporting from those the sender has to mend."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from outturn.fiscal import CLOSED_THROUGH
 from outturn.functions.numbers import parse_decimal
 from outturn.functions.periods import period_end
 from outturn.functions.text import is_blank
+from outturn.loads.upsert import already_applied
 from outturn.plans.projects import Projects
+from outturn.quality.aliases import with_repaired_ids
 from outturn.session import run_together
+from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 
 
@@ -17,10 +22,10 @@ class RowsUnaccountedFor(RuntimeError):
     """Accepted and rejected rows do not add up to the input."""
 
 
-def with_rejection_reason(
-    rows: DataFrame, projects: Projects, rates: DataFrame, closed_through: date = CLOSED_THROUGH
+def _examine(
+    rows: DataFrame, projects: Projects, rates: DataFrame, closed_through: date
 ) -> DataFrame:
-    """The delivered rows, unchanged, with the first `reason` to reject each; null if it is sound.
+    """Add the first `reason` to reject each row, null if it is sound, and what was found on the way.
 
     A blank amount is a defect only in a closed month.
     """
@@ -40,7 +45,7 @@ def with_rejection_reason(
              WHEN amount IS NULL THEN 'bad_amount'
              WHEN rate IS NULL THEN 'no_rate' END
     """
-    return parsed.selectExpr(*rows.columns, f"{reason} AS reason")
+    return parsed.withColumn("reason", F.expr(reason))
 
 
 def quarantine_rows(
@@ -49,21 +54,57 @@ def quarantine_rows(
     rates: DataFrame,
     accepted: StoredTable,
     quarantine: StoredTable,
+    closed_through: date = CLOSED_THROUGH,
 ) -> None:
     """Store sound rows in `accepted` and the others in `quarantine`; fail if any is lost."""
-    checked = with_rejection_reason(rows, projects, rates)
+    checked = _examine(rows, projects, rates, closed_through).select(*rows.columns, "reason")
+    writes = [
+        partial(accepted.replace, checked.where("reason IS NULL").drop("reason")),
+        partial(quarantine.replace, checked.where("reason IS NOT NULL")),
+    ]
+    run_together(rows.sparkSession, writes)
+    require_all_rows(rows, accepted, quarantine)
 
-    def store(table: StoredTable, part: DataFrame) -> int:
-        table.replace(part)
-        return table.read().count()
 
-    delivered, kept, rejected = run_together(
-        rows.sparkSession,
-        [
-            rows.count,
-            lambda: store(accepted, checked.where("reason IS NULL").drop("reason")),
-            lambda: store(quarantine, checked.where("reason IS NOT NULL")),
-        ],
+def replay_quarantine(
+    replay: str,
+    projects: Projects,
+    rates: DataFrame,
+    accepted: StoredTable,
+    quarantine: StoredTable,
+    outcomes: StoredTable,
+    closed_through: date = CLOSED_THROUGH,
+) -> None:
+    """Check the quarantined rows again, and move those that now pass to `accepted`, as delivered.
+
+    Unknown ids are first repaired where that is beyond doubt; `rates` may be fuller than before.
+    What became of each row is added to `outcomes`, under the name of the `replay`. A replay that is
+    repeated, also after a stop, releases no row twice.
+    """
+    if already_applied(quarantine, replay):
+        return
+    held = quarantine.read()
+    mended = with_repaired_ids(projects, held.where("reason = 'unknown_project'"))
+    again = held.withColumnRenamed("reason", "old_reason")
+    checked = materialize(_examine(again, mended, rates, closed_through), "checked")
+    outcome = checked.selectExpr(
+        "project_id AS delivered_id",
+        "id",
+        "received_at",
+        "canonical_id AS project_id",
+        "old_reason",
+        "reason AS new_reason",
+        "if(reason IS NULL, amount * rate, NULL) AS amount_eur",
     )
-    if kept + rejected != delivered:
-        raise RowsUnaccountedFor(f"{delivered} rows came, {kept} were kept and {rejected} rejected")
+    rows = checked.select(*held.columns)
+    outcomes.put(outcome, replay)
+    accepted.put(rows.where("reason IS NULL").drop("reason"), replay)
+    quarantine.replace(rows.where("reason IS NOT NULL"), replay)
+
+
+def require_all_rows(delivered: DataFrame, accepted: StoredTable, quarantine: StoredTable) -> None:
+    """Fail unless the two tables together have as many rows as were delivered."""
+    counts = [rows.count for rows in (delivered, accepted.read(), quarantine.read())]
+    came, kept, rejected = run_together(delivered.sparkSession, counts)
+    if kept + rejected != came:
+        raise RowsUnaccountedFor(f"{came} rows came, {kept} were kept and {rejected} rejected")

@@ -7,7 +7,10 @@ from outturn.plans.books import Books
 from outturn.plans.long_fact import long_fact
 from outturn.plans.silver import clean_expenses
 from outturn.quality import aliases, entries, periods, profile, reconcile, spellings
-from outturn.quality.quarantine import quarantine_rows
+from outturn.quality.quarantine import quarantine_rows, replay_quarantine, require_all_rows
+from outturn.rates.responses import latest_quotes
+from outturn.rates.routes import with_gaps_filled
+from outturn.session import run_together
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +121,23 @@ def expense_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None =
     return quarantine.read().drop("amount_eur", "currency")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Release the quarantined rows that repaired ids or derived rates let pass; say which."""
+    books = Books(spark, data_dir, out_dir)
+    rows, projects, pinned = books.expense_rows, books.projects, books.pinned_rates
+    tables = books.stored("accepted_expenses"), books.stored("expense_quarantine")
+    outcomes = books.stored("quarantine_outcomes")
+    preparations = [
+        lambda: quarantine_rows(rows, projects, pinned, *tables),
+        lambda: with_gaps_filled(pinned, latest_quotes(books.rate_responses)),
+    ]
+    _, rates = run_together(spark, preparations)
+    for _ in range(2):
+        replay_quarantine("repairs", projects, rates, *tables, outcomes)
+    require_all_rows(rows, *tables)
+    return outcomes.read()
+
+
 def alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered projects that a delivered but unknown id may have been meant for."""
     books = Books(spark, data_dir)

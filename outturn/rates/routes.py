@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.fiscal import REPORTING_CURRENCY
+from outturn.functions.numbers import finite
 from outturn.operators.joins import lookup
 from outturn.operators.rows import stack
 from outturn.storage.scratch import materialize
@@ -42,3 +43,10 @@ def shortest_routes(quotes: DataFrame, target: str = REPORTING_CURRENCY) -> Data
         if reached.isEmpty():
             return stack(levels)
         levels.append(reached)
+
+
+def with_gaps_filled(rates: DataFrame, quotes: DataFrame) -> DataFrame:
+    """`rates`, where a currency without a usable one takes that of its shortest route, if any."""
+    given = rates.select("currency", finite("rate").alias("given"))
+    both = given.join(shortest_routes(quotes), "currency", "full")
+    return materialize(both.selectExpr("currency", "coalesce(given, rate) AS rate"), "rates")

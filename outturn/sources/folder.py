@@ -1,5 +1,6 @@
 """A delivery folder as a table: which files it holds, and their rows, read on the executors."""
 
+import hashlib
 import os
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -122,8 +123,7 @@ def read_chunks(
     chunks and other slices of that file may already have given rows.
     """
     ship_with_tasks()
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, (volume.total_bytes + volume.file_count * _OPENING_BYTES) // _TASK_BYTES)
+    tasks = _task_count(files.sparkSession, volume)
     slices = files.withColumn("skip", skip)
     slices = slices.selectExpr("*", "binary(NULL) AS bounds", "string(NULL) AS error")
     if volume.largest_bytes > slice_bytes:
@@ -137,6 +137,28 @@ def read_chunks(
     return slices.repartition(tasks, "path", "bounds").mapInArrow(read, layout)
 
 
+def with_digest(files: DataFrame) -> DataFrame:
+    """Add `digest`, a hash of each file's bytes and of those of its write-ahead side file."""
+    ship_with_tasks()
+    dealt = files.repartition(_task_count(files.sparkSession, volume_of(files)), "path")
+    return dealt.withColumn("digest", F.arrow_udf(_digests, "string")("path"))
+
+
+def _task_count(spark: SparkSession, volume: Volume) -> int:
+    work = volume.total_bytes + volume.file_count * _OPENING_BYTES
+    return max(spark.sparkContext.defaultParallelism, work // _TASK_BYTES)
+
+
+def _digests(uris: pa.Array) -> pa.Array:
+    def digests_of_parts(uri: str) -> Iterator[str]:
+        system, path = arrow_location(uri)
+        for ending in ledger_db.file_endings(uri) if uri.endswith(".db") else ("",):
+            with system.open_input_file(path + ending) as file:
+                yield hashlib.file_digest(file, "sha256").hexdigest()
+
+    return pa.array(["".join(digests_of_parts(uri)) for uri in uris.to_pylist()], pa.string())
+
+
 def _list(_: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     for files in batched(_entries(uri), _FILES_PER_BATCH):
         yield pa.record_batch(list(zip(*files)), names=["path", "size", "modified_ns"])

@@ -68,6 +68,12 @@ def read_slice(uri: str, bounds: Bounds | None) -> Iterator[pa.RecordBatch]:
                 return
 
 
+def file_endings(uri: str) -> tuple[str, ...]:
+    """What to append to `uri` for each of the ledger's files. An empty side file is none."""
+    system, path = arrow_location(uri)
+    return ("", SIDE_FILE_ENDING) if system.get_file_info(path + SIDE_FILE_ENDING).size else ("",)
+
+
 def cell_text(cell: int | float | str | bytes | None) -> str | None:
     """Numbers in a form that reads back exactly. Binary cells have no text."""
     return None if cell is None or isinstance(cell, bytes) else str(cell)
@@ -98,17 +104,12 @@ def _connected(uri: str) -> Iterator[sqlite3.Connection]:
 
 
 def _path_in_place(uri: str) -> str | None:
-    return None if _has_side_file(uri) else mounted_path(uri)
-
-
-def _has_side_file(uri: str) -> bool:
-    system, path = arrow_location(uri)
-    return bool(system.get_file_info(path + SIDE_FILE_ENDING).size)
+    return None if SIDE_FILE_ENDING in file_endings(uri) else mounted_path(uri)
 
 
 def _copy(uri: str, folder: str) -> str:
     system, path = arrow_location(uri)
-    for ending in ("", SIDE_FILE_ENDING) if _has_side_file(uri) else ("",):
+    for ending in file_endings(uri):
         with system.open_input_file(path + ending) as source:
             with open(f"{folder}/ledger.db{ending}", "wb") as target:
                 shutil.copyfileobj(source, target, _COPY_BYTES)

@@ -1,17 +1,31 @@
 """Loads may come in any order, again or not to an end, and rewrite no more than they must."""
 
+from datetime import date
+
 import pytest
 
 from outturn import schemas
 from outturn.loads.budgets import merge_budget_load
+from outturn.loads.closing import close_months
 from outturn.loads.dimensions import extend_dimensions
+from outturn.loads.folder_sync import FolderSync
 from outturn.loads.gold_refresh import GoldStore
 from outturn.loads.ledger import merge_ledger_load
 from outturn.plans.books import Books
 from outturn.plans.silver import clean_budget, clean_expenses
 from outturn.plans.star import CATEGORY
+from outturn.quality.quarantine import quarantine_rows, replay_quarantine, require_all_rows
+from tests.delivered_files import ENTRY, ledger_db
 from tests.odd_rows import at, budget_row, expense_row
-from tests.support import assert_same_rows, failing_midway, parts_used, stated, table, tuples
+from tests.support import (
+    assert_same_rows,
+    failing_midway,
+    parts_used,
+    stated,
+    table,
+    tuples,
+    write_files,
+)
 
 # Two loads that cut across time, and the first of them once more after the second.
 SCRAMBLED = [(f"load-{n}", f"pmod(hash(received_at, category), 2) = {n}") for n in (0, 1, 0)]
@@ -86,3 +100,59 @@ def test_a_member_keeps_its_key_whatever_is_loaded_later(books):
         extend_dimensions(members, load, rows, [CATEGORY])
     expected = [("m", 1, 1), (None, 2, 1), ("", 3, 3), ("a", 4, 3)]
     assert_same_rows(members.read().drop("dimension"), expected)
+
+
+def test_a_correction_after_a_close_becomes_an_adjustment(books, expenses_of):
+    journal = books.stored("journal")
+    january, february, march = date(2024, 1, 31), date(2024, 2, 29), date(2024, 3, 31)
+    history = [("01", "10", "2024-03-01"), ("01", "10", "2024-03-05"), ("02", "7", "2024-04-01")]
+    rows = [expense_row(period=("2024", m), amount=a, received=at(day)) for m, a, day in history]
+    close_months(journal, expenses_of(*rows), today=date(2024, 3, 1))
+    with parts_used(journal) as (_, written):
+        for _ in range(2):
+            close_months(journal, expenses_of(*rows), today=date(2024, 5, 29))
+    assert written == {"2024-03-31"}
+    expected = [
+        ("T1", january, january, False, 1, 10.0, 10.0),
+        ("T1", january, march, True, 1, -10.0, 0.0),
+        ("T1", february, march, True, 1, 7.0, 7.0),
+    ]
+    assert_same_rows(journal.read(), expected)
+
+
+def test_a_sync_ingests_only_files_whose_bytes_are_new(books, projects, tmp_path):
+    one, two = ledger_db([ENTRY]), ledger_db([ENTRY] * 2)
+    job = FolderSync(books.spark, books.out_dir, projects)
+    job.sync(write_files(tmp_path / "first", {f"T{n}.db": one for n in (1, 2, 3, 4)}))
+    later = {"T1.db": one, "T2.db": two, "T3.db": b"damaged", "T5.db": one, "T6.db-wal": b"stray"}
+    changes = job.sync(write_files(tmp_path / "second", later))
+    expected = ["unchanged", "replaced", "replaced", "removed", "added"]
+    assert [change for _, change in sorted(tuples(changes))] == expected
+    ingested = books.layer("ingest_audit").read().select("file_name")
+    assert_same_rows(ingested, [("T2.db",), ("T3.db",), ("T5.db",)])
+    with parts_used(job.bronze("expenses")) as (read, written):
+        assert {change for _, change in tuples(job.sync(str(tmp_path / "second")))} == {"unchanged"}
+    assert not read and not written
+    stored = job.bronze("expenses").read().groupBy("file_name").count()
+    assert dict(tuples(stored)) == {"T1.db": 1, "T2.db": 2, "T5.db": 1}
+
+
+def test_a_repaired_row_is_released_once(books, projects, rates):
+    delivered = [expense_row(name) for name in ("T1", "TWICE", " ti", "NOBODY", "T4")]
+    rows = table(books.spark, schemas.EXPENSE_ROWS, [*delivered, expense_row("TWICE", amount="?")])
+    accepted, quarantine, outcomes = map(books.stored, ("accepted", "quarantine", "outcomes"))
+    quarantine_rows(rows, projects, rates, accepted, quarantine)
+    fuller = table(books.spark, schemas.PINNED_RATES, [("NEW", 3.0), ("TWO", 2.0)])
+    for replay in ("first", "first", "second"):
+        replay_quarantine(replay, projects, fuller, accepted, quarantine, outcomes)
+        require_all_rows(rows, accepted, quarantine)
+    first = outcomes.read(["first"]).drop("id", "received_at")
+    expected = [
+        ("TWICE", "T1", "unknown_project", None, 10.0),
+        ("TWICE", "T1", "unknown_project", "bad_amount", None),
+        (" ti", "T1", "unknown_project", None, 10.0),
+        ("NOBODY", None, "unknown_project", "unknown_project", None),
+        ("T4", "T4", "no_rate", None, 30.0),
+    ]
+    assert_same_rows(first, expected)
+    assert quarantine.read().count() == outcomes.read(["second"]).count() == 2
