@@ -6,6 +6,7 @@ tables are committed, so starting the same run again repeats at most the stage t
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,6 +83,32 @@ class LayeredRun:
         )
 
 
+def publish_from_parquet(
+    spark: SparkSession,
+    budget_path: str,
+    expenses_path: str,
+    out_dir: str,
+    projects: Projects,
+    rates: DataFrame,
+) -> dict[str, str]:
+    """Take up delivered rows that any tool has stored as Parquet, and publish the later layers.
+
+    Both silver layers, the month calendar and the long fact replace those of an earlier run, even
+    if they are empty. A missing column fails before anything is written. Returns the four paths.
+    """
+    names = ("silver_budget", "silver_expenses", "dim_month_calendar", "fact_analysis")
+    layers = {name: ParquetLayer(spark, f"{out_dir}/{name}") for name in names}
+    cleaned = {
+        "silver_budget": clean_budget(ParquetLayer(spark, budget_path).read(), projects),
+        "silver_expenses": clean_expenses(ParquetLayer(spark, expenses_path).read(), projects, rates),
+    }
+    stores = [partial(store_layer, rows, layers[name]) for name, rows in cleaned.items()]
+    silver = run_together(spark, stores)
+    model = {"dim_month_calendar": month_calendar(*silver), "fact_analysis": long_fact(*silver)}
+    run_together(spark, [partial(layers[name].replace, rows) for name, rows in model.items()])
+    return {name: layer.path for name, layer in layers.items()}
+
+
 def _report_project_coverage(budget: DataFrame, expenses: DataFrame) -> None:
     coverage = key_coverage(budget, expenses, ["project_id"])
     counts = coverage.selectExpr("count_if(NOT in_expenses)", "count_if(NOT in_budget)").first()

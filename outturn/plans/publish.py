@@ -12,7 +12,7 @@ from outturn.plans.gold import pair
 from outturn.plans.gold_csv import read_gold_csv
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses
-from outturn.plans.star import LABEL_DIMENSIONS, MODELLED_COLUMNS, star_schema
+from outturn.plans.star import FACT_COLUMNS, LABEL_DIMENSIONS, MODELLED_COLUMNS, star_schema
 from outturn.session import run_together
 from outturn.storage.csv_export import CsvExport
 
@@ -63,9 +63,10 @@ def remodel_gold_csv(spark: SparkSession, gold_path: str, out_dir: str) -> CsvEx
 
 
 def publish_model(star: Mapping[str, DataFrame], out_dir: str) -> CsvExport:
-    """Publish a `star_schema` without gold, and with only `date_id` and `date` for the dates."""
+    """Publish the dimensions and the bare fact of a `star_schema`; dates get only their key."""
     tables = {name: rows for name, rows in star.items() if name != "gold_df"}
     tables["dim_date"] = tables["dim_date"].select("date_id", "date")
+    tables["fact_expenses"] = tables["fact_expenses"].select(*FACT_COLUMNS)
     export = CsvExport(star["gold_df"].sparkSession, out_dir)
     export.publish(tables)
     return export

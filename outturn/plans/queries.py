@@ -16,11 +16,13 @@ from outturn.plans import star
 from outturn.plans.books import Books
 from outturn.plans.bronze import bronze_table
 from outturn.plans.gold import gold_lines
+from outturn.plans.gold_csv import export_gold_with_extras, extras_as_text, read_gold_csv
 from outturn.plans.layered import LayeredRun
 from outturn.plans.long_fact import long_fact, month_calendar
 from outturn.plans.publish import (
     publish_folder,
     publish_gold,
+    publish_model,
     published_fact_with_labels,
     published_row_counts,
     remodel_gold_csv,
@@ -167,6 +169,19 @@ def gold_csv_remodel(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return remodel_gold_csv(spark, gold_path, books.out_dir).read("fact_expenses")
 
 
+def extra_columns_to_star(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Export gold with the senders' extra columns, and rebuild the star from that export."""
+    books = Books(spark, data_dir, out_dir, reused=True)
+    gold_path, rates = f"{books.out_dir}/gold_df", newest_rates(books.rate_responses)
+    export_gold_with_extras(books.delivery(), books.projects, rates, gold_path)
+    columns = (*star.MODELLED_COLUMNS, extras_as_text().alias("extras"))
+    tables = star.star_schema(read_gold_csv(spark, gold_path).select(*columns), carry=["extras"])
+    publish_model(tables, books.out_dir)
+    return tables["fact_expenses"]
+
+
 def dim_month_calendar(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a gap-free month calendar that spans all budgets and expenses."""
     books = Books(spark, data_dir, out_dir)

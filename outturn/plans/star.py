@@ -32,8 +32,9 @@ CATEGORY = Dimension("category", "category", "category_id")
 PROJECT = Dimension("project", "project_id", "project_id_numeric")
 LABEL_DIMENSIONS = (DEPARTMENT, COUNTRY, CATEGORY, PROJECT)
 
-# The columns of gold that the star is made from.
+# The columns of gold that the star is made from, and those of its fact.
 MODELLED_COLUMNS = ("date", *(each.column for each in LABEL_DIMENSIONS), "budget_eur", "amount_eur")
+FACT_COLUMNS = ("date_id", *(each.key for each in LABEL_DIMENSIONS), "budget_eur", "amount_eur")
 
 _DATE_AS_LABEL = Dimension("date", "string(date)", "date_id")
 
@@ -120,8 +121,7 @@ def star_schema(gold: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFra
     gold = materialize(gold, "gold")
     members = materialize(label_members(gold, [*LABEL_DIMENSIONS, _DATE_AS_LABEL]), "members")
     dates = members.where("dimension = 'date'").selectExpr("try_cast(member AS date) AS date")
-    columns = ["date_id", *(each.key for each in LABEL_DIMENSIONS), "budget_eur", "amount_eur"]
-    fact = with_dimension_keys(gold, members).select(*columns, *carry)
+    fact = with_dimension_keys(gold, members).select(*FACT_COLUMNS, *carry)
     return {
         "gold_df": gold,
         "dim_date": date_dimension(dates),

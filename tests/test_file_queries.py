@@ -20,9 +20,12 @@ class Expected:
         # The files' rows as input tables, so that the library's SQL can take them from there.
         self._as_tables = write_tables(
             scratch,
-            budget_rows=[(row[7], *row[:7], USUAL) for row in self.bronze_budget()],
+            budget_rows=[
+                (row[7], place, *row[1:7], USUAL) for place, row in enumerate(self.bronze_budget())
+            ],
             expense_rows=[
-                (row[8], *row[:5], repr(row[5]), *row[6:8], USUAL) for row in self.bronze_expenses()
+                (row[8], place, *row[1:5], repr(row[5]), *row[6:8], USUAL)
+                for place, row in enumerate(self.bronze_expenses())
             ],
             project_registry=tuples(run_sql(tables, "FROM project_registry")),
             project_aliases=tuples(run_sql(tables, "FROM project_aliases")),
@@ -61,6 +64,29 @@ class Expected:
         select = f"SELECT date, {labels}, nullif(category, ''), budget_eur, amount_eur FROM stated"
         return stated(self._as_tables, "gold", select)
 
+    def extra_columns_to_star(self):
+        """Rows are told apart by their place, which stands in for their id."""
+        sides = [[r for file in self._loaded(kind) for r in file.records] for kind in DECLARED]
+        gold = stated(self._as_tables, "gold").column_names
+        names = [
+            {name for file in self._loaded(kind) for name in file.header} - {*DECLARED[kind], *gold}
+            for kind in DECLARED
+        ]
+        keys = ", ".join(
+            f"dense_rank() OVER (ORDER BY nullif({label}, '') NULLS LAST)"
+            for label in ("department", "country", "category", "project_id")
+        )
+        select = f"""SELECT strftime(date, '%Y%m%d')::INT, {keys}, budget_eur, amount_eur, id_x, id_y
+                     FROM stated"""
+        for *fact, x, y in tuples(stated(self._as_tables, "budget_actual_join", select)):
+            cells = {
+                name + suffix * (name in names[0] & names[1]): record.get(name)
+                for record, own, suffix in zip((sides[0][x], sides[1][y]), names, ("_x", "_y"))
+                for name in own
+            }
+            filled = [f"{n}={cells[n]}" for n in sorted(cells) if cells[n] not in (None, "")]
+            yield (*fact, "|".join(filled) or None)
+
     def layered_run_with_restart(self):
         select = """SELECT record_type, project_id, year_month_key, strftime(date, '%b'),
                            count(*), sum(amount_eur_final)

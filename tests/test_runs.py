@@ -6,12 +6,14 @@ from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from outturn import schemas
 from outturn.plans import layered
 from outturn.plans.gold import pair
-from outturn.plans.layered import STAGES, LayeredRun
+from outturn.plans.layered import STAGES, LayeredRun, publish_from_parquet
 from outturn.plans.projects import Projects
 from outturn.plans.publish import publish_folder, published_row_counts, remodel_gold_csv
 from outturn.plans.silver import clean_budget, clean_expenses, revalue_layer, store_layer
@@ -131,6 +133,18 @@ def test_a_layered_run_resumes_without_the_folder(
     assert_same_rows(run.table("fact_analysis").read(), fact)
 
 
+def test_layers_are_published_from_parquet_of_another_tool(spark, projects, rates, tmp_path):
+    line = {"project_id": "T2", "year": 2024, "month": 2, "department": "Ops", "category": "Fuel"}
+    inputs = [str(tmp_path / name) for name in ("budget.parquet", "expenses.parquet")]
+    for path, amount in zip(inputs, ("budget_eur", "amount_local")):
+        pq.write_table(pa.Table.from_pylist([{amount: 5, **line}]), path)
+    paths = publish_from_parquet(spark, *inputs, str(tmp_path / "out"), projects, rates)
+    with pytest.raises(schemas.SchemaError, match="amount_local"):
+        publish_from_parquet(spark, inputs[0], inputs[0], str(tmp_path / "out"), projects, rates)
+    fact = pq.read_table(paths["fact_analysis"], columns=["record_type", "amount_eur_final"])
+    assert_same_rows(fact, [("Budget", 5.0), ("Expense", 10.0)])
+
+
 def test_silver_warns_of_bad_periods_and_can_be_revalued(spark, projects, rates, tmp_path, caplog):
     rows = [expense_row("T1"), expense_row("T2"), expense_row("T4", period=("2024", "13"))]
     layer = ParquetLayer(spark, str(tmp_path / "silver"))
