@@ -8,7 +8,9 @@ Documents are dealt by hash into bundles of a few megabytes, and windows by hash
    occurrence. A bundle sends a window once however often it has it, so no passage is a hot key.
 3. The bundles cut out what their later occurrences cover.
 
-Bundles and shards grow in number with the corpus, not in size. Nothing is broadcast or collected.
+Nothing is broadcast or collected. Every bundle has a message for every shard, so beyond about
+170 GB of text both grow in size as well as in number, which keeps messages from becoming mostly
+overhead. A bundle has 100 MB at 100 TB, and a task needs some fifteen times its bundle in memory.
 """
 
 import math
@@ -31,6 +33,7 @@ from outturn.session import ship_with_tasks
 from outturn.storage.scratch import materialize
 
 _BUNDLE_BYTES = 4 << 20
+_LEAST_TEXT_PER_MESSAGE = 100
 _LAST_ID = 2**63 - 1
 _OCCURRENCE = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8"), ("word", "<u4")])
 _MESSAGE = "bundle int, shard int, payload binary"
@@ -52,7 +55,8 @@ def remove_repeats(
         raise ValueError(f"a window has at least one word, not {window}")
     spark = docs.sparkSession
     size = docs.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(shuffle_width(spark), math.ceil(size / bundle_bytes))
+    wanted = max(shuffle_width(spark), math.ceil(size / bundle_bytes))
+    parts = min(wanted, math.isqrt(size // _LEAST_TEXT_PER_MESSAGE) + 1)
     bundles = _bundled(docs, parts)
 
     def sketch(rows: pa.Table) -> pa.Table:
