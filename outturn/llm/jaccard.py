@@ -7,6 +7,9 @@ the most popular n-gram of the prefix, which keeps a whole family of near copies
 too large for one task is cut into a grid of tiles. A tile returns one row per linked set, from
 which the connected components follow.
 
+Counting the links in a family takes all its tiles. Components alone do not: a crowded home first
+joins its members to one part of itself, and those that this connects need not meet again.
+
 N-grams are compared by 64-bit hash.
 """
 
@@ -35,6 +38,7 @@ from outturn.llm.tasks import (
     unused_name,
     working_steps,
 )
+from outturn.llm.tiles import join_homes
 from outturn.llm.words import offsets
 from outturn.operators.graphs import with_components
 from outturn.operators.sizing import shuffle_width
@@ -44,23 +48,24 @@ from outturn.storage.scratch import materialize
 # Partners then meet in as many more of them, which sets that meet by chance do not.
 _GRAMS_PER_WITNESS = 100
 
-# In the size of a tile, every set counts as this many n-grams more than it has.
-_SET_OVERHEAD = 400
-
 
 def similarity_classes(
-    docs: DataFrame, n: int = 5, threshold: float = 0.8, tile_size: int = 800_000
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    tile_size: int = 800_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of `n`-word shingles have a Jaccard similarity of `threshold` up.
 
-    Adds `n_shingles`, `n_links` (to other rows, copies included) and `component_id`, the smallest
-    `doc_id` that links lead to. A text without words links to nothing. Repeated rows link to each
-    other, and an id is null only for a component that has no other. `tile_size`, in n-grams,
-    bounds a task's memory and does not change the result.
+    Adds `n_shingles`, `component_id`, the smallest `doc_id` that links lead to, and with
+    `count_links` also `n_links`, to other rows, copies included. A text without words links to
+    nothing. Repeated rows link to each other, and a component's id is null only if all its ids
+    are. `tile_size`, in n-grams, bounds a task's memory and does not change the result.
     """
-    classes = _classes(docs, n, threshold, tile_size)
+    classes = _classes(docs, n, threshold, tile_size, count_links)
     findings = classes.selectExpr("key", "n_shingles", "leader.doc_id AS component_id", "n_links")
-    return attach(docs, row_key(), findings)
+    return attach(docs, row_key(), findings if count_links else findings.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -71,7 +76,7 @@ def drop_near_duplicates(
     Of rows with the same id and text one stays, even if they have no words.
     """
     key, copy = unused_name(docs, "_key"), unused_name(docs, "_copy")
-    leaders = _classes(docs, n, threshold, tile_size).where("key = leader")
+    leaders = _classes(docs, n, threshold, tile_size, count_links=False).where("key = leader")
     kept = docs.withColumn(key, row_key()).join(
         leaders.select(F.col("key").alias(key)).hint("shuffle_hash"), key, "left_semi"
     )
@@ -79,7 +84,9 @@ def drop_near_duplicates(
     return kept.withColumn(copy, F.row_number().over(copies)).where(f"{copy} = 1").drop(key, copy)
 
 
-def _classes(docs: DataFrame, n: int, threshold: float, tile_size: int) -> DataFrame:
+def _classes(
+    docs: DataFrame, n: int, threshold: float, tile_size: int, count_links: bool
+) -> DataFrame:
     """Per distinct row `key`: `n_shingles`, `n_links` and `leader`, its component's least key."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("n must be at least 1, and the threshold above 0 and at most 1")
@@ -90,10 +97,15 @@ def _classes(docs: DataFrame, n: int, threshold: float, tile_size: int) -> DataF
         texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
         profiles = materialize(_profiles(texts, n, exact, levels), "profiles")
         sets = materialize(_distinct_sets(profiles), "sets")
+
+        def join(seats: DataFrame) -> DataFrame:
+            by_set = seats.groupBy("node").agg(F.expr("flatten(collect_list(seats)) AS seats"))
+            keyed = by_set.where("size(seats) > 0").join(sets.drop("prefix", "digest"), "node")
+            seated = texts.join(materialize(keyed, "seats").hint("shuffle_hash"), "key")
+            return materialize(_join_tiles(seated, n, exact, levels), "links")
+
         placements = materialize(_placements(sets, exact), "placements")
-        seats = materialize(_seats(placements, sets, tile_size), "seats")
-        seated = texts.join(seats.hint("shuffle_hash"), "key")
-        links = materialize(_join_tiles(seated, n, exact, levels), "links")
+        links = join_homes(placements, join, tile_size, every_pair=count_links)
         levels.unpersist()
         return materialize(_label(profiles, sets, links), "classes", lasting=True)
 
@@ -155,27 +167,6 @@ def _placements(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _seats(placements: DataFrame, sets: DataFrame, tile_size: int) -> DataFrame:
-    """Per set, its `seats`: in tile (i, j) of a home, part i is stored and part j probes.
-
-    Residents probe only their own and later parts, so that two of them meet once.
-    """
-    parts = f"ceil(sum(size + {_SET_OVERHEAD}) / {tile_size}) AS parts"
-    loads = placements.groupBy("home").agg(F.expr(parts), F.expr("count(*) AS guests"))
-    seats = """concat(
-        transform(filter(sequence(0, parts - 1), j -> resident),
-                  j -> struct(home, part AS i, j AS j, true AS stored, j = part AS probing)),
-        transform(filter(sequence(0, parts - 1), i -> i > part OR NOT resident),
-                  i -> struct(home, i AS i, part AS j, false AS stored, true AS probing)))"""
-    return (
-        placements.join(materialize(loads.where("guests > 1"), "loads"), "home")
-        .withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
-        .groupBy("node")
-        .agg(F.expr(f"flatten(collect_list({seats})) AS seats"))
-        .join(sets.select("node", "key", "copies"), "node")
-    )
-
-
 class _Guest(NamedTuple):
     tile: tuple[int, int, int]
     node: int
@@ -196,10 +187,10 @@ def _join_tiles(seated: DataFrame, n: int, threshold: Fraction, levels: Broadcas
             yield from map(_Guest, zip(home, i, j), *roles, shingles)
 
     def join_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [np.zeros((3, 0), np.int64)]
+        found = [np.zeros((4, 0), np.int64)]
         for _, tile in groupby(guests(batches), attrgetter("tile")):
-            found.append(_join_tile(list({each.node: each for each in tile}.values()), threshold))
-        yield pa.record_batch(list(np.hstack(found)), names=["node", "root", "n_links"])
+            found.append(_join_tile({each.node: each for each in tile}.values(), threshold))
+        yield pa.record_batch(list(np.hstack(found)), names=["home", "node", "root", "n_links"])
 
     tile = ("home", "i", "j")
     return (
@@ -207,14 +198,15 @@ def _join_tiles(seated: DataFrame, n: int, threshold: Fraction, levels: Broadcas
         .select(*tile, "node", "copies", "stored", "probing", "text")
         .repartition(shuffle_width(seated.sparkSession), *tile)
         .sortWithinPartitions(*tile)
-        .mapInArrow(join_tiles, "node long, root long, n_links long")
+        .mapInArrow(join_tiles, "home long, node long, root long, n_links long")
     )
 
 
-def _join_tile(guests: list[_Guest], threshold: Fraction) -> np.ndarray:
-    _, *roles, shingles = zip(*guests)
+def _join_tile(guests: Iterable[_Guest], threshold: Fraction) -> np.ndarray:
+    """The root of sets that are connected here is the least of them that is stored."""
+    tiles, *roles, shingles = zip(*sorted(guests, key=lambda each: (not each.stored, each.node)))
     nodes, copies, stored, probing = map(np.array, roles)
-    roots, n_links = nodes.copy(), np.zeros_like(nodes)
+    roots, n_links = np.arange(len(nodes)), np.zeros_like(nodes)
     if stored.any() and probing.any():
         sizes = np.array([len(each.grams) for each in shingles])
         tree = PrefixTree(_as_paths(shingles, sizes), sizes, np.flatnonzero(stored).tolist())
@@ -225,7 +217,8 @@ def _join_tile(guests: list[_Guest], threshold: Fraction) -> np.ndarray:
             if (roots[partners] != roots[leaf]).any():
                 joined = np.append(roots[partners], roots[leaf])
                 roots[np.isin(roots, joined)] = joined.min()
-    return np.stack([nodes, roots, n_links])[:, n_links > 0]
+    home = np.full_like(nodes, tiles[0][0])
+    return np.stack([home, nodes, nodes[roots], n_links])[:, n_links > 0]
 
 
 def _as_paths(shingles: Iterable[GramSet], sizes: np.ndarray) -> list[np.ndarray]:

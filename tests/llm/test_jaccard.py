@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from outturn.llm import queries
 from outturn.llm.jaccard import drop_near_duplicates, similarity_classes
 from outturn.llm.prefix_tree import PrefixTree
+from outturn.llm.tiles import join_homes
 from tests.llm.corpus import (
     ascii_lower,
     assert_passes_columns_through,
@@ -80,6 +81,26 @@ def test_links_and_components_are_those_of_all_pairs(spark, n, percent, tile_siz
     assert_passes_columns_through(classes)
 
 
+def test_components_alone_are_the_same_when_crowded_homes_leave_tiles_out(spark):
+    base = prose(5, 150)
+    texts = [*edited_families(9), *(f"{base} {prose(n, n % 50)}" for n in range(300))]
+    rows = list(enumerate(texts))
+    classes = similarity_classes(documents(spark, rows), 3, 0.9, 4000, count_links=False)
+    assert_same_rows(classes.select(*RESULT[:3]), [row[:3] for row in by_all_pairs(rows, 3, 90)])
+
+
+def test_a_family_that_hangs_together_takes_two_seats_per_member(spark):
+    family = spark.range(20_000).selectExpr("id AS node", "100 size", "7L home", "true resident")
+    seats_taken = []
+
+    def link_all(seats):
+        seats_taken.append(seats.selectExpr("sum(size(seats))").first()[0])
+        return seats.selectExpr("home", "node", "0L AS root")
+
+    join_homes(family, link_all, tile_size=100_000, every_pair=False)
+    assert sum(seats_taken) < 2.2 * 20_000
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     kept = [(3, text + " more"), (5, other), (6, None), (7, None), (8, ""), (None, prose(3, 9))]
