@@ -6,19 +6,19 @@ that are stronger the closer they lie in the element tree. The cut thus keeps a
 link in the middle of an article, and drops a wordy line in the middle of a menu.
 """
 
-import math
-import re
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from outturn.llm.html_blocks import HEADINGS, Block, Element, parse
+from outturn.llm.block_features import features
+from outturn.llm.html_blocks import Block, Element, parse
 from outturn.llm.min_cut import source_side
-from outturn.llm.tasks import derive, in_slices, text_bytes
+from outturn.llm.tasks import derive, in_slices, sample_rows, text_bytes
 
-# Log-odds of content per unit of each feature of a block.
+# Log-odds of content per unit of each feature of a block, set by hand.
 DEFAULT_WEIGHTS = {
     "block": -2.0,
     "length": 0.6,
@@ -33,12 +33,32 @@ DEFAULT_WEIGHTS = {
 }
 
 _CAPACITY_UNITS = 100
-_PARAGRAPHS = HEADINGS | {"p", "pre", "blockquote", "li", "ul", "ol", "dl", "dt", "dd"}
-_WHOLE_PAGE = ("root", "html", "body", "form")
-_POSTS = ("div", "li", "article", "section")
-_LONGEST_BYLINE = 60
-_LONGEST_NOTICE = 250
-_NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|newsletter|^advertisement")
+_PRIOR_STRENGTH = 0.05
+_NEWTON_STEPS = 100
+
+
+def train_weights(
+    pages: DataFrame, article: str | None = None, sample_size: int = 500
+) -> dict[str, float]:
+    """Fit the block classifier to about `sample_size` pages, starting from `DEFAULT_WEIGHTS`.
+
+    Content is what the column `article` lists, one block to a line. Without such a column, pages
+    that mark their own article teach it. The defaults act as a prior, so a feature that the sample
+    never shows keeps its weight. Pages without html or without a known article teach nothing.
+    """
+
+    def describe(arrays: Iterator[pa.StructArray]) -> Iterator[tuple]:
+        for rows in arrays:
+            yield (list(map(_examples, *(column.to_pylist() for column in rows.flatten()))),)
+
+    known = F.lit(None).cast("binary") if article is None else text_bytes(article)
+    sample = sample_rows(pages.select(text_bytes("html").alias("a"), known.alias("b")), sample_size)
+    described = derive(sample, F.struct("a", "b"), "examples array<array<double>>", describe)
+    counted = sorted(described.select(F.explode("examples")).groupBy("col").count().collect())
+    if not counted:
+        return dict(DEFAULT_WEIGHTS)
+    rows, counts = map(np.array, zip(*counted))
+    return dict(zip(DEFAULT_WEIGHTS, _fit(rows[:, 1:], rows[:, 0], counts / counts.sum()).tolist()))
 
 
 def extract_main_text(
@@ -54,8 +74,8 @@ def extract_main_text(
     def main_text(html: bytes) -> str:
         elements, blocks = parse(html.decode(errors="replace"))
         leanings = [
-            round(_CAPACITY_UNITS * sum(weights[name] * value for name, value in features.items()))
-            for features in _features(elements, blocks)
+            round(_CAPACITY_UNITS * sum(weights[name] * value for name, value in block.items()))
+            for block in features(elements, blocks)
         ]
         content = source_side(leanings, _edges(blocks, smoothness))
         return "\n".join(blocks[index].text for index in content)
@@ -66,6 +86,37 @@ def extract_main_text(
     return derive(pages, text_bytes("html"), "text string", extract)
 
 
+def _examples(html: bytes, article: bytes | None) -> list[list[float]]:
+    """Each block's label and then its features, rounded so that few distinct rows remain."""
+    elements, blocks = parse(html.decode(errors="replace"))
+    described = list(features(elements, blocks))
+    if article:
+        lines = set(article.decode(errors="replace").split("\n"))
+        labels = [block.text in lines for block in blocks]
+    elif article is None and any(block["in_article"] for block in described):
+        labels = [
+            (block["in_article"] or block["title"]) and not (block["furniture"] or block["in_thread"])
+            for block in described
+        ]
+    else:
+        return []
+    return [
+        [float(label), *(round(float(block[name]), 1) for name in DEFAULT_WEIGHTS)]
+        for label, block in zip(labels, described)
+    ]
+
+
+def _fit(values: np.ndarray, labels: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Logistic regression, by Newton steps with the greatest curvature that the loss can have."""
+    weights = prior = np.array(list(DEFAULT_WEIGHTS.values()))
+    curvature = (values.T * shares) @ values / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
+    for _ in range(_NEWTON_STEPS):
+        errors = 1 / (1 + np.exp(-values @ weights)) - labels
+        slope = values.T @ (shares * errors) + _PRIOR_STRENGTH * (weights - prior)
+        weights = weights - np.linalg.solve(curvature, slope)
+    return weights
+
+
 def _edges(blocks: Sequence[Block], smoothness: float) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it, and to its last sibling if something lies between."""
     full = _CAPACITY_UNITS * smoothness
@@ -77,123 +128,3 @@ def _edges(blocks: Sequence[Block], smoothness: float) -> Iterator[tuple[int, in
         if sibling < index - 1 and blocks[sibling].element.tag == block.element.tag:
             yield sibling, index, round(full / 2)
         last_child[block.element.parent] = index
-
-
-def _features(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
-    furniture, articles = _regions(elements, blocks)
-    threads = _threads(elements, blocks)
-    plain = [b for b in blocks if b.element not in furniture and b.element not in threads]
-    marked = [block for block in plain if block.element in articles]
-    body = _body(elements, marked or plain)
-    title = _title(plain, body)
-    # What an article says about cookies is no notice, but a flat page has no article to go by.
-    quoted = set() if any(element.tag in _WHOLE_PAGE for element in body) else body
-    for block in blocks:
-        element, text = block.element, block.text
-        yield {
-            "block": 1,
-            "length": min(math.log1p(len(text) / 40), 2.5),
-            "links": 0 if block is title else block.link_share,
-            "furniture": element in furniture,
-            "in_article": element in articles,
-            "outside_article": bool(marked) and element not in articles,
-            "in_body": element in body,
-            "title": block is title,
-            "notice": element not in quoted and _is_notice(text),
-            "in_thread": element in threads,
-        }
-
-
-def _is_notice(text: str) -> bool:
-    return len(text) < _LONGEST_NOTICE and _NOTICE.search(text.lower()) is not None
-
-
-def _threads(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements in comments that no markup names: siblings that each begin with a byline."""
-    first: dict[Element | None, int] = {}
-    for index, block in enumerate(blocks):
-        holder = block.element
-        while holder is not None and holder not in first:
-            first[holder], holder = index, holder.parent
-    posts = [
-        element
-        for element, index in first.items()
-        if element.tag in _POSTS and _opens_with_byline(element, blocks[index : index + 2])
-    ]
-    if len(posts) < 2:
-        return set()
-    siblings = Counter(element.parent for element in first if element.tag in _POSTS)
-    signed = Counter(post.parent for post in posts)
-    listed = {post for post in posts if 1 < signed[post.parent] >= 0.8 * siblings[post.parent]}
-    return _with_descendants(listed, elements)
-
-
-def _opens_with_byline(post: Element, opening: Sequence[Block]) -> bool:
-    if len(opening) < 2:
-        return False
-    byline, text = (block.element for block in opening)
-    fork_depth = (byline.depth + text.depth - opening[1].distance) // 2
-    return (
-        fork_depth >= post.depth
-        and len(opening[0].text) <= _LONGEST_BYLINE
-        and opening[1].link_share < 0.5
-        and byline.tag not in _PARAGRAPHS
-        and text.tag in _PARAGRAPHS - HEADINGS
-    )
-
-
-def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[Element]:
-    for element in elements:
-        if element.parent in chosen:
-            chosen.add(element)
-    return chosen
-
-
-def _regions(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[set, set]:
-    """The elements in page furniture, and those in something marked as an article.
-
-    A form or a class such as "has-sidebar" may wrap the whole page. What holds the headline or the
-    main element, and most of the prose too, is therefore no furniture.
-    """
-    prose: Counter[Element | None] = Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    central = set()
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
-        if element.tag in ("h1", "main") or element in central:
-            central.update((element, element.parent))
-    furniture, articles = set(), set()
-    for element in elements:
-        if element.article or element.parent in articles:
-            articles.add(element)
-        marked = element.furniture or (element.header and element not in articles)
-        wraps_page = element in central and 2 * prose[element] > prose[None]
-        if element.parent in furniture or (marked and not wraps_page):
-            furniture.add(element)
-    return furniture, articles
-
-
-def _body(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements under the container that holds the most prose near its top level."""
-    scores: Counter[Element] = Counter()
-    for block in blocks:
-        prose = len(block.text) * (1 - block.link_share)
-        holder = block.element
-        shares = (0.0, 1.0, 0.7, 0.4) if holder.tag in _PARAGRAPHS else (1.0, 0.7, 0.4)
-        for share in shares:
-            if holder is not None:
-                scores[holder] += share * prose
-                holder = holder.parent
-    return _with_descendants({each for each, score in scores.most_common(1) if score}, elements)
-
-
-def _title(blocks: Sequence[Block], body: set[Element]) -> Block | None:
-    """The last top-level heading up to the start of the body."""
-    title = None
-    for block in blocks:
-        if block.element.tag == "h1":
-            title = block
-        if block.element in body:
-            return title
-    return None

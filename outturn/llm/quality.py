@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.llm.tasks import derive, in_slices, text_bytes
+from outturn.llm.tasks import derive, in_slices, sample_rows, text_bytes
 
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
@@ -116,7 +116,7 @@ def order_rules(docs: DataFrame, rules: Rules = DEFAULT_RULES, sample_size: int
     def trials(arrays: Iterator[pa.Array]) -> Iterator[Iterable]:
         return (zip(*map(trial, texts)) for texts in in_slices(arrays))
 
-    sample = docs.select("text").sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
+    sample = sample_rows(docs.select("text"), sample_size)
     tried = derive(sample, text_bytes(), "rejected array<boolean>, seconds array<double>", trials)
     left = tried.drop("text").collect()
     waiting, ordered = dict(enumerate(rules)), {}

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from outturn.llm import bpe, mixing, quality, toxicity
 from outturn.llm.jaccard import similarity_classes
-from outturn.llm.main_text import extract_main_text
+from outturn.llm.main_text import extract_main_text, train_weights
 from outturn.llm.ppm import PpmModel
 from outturn.llm.scoring import score_documents
 from outturn.llm.substrings import remove_repeats
 from outturn.llm.tasks import working_steps
 from outturn.llm.unigram import UnigramModel
+from outturn.operators.sizing import on_all_cores
 from outturn.session import run_together
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -31,7 +32,8 @@ def default_ranks(tokenizer_folder: str | None = None) -> bpe.Ranks:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    return bpe.encode_and_decode(read(spark, folder, "documents"), default_ranks()).selectExpr(
+    docs = on_all_cores(read(spark, folder, "documents"), "doc_id")
+    return bpe.encode_and_decode(docs, default_ranks()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(btrim(to_json(token_ids), '[]'), 256) AS ids_sha256",
@@ -83,7 +85,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without its boilerplate."""
-    extracted = extract_main_text(read(spark, folder, "pages"))
+    pages = read(spark, folder, "pages")
+    extracted = extract_main_text(on_all_cores(pages, "page_id"), train_weights(pages))
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 

@@ -37,6 +37,11 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     return wanted
 
 
+def sample_rows(rows: DataFrame, size: int) -> DataFrame:
+    """About `size` rows, drawn from all partitions."""
+    return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
+
+
 def spans_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes add up to at most `limit` plus that of one item."""
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // limit

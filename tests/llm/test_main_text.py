@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from outturn.llm import queries
 from outturn.llm.html_blocks import parse
-from outturn.llm.main_text import extract_main_text
+from outturn.llm.main_text import DEFAULT_WEIGHTS, extract_main_text, train_weights
 from outturn.llm.min_cut import source_side
 from tests.llm.corpus import assert_passes_columns_through, documents, prose
 from tests.support import tuples
@@ -23,6 +23,7 @@ LINES = [line(1), "Yes.", line(2), line(3)]
 ARTICLE = "\n".join(["Title", *LINES])
 BODY = "".join(f"<p>{each}</p>" for each in LINES)
 MENU = "<ul>" + "<li><a href='/'>Section</a>" * 6 + "</ul>"
+FOOTER = "<footer>Imprint</footer>"
 REMARK = f"<div><b>reader</b><p>{line(4, 60)}</p></div>"
 
 LAYOUTS = [
@@ -67,6 +68,25 @@ def test_the_article_is_found_in_every_layout(spark):
     assert extracted(spark, LAYOUTS) == [ARTICLE] * len(LAYOUTS)
 
 
+def test_weights_learnt_from_one_site_still_serve_other_layouts(spark, sample_tables):
+    weights = train_weights(queries.read(spark, str(sample_tables), "pages"))
+    assert weights != DEFAULT_WEIGHTS
+    assert extracted(spark, LAYOUTS, weights=weights) == [ARTICLE] * len(LAYOUTS)
+
+
+def test_labelled_pages_teach_what_counts_as_content(spark):
+    def reading_list(seed: int) -> tuple[str, str]:
+        titles = [line(seed + n, 6) for n in range(8)]
+        return "\n".join(titles), "".join(f"<p><a href=/>{each}</a>" for each in titles) + FOOTER
+
+    rows = [(seed, *reading_list(seed)) for seed in range(20)] + [(None, None, None)]
+    weights = train_weights(documents(spark, rows, ", html string"), article="text")
+    wanted, page = reading_list(99)
+    assert extracted(spark, [page]) == [""]
+    assert extracted(spark, [page], weights=weights) == [wanted]
+    assert train_weights(documents(spark, [], ", html string")) == DEFAULT_WEIGHTS
+
+
 def test_neighbours_keep_a_link_in_the_article(spark):
     page = f"<article><p>{LINES[0]}<p><a href=/>Source</a><p>{LINES[2]}</article>"
     assert "Source" in extracted(spark, [page])[0]
