@@ -130,7 +130,8 @@ def _draw(units: DataFrame, seed: int, cell_size: int) -> DataFrame:
 def _fly_cell(units: pa.Table) -> pa.Table:
     """Long documents go first, so that short ones are left for the landing."""
     units = units.take(pc.sort_indices(units, [("size", "descending"), ("lot", "ascending")]))
-    chances, sizes, repeats = (np.array(units[name]) for name in ("chance", "size", "repeats"))
+    chances = units["chance"].to_numpy().copy()
+    sizes, repeats = units["size"].to_numpy(), units["repeats"].to_numpy()
     cube.fly(chances, sizes, repeats, np.random.default_rng(abs(units["lot"][0].as_py())))
     if units["cells"][0].as_py() == 1:
         cube.land(chances, sizes, repeats)
