@@ -1,38 +1,45 @@
 """A text classifier: the embeddings of a text's character n-grams, averaged, feed a softmax.
 
 Embeddings and softmax are trained together. A word that was never seen, such as a new misspelling,
-still shares most of its n-grams, and so their vectors, with the words that were. A group-lasso
-penalty holds the vectors of uninformative n-grams at zero. Without it the few telling words of a
-long text would drown in the average, and a small sample would be learnt by heart.
+still shares n-grams, and so their vectors, with the words that were.
+
+An adaptive group lasso holds the vectors of uninformative n-grams at zero: the more evenly both
+classes have an n-gram, the more its vector costs. Without it the few telling words of a long text
+would drown in the average, and a small sample would be learnt by heart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from outturn.llm.words import sums_between
+from outturn.llm.words import MULTIPLIERS, sums_between
 
-_BUCKET_BITS = 22
-_BUCKETS = 1 << _BUCKET_BITS
 _GRAM_LENGTHS = range(3, 6)
-_MULTIPLIER = 0x9E3779B1
+_MULTIPLIER = MULTIPLIERS[0]
 
 # Every bag has this many zero vectors more, so that two words cannot make an extreme average.
 _PADDING = 200
 
+# An n-gram is penalised as if it had at least this share of each bag that it is in. One that was
+# seen only in long texts could otherwise get a vector that overwhelms any short text.
+_LEAST_SHARE = 1 / 500
+
+_SMOOTHING_TEXTS = 4
 _ROUNDS = 3
 _NEW_GRAMS_PER_ROUND = 400
 _STEPS_PER_ROUND = 120
 _LEARNING_RATE = 0.05
+_RIDGE = 0.0001
 
 
 class SubwordModel(NamedTuple):
-    """The `embeddings` of the hash `buckets` whose vectors are not zero, and the softmax layer."""
+    """The `embeddings` of the `grams` whose vectors are not zero, and the softmax layer."""
 
-    buckets: np.ndarray
+    grams: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
@@ -43,50 +50,50 @@ class SubwordModel(NamedTuple):
         The softmax layer is linear, so it is applied to each vector before averaging, and each
         distinct word is broken into n-grams once.
         """
-        log_odds = np.zeros(_BUCKETS, np.float32)
-        log_odds[self.buckets] = self.embeddings @ (self.weights[:, 1] - self.weights[:, 0])
+        log_odds = np.append(self.embeddings @ (self.weights[:, 1] - self.weights[:, 0]), 0)
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
         words = split.values.view(pa.binary()).dictionary_encode()
         vocabulary = words.dictionary.to_numpy(zero_copy_only=False)
-        buckets, owners = _subwords(vocabulary)
+        grams, owners = _subwords(vocabulary)
         which, bounds = words.indices.to_numpy(), split.offsets.to_numpy()
         sums, counts = (
             sums_between(np.bincount(owners, values, len(vocabulary))[which], bounds)
-            for values in (log_odds[buckets], None)
+            for values in (log_odds[pd.Index(self.grams).get_indexer(grams)], None)
         )
         margins = sums / (counts + _PADDING) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margins))
 
 
 def fit(
-    texts: Sequence[bytes], labels: Sequence[int], dimensions: int = 8, penalty: float = 0.2
+    texts: Sequence[bytes], labels: Sequence[int], dimensions: int = 8, penalty: float = 0.1
 ) -> SubwordModel:
     """Train on texts labelled 0 or 1. The same rows in the same order give the same model.
 
     Only a working set of vectors is updated. Each round adds those n-grams whose gradient most
     exceeds their penalty; every other vector would stay at zero anyway.
     """
-    bags = [_bag(text) for text in texts]
+    bags = _Bags(texts)
     targets = np.eye(2, dtype=np.float32)[np.array(labels, int)]
-    norms = np.sqrt(_weighted_sum([(buckets, shares**2) for buckets, shares in bags]))
+    norms = bags.penalty_norms()
+    prices = penalty * norms / np.maximum(bags.log_ratios(targets) ** 2, 1e-3)
     random = np.random.default_rng(0)
     weights = _unit_margin(random.standard_normal((dimensions, 2), np.float32))
     bias = np.log(targets.sum(axis=0) + np.float32([1, 0.1]))
     active, embeddings = np.zeros(0, np.int64), np.zeros((0, dimensions), np.float32)
-    errors = _softmax(np.tile(bias, (len(bags), 1))) - targets
+    errors = _softmax(np.tile(bias, (len(texts), 1))) - targets
     for _ in range(_ROUNDS):
-        pull = np.abs(_weighted_sum(bags, errors[:, 1])) / np.maximum(norms, 1e-20)
+        pull = np.abs(bags.weighted_sum(errors[:, 1])) / prices
         pull[active] = 0
-        wanted = np.flatnonzero(pull > penalty)
+        wanted = np.flatnonzero(pull > 1)
         new = wanted[np.argsort(-pull[wanted], kind="stable")[:_NEW_GRAMS_PER_ROUND]]
         active = np.concatenate([active, new])
         fresh = random.standard_normal((len(new), dimensions), np.float32)
         embeddings = np.vstack([embeddings, fresh])
-        shares = _columns(bags, active)
-        errors = _descend(shares, targets, embeddings, weights, bias, penalty)
+        shares = bags.columns(active)
+        errors = _descend(shares, targets, embeddings, weights, bias, prices[active], norms[active])
         used = embeddings.any(axis=1)
         active, embeddings = active[used], embeddings[used]
-    return SubwordModel(active, embeddings, weights, bias)
+    return SubwordModel(bags.grams[active], embeddings, weights, bias)
 
 
 def _descend(
@@ -95,14 +102,18 @@ def _descend(
     embeddings: np.ndarray,
     weights: np.ndarray,
     bias: np.ndarray,
-    penalty: float,
+    prices: np.ndarray,
+    norms: np.ndarray,
 ) -> np.ndarray:
-    """Proximal Adam on all three parameters, in place. Returns the last prediction errors."""
+    """Proximal Adam on all three parameters, in place. Returns the last prediction errors.
+
+    A vector costs its n-gram's price per unit of length, and a little ridge by its norm.
+    """
     # Vectors are scaled by their n-gram's usual share of a bag, so that one step size suits all.
     usual = (shares**2).sum(axis=0) / shares.sum(axis=0)
     shares = shares / usual
     embeddings *= usual[:, None]
-    shrinkage = penalty * np.linalg.norm(shares, axis=0)[:, None]
+    lasso, ridge = (prices / usual)[:, None], _RIDGE * (norms / usual)[:, None] ** 2
     parameters = (weights, bias, embeddings)
     momenta = [np.zeros_like(each) for each in parameters]
     energies = [np.zeros_like(each[..., :1]) for each in parameters]
@@ -116,7 +127,8 @@ def _descend(
             rate = _LEARNING_RATE / (np.sqrt(energy / (1 - 0.95**step)) + 1e-3)
             value -= rate * momentum / (1 - 0.9**step)
         lengths = np.linalg.norm(embeddings, axis=1, keepdims=True)
-        embeddings *= np.maximum(1 - rate * shrinkage / np.maximum(lengths, 1e-20), 0)
+        embeddings *= np.maximum(1 - rate * lasso / np.maximum(lengths, 1e-20), 0)
+        embeddings /= 1 + rate * ridge
         weights[:] = _unit_margin(weights)
     embeddings /= usual[:, None]
     return errors
@@ -134,40 +146,60 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _subwords(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the word of every n-gram, in lower case and with a space as a word's edge."""
+    """The hash and the word of every n-gram, in lower case and with a space as a word's edge."""
     spaced = b" ".join([b"", *words, b""]).decode(errors="replace").lower()
-    codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32)
+    codes = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
     solid = codes != 32
     word_at = np.cumsum(~solid, dtype=np.int32) - 1
     hashes = (codes[:-1] * _MULTIPLIER + codes[1:]) * _MULTIPLIER
     within = np.ones(len(hashes), bool)
-    buckets, owners = [], []
+    grams, owners = [], []
     for length in _GRAM_LENGTHS:
         hashes = (hashes[:-1] + codes[length - 1 :]) * _MULTIPLIER
         within = within[:-1] & solid[length - 2 : -1]
-        buckets.append(hashes[within] >> (32 - _BUCKET_BITS))
+        grams.append(hashes[within])
         owners.append(word_at[: len(within)][within])
-    return np.concatenate(buckets), np.concatenate(owners)
-
-
-def _bag(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A text's distinct buckets, and the share that each has in its average."""
-    buckets, counts = np.unique(_subwords(text.split())[0], return_counts=True)
-    return buckets, (counts / (counts.sum() + _PADDING)).astype(np.float32)
-
-
-def _weighted_sum(bags: Sequence[tuple], factors: np.ndarray | None = None) -> np.ndarray:
-    total = np.zeros(_BUCKETS, np.float32)
-    for row, (buckets, shares) in enumerate(bags):
-        np.add.at(total, buckets, shares if factors is None else shares * factors[row])
-    return total
-
-
-def _columns(bags: Sequence[tuple], chosen: np.ndarray) -> np.ndarray:
-    """The shares of the `chosen` buckets, with a row per text."""
-    column_of = np.full(_BUCKETS, len(chosen), np.int16)
-    column_of[chosen] = np.arange(len(chosen))
-    table = np.zeros((len(bags), len(chosen) + 1), np.float32)
-    for row, (buckets, shares) in zip(table, bags):
-        row[column_of[buckets]] = shares
-    return table[:, :-1]
+    return np.concatenate(grams), np.concatenate(owners)
+
+
+class _Bags:
+    """The distinct `grams` of some texts, and the share that each has in each text's average."""
+
+    def __init__(self, texts: Sequence[bytes]):
+        self._bags = []
+        for text in texts:
+            grams, counts = np.unique(_subwords(text.split())[0], return_counts=True)
+            self._bags.append((grams, (counts / (counts.sum() + _PADDING)).astype(np.float32)))
+        listed = [np.zeros(0, np.uint64), *(grams for grams, _ in self._bags)]
+        self.grams = pd.unique(np.concatenate(listed))
+        places = pd.Index(self.grams).get_indexer
+        self._bags = [(places(grams).astype(np.int32), shares) for grams, shares in self._bags]
+
+    def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
+        """Each n-gram's shares, added up with one factor per text."""
+        return self._total(shares * factor for (_, shares), factor in zip(self._bags, factors))
+
+    def penalty_norms(self) -> np.ndarray:
+        """The length of each n-gram's column of shares, with small shares raised."""
+        return np.sqrt(self._total(np.maximum(each, _LEAST_SHARE) ** 2 for _, each in self._bags))
+
+    def log_ratios(self, targets: np.ndarray) -> np.ndarray:
+        """How much likelier each n-gram is to be in a text of class 1, smoothed towards evens."""
+        shares = (targets.sum(axis=0) + 1) / (len(targets) + 2)
+        rates = [self._total(member) / share for member, share in zip(targets.T, shares)]
+        return np.log((rates[1] + _SMOOTHING_TEXTS) / (rates[0] + _SMOOTHING_TEXTS))
+
+    def columns(self, chosen: np.ndarray) -> np.ndarray:
+        """The shares of the `chosen` n-grams, with a row per text."""
+        column_of = np.full(len(self.grams), len(chosen), np.int32)
+        column_of[chosen] = np.arange(len(chosen))
+        table = np.zeros((len(self._bags), len(chosen) + 1), np.float32)
+        for row, (places, shares) in zip(table, self._bags):
+            row[column_of[places]] = shares
+        return table[:, :-1]
+
+    def _total(self, values: Iterable[np.ndarray]) -> np.ndarray:
+        total = np.zeros(len(self.grams), np.float32)
+        for (places, _), own in zip(self._bags, values):
+            np.add.at(total, places, own)
+        return total
