@@ -95,8 +95,8 @@ def _examples(html: bytes, article: bytes | None) -> list[list[float]]:
         labels = [block.text in lines for block in blocks]
     elif article is None and any(block["in_article"] for block in described):
         labels = [
-            (block["in_article"] or block["title"]) and not (block["furniture"] or block["in_thread"])
-            for block in described
+            (each["in_article"] or each["title"]) and not (each["furniture"] or each["in_thread"])
+            for each in described
         ]
     else:
         return []

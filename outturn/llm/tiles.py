@@ -47,14 +47,15 @@ def join_homes(
         return join(dealt.withColumn("seats", F.expr(_GRID)))
     first_links = join(crowded.withColumn("seats", F.expr(_STAR)))
     groups = first_links.groupBy("home", "root").count()
-    largest = materialize(groups.groupBy("home").agg(F.expr("max_by(root, count) AS root")), "roots")
+    largest = groups.groupBy("home").agg(F.expr("max_by(root, count) AS root"))
+    largest = materialize(largest, "roots")
     settled = first_links.join(largest, ["home", "root"]).selectExpr("home", "node", "true settled")
     marked = materialize(placements.join(settled, ["home", "node"], "left").fillna(False), "marked")
     return first_links.union(join(_in_parts(marked, tile_size).withColumn("seats", F.expr(_GRID))))
 
 
 def _in_parts(placements: DataFrame, tile_size: int) -> DataFrame:
-    """Add each set's `part`, its home's number of `parts`, and how many of them it has `skipped`."""
+    """Add each set's `part`, its home's number of `parts`, and how many are `skipped` for it."""
 
     def parts_for(condition: str) -> str:
         return f"int(ceil(sum(if({condition}, size + {_SET_OVERHEAD}, 0)) / {tile_size}))"
@@ -64,10 +65,10 @@ def _in_parts(placements: DataFrame, tile_size: int) -> DataFrame:
         F.expr(f"{parts_for('NOT settled')} AS open_parts"),
         F.expr("count(*) AS guests"),
     )
-    part = "if(settled, pmod(hash(node), settled_parts), settled_parts + pmod(hash(node), open_parts))"
+    open_part = "settled_parts + pmod(hash(node), open_parts)"
     return placements.join(materialize(loads.where("guests > 1"), "loads"), "home").selectExpr(
         "*",
-        f"{part} AS part",
+        f"if(settled, pmod(hash(node), settled_parts), {open_part}) AS part",
         "settled_parts + open_parts AS parts",
         "if(settled, settled_parts, 0) AS skipped",
     )

@@ -11,7 +11,7 @@ from tests.support import table
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 # Names that the operators use for their own working columns, and one that needs quoting.
-CLASHING = ("key", "_key", "_found", "_derived", "_row", "_score", "_copy", "bundle", "others", "a.b")
+CLASHING = "key _key _found _derived _row _score _copy bundle others a.b".split()
 
 ODD_TEXTS = [
     None,

@@ -44,7 +44,7 @@ def test_ranks_need_not_follow_the_length_of_tokens(spark):
     shuffled = {token: rank for rank, token in enumerate(listed)}
     texts = ["".join(draw.choices("ab", k=size)) for size in [*range(60), 300, 301]]
     result = bpe.encode(documents(spark, enumerate(texts)).coalesce(1), shuffled)
-    assert [ids for (ids,) in tuples(result.select("token_ids"))] == [*map(encoder(shuffled), texts)]
+    assert [row.token_ids for row in result.collect()] == [*map(encoder(shuffled), texts)]
     assert_passes_columns_through(result)
 
 
@@ -52,7 +52,8 @@ def test_no_rows_no_words_and_no_ids(spark, ranks):
     assert bpe.encode_and_decode(documents(spark, []), ranks).collect() == []
     blank = bpe.encode_and_decode(documents(spark, [(1, None)]), ranks)
     assert tuples(blank.select("token_ids", "decoded")) == [([], b"")]
-    assert tuples(bpe.decode(table(spark, "token_ids array<int>", [(None,)]), ranks)) == [(None, b"")]
+    no_ids = table(spark, "token_ids array<int>", [(None,)])
+    assert tuples(bpe.decode(no_ids, ranks)) == [(None, b"")]
 
 
 def test_an_unknown_id_is_an_error(spark, ranks):
@@ -65,6 +66,7 @@ def test_the_query_digests_the_ids_and_the_decoded_text(spark, data_root, ranks)
     expected = set()
     for doc_id, text in tuples(queries.read(spark, folder, "documents").select("doc_id", "text")):
         ids = encode(text)
-        digests = [hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text)]
+        listed = ",".join(map(str, ids))
+        digests = [hashlib.sha256(each.encode()).hexdigest() for each in (listed, text)]
         expected.add((doc_id, len(ids), *digests))
     assert set(tuples(queries.bpe_round_trip(spark, folder))) == expected

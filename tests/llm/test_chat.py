@@ -59,8 +59,8 @@ def test_any_turns_read_back_and_a_long_conversation_is_cut_into_parts(spark):
     texts += ["".join(draw.choices(PIECES, k=draw.randrange(9))) for _ in range(3000)]
     turns = [(draw.choice(roles), text) for text in texts]
     records = chat.render(table(spark, MESSAGES, [(1, n, *each) for n, each in enumerate(turns)]))
-    formatted = F.col("formatted")
-    read = records.select(chat.read_turns(formatted), chat.masked_text(formatted, F.col("loss_mask")))
+    formatted, mask = F.col("formatted"), F.col("loss_mask")
+    read = records.select(chat.read_turns(formatted), chat.masked_text(formatted, mask))
     parts = tuples(read.orderBy("part"))
     assert max(len(part) for part, _ in parts) == 256
     found = [(turn["role"], turn["text"]) for part, _ in parts for turn in part]

@@ -32,18 +32,21 @@ def test_differences_of_any_size_are_recovered(spark):
     assert len(rows) == len(pairs)
     for row in rows:
         old, new = paragraphs(row.text), paragraphs(row.later)
-        assert row.change.likeness == ((old & new).total() / (old | new).total() if old | new else 1)
+        either = (old | new).total()
+        assert row.change.likeness == ((old & new).total() / either if either else 1)
         assert (row.fingerprint == row.change.fingerprint) == (old == new)
         before, after = (set(paragraph_digests((t or "").encode())) for t in (row.text, row.later))
-        assert (row.change.removed, row.change.added) == (sorted(before - after), sorted(after - before))
+        assert row.change.removed == sorted(before - after)
+        assert row.change.added == sorted(after - before)
     assert_passes_columns_through(compared)
 
 
 def test_stored_fingerprints_tell_a_small_change_in_a_long_text(spark):
     texts = [numbered(5000), numbered(1, 5002), numbered(2500)]
-    old, near, far = [row.fingerprint for row in with_fingerprint(documents(spark, enumerate(texts))).collect()]
+    stored = with_fingerprint(documents(spark, enumerate(texts)))
+    old, near, far = [row.fingerprint for row in stored.collect()]
     assert len(old) == 512
-    pairs = table(spark, "a string, b string", [(old, near), (old, far), (old, None), (old, near[:64])])
+    pairs = table(spark, "a string, b string", [(old, new) for new in (near, far, None, near[:64])])
     told, *untold = compare_fingerprints(pairs, "a", "b").drop("a", "b").collect()
     assert told.likeness == pytest.approx(4999 / 5002)
     assert told.removed == paragraph_digests(b"paragraph 0") and len(told.added) == 2

@@ -116,4 +116,5 @@ def test_no_rows_give_no_rows(spark):
 
 def test_the_query_on_sample_documents(spark, sample_tables):
     rows = tuples(queries.read(spark, str(sample_tables), "documents").select("doc_id", "text"))
-    assert_same_rows(queries.jaccard_components(spark, str(sample_tables)), by_all_pairs(rows, 3, 90))
+    found = queries.jaccard_components(spark, str(sample_tables))
+    assert_same_rows(found, by_all_pairs(rows, 3, 90))

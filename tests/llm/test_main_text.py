@@ -31,12 +31,12 @@ LAYOUTS = [
     f"<footer>{line(5)}</footer></article><aside><article>{line(6)}</article></aside></main>",
     f"<div id=wrap class=has-sidebar><div class=post><h1>Title</h1><div>{BODY}</div>"
     f"<div id=readerComments>{REMARK * 5}</div></div><div class=sidebar>{line(5)}</div></div>",
-    f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>We use cookies. {line(5, 9)}</div>",
+    f"<form><div>{MENU}</div><div><h1>Title</h1>{BODY}</div><div>We use cookies. {line(5, 9)}",
     f"<table><tr><td>{MENU}<td><h1>Title</h1>{'<br><br>'.join(LINES)}<td>{MENU}</table><p>© Us",
     f"<article><h1><a href=/>Title</a></h1><p>{LINES[0]}<p class=ad>{line(7)}<p>{LINES[1]}"
     f"<script>var p = '<p>no</p>'</script><p>{LINES[2]}<form><p>{line(8)}</p></form><p>{LINES[3]}"
     f"<p hidden>{line(9)}<div style='display: none'>{line(9)}</div></article>",
-    f"<div>{MENU}</div><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>{line(5, 8)}</div>",
+    f"<div>{MENU}</div><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>{line(5, 8)}",
     f"<div><div><h1>Title</h1>{BODY}</div><div><h3>5 answers</h3>{REMARK * 5}</div></div>",
     f"<main><article><h1>Title</h1>{BODY}</article><section>{REMARK * 5}</section></main>",
     "<article><h1>Title</h1>"
@@ -105,7 +105,8 @@ def test_odd_pages(spark):
     }
     assert extracted(spark, [*pages, *pages]) == [*pages.values()] * 2
     assert extracted(spark, []) == []
-    assert_passes_columns_through(extract_main_text(documents(spark, [(1, "", "")], ", html string")))
+    with_more_columns = documents(spark, [(1, "", "")], ", html string")
+    assert_passes_columns_through(extract_main_text(with_more_columns))
 
 
 @given(st.lists(st.sampled_from([*"<>/![-&#;= 'a", "<p>", "</p>", "<li>", "<b>", "</b>", "<svg>"])))
@@ -117,6 +118,7 @@ def test_the_query_gives_the_articles_of_sample_pages(spark, sample_tables):
     expected = {}
     for page_id, _, page in tuples(queries.read(spark, str(sample_tables), "pages")):
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
-        expected[page_id] = "\n".join(filter(None, (" ".join(html.unescape(p).split()) for p in parts)))
+        blocks = [" ".join(html.unescape(part).split()) for part in parts]
+        expected[page_id] = "\n".join(filter(None, blocks))
     found = queries.page_texts(spark, str(sample_tables))
     assert dict(tuples(found.select("page_id", "text"))) == expected

@@ -55,7 +55,8 @@ def test_every_source_comes_near_its_target_in_any_layout(spark):
     for name, target in reshared(sizes, weights).items():
         own = [row for row in found if row.source == name]
         rate = target / sizes[name] if sizes[name] else 1
-        assert all((row.source_size, row.target) == pytest.approx((sizes[name], target)) for row in own)
+        assert all(row.source_size == sizes[name] for row in own)
+        assert all(row.target == pytest.approx(target) for row in own)
         assert all(abs(row.copies - rate) < 1 and row.copies <= 3 for row in own)
         assert abs(sum(row.size * row.copies for row in own) - target) <= 60
         assert abs(sum(row.copies for row in own) - rate * len(own)) <= 3

@@ -14,7 +14,7 @@ PASSAGE = prose(9000, 60)
 
 
 def write_tables(spark, folder, rows, labels) -> str:
-    full = [(i, text, None, "ab"[(i or 0) % 2], text and len(text) or None, "n", "s") for i, text in rows]
+    full = [(i, text, None, "ab"[(i or 0) % 2], len(text or ""), "n", "s") for i, text in rows]
     documents(spark, full, MORE).coalesce(2).write.parquet(f"{folder}/documents.parquet")
     table(spark, "doc_id long, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -42,7 +42,8 @@ def lost(before: list, later: list) -> dict:
 def test_all_stages_but_the_last_keep_the_columns(after):
     for rows in list(after.values())[:-1]:
         assert list(rows[0].asDict()) == list(after["input"][0].asDict())
-        assert {(row.n_words, row.size, row.others, row.key) for row in rows} == {("n", "s", "mine", "mine")}
+        carried = {(row.n_words, row.size, row.others, row.key) for row in rows}
+        assert carried == {("n", "s", "mine", "mine")}
 
 
 def test_toxic_documents_go(after):
@@ -69,8 +70,9 @@ def test_the_first_of_two_sources_gets_a_third_of_the_words(after):
 
 
 def test_every_mixed_row_is_encoded(after):
-    assert not lost(after["source_mix"], after["bpe_encoding"])
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in after["bpe_encoding"])
+    encoded = after["bpe_encoding"]
+    assert not lost(after["source_mix"], encoded)
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):

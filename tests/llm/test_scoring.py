@@ -38,9 +38,11 @@ def textbook_ppm(texts: list, order: int):
             excluded |= set(counts)
         return chance / (256 - len(excluded))
 
-    return lambda text: sum(
-        times * math.log10(probability(*each)) for each, times in Counter(symbols(text, order)).items()
-    )
+    def log10(text: str | None) -> float:
+        counted = Counter(symbols(text, order))
+        return sum(times * math.log10(probability(*each)) for each, times in counted.items())
+
+    return log10
 
 
 def textbook_unigram(texts: list):
@@ -68,11 +70,10 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, models, broadcast_keys
     unigram, ppm = textbook_unigram(texts), textbook_ppm(texts, 3)
     rows = [*TRAINING, *odd_rows(long_words=10_000)]
     scored = score_documents(documents(spark, rows), models, broadcast_keys)
-    found = tuples(scored.selectExpr("words.*", "ppm.log10", "coalesce(doc_id, -1)"))
-    expected = [(*unigram(text), ppm(text), -1 if i is None else i) for i, text in rows]
-    for got, wanted in zip(*(sorted(each, key=lambda row: row[::-1]) for each in (found, expected))):
+    found = tuples(scored.selectExpr("coalesce(doc_id, -1)", "ppm.log10", "words.*"))
+    expected = [(-1 if i is None else i, ppm(text), *unigram(text)) for i, text in rows]
+    for got, wanted in zip(sorted(found), sorted(expected), strict=True):
         assert got == pytest.approx(wanted, rel=1e-9)
-    assert len(found) == len(expected)
 
 
 @pytest.mark.parametrize("context", [b"bra", b"?ra", b"??a", b"???"])

@@ -40,7 +40,8 @@ def test_agrees_with_remembering_all_windows(spark, window, bundle_bytes):
     texts = [f"{prose(seed, seed)} {passage}\n{prose(-seed - 99, 7)}" for seed in range(1, 40)]
     texts += [*ODD_TEXTS, "la " * 500, prose(5, 19), prose(6, 30_000, 2), *[prose(7, 20)] * 30]
     twice = (500, prose(8, 70))
-    rows = [*zip(range(60, -100, -1), texts), twice, twice, (None, passage), (2**62, passage.upper())]
+    rows = [*zip(range(60, -100, -1), texts), twice, twice]
+    rows += [(None, passage), (2**62, passage.upper())]
     result = remove_repeats(documents(spark, rows), window, bundle_bytes)
     found = tuples(result.select("doc_id", "n_words", "n_removed", "text"))
     found = [(*row[:3], " ".join(words_of(row[3]))) for row in found]

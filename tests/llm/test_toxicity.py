@@ -58,7 +58,7 @@ def test_a_bounded_sample_is_the_same_in_any_layout(training):
         toxicity.train(each, labels, max_docs=100, max_bytes=20_000)
         for each in (docs, docs.repartition(3, "text"))
     )
-    assert len(first.buckets) and all(map(np.array_equal, first, second))
+    assert len(first.grams) and all(map(np.array_equal, first, second))
 
 
 def test_without_labels_nothing_is_toxic(spark):
