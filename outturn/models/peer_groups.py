@@ -8,6 +8,7 @@ depends neither on the size of the input nor on how it is partitioned.
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -72,7 +73,7 @@ def cluster_projects(expenses: DataFrame, groups: int = 4, starts: int = 6) -> D
 
 
 def _seed(projects: DataFrame, groups: int, count: int) -> tuple[DataFrame, dict[int, _Start]]:
-    """Draw each next seed among the other profiles, with odds of its squared distance (k-means++)."""
+    """K-means++: draw each next seed among the other profiles, by their squared distance."""
     starts = {start: _Start([], []) for start in range(count)}
     for step in range(groups):
         draws = []
@@ -80,7 +81,8 @@ def _seed(projects: DataFrame, groups: int, count: int) -> tuple[DataFrame, dict
             uniform = f"(xxhash64(profile_id, {start}, {step}) / pow(2, 64) + 0.5)"
             odds = f"pow(array_min(distances_{start}), 2)" if seeds else "1"
             is_free = f"{_seed_number(seeds)} IS NULL"
-            draws.append(F.expr(f"max(if({is_free}, {odds} / -ln({uniform}), NULL)) AS lot_{start}"))
+            lot = f"if({is_free}, {odds} / -ln({uniform}), NULL)"
+            draws.append(F.expr(f"max({lot}) AS lot_{start}"))
         profiles = projects.groupBy("profile_id").agg(F.expr("count(*) AS size"), *draws)
         winners = [f"max(struct(lot_{start} AS lot, profile_id, size))" for start in starts]
         drawn = profiles.selectExpr(*winners).first()
@@ -97,11 +99,12 @@ def _seed(projects: DataFrame, groups: int, count: int) -> tuple[DataFrame, dict
 def _improve(projects: DataFrame, starts: dict[int, _Start]) -> DataFrame:
     """Move projects to their nearest centre, and centres to their mean, until nothing moves."""
     best = min(starts)
+    clusters = range(len(starts[best].seeds))
     for step in range(_MAX_STEPS):
         moved = projects.withColumns({f"moved_{s}": F.expr(_nearest(s)) for s in starts})
         sizes, moves, costs = _tally(moved, starts)
         # A cluster that would be left empty gets its seed back.
-        while lost := [(s, j) for s in starts for j in range(len(starts[s].seeds)) if not sizes[s, j]]:
+        while lost := [each for each in product(starts, clusters) if not sizes[each]]:
             for start, cluster in lost:
                 back = f"if(profile_id = {starts[start].seeds[cluster]}L, {cluster}, moved_{start})"
                 moved = moved.withColumn(f"moved_{start}", F.expr(back))
@@ -111,8 +114,8 @@ def _improve(projects: DataFrame, starts: dict[int, _Start]) -> DataFrame:
             starts = {best: starts[best]}
             if not moves[best]:
                 break
-        for start, (seeds, own_sizes) in starts.items():
-            own_sizes[:] = [sizes[start, cluster] for cluster in range(len(seeds))]
+        for start, (_, own_sizes) in starts.items():
+            own_sizes[:] = [sizes[start, cluster] for cluster in clusters]
         reassigned = moved.withColumns({f"cluster_{s}": F.col(f"moved_{s}") for s in starts})
         projects = _with_distances(reassigned, starts)
     own = (f"cluster_{best} AS cluster_id", f"distances_{best}[cluster_{best}] AS distance")
@@ -127,7 +130,8 @@ def _seed_number(seeds: Sequence[int]) -> str:
 def _nearest(start: int) -> str:
     distances, cluster = f"distances_{start}", f"cluster_{start}"
     nearest = f"int(array_position({distances}, array_min({distances})) - 1)"
-    return f"if({distances}[{cluster}] - array_min({distances}) <= {_MIN_GAIN}, {cluster}, {nearest})"
+    gain = f"{distances}[{cluster}] - array_min({distances})"
+    return f"if({gain} <= {_MIN_GAIN}, {cluster}, {nearest})"
 
 
 def _tally(moved: DataFrame, starts: Mapping[int, _Start]) -> tuple[Counter, Counter, Counter]:
@@ -154,7 +158,10 @@ def _with_distances(projects: DataFrame, starts: Mapping[int, _Start]) -> DataFr
     clusters = [f"cluster_{start}" for start in starts]
     sizes = {(s, j): size for s in starts for j, size in enumerate(starts[s].sizes)}
     shares = projects.selectExpr(*_PROJECT, *clusters, "inline(profile)")
-    means = [f"sum(if(cluster_{s} = {j}, share, 0)) / {n} AS c_{s}_{j}" for (s, j), n in sizes.items()]
+    means = [
+        f"sum(if(cluster_{start} = {cluster}, share, 0)) / {size} AS c_{start}_{cluster}"
+        for (start, cluster), size in sizes.items()
+    ]
     centres = materialize(shares.groupBy("department").agg(*map(F.expr, means)), "centres")
     squares = centres.selectExpr(*[f"sum(c_{s}_{j} * c_{s}_{j})" for s, j in sizes]).first()
     # |x - c|^2 is |c|^2 plus x * (x - 2c) over the departments that the project uses.

@@ -98,9 +98,10 @@ def publish_from_parquet(
     """
     names = ("silver_budget", "silver_expenses", "dim_month_calendar", "fact_analysis")
     layers = {name: ParquetLayer(spark, f"{out_dir}/{name}") for name in names}
+    budget, expenses = (ParquetLayer(spark, path).read() for path in (budget_path, expenses_path))
     cleaned = {
-        "silver_budget": clean_budget(ParquetLayer(spark, budget_path).read(), projects),
-        "silver_expenses": clean_expenses(ParquetLayer(spark, expenses_path).read(), projects, rates),
+        "silver_budget": clean_budget(budget, projects),
+        "silver_expenses": clean_expenses(expenses, projects, rates),
     }
     stores = [partial(store_layer, rows, layers[name]) for name, rows in cleaned.items()]
     silver = run_together(spark, stores)

@@ -25,7 +25,7 @@ class RowsUnaccountedFor(RuntimeError):
 def _examine(
     rows: DataFrame, projects: Projects, rates: DataFrame, closed_through: date
 ) -> DataFrame:
-    """Add the first `reason` to reject each row, null if it is sound, and what was found on the way.
+    """Add the first `reason` to reject each row, null if it is sound, and the cleaned values.
 
     A blank amount is a defect only in a closed month.
     """

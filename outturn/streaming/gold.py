@@ -2,12 +2,11 @@
 
 A pair's rows may arrive years apart, so nothing can ever be forgotten. Spark's stream-to-stream
 join would hold both tables in executor state, with all of a hot line in one partition. The
-history is kept as Parquet instead, filed by quarter, and each batch is joined to its own quarters by
-the skew-aware batch join.
+history is kept as Parquet instead, filed by quarter, and each batch is joined to its own quarters
+by the skew-aware batch join.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.functions.periods import quarter_name

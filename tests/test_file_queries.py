@@ -76,7 +76,8 @@ class Expected:
             f"dense_rank() OVER (ORDER BY nullif({label}, '') NULLS LAST)"
             for label in ("department", "country", "category", "project_id")
         )
-        select = f"""SELECT strftime(date, '%Y%m%d')::INT, {keys}, budget_eur, amount_eur, id_x, id_y
+        select = f"""SELECT strftime(date, '%Y%m%d')::INT, {keys}, budget_eur, amount_eur,
+                            id_x, id_y
                      FROM stated"""
         for *fact, x, y in tuples(stated(self._as_tables, "budget_actual_join", select)):
             cells = {

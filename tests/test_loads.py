@@ -65,7 +65,8 @@ def test_budget_loads_commute_repeat_and_survive_a_stop(books, odd_tables):
 def test_a_correction_reads_and_rewrites_only_the_bucket_of_its_entry(books, expenses_of, caplog):
     ledger, unnumbered = books.stored("ledger"), books.stored("unnumbered")
     amounts = {n << 20: 10 for n in range(40)}
-    merge_ledger_load(ledger, unnumbered, "a", expenses_of(*[expense_row(row_id=n) for n in amounts]))
+    entries = [expense_row(row_id=number) for number in amounts]
+    merge_ledger_load(ledger, unnumbered, "a", expenses_of(*entries))
     correction = expenses_of(expense_row(row_id=0, amount=None, received=at("2024-11-01")))
     with parts_used(ledger) as (read, written):
         for _ in range(2):

@@ -151,7 +151,8 @@ def clusters_of(spark, folder, spent: list[tuple]) -> pd.DataFrame:
 @pytest.mark.parametrize("distinct", [1, 2, 3])
 def test_few_distinct_profiles_are_each_a_cluster(spark, tmp_path, distinct):
     equal = [("T1", "A", "1"), ("T1", "C", "2"), ("T2", "A", "0.1"), ("T2", "C", "0.2")]
-    found = clusters_of(spark, tmp_path, equal + [("T3", "B", "5"), ("T4", None, "5")][: distinct - 1])
+    others = [("T3", "B", "5"), ("T4", None, "5")]
+    found = clusters_of(spark, tmp_path, equal + others[: distinct - 1])
     assert found.cluster_id["T1"] == found.cluster_id["T2"]
     assert set(found.cluster_id) == set(range(distinct))
     assert (found.distance == 0).all()

@@ -104,7 +104,7 @@ def test_a_hot_line_from_one_small_file_per_side_is_spread_evenly(spark, tmp_pat
         pq.write_table(pa.table(rows), tmp_path / name)
         sides.append(spark.read.parquet(str(tmp_path / name)))
     pairs = spread_join(*sides, ["key"]).withColumn("task", F.spark_partition_id())
-    counts, sums = zip(*tuples(pairs.groupBy("task").agg(F.count("*"), F.expr("sum(x * y)")).drop("task")))
+    _, counts, sums = zip(*tuples(pairs.groupBy("task").agg(F.count("*"), F.expr("sum(x * y)"))))
     assert sum(counts) == 4_000_000 and max(counts) <= 2 * 4_000_000 / 8
     assert sum(sums) == sum(n % values for n in range(4000)) * sum(n % values for n in range(1000))
 

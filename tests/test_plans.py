@@ -68,7 +68,8 @@ def rows_read_and_shuffled(spark) -> tuple[int, int]:
 @pytest.mark.parametrize("name, shuffles", [("gold", 2), ("expense_anomaly_scores", 7)])
 def test_no_join_is_run_only_to_feed_a_sample(as_if_large, tmp_path, name, shuffles):
     ledger = [expense_row(row_id=n, department=str(n % 2000)) for n in range(100_000)]
-    write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger, budget_rows=[budget_row()])
+    budget = [budget_row()]
+    write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger, budget_rows=budget)
     context, before = as_if_large.sparkContext, rows_read_and_shuffled(as_if_large)
     context.setLocalProperty("spark.jobGroup.id", "counted")
     QUERIES[name](as_if_large, str(tmp_path)).write.format("noop").mode("append").save()

@@ -73,11 +73,11 @@ def test_a_layer_is_ordinary_parquet_before_and_after_every_run(spark, tmp_path)
     assert not list(tmp_path.glob("_publishing/*/draft-*"))
 
 
-@pytest.mark.parametrize("renames_before_the_stop", [1, 2, 3])
-def test_a_swap_that_is_cut_off_loses_nothing(spark, tmp_path, monkeypatch, renames_before_the_stop):
+@pytest.mark.parametrize("renames_done", [1, 2, 3])
+def test_a_swap_that_is_cut_off_loses_nothing(spark, tmp_path, monkeypatch, renames_done):
     layer, move = ParquetLayer(spark, str(tmp_path / "layer")), SharedPath.move_to
     layer.replace(spark.range(1))
-    allowed = [move] * renames_before_the_stop
+    allowed = [move] * renames_done
     with monkeypatch.context() as patch, pytest.raises(IndexError):
         patch.setattr(SharedPath, "move_to", lambda *paths: allowed.pop()(*paths))
         layer.replace(spark.range(5, 6))

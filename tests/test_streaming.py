@@ -169,13 +169,12 @@ def test_alerts_are_the_same_on_a_shuffled_ledger_in_many_batches(
 
 
 def test_alerts_stop_at_a_batch_that_goes_back_in_time(feed):
-    stream = feed.stream("expense_rows")
+    inputs = (feed.stream("expense_rows"), feed.books.budget(), *feed.static)
     feed.deliver(0)
-    alerts.alert_on_overspending(feed.job, stream, feed.books.budget(), *feed.static).awaitTermination()
+    alerts.alert_on_overspending(feed.job, *inputs).awaitTermination()
     feed.deliver(1)
-    query = alerts.alert_on_overspending(feed.job, stream, feed.books.budget(), *feed.static)
     with pytest.raises(Exception, match="RowsOutOfOrder"):
-        query.awaitTermination()
+        alerts.alert_on_overspending(feed.job, *inputs).awaitTermination()
 
 
 @pytest.mark.parametrize(
