@@ -33,10 +33,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # In UTF-8, white space beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-_SLICE_BYTES = 8 << 20
-_WORDS_REMEMBERED = 500_000
-_WORDS_PER_QUERY = 20_000
-_IDS_PER_QUERY = 250_000
+_SLICE_BYTES = 2 << 20
+_WORDS_REMEMBERED = 250_000
+_WORDS_PER_QUERY = 10_000
+_IDS_PER_QUERY = 100_000
 
 # The query takes a step per contraction, so its cost is the square of a word's length.
 _LONGEST_QUERY_WORD = 256
@@ -180,7 +180,7 @@ class _Codec:
         return _concatenate(self._recall_or_encode(words.dictionary), words.indices, bounds)
 
     def _recall_or_encode(self, words: pa.Array) -> pa.ListArray:
-        if len(self._seen) > _WORDS_REMEMBERED:
+        if len(self._seen) > len(self._ranks) + _WORDS_REMEMBERED:
             self._forget()
         new = words.filter(pc.invert(pc.is_in(words, self._seen)))
         encoded = [

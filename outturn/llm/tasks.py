@@ -74,6 +74,8 @@ def derive(
         for columns in compute(arrays):
             typed = [pa.array(values, field.type) for values, field in zip(columns, layout)]
             yield pa.StructArray.from_arrays(typed, fields=layout)
+        # The worker is reused, and the next task's numpy cannot use what Arrow holds on to.
+        pa.default_memory_pool().release_unused()
 
     ship_with_tasks()
     # Otherwise a filter on the result would be pushed below it and compute it a second time.

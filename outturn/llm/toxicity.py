@@ -11,8 +11,6 @@ from outturn.llm.tasks import derive, in_slices, text_bytes, unused_name
 
 DEFAULT_THRESHOLD = 0.3
 
-_SLICE_BYTES = 3 << 20
-
 
 def train(
     docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: int = 16 << 20
@@ -55,7 +53,7 @@ def score(docs: DataFrame, model: SubwordModel, name: str = "score") -> DataFram
     """
 
     def scores(arrays: Iterator[pa.Array]) -> Iterator[tuple]:
-        return ((model.probabilities(texts),) for texts in in_slices(arrays, _SLICE_BYTES))
+        return ((model.probabilities(texts),) for texts in in_slices(arrays))
 
     return derive(docs, text_bytes(), f"{name} double", scores)
 
