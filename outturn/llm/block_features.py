@@ -89,17 +89,18 @@ def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[
 def _regions(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[set, set]:
     """The elements in page furniture, and those in something marked as an article.
 
-    A form or a class such as "has-sidebar" may wrap the whole page. What holds the headline or the
-    main element, and most of the prose too, is therefore no furniture.
+    A form or a class such as "sidebar-layout" may wrap the whole page. What holds the headline or
+    the main element, and most of the prose outside other furniture, is therefore no furniture.
     """
     prose: Counter[Element | None] = Counter()
     for block in blocks:
         prose[block.element] += len(block.text) * (1 - block.link_share)
     central = set()
     for element in reversed(elements):
-        prose[element.parent] += prose[element]
         if element.tag in ("h1", "main") or element in central:
             central.update((element, element.parent))
+        if element in central or not element.furniture:
+            prose[element.parent] += prose[element]
     furniture, articles = set(), set()
     for element in elements:
         if element.article or element.parent in articles:
@@ -112,17 +113,27 @@ def _regions(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[set,
 
 
 def _body(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements under the container that holds the most prose near its top level."""
+    """The elements under the container that holds the most prose near its top level.
+
+    The headline's own container counts threefold, and part of an article element stands for it all.
+    """
     scores: Counter[Element] = Counter()
     for block in blocks:
         prose = len(block.text) * (1 - block.link_share)
-        holder = block.element
-        shares = (0.0, 1.0, 0.7, 0.4) if holder.tag in _PARAGRAPHS else (1.0, 0.7, 0.4)
-        for share in shares:
+        holder = block.element.parent if block.element.tag in _PARAGRAPHS else block.element
+        for share in (1.0, 0.5, 0.25) if block.element.tag in _PARAGRAPHS else (1.0, 0.9, 0.45):
             if holder is not None:
                 scores[holder] += share * prose
                 holder = holder.parent
-    return _with_descendants({each for each, score in scores.most_common(1) if score}, elements)
+    for holder in {block.element.parent for block in blocks if block.element.tag == "h1"}:
+        scores[holder] *= 1 if holder.tag in _WHOLE_PAGE else 3
+    best = max(scores, key=scores.get, default=None)
+    if not scores[best]:
+        return set()
+    article = best
+    while article is not None and article.tag != "article":
+        article = article.parent
+    return _with_descendants({article or best}, elements)
 
 
 def _title(blocks: Sequence[Block], body: set[Element]) -> Block | None:

@@ -34,6 +34,7 @@ _FURNITURE_WORDS = _names(
     " signup social sponsor sponsored subscribe tags toolbar topbar widget"
 )
 _ARTICLE_WORDS = _names("article content entry main post story")
+_LAYOUT_STATE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -163,7 +164,7 @@ def _read_markup(element: Element, attrs: list[tuple[str, str | None]]) -> None:
     element.unseen = tag in _UNSEEN
     for name, value in attrs:
         if name in ("class", "id", "role") and value and tag not in ("html", "body"):
-            words.update(word.lower() for word in _WORD.findall(value))
+            words.update(word.lower() for word in _WORD.findall(_LAYOUT_STATE.sub("", value)))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
             element.unseen = True
         elif name == "href":

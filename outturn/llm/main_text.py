@@ -20,14 +20,14 @@ from outturn.llm.tasks import derive, in_slices, sample_rows, text_bytes
 
 # Log-odds of content per unit of each feature of a block, set by hand.
 DEFAULT_WEIGHTS = {
-    "block": -2.0,
+    "block": -2.7,
     "length": 0.6,
     "links": -4.3,
     "furniture": -20.0,
     "in_article": 1.5,
     "outside_article": -1.5,
-    "in_body": 3.0,
-    "title": 4.5,
+    "in_body": 3.7,
+    "title": 5.2,
     "notice": -3.5,
     "in_thread": -6.0,
 }

@@ -39,6 +39,9 @@ LAYOUTS = [
     f"<div>{MENU}</div><div><h1>Title</h1>{BODY.replace('p>', 'div>')}</div><div>{line(5, 8)}",
     f"<div><div><h1>Title</h1>{BODY}</div><div><h3>5 answers</h3>{REMARK * 5}</div></div>",
     f"<main><article><h1>Title</h1>{BODY}</article><section>{REMARK * 5}</section></main>",
+    f"<div class=sidebar-layout><div><h1>Title</h1>{BODY}</div></div><ol id=comments>{REMARK * 9}",
+    f"<div class='page with-sidebar'><article><h2>Title</h2>{BODY}</article><aside>{line(5)}",
+    f"<body><div><h1>Title</h1>{BODY}</div><div><p>{line(5, 70)}</div><div><p>{line(6, 70)}</div>",
     "<article><h1>Title</h1>"
     + "".join(f"<section><div><p>{each}</p></div></section>" for each in LINES)
     + "</article>",
