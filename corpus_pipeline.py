@@ -4,8 +4,12 @@ Every stage takes the session, its predecessor's documents and the tables folder
 return the columns that they were given, and each result is written as Parquet before the next
 stage reads it. Null ids and texts, repeated rows, further columns and empty tables are treated as
 the stage's operator describes.
+
+    spark-submit --py-files outturn.zip corpus_pipeline.py TABLES_FOLDER OUTPUT_PATH
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from outturn.llm.jaccard import drop_near_duplicates
 from outturn.llm.queries import default_ranks, read
 from outturn.llm.substrings import remove_repeats
 from outturn.llm.tasks import working_steps
+from outturn.session import build_session
+from outturn.storage.publishing import ParquetLayer
 from outturn.storage.scratch import materialize
 
 
@@ -73,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for place, (name, stage) in enumerate(STAGES, start=1):
             docs = materialize(stage(spark, docs, sf_dir), name, lasting=place == len(STAGES))
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline and publish its result as Parquet."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus for training.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("out", help="path of the encoded corpus")
+    args, spark = parser.parse_args(argv), build_session()
+    ParquetLayer(spark, args.out).replace(run(spark, args.tables))
+
+
+if __name__ == "__main__":
+    main()

@@ -76,4 +76,5 @@ def test_every_mixed_row_is_encoded(after):
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []
+    corpus_pipeline.main([write_tables(spark, tmp_path, [], []), f"{tmp_path}/encoded"])
+    assert spark.read.parquet(f"{tmp_path}/encoded").select("token_ids").collect() == []
