@@ -25,6 +25,7 @@ from outturn.sources.folder import (
     deliveries_among,
     list_files,
     read_chunks,
+    require_folder,
     volume_of,
 )
 from outturn.storage.publishing import ParquetLayer
@@ -170,7 +171,8 @@ def ingest_folder(
     counts_only: bool = False,
 ) -> Delivery:
     """Read the budget CSVs and SQLite ledgers directly in `folder`; subfolders are ignored."""
-    return ingest_files(list_files(spark, folder), projects, kinds, slice_bytes, counts_only)
+    files = list_files(spark, require_folder(spark, folder))
+    return ingest_files(files, projects, kinds, slice_bytes, counts_only)
 
 
 def ingest_files(
