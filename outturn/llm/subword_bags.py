@@ -9,6 +9,7 @@ would drown in the average, and a small sample would be learnt by heart.
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,7 @@ _PADDING = 200
 # seen only in long texts could otherwise get a vector that overwhelms any short text.
 _LEAST_SHARE = 1 / 500
 
+_TEXTS_AT_ONCE = 200
 _SMOOTHING_TEXTS = 4
 _ROUNDS = 3
 _NEW_GRAMS_PER_ROUND = 400
@@ -166,14 +168,16 @@ class _Bags:
     """The distinct `grams` of some texts, and the share that each has in each text's average."""
 
     def __init__(self, texts: Sequence[bytes]):
-        self._bags = []
-        for text in texts:
-            grams, counts = np.unique(_subwords(text.split())[0], return_counts=True)
-            self._bags.append((grams, (counts / (counts.sum() + _PADDING)).astype(np.float32)))
-        listed = [np.zeros(0, np.uint64), *(grams for grams, _ in self._bags)]
-        self.grams = pd.unique(np.concatenate(listed))
-        places = pd.Index(self.grams).get_indexer
-        self._bags = [(places(grams).astype(np.int32), shares) for grams, shares in self._bags]
+        self.grams = np.zeros(0, np.uint64)
+        self._bags: list[tuple[np.ndarray, np.ndarray]] = []
+        for some in batched(texts, _TEXTS_AT_ONCE):
+            found = [np.unique(_subwords(text.split())[0], return_counts=True) for text in some]
+            listed = [self.grams, *(grams for grams, _ in found)]
+            places, self.grams = pd.factorize(np.concatenate(listed))
+            spans = pairwise(np.cumsum([len(grams) for grams in listed]))
+            for (start, end), (_, counts) in zip(spans, found):
+                shares = counts / (counts.sum() + _PADDING)
+                self._bags.append((places[start:end].astype(np.int32), shares.astype(np.float32)))
 
     def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
         """Each n-gram's shares, added up with one factor per text."""

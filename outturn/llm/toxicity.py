@@ -1,5 +1,6 @@
 """Learning toxicity from labelled documents, and scoring a whole corpus for it."""
 
+import pickle
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from outturn.llm.subword_bags import SubwordModel, fit
 from outturn.llm.tasks import derive, in_slices, text_bytes, unused_name
+from outturn.session import ship_with_tasks
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -15,12 +17,13 @@ DEFAULT_THRESHOLD = 0.3
 def train(
     docs: DataFrame, labels: DataFrame, max_docs: int = 3000, max_bytes: int = 16 << 20
 ) -> SubwordModel:
-    """Fit a model to whole texts that `labels` (`doc_id`, `toxic`) marks 0 or 1.
+    """Fit a model to whole texts that `labels` (`doc_id`, `toxic`) marks 0 or 1, in one task.
 
     The sample has at most `max_docs` texts and `max_bytes`, half for either class, so that rare
     toxic texts are not sampled away. It is chosen by a hash of the id, so reruns agree. Null labels
     and ids teach nothing, and of conflicting labels 1 wins. Without labels every score is low.
     """
+    ship_with_tasks()
     known = labels.selectExpr("doc_id", "try_cast(toxic AS int) AS toxic").where("toxic IN (0, 1)")
     per_class = "OVER (PARTITION BY toxic ORDER BY {} ROWS UNBOUNDED PRECEDING)"
     chosen = (
@@ -40,10 +43,15 @@ def train(
         .selectExpr("*", f"count(*) {so_far} AS docs", f"sum(length(text)) {so_far} AS bytes")
         .where(f"docs <= {max_docs // 2} AND bytes <= {max_bytes // 2}")
         .select("lot", "text", "toxic")
-        .toArrow()
-        .sort_by([("lot", "ascending"), ("text", "ascending")])
     )
-    return fit(sample["text"].to_pylist(), sample["toxic"].to_pylist())
+    fitted = sample.repartition(1).mapInArrow(_fit_sample, "model binary").collect()
+    return SubwordModel(*pickle.loads(fitted[0].model)) if fitted else fit([], [])
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+    model = fit([text for _, text, _ in rows], [label for _, _, label in rows])
+    yield pa.record_batch({"model": [pickle.dumps(tuple(model))]})
 
 
 def score(docs: DataFrame, model: SubwordModel, name: str = "score") -> DataFrame:
