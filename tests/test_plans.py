@@ -55,13 +55,14 @@ def test_a_period_filter_reaches_the_scan_of_one_quarter(spark, data_root):
     assert all("2025-Q3" in file for file in period.inputFiles())
 
 
-def rows_read_and_shuffled(spark) -> tuple[int, int]:
-    """Totals over the jobs of the group 'counted'."""
+def rows_read_and_shuffled(spark, job_group: str) -> tuple[int, int]:
+    """Totals over a group's jobs. Spark may already have forgotten the stages that it skipped."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("counted")]
-    stages = [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(job_group)]
+    known = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [store.lastStageAttempt(stage) for stage in known]
     return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
 
 
@@ -70,11 +71,11 @@ def test_no_join_is_run_only_to_feed_a_sample(as_if_large, tmp_path, name, shuff
     ledger = [expense_row(row_id=n, department=str(n % 2000)) for n in range(100_000)]
     budget = [budget_row()]
     write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger, budget_rows=budget)
-    context, before = as_if_large.sparkContext, rows_read_and_shuffled(as_if_large)
-    context.setLocalProperty("spark.jobGroup.id", "counted")
+    context = as_if_large.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
     QUERIES[name](as_if_large, str(tmp_path)).write.format("noop").mode("append").save()
     context.setLocalProperty("spark.jobGroup.id", None)
-    read, shuffled = (b - a for a, b in zip(before, rows_read_and_shuffled(as_if_large)))
+    read, shuffled = rows_read_and_shuffled(as_if_large, name)
     assert (read // len(ledger), shuffled // len(ledger)) == (2, shuffles)
 
 
