@@ -5,7 +5,7 @@ import os
 import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from outturn.session import ship_with_tasks
@@ -39,6 +39,7 @@ _OPENING_BYTES = 32 * 1024
 _ROWS_PER_CHUNK = 128
 _CHUNKS_PER_BATCH = 256
 _FILES_PER_BATCH = 10_000
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
 
 
 class Volume(NamedTuple):
@@ -61,16 +62,20 @@ def require_folder(spark: SparkSession, folder: str) -> str:
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """`path`, `size` and `modified_ns` of a file, or of the files directly in a folder, as of now.
 
-    Spark's own file sources would hide zero-byte files, which the audit has to report. A task
-    writes the listing down, so the driver never holds it. Fails at once if nothing is there.
+    Spark's own file sources would hide zero-byte files, which the audit has to report. The driver
+    holds at most two batches of names: a longer or a remote listing is written down by a task. Fails
+    at once if nothing is there.
     """
     found = SharedPath(spark, location)
     if not found.exists():
         raise FileNotFoundError(f"no file or folder at {location}")
+    if mounted_path(found.uri) is not None:
+        first = list(islice(_list((), found.uri), 2))
+        if len(first) < 2:
+            return spark.createDataFrame(pa.Table.from_batches(first, _LISTING))
     ship_with_tasks()
-    listing = spark.range(1, numPartitions=1).mapInArrow(
-        partial(_list, uri=found.uri), "path string, size bigint, modified_ns bigint"
-    )
+    lister = spark.range(1, numPartitions=1)
+    listing = lister.mapInArrow(partial(_list, uri=found.uri), from_arrow_schema(_LISTING))
     return materialize(listing, "listing")
 
 
@@ -161,7 +166,7 @@ def _digests(uris: pa.Array) -> pa.Array:
 
 def _list(_: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     for files in batched(_entries(uri), _FILES_PER_BATCH):
-        yield pa.record_batch(list(zip(*files)), names=["path", "size", "modified_ns"])
+        yield pa.record_batch(list(zip(*files)), schema=_LISTING)
 
 
 def _entries(uri: str) -> Iterator[tuple[str, int, int]]:
@@ -173,8 +178,8 @@ def _entries(uri: str) -> Iterator[tuple[str, int, int]]:
             if entry.is_file:
                 yield f"{uri}/{entry.base_name}", entry.size, entry.mtime_ns or 0
     else:
-        for entry in os.scandir(path):
-            if entry.is_file():
+        with os.scandir(path) as entries:
+            for entry in filter(os.DirEntry.is_file, entries):
                 yield f"{uri}/{entry.name}", entry.stat().st_size, entry.stat().st_mtime_ns
 
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
+from copy import copy
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -22,7 +23,10 @@ class SharedPath:
         self.uri: str = self._path.toString()
 
     def __truediv__(self, child: str) -> Self:
-        return type(self)(self._spark, f"{self.uri}/{child}")
+        inner = copy(self)
+        inner._path = self._new_path(f"{self.uri}/{child}")
+        inner.uri = inner._path.toString()
+        return inner
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""

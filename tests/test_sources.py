@@ -18,6 +18,7 @@ from outturn import schemas
 from outturn.plans.bronze import KINDS, bronze_table, ingest_folder
 from outturn.rates.responses import newest_rates
 from outturn.sources import csv_file as csv_reader
+from outturn.sources import folder as folder_source
 from outturn.sources import ledger_db as ledger_reader
 from outturn.sources import rate_service
 from outturn.sources.archive import restore_folder
@@ -189,6 +190,14 @@ def test_a_storage_failure_is_not_taken_for_a_bad_file(tmp_path):
             list(reader.read_slice(f"file:{tmp_path}/gone", None))
 
 
+def test_a_long_listing_is_made_by_a_task(spark, landing, monkeypatch):
+    short = folder_source.list_files(spark, str(landing))
+    monkeypatch.setattr(folder_source, "_FILES_PER_BATCH", 4)
+    long = folder_source.list_files(spark, str(landing))
+    assert long.inputFiles() and not short.inputFiles()
+    assert_same_rows(long, short)
+
+
 def test_a_missing_folder_fails_at_once(spark, projects, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest_folder(spark, str(tmp_path / "missing"), projects)
