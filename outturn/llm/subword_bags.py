@@ -35,7 +35,7 @@ _ROUNDS = 3
 _NEW_GRAMS_PER_ROUND = 400
 _STEPS_PER_ROUND = 120
 _LEARNING_RATE = 0.05
-_RIDGE = 0.0001
+_RIDGE = 1e-5
 
 
 class SubwordModel(NamedTuple):
@@ -67,7 +67,7 @@ class SubwordModel(NamedTuple):
 
 
 def fit(
-    texts: Sequence[bytes], labels: Sequence[int], dimensions: int = 8, penalty: float = 0.1
+    texts: Sequence[bytes], labels: Sequence[int], dimensions: int = 8, penalty: float = 0.03
 ) -> SubwordModel:
     """Train on texts labelled 0 or 1. The same rows in the same order give the same model.
 
