@@ -2,7 +2,7 @@
 
 Misspellings add departments without end, so neither a profile nor a centre has a bounded length.
 K-means is therefore run on sparse rows: centres are a table that is joined by department, and
-only a few numbers per centre reach the driver. Seeds are drawn by hashing profiles, so the result
+only a few numbers per centre are collected. Seeds are drawn by hashing profiles, so the result
 depends neither on the size of the input nor on how it is partitioned.
 """
 

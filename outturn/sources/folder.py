@@ -62,8 +62,8 @@ def require_folder(spark: SparkSession, folder: str) -> str:
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """`path`, `size` and `modified_ns` of a file, or of the files directly in a folder, as of now.
 
-    Spark's own file sources would hide zero-byte files, which the audit has to report. The driver
-    holds at most two batches of names: a longer or a remote listing is written down by a task. Fails
+    Spark's own file sources would hide zero-byte files, which the audit has to report. At most two
+    batches of names are held here: a longer or a remote listing is written down by a task. Fails
     at once if nothing is there.
     """
     found = SharedPath(spark, location)
