@@ -3,7 +3,8 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+
+from outturn.llm.html_tokens import End, Start, tokens
 
 
 def _names(listing: str) -> frozenset[str]:
@@ -65,15 +66,23 @@ class Block:
 
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements, parents first, and the text blocks in page order. Any text parses."""
-    parser = _Parser()
-    parser.feed(html)
-    parser.close()
-    return parser.elements, parser.blocks
-
+    page = _Page()
+    for token in tokens(html):
+        match token:
+            case Start(tag, attributes):
+                page.open(tag, attributes)
+            case End(tag):
+                page.close(tag)
+            case text:
+                page.add_text(text)
+    page.end_text()
+    return page.elements, page.blocks
+
+
+class _Page:
+    """The elements and blocks of a page, as far as it has been read."""
 
-class _Parser(HTMLParser):
     def __init__(self):
-        super().__init__()
         self.elements = [Element("root")]
         self.blocks: list[Block] = []
         self._block = self.elements[0]
@@ -84,18 +93,18 @@ class _Parser(HTMLParser):
         self._after_break = False
         self._last_depth = self._least_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "br":
             self._break_line()
         elif tag in _BLOCKS and not self._open[-1].unseen:
-            self._end_text()
+            self.end_text()
         if tag in _BLOCKS and self._ends_before(tag):
-            self.handle_endtag(self._block.tag)
+            self.close(self._block.tag)
         if tag in _VOID:
             return
         outer = self._open[-1]
         element = Element(tag, self._block, self._block.depth + 1)
-        _read_markup(element, attrs)
+        _read_markup(element, attributes)
         element.unseen |= outer.unseen
         element.link |= outer.link
         self._open.append(element)
@@ -104,19 +113,19 @@ class _Parser(HTMLParser):
             self.elements.append(element)
             self._block = element
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         while self._open_tags[tag]:
             element = self._open.pop()
             self._open_tags[element.tag] -= 1
             if element is self._block:
                 if not element.unseen:
-                    self._end_text()
+                    self.end_text()
                 self._block = element.parent
                 self._least_depth = min(self._least_depth, self._block.depth)
             if element.tag == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         element = self._open[-1]
         if not element.unseen:
             self._parts.append(data)
@@ -124,14 +133,6 @@ class _Parser(HTMLParser):
             if element.link:
                 self._link_chars += len(data.strip())
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do; the standard library rejects keywords it does not know."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_text()
-
     def _ends_before(self, tag: str) -> bool:
         """Whether the current block is one whose end tag may be left out before `tag`."""
         if self._open[-1].unseen and not self._block.unseen:
@@ -142,11 +143,11 @@ class _Parser(HTMLParser):
     def _break_line(self) -> None:
         """One line break is white space, and two in a row start a new block."""
         if self._after_break:
-            self._end_text()
+            self.end_text()
         self._parts.append(" ")
         self._after_break = True
 
-    def _end_text(self) -> None:
+    def end_text(self) -> None:
         if not self._parts:
             return
         text = " ".join("".join(self._parts).split())
@@ -159,13 +160,13 @@ class _Parser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _read_markup(element: Element, attrs: list[tuple[str, str | None]]) -> None:
+def _read_markup(element: Element, attributes: dict[str, str]) -> None:
     tag, words = element.tag, set()
     element.unseen = tag in _UNSEEN
-    for name, value in attrs:
-        if name in ("class", "id", "role") and value and tag not in ("html", "body"):
+    for name, value in attributes.items():
+        if name in ("class", "id", "role") and tag not in ("html", "body"):
             words.update(word.lower() for word in _WORD.findall(_LAYOUT_STATE.sub("", value)))
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             element.unseen = True
         elif name == "href":
             element.link = True
