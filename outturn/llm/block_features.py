@@ -13,6 +13,10 @@ _POSTS = ("div", "li", "article", "section")
 _LONGEST_BYLINE = 60
 _LONGEST_NOTICE = 250
 _NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|newsletter|^advertisement")
+_THREAD_HEADING = re.compile(
+    r"(reader |\d+ )?comments( \(\d+\))?|1 comment|\d+ (replies|responses)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 def features(elements: Sequence[Element], blocks: Sequence[Block]) -> Iterator[dict[str, float]]:
@@ -46,7 +50,10 @@ def _is_notice(text: str) -> bool:
 
 
 def _threads(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Element]:
-    """The elements in comments that no markup names: siblings that each begin with a byline."""
+    """The elements in comments that no markup names.
+
+    These are what opens with a heading such as "3 comments", and siblings that each have a byline.
+    """
     first: dict[Element | None, int] = {}
     for index, block in enumerate(blocks):
         holder = block.element
@@ -57,12 +64,18 @@ def _threads(elements: Sequence[Element], blocks: Sequence[Block]) -> set[Elemen
         for element, index in first.items()
         if element.tag in _POSTS and _opens_with_byline(element, blocks[index : index + 2])
     ]
-    if len(posts) < 2:
-        return set()
+    # A count of comments above the headline belongs to the article's own container.
+    headline = max((i for i, block in enumerate(blocks) if block.element.tag == "h1"), default=0)
+    headed = {
+        element
+        for element, index in first.items()
+        if index > headline and blocks[index].element.tag in HEADINGS
+        if _THREAD_HEADING.fullmatch(blocks[index].text)
+    }
     siblings = Counter(element.parent for element in first if element.tag in _POSTS)
     signed = Counter(post.parent for post in posts)
     listed = {post for post in posts if 1 < signed[post.parent] >= 0.8 * siblings[post.parent]}
-    return _with_descendants(listed, elements)
+    return _with_descendants(headed | listed, elements)
 
 
 def _opens_with_byline(post: Element, opening: Sequence[Block]) -> bool:

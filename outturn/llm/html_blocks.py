@@ -26,16 +26,20 @@ _UNSEEN = _names(
 _FURNITURE = _names("aside dialog footer form menu nav")
 _CLOSED_BY_SIBLING = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td"}
 
-# Words in `class`, `id` and `role` that mark page furniture, and that mark the article.
-_FURNITURE_WORDS = _names(
-    "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus"
-    " foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply respond share sharing side sidebar"
-    " signup social sponsor sponsored subscribe tags toolbar topbar widget"
+# Words in an element's names that mark adverts, other page furniture, and the article.
+_NAMING_ATTRIBUTES = _names("class id itemprop role")
+_ADVERT_WORDS = _names("ad ads adsbygoogle adsense advert advertisement advertising")
+_FURNITURE_WORDS = _ADVERT_WORDS | _names(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie"
+    " cookies copyright dialog discussion disqus foot footer gdpr login masthead menu modal nav"
+    " navbar navigation newsletter notice pager pagination popup promo recommended related replies"
+    " reply respond share sharing side sidebar signup social sponsor sponsored subscribe tags"
+    " toolbar topbar widget"
 )
 _ARTICLE_WORDS = _names("article content entry main post story")
-_LAYOUT_STATE = re.compile(r"\b(?:has|with|without|no)[-_]\S+")
+
+# Classes such as "has-sidebar" and "tag-social" tell a layout or a topic, not what an element is.
+_STATE_OR_TOPIC = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -47,6 +51,7 @@ class Element:
     tag: str
     parent: "Element | None" = None
     depth: int = 0
+    inline: bool = False
     furniture: bool = False
     article: bool = False
     header: bool = False
@@ -109,7 +114,9 @@ class _Page:
         element.link |= outer.link
         self._open.append(element)
         self._open_tags[tag] += 1
-        if tag in _BLOCKS:
+        if not element.inline:
+            if not outer.unseen:
+                self.end_text()
             self.elements.append(element)
             self._block = element
 
@@ -161,11 +168,13 @@ class _Page:
 
 
 def _read_markup(element: Element, attributes: dict[str, str]) -> None:
-    tag, words = element.tag, set()
+    tag = element.tag
+    is_custom = "-" in tag
+    words = set(tag.split("-") if is_custom else ())
     element.unseen = tag in _UNSEEN
     for name, value in attributes.items():
-        if name in ("class", "id", "role") and tag not in ("html", "body"):
-            words.update(word.lower() for word in _WORD.findall(_LAYOUT_STATE.sub("", value)))
+        if name in _NAMING_ATTRIBUTES and tag not in ("html", "body"):
+            words.update(word.lower() for word in _WORD.findall(_STATE_OR_TOPIC.sub("", value)))
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             element.unseen = True
         elif name == "href":
@@ -173,5 +182,9 @@ def _read_markup(element: Element, attributes: dict[str, str]) -> None:
     element.furniture = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
     element.article = tag in ("article", "main") or not _ARTICLE_WORDS.isdisjoint(words)
     element.header = tag == "header" or "header" in words
-    # Inline furniture cannot be cut out of its sentence, but speaks against it as a link does.
-    element.link |= element.furniture and tag not in _BLOCKS
+    element.inline = tag not in _BLOCKS and not (is_custom and element.furniture)
+    if element.inline:
+        # An advert is cut out of its sentence. Other furniture may be part of it, as a comment is
+        # of highlighted code, and only speaks against it as a link does.
+        element.unseen |= not _ADVERT_WORDS.isdisjoint(words)
+        element.link |= element.furniture

@@ -2,8 +2,10 @@
 
 import html
 import re
+import time
 from itertools import product
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -45,6 +47,13 @@ LAYOUTS = [
     "<article><h1>Title</h1>"
     + "".join(f"<section><div><p>{each}</p></div></section>" for each in LINES)
     + "</article>",
+    f"{MENU}<article class='post tag-social category-ads'><h2>Title</h2>{BODY}</article>",
+    f"<article><h1>Title</h1><p>{LINES[0]} <span class=advert>{line(7, 5)}</span></p>"
+    f"<ins class=ad-slot>{line(8)}</ins><p>{LINES[1]}<p>{LINES[2]}<p>{LINES[3]}</article>",
+    f"<article><h1>Title</h1>{BODY}<comment-list><p>{line(4)}</p></comment-list></article>",
+    f"<sidebar-layout><h1>Title</h1>{BODY}</sidebar-layout>{FOOTER}",
+    f"<main><h1>Title</h1>{BODY}<div itemprop=comment><p>{line(4)}</p></div></main>",
+    f"<main><h1>Title</h1>{BODY}<section><h2>1 Comment</h2><p>{line(4, 200)}</section></main>",
 ]
 
 
@@ -96,6 +105,11 @@ def test_neighbours_keep_a_link_in_the_article(spark):
     assert "Source" not in extracted(spark, [page], smoothness=0)[0]
 
 
+def test_a_count_of_comments_above_the_headline_does_not_cost_the_article(spark):
+    page = f"{MENU}<div><h4>3 comments</h4><h1>Title</h1>{BODY}</div>"
+    assert extracted(spark, [page])[0].endswith(ARTICLE)
+
+
 def test_odd_pages(spark):
     pages = {
         None: "",
@@ -112,6 +126,28 @@ def test_odd_pages(spark):
     assert_passes_columns_through(extract_main_text(with_more_columns))
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='", "</a ", "<!--", "<![", "<?", "<script>"])
+def test_unclosed_markup_is_read_in_linear_time(unclosed):
+    started = time.process_time()
+    _, blocks = parse("<p>before" + unclosed * 200_000)
+    assert [block.text for block in blocks] == ["before"]
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<P TITLE='a>b' data-x=\"<p>\">1 < 2</P >", "1 < 2"),
+        ("<SCRIPT>a</scripts><p>b</Script\n>c", "c"),
+        ("a<!-->b<!-- <p> -- > -->c<svg/>d<?php e ?>", "abcd"),
+        ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+    ],
+    ids=["attributes", "script", "comments", "huge reference"],
+)
+def test_markup_ends_where_a_browser_ends_it(page, text):
+    assert [block.text for block in parse(page)[1]] == [text]
+
+
 @given(st.lists(st.sampled_from([*"<>/![-&#;= 'a", "<p>", "</p>", "<li>", "<b>", "</b>", "<svg>"])))
 def test_any_markup_parses(pieces):
     assert all(block.text and block.distance >= 0 for block in parse("".join(pieces))[1])
