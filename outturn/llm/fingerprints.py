@@ -5,11 +5,13 @@ both versions have cancel, however many there are. A cell that is left with one
 away, and taking that digest out frees others. If this peeling gets stuck, the versions differ in
 more paragraphs than the table can tell, and both are sketched again in a larger one.
 
-A paragraph is a line with a word, without the white space around it. Repeats count, and order does
-not. A null text has no paragraphs, and two texts without paragraphs are wholly alike.
+A paragraph is a line with a word, without the white space around it. A line of over 500 bytes
+counts as its sentences, or any edit would make a text without line breaks a wholly new one. Repeats
+count, and order does not. A null text has no paragraphs, and two such texts are wholly alike.
 """
 
 import base64
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
@@ -21,6 +23,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_intdigest
 
 from outturn.llm.tasks import derive, in_slices, text_bytes
 
+_LONGEST_PARAGRAPH = 500
+_SENTENCE_END = re.compile(r"([.!?]\s|。|！|？)".encode())
+
 _ROWS = 3
 _GROWTH = 4
 
@@ -97,7 +102,7 @@ def compare_versions(docs: DataFrame, versions: Mapping[str, str], width: int =
 
 def paragraph_digests(text: bytes) -> list[int]:
     """A 63-bit digest per paragraph. A repeated paragraph gets a new one each time."""
-    paragraphs = Counter(filter(None, map(bytes.strip, text.split(b"\n"))))
+    paragraphs = Counter(filter(None, _paragraphs(text)))
     return [
         xxh3_64_intdigest(paragraph, repeat) >> 1
         for paragraph, times in paragraphs.items()
@@ -105,6 +110,14 @@ def paragraph_digests(text: bytes) -> list[int]:
     ]
 
 
+def _paragraphs(text: bytes) -> Iterator[bytes]:
+    for line in map(bytes.strip, text.split(b"\n")):
+        if len(line) <= _LONGEST_PARAGRAPH:
+            yield line
+        else:
+            yield from map(bytes.strip, _SENTENCE_END.sub(rb"\1\n", line).split(b"\n"))
+
+
 def _against(digests: Sequence[int], table: list[int], other: bytes) -> tuple:
     width = len(table) // _ROWS
     other_digests = paragraph_digests(other)

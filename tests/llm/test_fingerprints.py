@@ -53,6 +53,15 @@ def test_stored_fingerprints_tell_a_small_change_in_a_long_text(spark):
     assert [tuple(row) for row in untold] == [(None, None, None)] * 3
 
 
+@pytest.mark.parametrize("stop", [". ", "! ", "。"])
+def test_a_small_edit_to_a_text_without_line_breaks_is_a_small_change(spark, stop):
+    old = numbered(200).replace("\n", stop)
+    docs = documents(spark, [(1, old, old.replace("paragraph 77", "new"))], ", later string")
+    (row,) = compare_versions(docs, {"change": "later"}).collect()
+    assert row.change.likeness == pytest.approx(199 / 201)
+    assert row.change.removed == paragraph_digests(f"paragraph 77{stop}".encode())
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert tuples(with_fingerprint(docs)) == tuples(compare_versions(docs, {"same": "text"})) == []
