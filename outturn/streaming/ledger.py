@@ -37,21 +37,29 @@ def drop_resent_rows(
     expires; a batch costs a lookup per posting, however long the history is. `state_partitions`,
     by default the session's shuffle partitions, is fixed by the job's first start.
 
-    `dropDuplicates` would send every copy of a posting to one task. An aggregation merges copies
-    before the shuffle: a posting is new if the first and the last batch that had it are the same.
+    `dropDuplicates` would send every copy of a posting to one task. Counting merges copies before
+    the shuffle: a posting is new if this batch has all the copies that ever arrived.
     """
     postings = expense_rows.select(*POSTING)
-    first_seen = (
-        postings.where("id IS NOT NULL")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*POSTING)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    passing = first_seen.unionByName(postings.where("id IS NULL"))
-    table = job.table("postings")
-    table.create_if_missing(passing.schema)
+    ever = postings.where("id IS NOT NULL").groupBy(*POSTING).agg(F.expr("count(*) AS ever"))
+    counted = ever.selectExpr("*", "0 AS now").union(postings.selectExpr("*", "0", "1"))
+    table = job.output("postings", counted, _first_arrivals)
+
+    def append(batch: DataFrame, load: str) -> None:
+        table.put(_first_arrivals(batch), load)
+
     partitions = str(state_partitions or shuffle_width(job.spark))
     with scoped_settings(job.spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
-        return job.for_each_batch(passing, table.put, mode="update")
+        return job.for_each_batch(counted, append, mode="update")
+
+
+def _first_arrivals(counted: DataFrame) -> DataFrame:
+    """Equal rows without an id are counted per input partition, so they stay spread over tasks."""
+    passing = "if(id IS NULL, sum(now), int(sum(now) = sum(ever)))"
+    return (
+        counted.withColumn("origin", F.expr("if(id IS NULL, spark_partition_id(), 0)"))
+        .groupBy(*POSTING, "origin")
+        .agg(F.expr(f"int({passing}) AS passing"))
+        .withColumn("copy", F.expr("explode(array_repeat(true, passing))"))
+        .select(*POSTING)
+    )

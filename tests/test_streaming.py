@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn import schemas
@@ -116,7 +117,8 @@ def test_latest_rates(feed, odd_tables):
     assert_same_rows(stored, stated(odd_tables, "stream_latest_rates"))
 
 
-def test_copies_are_dropped_across_restarts_and_corrections_pass(feed):
+def test_copies_are_dropped_across_restarts_even_if_the_clock_stands_still(feed, monkeypatch):
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(USUAL))
     original, corrected = expense_row(department=None), expense_row(department=None, amount="11")
     resent = expense_row(department=None, received=USUAL + timedelta(days=900))
     unnumbered = expense_row(row_id=None)
