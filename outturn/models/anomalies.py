@@ -6,8 +6,8 @@ in a thousand scores about 10. The scores share this unit, so they can be added,
 names the reason. Nothing has to be labelled or tuned.
 
 The ledger is read twice, once to count and once to score. The counts are added up before they are
-shuffled. Scoring shuffles the ledger once for each table of counts that is too large to broadcast,
-as the two that are kept per project will be.
+shuffled. Scoring shuffles the ledger once for each table of counts that is too large to broadcast.
+The two that are kept per project will be, so they are first joined into one.
 """
 
 from datetime import date
@@ -32,6 +32,9 @@ _TRAITS = {
 # An amount's class is its distance, in doublings, from the geometric mean of this group.
 _AMOUNT_GROUP = ("project_id", "category")
 
+# What a row's own project has to say about it follows from these columns.
+_HABIT = (*_AMOUNT_GROUP, "stated_currency")
+
 _SHOWN = (
     "project_id",
     "id",
@@ -59,11 +62,17 @@ def score_entries(expenses: DataFrame, closed_through: date = CLOSED_THROUGH) ->
         .agg(F.expr("int(rint(sum(magnitude * class_rows) / sum(class_rows))) AS usual_magnitude")),
         "usual",
     )
-    counts["amount"] = _with_doublings(counts["amount"], usual)
-    scored = _with_doublings(rows, usual)
-    for trait, (peers, classes) in _TRAITS.items():
+    counts["amount"] = _with_doublings(lookup(counts["amount"], usual, _AMOUNT_GROUP))
+
+    def with_score(rows: DataFrame, trait: str) -> DataFrame:
+        peers, classes = _TRAITS[trait]
         rarity = _rarity(counts[trait], peers, classes, f"{trait}_score")
-        scored = lookup(scored, rarity, [*peers, *classes])
+        return lookup(rows, rarity, [*peers, *classes])
+
+    habits = lookup(counts["currency"].select(*_HABIT), usual, _AMOUNT_GROUP)
+    scored = _with_doublings(lookup(rows, measured(with_score(habits, "currency")), _HABIT))
+    for trait in ("amount", "labels", "arrival"):
+        scored = with_score(scored, trait)
     scores = [f"{trait}_score" for trait in _TRAITS]
     ranked = ", ".join(f"struct({trait}_score AS score, '{trait}' AS trait)" for trait in _TRAITS)
     return scored.selectExpr(
@@ -90,6 +99,7 @@ def _count_traits(rows: DataFrame) -> dict[str, DataFrame]:
     """`class_rows` for every trait, in one pass. Amounts are still counted by their magnitude."""
     groupings = {trait: [*peers, *classes] for trait, (peers, classes) in _TRAITS.items()}
     groupings["amount"] = [*_AMOUNT_GROUP, "is_open", "sign", "magnitude"]
+    groupings["currency"] = list(_HABIT)
     columns = dict.fromkeys(name for grouping in groupings.values() for name in grouping)
     # A grouping's last column is in no other, and so identifies it.
     cases = [f"WHEN grouping({names[-1]}) = 0 THEN '{trait}'" for trait, names in groupings.items()]
@@ -102,9 +112,8 @@ def _count_traits(rows: DataFrame) -> dict[str, DataFrame]:
     return {trait: counts.where(f"trait = '{trait}'") for trait in groupings}
 
 
-def _with_doublings(rows: DataFrame, usual: DataFrame) -> DataFrame:
-    compared = lookup(rows, usual, _AMOUNT_GROUP)
-    return compared.selectExpr("*", "magnitude - usual_magnitude AS doublings")
+def _with_doublings(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "magnitude - usual_magnitude AS doublings")
 
 
 def _rarity(counts: DataFrame, peers: list[str], classes: list[str], name: str) -> DataFrame:

@@ -66,7 +66,7 @@ def rows_read_and_shuffled(spark, job_group: str) -> tuple[int, int]:
     return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
 
 
-@pytest.mark.parametrize("name, shuffles", [("gold", 2), ("expense_anomaly_scores", 7)])
+@pytest.mark.parametrize("name, shuffles", [("gold", 2), ("expense_anomaly_scores", 6)])
 def test_no_join_is_run_only_to_feed_a_sample(as_if_large, tmp_path, name, shuffles):
     ledger = [expense_row(row_id=n, department=str(n % 2000)) for n in range(100_000)]
     budget = [budget_row()]
