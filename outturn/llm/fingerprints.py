@@ -101,13 +101,18 @@ def compare_versions(docs: DataFrame, versions: Mapping[str, str], width: int =
 
 
 def paragraph_digests(text: bytes) -> list[int]:
-    """A 63-bit digest per paragraph. A repeated paragraph gets a new one each time."""
+    """A 63-bit digest per paragraph. A repeated paragraph gets a new one each time.
+
+    No digest is listed twice, since no table of any size could peel it. The number of the repeat
+    is hashed with the text: as a seed it would make paragraphs of up to three bytes collide.
+    """
     paragraphs = Counter(filter(None, _paragraphs(text)))
-    return [
-        xxh3_64_intdigest(paragraph, repeat) >> 1
+    digests = (
+        xxh3_64_intdigest(b"%b\n%d" % (paragraph, repeat)) >> 1
         for paragraph, times in paragraphs.items()
         for repeat in range(times)
-    ]
+    )
+    return list(dict.fromkeys(digests))
 
 
 def _paragraphs(text: bytes) -> Iterator[bytes]:

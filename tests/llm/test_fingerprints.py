@@ -62,6 +62,14 @@ def test_a_small_edit_to_a_text_without_line_breaks_is_a_small_change(spark, sto
     assert row.change.removed == paragraph_digests(f"paragraph 77{stop}".encode())
 
 
+def test_repeats_of_very_short_paragraphs_get_digests_of_their_own(spark):
+    text = "\n".join([str(n) for n in range(1000)] * 8)
+    assert len(set(paragraph_digests(text.encode()))) == 8000
+    docs = documents(spark, [(1, text, "7")], ", later string")
+    (row,) = compare_versions(docs, {"change": "later"}).collect()
+    assert (len(row.change.removed), row.change.added) == (7999, [])
+
+
 def test_no_rows_give_no_rows(spark):
     docs = documents(spark, [])
     assert tuples(with_fingerprint(docs)) == tuples(compare_versions(docs, {"same": "text"})) == []
