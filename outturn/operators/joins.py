@@ -74,6 +74,9 @@ def spread_join(
 
     `samples` are the two sides as computed from `sampled` source rows. Without them, sides that
     are costly to compute are written down, so that drawing a sample does not repeat that work.
+
+    Neither side is ever broadcast. Spark would judge it by its files, which say little about rows
+    that were multiplied since or that compress well.
     """
     if samples is None:
         left, right = measured(left), measured(right)
@@ -83,6 +86,7 @@ def spread_join(
     if grids:
         left, right = measured(left), measured(right)
     left, right = (side.withColumn("_slot", F.expr(hashed)) for side in (left, right))
+    right = right.hint("merge")
     if not grids:
         return null_safe_join(left, right, ["_slot", *keys]).drop("_slot")
     is_hot = F.expr(is_among("_slot", list(grids)))

@@ -209,3 +209,11 @@ def test_links_are_followed_to_their_end_or_found_to_loop(spark):
     walks = follow_links(table(spark, "start int, reached int, outcome string", chain + loop))
     assert_same_rows(walks.where("outcome IS NOT NULL"), [(n, 0, "end", n) for n in range(1, 70)])
     assert walks.where("outcome IS NULL").count() == len(loop)
+
+
+def test_multiplied_rows_of_a_small_table_are_not_broadcast(spark):
+    ids = table(spark, "id string", [(f"P{number:04d}",) for number in range(50)])
+    typed = with_edit_keys(table(spark, "typed string", [("PO007",)]), "typed")
+    close = spread_join(typed, with_edit_keys(ids, "id"), ["edit_key"]).select("typed", "id")
+    assert tuples(close) == [("PO007", "P0007")]
+    assert "Broadcast" not in physical_plan(close)
