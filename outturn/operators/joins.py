@@ -76,27 +76,29 @@ def spread_join(
     are costly to compute are written down, so that drawing a sample does not repeat that work.
 
     Neither side is ever broadcast. Spark would judge it by its files, which say little about rows
-    that were multiplied since or that compress well.
+    that were multiplied since or that compress well. Rows are sorted by `keys`, so put the most
+    varied one first.
     """
     if samples is None:
         left, right = measured(left), measured(right)
         samples = sampled(left), sampled(right)
     hashed = key_hash(left, keys)
     grids = hot_join_grids(*samples, hashed)
-    if grids:
-        left, right = measured(left), measured(right)
-    left, right = (side.withColumn("_slot", F.expr(hashed)) for side in (left, right))
-    right = right.hint("merge")
     if not grids:
-        return null_safe_join(left, right, ["_slot", *keys]).drop("_slot")
-    is_hot = F.expr(is_among("_slot", list(grids)))
-    ordinary = null_safe_join(left.where(~is_hot), right.where(~is_hot), ["_slot", *keys])
+        return _merge_join(left, right, keys)
+    is_hot = F.expr(is_among(hashed, list(grids)))
+    ordinary = _merge_join(left.where(~is_hot), right.where(~is_hot), keys)
+    left, right = (side.where(is_hot).withColumn("_slot", F.expr(hashed)) for side in (left, right))
     types = dict(left.dtypes)
     key = ", ".join(f"try_cast({name} AS {types[name]})" for name in keys)
-    across = _on_grid(left.where(is_hot), key, grids, "rows")
-    down = _on_grid(right.where(is_hot), key, grids, "columns")
+    across = _on_grid(left, key, grids, "rows")
+    down = _on_grid(right, key, grids, "columns")
     tiled = across.join(down.drop(*keys).hint("merge"), "_tile").drop("_tile")
-    return ordinary.drop("_slot").unionByName(tiled)
+    return ordinary.unionByName(tiled)
+
+
+def _merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return null_safe_join(left, right.hint("merge"), keys)
 
 
 def _on_grid(rows: DataFrame, key: str, grids: Mapping[int, Grid], dealt: str) -> DataFrame:

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from outturn.operators.joins import spread_join
 from outturn.operators.rows import stack
+from outturn.rates.conversion import IN_EUR
 
 # A budget line. Country follows from the project and is listed so that it appears only once.
 LINE = ("date", "project_id", "country", "department", "category")
 
+# In this order lines sort fastest, and neighbouring rows have the most in common.
+LINE_ORDER = ("project_id", "date", "department", "category", "country")
+
 
 def pair(
     budget: DataFrame, expenses: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None
@@ -21,13 +25,17 @@ def pair(
     summing; totals come from `both_sides`. Further columns of either side pass through, and one
     that both sides have is suffixed `_x` for the budget and `_y` for the expenses. For `samples`
     of the budget and the expenses, see `spread_join`.
+
+    `amount_eur` hardly compresses, so it stays out of the shuffle and is multiplied out afterwards.
     """
     clashing = set(budget.columns) & set(expenses.columns) - set(LINE)
     budget = budget.withColumnsRenamed({name: f"{name}_x" for name in clashing})
     expenses = expenses.withColumnsRenamed({name: f"{name}_y" for name in clashing})
     columns = [*budget.columns, *[name for name in expenses.columns if name not in LINE]]
-    paired = spread_join(expenses, budget, LINE, samples and samples[::-1])
-    return paired.selectExpr(*[f"`{name}`" for name in columns])
+    is_converted = {"amount_local", "rate", "amount_eur"} <= set(expenses.columns)
+    derived = {"amount_eur": IN_EUR} if is_converted else {}
+    paired = spread_join(expenses.drop(*derived), budget, LINE_ORDER, samples and samples[::-1])
+    return paired.selectExpr(*[derived.get(name, f"`{name}`") for name in columns])
 
 
 def stack_sides(budget: DataFrame, expenses: DataFrame) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from outturn.storage.files import OwnPath, SharedPath, new_folder
 
+# The codec for bulk rows. Tables that may be broadcast keep Spark's, as their file size decides.
+DENSE = "zstd"
+
 _application_folders: dict[str, OwnPath] = {}
 _block_folder: ContextVar[OwnPath | None] = ContextVar("block_folder", default=None)
 
@@ -57,10 +60,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
-def write_new_folder(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_new_folder(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str | None = None
+) -> None:
     """Write Parquet to a folder that must not exist yet and that only the caller knows of."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, mode="errorifexists", partitionBy=list(partition_by) or None)
+    writer.parquet(path, "errorifexists", list(partition_by) or None, compression=codec)
 
 
 def _application_folder(spark: SparkSession) -> OwnPath:

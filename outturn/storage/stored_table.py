@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from outturn.storage.files import OwnPath, SharedPath
-from outturn.storage.scratch import no_rows, write_new_folder
+from outturn.storage.scratch import DENSE, no_rows, write_new_folder
 
 _PART_COLUMN = "table_part"
 _ONLY_PART = "all"
@@ -168,7 +168,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = SharedPath(self.spark, f"{self.path}/data").unique_child("write")
-        write_new_folder(rows, folder.uri, partition_by)
+        write_new_folder(rows, folder.uri, partition_by, DENSE)
         name = folder.uri.rpartition("/")[2]
         _own_writes[self._commits.uri].folders[name] = folder
         return f"data/{name}"

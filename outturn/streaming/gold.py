@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.functions.periods import quarter_name
-from outturn.operators.joins import lookup
 from outturn.operators.rows import stack
-from outturn.operators.sizing import fits_a_task, measured
+from outturn.operators.sieve import Sieve
+from outturn.operators.sizing import is_small
+from outturn.operators.skew import sampled
 from outturn.plans.gold import pair, stack_sides
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget, clean_expenses
+from outturn.rates.conversion import IN_EUR
 from outturn.streaming.runtime import StreamJob
 
+# A task files this many quarters side by side. Only beyond that does it sort its rows first.
+_OPEN_QUARTERS = 32
+
 
 def pair_as_rows_arrive(
     job: StreamJob,
@@ -32,12 +37,15 @@ def pair_as_rows_arrive(
     def clean(rows: DataFrame) -> DataFrame:
         keep = ["received_at", "is_budget"]
         budget = clean_budget(rows.where("is_budget"), projects, keep)
-        return stack([budget, clean_expenses(rows.where("NOT is_budget"), projects, rates, keep)])
+        expenses = clean_expenses(rows.where("NOT is_budget"), projects, rates, keep)
+        return stack([budget, expenses.drop("amount_eur")])
 
     history = job.output("silver_history", arriving, clean)
     gold = job.output("gold", history.read([]), lambda rows: _pairs(rows, rows))
 
     def add_pairs(batch: DataFrame, load: str) -> None:
+        # A batch's session is the stream's own copy, so the caller's settings stay as they are.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_QUARTERS)
         quarters = history.put_filed(clean(batch), quarter_name("date"), load)
         new = history.read_filed(quarters, load)
         earlier = set(gold.parts()) - {load}
@@ -55,15 +63,18 @@ def _pairs(budget_from: DataFrame, expenses_from: DataFrame) -> DataFrame:
         "department", "category", "budget_eur", "project_id", "country", "date", "received_at"
     )
     expenses = expenses_from.where("NOT is_budget").drop("is_budget", "budget_eur")
-    return pair(budget, expenses).selectExpr(
+    samples = sampled(budget), sampled(expenses)
+    return pair(budget, expenses.selectExpr("*", IN_EUR), samples).selectExpr(
         "* EXCEPT (received_at_x, received_at_y)",
         "greatest(received_at_x, received_at_y) AS paired_at",
     )
 
 
 def _possible_partners(history: DataFrame, new: DataFrame) -> DataFrame:
-    """A long history narrowed to the project-months that have new rows on the other side."""
-    if fits_a_task(history):
+    """A long history narrowed to about the project-months that have new rows on the other side."""
+    if is_small(history):
         return history
-    wanted = new.selectExpr("project_id", "date", "NOT is_budget AS is_budget").distinct()
-    return lookup(history, measured(wanted), wanted.columns, "left_semi")
+    return stack(
+        Sieve(new.where(f"NOT {side}"), ["project_id", "date"]).maybe_listed(history.where(side))
+        for side in ("is_budget", "NOT is_budget")
+    )

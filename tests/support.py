@@ -1,9 +1,11 @@
 """Building small tables, and comparing results with what is expected."""
 
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
@@ -141,6 +143,34 @@ def parts_used(stored: StoredTable) -> Iterator[tuple[set[str], set[str]]]:
     written.update(part for part, _ in stored._latest().parts.items() - before.items())
 
 
+@dataclass
+class Work:
+    """What some Spark jobs have cost, as totals over their tasks."""
+
+    rows_shuffled: int = 0
+    rows_written: int = 0
+    writers_memory: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """Once the block has ended, the work of its jobs and of the streams that it started."""
+    work, tag, context = Work(), uuid.uuid4().hex, spark.sparkContext._jsc.sc()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in context.statusTracker().getJobIdsForTag(tag)]
+    for number in filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.rows_shuffled += stage.shuffleWriteRecords()
+        work.rows_written += stage.outputRecords()
+        work.writers_memory += stage.peakExecutionMemory() if stage.outputRecords() else 0
+
+
 def within_one_edit(a: str, b: str) -> bool:
     """Whether two texts are equal but for at most one inserted, deleted or replaced character."""
     shared = next((n for n, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), None)

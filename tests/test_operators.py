@@ -16,6 +16,7 @@ from outturn.operators.medians import with_group_median
 from outturn.operators.near_match import with_edit_keys
 from outturn.operators.ordering import first_per_group, with_preceding, with_rank, with_row_number
 from outturn.operators.rows import greatest_per_key
+from outturn.operators.sieve import Sieve
 from outturn.operators.sizing import is_small, measured
 from outturn.operators.skew import split_hot_groups
 from outturn.session import scoped_settings
@@ -217,3 +218,13 @@ def test_multiplied_rows_of_a_small_table_are_not_broadcast(spark):
     close = spread_join(typed, with_edit_keys(ids, "id"), ["edit_key"]).select("typed", "id")
     assert tuples(close) == [("PO007", "P0007")]
     assert "Broadcast" not in physical_plan(close)
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20], ids=["crowded", "roomy"])
+def test_a_sieve_sets_no_listed_row_aside(spark, monkeypatch, words):
+    monkeypatch.setattr("outturn.operators.sieve._WORDS", words)
+    listed = {None, *(f"k{number}" for number in range(20))}
+    sieve = Sieve(table(spark, "key string", zip(listed)), ["key"])
+    passed, aside = tuples(sieve.maybe_listed(skewed(spark))), tuples(sieve.unlisted(skewed(spark)))
+    assert aside and not listed & {key for key, _, _ in aside}
+    assert_same_rows(passed + aside, ROWS)

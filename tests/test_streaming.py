@@ -28,6 +28,7 @@ from tests.support import (
     stated,
     table,
     tuples,
+    work_done,
     write_files,
     write_tables,
 )
@@ -233,3 +234,22 @@ def test_a_landed_file_is_ingested_once(spark, projects, tmp_path):
     assert dict(tuples(stored)) == {"T1.db": 1, "T2.db": 2}
     audit = job.table("ingest_audit").read().select("file_name", "status")
     assert_same_rows(audit, [("T1.db", "loaded"), ("T2.db", "loaded"), ("T3.db", "unreadable")])
+
+
+def test_a_late_budget_neither_copies_nor_shuffles_the_whole_history(as_if_large, tmp_path):
+    names = [f"P{number}" for number in range(20)]
+    registry = [(name, "Testland", "EUR") for name in names]
+    feed = Feed(as_if_large, tmp_path, write_tables(tmp_path / "in", project_registry=registry))
+    spent = [expense_row(name, category=str(n)) for name in names for n in range(200)]
+    planned = [budget_row("P3", category="7")]
+    sides = [
+        feed.stream(name, [arrow_table(INPUT_TABLES[name], rows) for rows in deliveries])
+        for name, deliveries in {"budget_rows": ([], planned), "expense_rows": (spent, [])}.items()
+    ]
+    for number in range(2):
+        feed.deliver(number)
+        with work_done(as_if_large) as work:
+            gold.pair_as_rows_arrive(feed.job, *sides, *feed.static).awaitTermination()
+    pairs = feed.job.table("gold").read().select("project_id", "category", "amount_eur")
+    assert tuples(pairs) == [("P3", "7", 10.0)]
+    assert 0 < work.rows_shuffled < len(spent) / 4 and work.rows_written < 100
