@@ -1,12 +1,14 @@
 """Task-side reading of the `expenses` table of one SQLite ledger, whole or by key range.
 
 A closed ledger on a mounted file system is opened in place as immutable, so that no lock or
-journal is touched and any number of tasks can read it at once. SQLite can open nothing else without
-writing to it. So a ledger in another store, or one with committed changes in a write-ahead side
-file, is streamed to a copy that only the task sees and that lasts only as long as it reads.
+journal is touched and any number of tasks can read it at once. One with a write-ahead side file is
+opened in place too: read-only, without locks, with the side file's index in the task's memory and
+with no checkpoint at the end. A ledger in another store, or one whose files SQLite would tidy up,
+is streamed to a copy that only the task sees and that lasts only as long as it reads.
 """
 
 import math
+import os
 import shutil
 import sqlite3
 import tempfile
@@ -40,10 +42,10 @@ Bounds = tuple[tuple | None, tuple | None]
 def plan_slices(uri: str, size: int, slice_bytes: int) -> list[Bounds]:
     """Key ranges that together cover the table, each with as many rows as `slice_bytes` suggests.
 
-    Where every slice needs its own copy of the ledger, fewer and longer slices are worthwhile:
-    their length and their number then both grow with the square root of its size.
+    Where every slice has to copy the ledger or to index its side file, fewer and longer slices are
+    worthwhile: their length and their number then both grow with the square root of its size.
     """
-    if _path_in_place(uri) is None:
+    if mounted_path(uri) is None or SIDE_FILE_ENDING in file_endings(uri):
         slice_bytes = math.isqrt(size * slice_bytes)
     step = max(slice_bytes // _ROW_BYTES, 1)
     with _connected(uri) as ledger:
@@ -90,21 +92,33 @@ def _as_array(cells: Sequence) -> pa.Array:
 @contextmanager
 def _connected(uri: str) -> Iterator[sqlite3.Connection]:
     with ExitStack() as cleanup:
-        if (path := _path_in_place(uri)) is not None:
-            address = f"file:{quote(path)}?mode=ro&immutable=1"
-        else:
+        if (address := _address_in_place(uri)) is None:
             folder = cleanup.enter_context(tempfile.TemporaryDirectory(prefix="outturn-ledger-"))
             address = f"file:{quote(_copy(uri, folder))}"
         try:
-            yield cleanup.enter_context(closing(sqlite3.connect(address, uri=True)))
+            ledger = cleanup.enter_context(closing(sqlite3.connect(address, uri=True)))
+            ledger.setconfig(sqlite3.SQLITE_DBCONFIG_NO_CKPT_ON_CLOSE)
+            ledger.execute("PRAGMA locking_mode = EXCLUSIVE")
+            yield ledger
         except sqlite3.OperationalError as error:
             if getattr(error, "sqlite_errorname", "").startswith(_STORAGE_FAILURES):
                 raise OSError(f"cannot read {uri}: {error}") from error
             raise
 
 
-def _path_in_place(uri: str) -> str | None:
-    return None if SIDE_FILE_ENDING in file_endings(uri) else mounted_path(uri)
+def _address_in_place(uri: str) -> str | None:
+    """How SQLite can open the ledger where it lies and leave its files alone; None if it cannot."""
+    if (path := mounted_path(uri)) is None:
+        return None
+    if SIDE_FILE_ENDING not in file_endings(uri):
+        return f"file:{quote(path)}?mode=ro&immutable=1"
+    with open(path, "rb", buffering=0) as file:
+        writes_ahead = file.read(20)[18:] == b"\x02\x02"
+    # SQLite deletes the side file of an empty database, tries to roll a journal back, and looks
+    # for the side file of a link beside the link's target.
+    if not writes_ahead or os.path.exists(f"{path}-journal") or os.path.islink(path):
+        return None
+    return f"file:{quote(path)}?mode=ro&vfs=unix-none"
 
 
 def _copy(uri: str, folder: str) -> str:

@@ -184,6 +184,42 @@ def test_only_committed_changes_in_a_side_file_count(tmp_path):
     assert {path.name: path.read_bytes() for path in copied.iterdir()} == files
 
 
+def live_files(folder: Path, changes: str) -> dict[str, bytes]:
+    """A ledger that holds the id 1, and its side file after `changes`."""
+    write_files(folder, {"T1.db": ledger_db([(1,)], "id")})
+    with closing(sqlite3.connect(folder / "T1.db", isolation_level=None)) as ledger:
+        ledger.executescript(f"PRAGMA journal_mode = WAL; PRAGMA cache_size = 1; {changes}")
+        return {name: (folder / name).read_bytes() for name in ("T1.db", "T1.db-wal")}
+
+
+@pytest.mark.parametrize(
+    "changes, damaged, expected",
+    [
+        ("INSERT INTO expenses VALUES (2)", {}, [(1,), (2,)]),
+        ("BEGIN; INSERT INTO expenses VALUES (zeroblob(1000000))", {}, [(1,)]),
+        ("INSERT INTO expenses VALUES (2)", {"T1.db-wal": b"no side file" * 50}, [(1,)]),
+    ],
+)
+def test_a_mounted_ledger_and_its_side_file_are_read_without_a_copy(
+    tmp_path, monkeypatch, changes, damaged, expected
+):
+    files = live_files(tmp_path / "live", changes) | damaged
+    copied = Path(write_files(tmp_path / "copied", files))
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path / "no room for copies"))
+    assert read_in_slices(ledger_reader, copied / "T1.db", 1)[1] == expected
+    assert {path.name: path.read_bytes() for path in copied.iterdir()} == files
+
+
+@pytest.mark.parametrize("length", [0, 1, 20, 600])
+def test_a_ledger_that_was_cut_off_keeps_its_side_file(tmp_path, length):
+    files = live_files(tmp_path / "live", "INSERT INTO expenses VALUES (2)")
+    files["T1.db"] = files["T1.db"][:length]
+    copied = Path(write_files(tmp_path / "copied", files))
+    with pytest.raises(ledger_reader.DAMAGE):
+        list(ledger_reader.read_slice(f"file:{copied}/T1.db", None))
+    assert {path.name: path.read_bytes() for path in copied.iterdir()} == files
+
+
 def test_a_storage_failure_is_not_taken_for_a_bad_file(tmp_path):
     for reader in (csv_reader, ledger_reader):
         with pytest.raises(OSError):
