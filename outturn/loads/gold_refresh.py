@@ -1,18 +1,30 @@
 """Keeping stored gold up to date without cleaning or pairing all of history again."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outturn.loads.upsert import already_applied
-from outturn.operators.joins import lookup
-from outturn.plans.gold import pair, split_sides, stack_sides
+from outturn.operators.joins import KEEP_BUNDLES, lookup
+from outturn.operators.sieve import Sieve
+from outturn.operators.sizing import short_splits, shuffle_width
+from outturn.operators.skew import sampled
+from outturn.plans.gold import LINE_ORDER, pair, split_sides, stack_sides
+from outturn.rates.conversion import IN_EUR
+from outturn.session import scoped_settings
 from outturn.storage.scratch import materialize
 from outturn.storage.stored_table import StoredTable
 
 _PROJECT_MONTH = ("project_id", "date")
 
+# Bundles of lines reach their tasks by hash, so a task needs several for the loads to even out.
+_BUNDLES_PER_TASK = 4
+
+# A load adds up to one file per bundle. Beyond this many, it gathers the parts that it rewrites.
+_MAX_FILES_PER_BUNDLE = 4
+
 
 @dataclass(frozen=True)
 class GoldStore:
@@ -30,22 +42,39 @@ class GoldStore:
     def add_load(self, load: str, budget: DataFrame, expenses: DataFrame) -> None:
         """Store newly arrived silver rows, and pair again the project-months that they touch.
 
-        No other part of either table is read or written, and a load can be repeated safely.
+        No other part of either table is read or written, and a load can be repeated safely. Lines
+        are paired in bundles that each lie in one part, so gold is filed without another shuffle.
         """
         if already_applied(self.gold, load):
             return
         bucket = f"pmod(xxhash64(project_id), {self.project_buckets})"
         part_of = F.expr(f"coalesce(left(string(date), 7), 'undated') || '.' || {bucket}")
         is_first = not self.silver.exists()
-        parts = self.silver.put_filed(stack_sides(budget, expenses), part_of, load, gather=True)
-        silver, kept = self.silver.read_filed(parts), None
+        arrived = stack_sides(budget, expenses.drop("amount_eur"))
+        parts = self.silver.put_filed(arrived, part_of, load, gather=True, order=LINE_ORDER)
+        silver, kept, files = self.silver.read_filed(parts), None, 0
         if not is_first:
             touched = self.silver.read_filed(parts, load).select(*_PROJECT_MONTH).distinct()
             touched = materialize(touched, "touched")
-            silver = materialize(lookup(silver, touched, _PROJECT_MONTH, "left_semi"), "silver")
+            sieve = Sieve(touched, _PROJECT_MONTH)
+            silver = lookup(sieve.maybe_listed(silver), touched, _PROJECT_MONTH, "left_semi")
+            silver = materialize(silver, "silver")
             if self.gold.exists():
-                kept = lookup(self.gold.read(parts), touched, _PROJECT_MONTH, "left_anti")
-        sides = split_sides(silver, budget.columns, expenses.columns)
-        paired = pair(*sides).withColumn("computed_in", F.lit(load))
+                stored = self.gold.read(parts)
+                kept, files = _untouched(stored, touched, sieve), len(stored.inputFiles())
+        spark = self.gold.spark
+        bundles = math.ceil(_BUNDLES_PER_TASK * shuffle_width(spark) / max(len(parts), 1))
+        bundle = f"date, {bucket}, pmod(hash({', '.join(LINE_ORDER)}), {bundles})"
+        sides = split_sides(silver.selectExpr("*", IN_EUR), budget.columns, expenses.columns)
+        paired = pair(*sides, tuple(map(sampled, sides)), bundle)
+        paired = paired.withColumn("computed_in", F.lit(load))
         rows = paired if kept is None else paired.unionByName(kept)
-        self.gold.replace_parts(rows, part_of, parts, load, gather=True)
+        gather = files > _MAX_FILES_PER_BUNDLE * bundles * len(parts)
+        with scoped_settings(spark, KEEP_BUNDLES | short_splits(rows)):
+            self.gold.replace_parts(rows, part_of, parts, load, gather)
+
+
+def _untouched(gold: DataFrame, touched: DataFrame, sieve: Sieve) -> DataFrame:
+    """The rows outside the `touched` project-months. Only those in doubt leave their task."""
+    cleared = lookup(sieve.maybe_listed(gold), touched, _PROJECT_MONTH, "left_anti")
+    return sieve.unlisted(gold).unionByName(cleared.hint("rebalance", "date"))

@@ -27,6 +27,9 @@ from outturn.operators.skew import (
 # Join types that never output a row of the right side on its own.
 _LEFT_DRIVEN = ("inner", "left", "left_semi", "left_anti")
 
+# Under this setting Spark leaves rows in the tasks that a join's `bundle` has dealt them to.
+KEEP_BUNDLES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -69,6 +72,7 @@ def spread_join(
     right: DataFrame,
     keys: Sequence[str],
     samples: tuple[DataFrame, DataFrame] | None = None,
+    bundle: str | None = None,
 ) -> DataFrame:
     """The inner join of two tables that may both have any number of rows per key.
 
@@ -78,6 +82,9 @@ def spread_join(
     Neither side is ever broadcast. Spark would judge it by its files, which say little about rows
     that were multiplied since or that compress well. Rows are sorted by `keys`, so put the most
     varied one first.
+
+    `bundle` is SQL over the keys. Under `KEEP_BUNDLES`, keys for which it is equal are joined in
+    one task unless they are hot, so that a later step need not shuffle their pairs again.
     """
     if samples is None:
         left, right = measured(left), measured(right)
@@ -85,9 +92,9 @@ def spread_join(
     hashed = key_hash(left, keys)
     grids = hot_join_grids(*samples, hashed)
     if not grids:
-        return _merge_join(left, right, keys)
+        return _merge_join(left, right, keys, bundle)
     is_hot = F.expr(is_among(hashed, list(grids)))
-    ordinary = _merge_join(left.where(~is_hot), right.where(~is_hot), keys)
+    ordinary = _merge_join(left.where(~is_hot), right.where(~is_hot), keys, bundle)
     left, right = (side.where(is_hot).withColumn("_slot", F.expr(hashed)) for side in (left, right))
     types = dict(left.dtypes)
     key = ", ".join(f"try_cast({name} AS {types[name]})" for name in keys)
@@ -97,8 +104,17 @@ def spread_join(
     return ordinary.unionByName(tiled)
 
 
-def _merge_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return null_safe_join(left, right.hint("merge"), keys)
+def _merge_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], bundle: str | None
+) -> DataFrame:
+    if bundle is None:
+        return null_safe_join(left, right.hint("merge"), keys)
+    left, right = (
+        side.withColumn(name, F.expr(f"xxhash64({bundle})")).repartition(name)
+        for side, name in ((left, "_bundle"), (right, "_right_bundle"))
+    )
+    joined = null_safe_join(left, right.hint("merge"), keys)
+    return joined.where("_bundle = _right_bundle").drop("_bundle", "_right_bundle")
 
 
 def _on_grid(rows: DataFrame, key: str, grids: Mapping[int, Grid], dealt: str) -> DataFrame:

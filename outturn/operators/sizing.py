@@ -14,6 +14,9 @@ _TASK_SIZES = (
 _SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<prefix>[kmgtp]?)b?")
 _PREFIXES = ("", "k", "m", "g", "t", "p")
 
+# Stored bytes for a task that holds all its rows, which take some fifteen times as much in memory.
+_HELD_BYTES = 16 * 1024**2
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
@@ -35,6 +38,12 @@ def fits_a_task(rows: DataFrame) -> bool:
     return source_bytes(rows) <= min(_size_setting(rows, name) for name in _TASK_SIZES)
 
 
+def short_splits(rows: DataFrame) -> dict[str, str]:
+    """The setting under which a task that scans for `rows` reads no more than it can hold."""
+    name = "spark.sql.files.maxPartitionBytes"
+    return {name: str(min(_size_setting(rows, name), _HELD_BYTES))}
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """`rows` with a size that is known: written out, unless they are small or a table already.
 

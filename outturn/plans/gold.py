@@ -17,14 +17,17 @@ LINE_ORDER = ("project_id", "date", "department", "category", "country")
 
 
 def pair(
-    budget: DataFrame, expenses: DataFrame, samples: tuple[DataFrame, DataFrame] | None = None
+    budget: DataFrame,
+    expenses: DataFrame,
+    samples: tuple[DataFrame, DataFrame] | None = None,
+    bundle: str | None = None,
 ) -> DataFrame:
     """Gold: every silver budget row with every silver expense row of the same line.
 
     Rows without a partner vanish and repeated rows multiply, so gold's amounts are not fit for
     summing; totals come from `both_sides`. Further columns of either side pass through, and one
     that both sides have is suffixed `_x` for the budget and `_y` for the expenses. For `samples`
-    of the budget and the expenses, see `spread_join`.
+    of the budget and the expenses, and for `bundle`, see `spread_join`.
 
     `amount_eur` hardly compresses, so it stays out of the shuffle and is multiplied out afterwards.
     """
@@ -34,7 +37,8 @@ def pair(
     columns = [*budget.columns, *[name for name in expenses.columns if name not in LINE]]
     is_converted = {"amount_local", "rate", "amount_eur"} <= set(expenses.columns)
     derived = {"amount_eur": IN_EUR} if is_converted else {}
-    paired = spread_join(expenses.drop(*derived), budget, LINE_ORDER, samples and samples[::-1])
+    samples = samples and samples[::-1]
+    paired = spread_join(expenses.drop(*derived), budget, LINE_ORDER, samples, bundle)
     return paired.selectExpr(*[derived.get(name, f"`{name}`") for name in columns])
 
 

@@ -15,7 +15,7 @@ whole, or that other tools read, is a `ParquetLayer` instead.
 
 import json
 from collections import defaultdict, deque
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -124,10 +124,18 @@ class StoredTable:
         self._commit(base, rows.schema, {**base.parts, load: self._write(rows)}, load)
 
     def put_filed(
-        self, rows: DataFrame, part_of: Column, load: str, gather: bool = False
+        self,
+        rows: DataFrame,
+        part_of: Column,
+        load: str,
+        gather: bool = False,
+        order: Sequence[str] = (),
     ) -> list[str]:
-        """`put`, as one part `<name>@<load>` for each name that `part_of` gives. Returns those."""
-        base, written = self._latest(), self._write_parts(rows, part_of, gather)
+        """`put`, as one part `<name>@<load>` for each name that `part_of` gives. Returns those.
+
+        Each file's rows are sorted by the columns in `order`.
+        """
+        base, written = self._latest(), self._write_parts(rows, part_of, gather, order)
         parts = {part: at for part, at in base.parts.items() if part.partition("@")[2] != load}
         parts |= {f"{name}@{load}": where for name, where in written.items()}
         self._commit(base, rows.schema, parts, load)
@@ -173,9 +181,12 @@ class StoredTable:
         _own_writes[self._commits.uri].folders[name] = folder
         return f"data/{name}"
 
-    def _write_parts(self, rows: DataFrame, part_of: Column, gather: bool) -> dict[str, str]:
+    def _write_parts(
+        self, rows: DataFrame, part_of: Column, gather: bool, order: Sequence[str] = ()
+    ) -> dict[str, str]:
         filed = rows.withColumn(_PART_COLUMN, part_of)
         filed = filed.hint("rebalance", _PART_COLUMN) if gather else filed
+        filed = filed.sortWithinPartitions(_PART_COLUMN, *order) if order else filed
         folder = self._write(filed, _PART_COLUMN)
         names = SharedPath(self.spark, f"{self.path}/{folder}").names(f"{_PART_COLUMN}=*")
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

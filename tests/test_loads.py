@@ -24,6 +24,7 @@ from tests.support import (
     stated,
     table,
     tuples,
+    work_done,
     write_files,
 )
 
@@ -157,3 +158,23 @@ def test_a_repaired_row_is_released_once(books, projects, rates):
     ]
     assert_same_rows(first, expected)
     assert quarantine.read().count() == outcomes.read(["second"]).count() == 2
+
+
+def test_a_refresh_shuffles_neither_new_pairs_nor_untouched_ones(as_if_large, tmp_path):
+    lines = as_if_large.range(4000).selectExpr(
+        "string(id) AS project_id",
+        "DATE '2024-02-29' AS date",
+        *(f"'made up' AS {label}" for label in ("country", "department", "category")),
+    )
+    budget = lines.selectExpr("*", "9D AS budget_eur")
+    expenses = lines.selectExpr("*", "3D AS amount_local", "2D AS rate", "6D AS amount_eur")
+    books = Books(as_if_large, str(tmp_path), str(tmp_path))
+    store = GoldStore(books.stored("gold"), books.stored("silver"))
+    with work_done(as_if_large) as first:
+        store.add_load("old", budget, expenses)
+    with work_done(as_if_large) as second:
+        store.add_load("new", budget.limit(0), expenses.where("project_id = '7'"))
+    # Both sides move once to be filed and once to be paired.
+    assert first.rows_shuffled // 4000 == 4 and second.rows_shuffled < 100
+    counts = store.gold.read().groupBy("computed_in", "amount_eur").count()
+    assert_same_rows(counts, [("old", 6.0, 3999), ("new", 6.0, 2)])
