@@ -21,6 +21,7 @@ from outturn.fiscal import HALF_CENT
 from outturn.functions.periods import period_end
 from outturn.operators.ordering import Groups, in_groups
 from outturn.operators.rows import stack
+from outturn.operators.sizing import measured
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses
 from outturn.storage.files import SharedPath
@@ -59,7 +60,8 @@ def alert_on_overspending(
             if first is not None and clock.exists() and first < int(clock.read_text()):
                 raise RowsOutOfOrder(f"{load} has rows received before those of an earlier batch")
             touched.append(_CROSSED)
-            postings = _postings(clean_expenses(batch, projects, rates, ["received_at"]))
+            # Every further cleaning of the batch would fetch and broadcast the registry again.
+            postings = measured(_postings(clean_expenses(batch, projects, rates, ["received_at"])))
             rows = stack([balances.read(touched).where("alerted_in IS NULL"), postings])
             settle = partial(_new_balances, last_instant=last or 0, load=load)
             balances.replace_parts(in_groups(rows, _GROUP, settle), F.expr(_PART), touched, load)

@@ -253,3 +253,16 @@ def test_a_late_budget_neither_copies_nor_shuffles_the_whole_history(as_if_large
     pairs = feed.job.table("gold").read().select("project_id", "category", "amount_eur")
     assert tuples(pairs) == [("P3", "7", 10.0)]
     assert 0 < work.rows_shuffled < len(spent) / 4 and work.rows_written < 100
+
+
+def test_alerts_clean_a_batch_once_even_with_a_hot_department(as_if_large, tmp_path):
+    static = {"project_registry": [("T1", "Testland", "EUR")], "budget_rows": [budget_row()]}
+    feed = Feed(as_if_large, tmp_path, write_tables(tmp_path / "in", **static))
+    spent = [expense_row(received=USUAL + timedelta(seconds=n)) for n in range(4000)]
+    stream = feed.stream("expense_rows", [arrow_table(schemas.EXPENSE_ROWS, spent)])
+    feed.deliver(0)
+    query = alerts.alert_on_overspending(feed.job, stream, feed.books.budget(), *feed.static)
+    query.awaitTermination()
+    # One reading finds the batch's time span, and the other cleans it.
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(spent)
+    assert tuples(feed.job.table("alerts").read().select("spent_eur")) == [(110.0,)]
