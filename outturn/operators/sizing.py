@@ -38,6 +38,15 @@ def fits_a_task(rows: DataFrame) -> bool:
     return source_bytes(rows) <= min(_size_setting(rows, name) for name in _TASK_SIZES)
 
 
+def tasks_to_hold(rows: DataFrame) -> int:
+    """Over how many tasks to deal `rows` so that each can hold its share.
+
+    At most 32 times the shuffle's width, since a source of unknown size counts as endless.
+    """
+    width = shuffle_width(rows.sparkSession)
+    return min(max(width, 2 * source_bytes(rows) // _HELD_BYTES), 32 * width)
+
+
 def short_splits(rows: DataFrame) -> dict[str, str]:
     """The setting under which a task that scans for `rows` reads no more than it can hold."""
     name = "spark.sql.files.maxPartitionBytes"

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outturn.operators.grouping import per_fine_group
 from outturn.operators.rows import stack, stack_tagged
 from outturn.plans.gold import LINE, both_sides
 from outturn.plans.projects import Projects
@@ -63,7 +64,7 @@ def account_for_rows(
             if(bool_or(side != '{side}'), count_if(side = '{side}'), 0) AS matched_rows)"""
         for side in ("budget", "expenses")
     ]
-    lines = silver.groupBy(*LINE).agg(F.expr(f"array({', '.join(per_side)}) AS sides"))
+    lines = per_fine_group(silver, LINE, F.expr(f"array({', '.join(per_side)}) AS sides"))
     delivered = stack_tagged(
         "side",
         {

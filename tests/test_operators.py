@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outturn.operators.graphs import follow_links, with_components
+from outturn.operators.grouping import per_fine_group
 from outturn.operators.joins import lookup, spread_join
 from outturn.operators.medians import with_group_median
 from outturn.operators.near_match import with_edit_keys
@@ -20,7 +21,7 @@ from outturn.operators.sieve import Sieve
 from outturn.operators.sizing import is_small, measured
 from outturn.operators.skew import split_hot_groups
 from outturn.session import scoped_settings
-from tests.support import assert_same_rows, physical_plan, table, tuples, within_one_edit
+from tests.support import assert_same_rows, physical_plan, table, tuples, within_one_edit, work_done
 
 _RANDOM = random.Random(7)
 
@@ -228,3 +229,11 @@ def test_a_sieve_sets_no_listed_row_aside(spark, monkeypatch, words):
     passed, aside = tuples(sieve.maybe_listed(skewed(spark))), tuples(sieve.unlisted(skewed(spark)))
     assert aside and not listed & {key for key, _, _ in aside}
     assert_same_rows(passed + aside, ROWS)
+
+
+def test_fine_groups_are_whole_and_hot_ones_are_reduced_before_the_shuffle(any_size):
+    with work_done(any_size) as work:
+        counts = dict(tuples(per_fine_group(skewed(any_size), ["key"], F.count("*"))))
+    assert counts == {key: len(group) for key, group in GROUPS.items()}
+    assert work.rows_shuffled < len(ROWS) / 2
+    assert_same_rows(per_fine_group(skewed(any_size), ["key"]), zip(GROUPS))

@@ -83,3 +83,16 @@ def test_nothing_is_broadcast_when_nothing_is_small(as_if_large, data_root):
     for name in ("gold", "historical_rate_conversion"):
         rows = QUERIES[name](as_if_large, str(data_root / "sf0.001"))
         assert "Broadcast" not in physical_plan(rows)
+
+
+def is_dealt_before_grouping(plan: str, first_key: str) -> bool:
+    """Whether both halves of the aggregation by these keys follow the shuffle."""
+    half = rf"HashAggregate\(keys=\[{first_key}#.*\n\W*"
+    return re.search(rf"{half}{half}(Project .*\n\W*)?Exchange", plan) is not None
+
+
+def test_lines_are_dealt_out_before_their_rows_are_counted(as_if_large, tmp_path):
+    ledger = [expense_row(category=str(n)) for n in range(100)]
+    write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger)
+    counts = QUERIES["layer_row_counts"](as_if_large, str(tmp_path))
+    assert is_dealt_before_grouping(physical_plan(counts), "date")
