@@ -14,7 +14,7 @@ from outturn.plans.star import MODELLED_COLUMNS
 from outturn.schemas import SchemaError
 from outturn.sources.folder import list_files, read_chunks, volume_of
 from outturn.storage.csv_export import write_csv_columns
-from outturn.storage.scratch import materialize
+from outturn.storage.scratch import DENSE, materialize
 
 _GOLD_TYPES = {
     "department": "string",
@@ -65,7 +65,7 @@ def read_gold_csv(spark: SparkSession, path: str) -> DataFrame:
     visible = list_files(spark, path).where("path NOT RLIKE '/[_.][^/]*$'")
     files = visible.selectExpr("path", "size", "'gold' AS kind")
     chunks = read_chunks(files, {"gold": list(_GOLD_TYPES)}, volume_of(files), F.expr("size = 0"))
-    chunks = materialize(chunks, "gold_csv")
+    chunks = materialize(chunks, "gold_csv", codec=DENSE)
     _require_sound(chunks, MODELLED_COLUMNS)
     extras = F.expr("map_from_arrays(extra_names, coalesce(extras, array())) AS extras")
     typed = [_parsed(name, kind).alias(name) for name, kind in _GOLD_TYPES.items()]

@@ -46,12 +46,16 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(
-    rows: DataFrame, purpose: str, lasting: bool = False, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    purpose: str,
+    lasting: bool = False,
+    partition_by: Sequence[str] = (),
+    codec: str | None = None,
 ) -> DataFrame:
     """Compute `rows` once and return them as a Parquet table of known size and without lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose, lasting)
-    write_new_folder(rows, path, partition_by)
+    write_new_folder(rows, path, partition_by, codec)
     return spark.read.schema(rows.schema).parquet(path)
 
 

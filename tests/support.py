@@ -180,6 +180,12 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
+def codecs(rows: DataFrame) -> set[str]:
+    """How the Parquet files that `rows` come from are compressed."""
+    footers = [pq.read_metadata(file.removeprefix("file://")) for file in rows.inputFiles()]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -13,6 +13,7 @@ import pytest
 from outturn import schemas
 from outturn.plans import layered
 from outturn.plans.gold import pair
+from outturn.plans.gold_csv import read_gold_csv
 from outturn.plans.layered import STAGES, LayeredRun, publish_from_parquet
 from outturn.plans.projects import Projects
 from outturn.plans.publish import publish_folder, published_row_counts, remodel_gold_csv
@@ -20,7 +21,7 @@ from outturn.plans.silver import clean_budget, clean_expenses, revalue_layer, st
 from outturn.storage.publishing import ParquetLayer
 from tests.delivered_files import HEADER, budget_csv, ledger_db
 from tests.odd_rows import budget_row, expense_row
-from tests.support import assert_same_rows, failing_midway, table, tuples, write_files
+from tests.support import assert_same_rows, codecs, failing_midway, table, tuples, write_files
 
 MONTHS = [(year, f"{month:02d}") for year in (2023, 2024, 2025) for month in range(1, 13)]
 LINES = list(product(MONTHS, [("Ops", "Fuel"), ("Ops", "Rent"), ("Care", "Drugs")]))
@@ -173,3 +174,14 @@ def test_cleaning_names_a_missing_column(spark, projects, rates):
 def test_a_project_listed_twice_is_refused(projects):
     with pytest.raises(schemas.SchemaError, match="project_registry has 2 rows"):
         Projects(projects.registry.union(projects.registry), projects.aliases).validate()
+
+
+@pytest.fixture
+def reloaded_gold(spark, tmp_path):
+    header = "department,category,budget_eur,project_id,country,date,amount_eur"
+    (tmp_path / "gold.csv").write_text(f"{header}\nOps,Fuel,1,T1,Testland,2024-02-29,2\n")
+    return read_gold_csv(spark, str(tmp_path / "gold.csv"))
+
+
+def test_the_parsed_copy_of_a_gold_csv_is_stored_densely(reloaded_gold):
+    assert codecs(reloaded_gold) == {"ZSTD"}
