@@ -1,13 +1,15 @@
 """Row-by-row streams over the incoming ledger: cleaning it, and dropping what was sent before."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from outturn.operators.sizing import shuffle_width
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_expenses
-from outturn.session import scoped_settings
+from outturn.session import scoped_settings, ship_with_tasks
 from outturn.streaming.runtime import STATE_ON_DISK, StreamJob
 
 # Two delivered rows are the same posting if they agree in all of these, exactly as sent.
@@ -37,29 +39,20 @@ def drop_resent_rows(
     expires; a batch costs a lookup per posting, however long the history is. `state_partitions`,
     by default the session's shuffle partitions, is fixed by the job's first start.
 
-    `dropDuplicates` would send every copy of a posting to one task. Counting merges copies before
-    the shuffle: a posting is new if this batch has all the copies that ever arrived.
+    `dropDuplicates` sends every copy of a posting to one task, so copies that are read together
+    are merged first. Rows are shuffled only once, to their state, and those without an id never.
     """
+    ship_with_tasks()
     postings = expense_rows.select(*POSTING)
-    ever = postings.where("id IS NOT NULL").groupBy(*POSTING).agg(F.expr("count(*) AS ever"))
-    counted = ever.selectExpr("*", "0 AS now").union(postings.selectExpr("*", "0", "1"))
-    table = job.output("postings", counted, _first_arrivals)
-
-    def append(batch: DataFrame, load: str) -> None:
-        table.put(_first_arrivals(batch), load)
-
+    numbered = postings.where("id IS NOT NULL").mapInArrow(_merge_copies, postings.schema)
+    passing = numbered.dropDuplicates().union(postings.where("id IS NULL"))
+    table = job.output("postings", passing, lambda rows: rows)
     partitions = str(state_partitions or shuffle_width(job.spark))
     with scoped_settings(job.spark, {**STATE_ON_DISK, "spark.sql.shuffle.partitions": partitions}):
-        return job.for_each_batch(counted, append, mode="update")
+        return job.for_each_batch(passing, table.put)
 
 
-def _first_arrivals(counted: DataFrame) -> DataFrame:
-    """Equal rows without an id are counted per input partition, so they stay spread over tasks."""
-    passing = "if(id IS NULL, sum(now), int(sum(now) = sum(ever)))"
-    return (
-        counted.withColumn("origin", F.expr("if(id IS NULL, spark_partition_id(), 0)"))
-        .groupBy(*POSTING, "origin")
-        .agg(F.expr(f"int({passing}) AS passing"))
-        .withColumn("copy", F.expr("explode(array_repeat(true, passing))"))
-        .select(*POSTING)
-    )
+def _merge_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()

@@ -266,3 +266,15 @@ def test_alerts_clean_a_batch_once_even_with_a_hot_department(as_if_large, tmp_p
     # One reading finds the batch's time span, and the other cleans it.
     assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(spent)
     assert tuples(feed.job.table("alerts").read().select("spent_eur")) == [(110.0,)]
+
+
+def test_postings_are_shuffled_once_and_a_flood_of_copies_not_at_all(feed):
+    postings = [expense_row(row_id=n) for n in range(1000)]
+    unnumbered = [expense_row(row_id=None)] * 500
+    delivery = arrow_table(schemas.EXPENSE_ROWS, [*postings, *unnumbered, *postings[:1] * 30_000])
+    stream = feed.stream("expense_rows", [delivery])
+    feed.deliver(0)
+    with work_done(feed.job.spark) as work:
+        ledger.drop_resent_rows(feed.job, stream).awaitTermination()
+    assert len(postings) <= work.rows_shuffled < 1.1 * len(postings)
+    assert_same_rows(feed.job.table("postings").read(), [row[:7] for row in postings + unnumbered])
