@@ -15,7 +15,7 @@ from outturn.functions.dates import date_attribute, date_columns
 from outturn.operators.joins import lookup
 from outturn.operators.ordering import with_row_number
 from outturn.operators.sizing import measured
-from outturn.storage.scratch import materialize
+from outturn.storage.scratch import DENSE, materialize
 
 
 class Dimension(NamedTuple):
@@ -118,7 +118,7 @@ def star_schema(gold: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFra
     Gold and its members are each computed once and written down, so that all seven tables
     describe the same rows and every key in the fact resolves.
     """
-    gold = materialize(gold, "gold")
+    gold = materialize(gold, "gold", codec=DENSE)
     members = materialize(label_members(gold, [*LABEL_DIMENSIONS, _DATE_AS_LABEL]), "members")
     dates = members.where("dimension = 'date'").selectExpr("try_cast(member AS date) AS date")
     fact = with_dimension_keys(gold, members).select(*FACT_COLUMNS, *carry)

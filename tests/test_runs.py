@@ -18,6 +18,7 @@ from outturn.plans.layered import STAGES, LayeredRun, publish_from_parquet
 from outturn.plans.projects import Projects
 from outturn.plans.publish import publish_folder, published_row_counts, remodel_gold_csv
 from outturn.plans.silver import clean_budget, clean_expenses, revalue_layer, store_layer
+from outturn.plans.star import star_schema
 from outturn.storage.publishing import ParquetLayer
 from tests.delivered_files import HEADER, budget_csv, ledger_db
 from tests.odd_rows import budget_row, expense_row
@@ -185,3 +186,7 @@ def reloaded_gold(spark, tmp_path):
 
 def test_the_parsed_copy_of_a_gold_csv_is_stored_densely(reloaded_gold):
     assert codecs(reloaded_gold) == {"ZSTD"}
+
+
+def test_the_stars_copy_of_gold_is_stored_densely(reloaded_gold):
+    assert codecs(star_schema(reloaded_gold.drop("extras"))["gold_df"]) == {"ZSTD"}
