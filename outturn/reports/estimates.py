@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from outturn.operators.grouping import per_fine_group
 from outturn.operators.joins import null_safe_join
 from outturn.operators.ordering import first_per_group
 
@@ -67,7 +68,8 @@ def sample_entries(expenses: DataFrame, per_country: int = 100, seed: int = 0) -
     Entries are drawn in the order of a seeded hash of project and `id`. The draw is therefore
     repeatable in any row order, and sending an entry twice does not double its chance.
     """
-    entries = expenses.where("id IS NOT NULL").select("project_id", "id", "country").distinct()
+    sent = expenses.where("id IS NOT NULL").select("project_id", "id", "country")
+    entries = per_fine_group(sent, sent.columns)
     strata = entries.groupBy("country").agg(F.expr("count(*) AS stratum_entries"))
     lottery = [F.expr(f"xxhash64({seed}, project_id, id)"), "project_id", "id"]
     drawn = first_per_group(entries, ["country"], lottery, per_country, "draw").drop("draw")

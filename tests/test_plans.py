@@ -96,3 +96,10 @@ def test_lines_are_dealt_out_before_their_rows_are_counted(as_if_large, tmp_path
     write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger)
     counts = QUERIES["layer_row_counts"](as_if_large, str(tmp_path))
     assert is_dealt_before_grouping(physical_plan(counts), "date")
+
+
+def test_entries_are_dealt_out_before_their_copies_are_merged(as_if_large, tmp_path):
+    ledger = [expense_row(row_id=n) for n in range(100)]
+    write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger)
+    sample = QUERIES["audit_sample"](as_if_large, str(tmp_path))
+    assert is_dealt_before_grouping(physical_plan(sample), "project_id")
