@@ -103,3 +103,8 @@ def test_entries_are_dealt_out_before_their_copies_are_merged(as_if_large, tmp_p
     write_tables(tmp_path, project_registry=REGISTRY, expense_rows=ledger)
     sample = QUERIES["audit_sample"](as_if_large, str(tmp_path))
     assert is_dealt_before_grouping(physical_plan(sample), "project_id")
+
+
+def test_gold_multiplies_amounts_out_only_after_its_shuffle(plan_of):
+    above, _, below = plan_of("gold").partition("Exchange hashpartitioning")
+    assert "AS amount_eur" in above and "amount_eur" not in below
