@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from outturn.operators.sizing import source_bytes
 from outturn.sources.archive import restore_folder
 from outturn.storage.files import SharedPath
-from outturn.storage.scratch import scratch_path
+from outturn.storage.scratch import DENSE, scratch_path
 from outturn.streaming.runtime import BATCH_BYTES, read_inbox
 
 DELIVERIES = 3
 
 _MIN_FILE_ROWS = 50_000
 
+# To write all deliveries in one pass, a task has to sort its whole input split. Up to this many,
+# each gets a pass of its own, in which no task holds on to any rows.
+_MAX_PASSES = 6
+
 
 def deliveries_for(table: DataFrame) -> int:
     """Into how many deliveries to cut a stored table, so that none is much above a batch's size."""
@@ -32,8 +36,14 @@ def replay_rows(rows: DataFrame, arrival: str, deliveries: int = DELIVERIES) ->
     inbox = SharedPath(spark, scratch_path(spark, "inbox"))
     # Enough files that every core has work in every delivery.
     rows_per_file = rows.count() // (deliveries * spark.sparkContext.defaultParallelism)
-    writer = _with_delivery(rows, arrival, deliveries).write.partitionBy("delivery")
-    writer.option("maxRecordsPerFile", max(rows_per_file, _MIN_FILE_ROWS)).parquet(waiting.uri)
+    options = {"maxRecordsPerFile": max(rows_per_file, _MIN_FILE_ROWS), "compression": DENSE}
+    numbered = _with_delivery(rows, arrival, deliveries)
+    if deliveries > _MAX_PASSES:
+        numbered.write.partitionBy("delivery").options(**options).parquet(waiting.uri)
+    else:
+        for number in range(deliveries):
+            own = numbered.where(f"delivery = {number}").drop("delivery")
+            own.write.options(**options).parquet(f"{waiting.uri}/delivery={number}")
     inbox.make_folder()
     stream = read_inbox(spark, inbox.uri, rows.schema, batch_bytes=None)
 

@@ -278,3 +278,10 @@ def test_postings_are_shuffled_once_and_a_flood_of_copies_not_at_all(feed):
         ledger.drop_resent_rows(feed.job, stream).awaitTermination()
     assert len(postings) <= work.rows_shuffled < 1.1 * len(postings)
     assert_same_rows(feed.job.table("postings").read(), [row[:7] for row in postings + unnumbered])
+
+
+def test_a_replay_cuts_deliveries_without_holding_their_rows(spark):
+    spent = [expense_row(row_id=n, received=USUAL + timedelta(days=n % 9)) for n in range(90)]
+    with work_done(spark) as work:
+        replay.replay_rows(table(spark, schemas.EXPENSE_ROWS, spent), "received_at")
+    assert (work.rows_written, work.writers_memory) == (len(spent), 0)
