@@ -285,3 +285,21 @@ def test_a_replay_cuts_deliveries_without_holding_their_rows(spark):
     with work_done(spark) as work:
         replay.replay_rows(table(spark, schemas.EXPENSE_ROWS, spent), "received_at")
     assert (work.rows_written, work.writers_memory) == (len(spent), 0)
+
+
+@pytest.mark.parametrize("query", ["stream_delivery_quality"])
+def test_a_stream_is_fed_without_a_sort_even_if_all_arrived_at_once(
+    spark, tmp_path, monkeypatch, query
+):
+    replays = []
+
+    def watched_replay(*arguments):
+        with work_done(spark) as work:
+            replays.append(work)
+            return replay.replay_rows(*arguments)
+
+    monkeypatch.setattr(queries, "replay_rows", watched_replay)
+    spent = [expense_row(row_id=n) for n in range(9)]
+    write_tables(tmp_path, project_registry=[("T1", "Testland", "EUR")], expense_rows=spent)
+    assert_same_rows(getattr(queries, query)(spark, str(tmp_path)), stated(tmp_path, query))
+    assert [(work.rows_written, work.writers_memory) for work in replays] == [(len(spent), 0)]
