@@ -287,7 +287,7 @@ def test_a_replay_cuts_deliveries_without_holding_their_rows(spark):
     assert (work.rows_written, work.writers_memory) == (len(spent), 0)
 
 
-@pytest.mark.parametrize("query", ["stream_delivery_quality"])
+@pytest.mark.parametrize("query", ["stream_delivery_quality", "stream_silver_expenses"])
 def test_a_stream_is_fed_without_a_sort_even_if_all_arrived_at_once(
     spark, tmp_path, monkeypatch, query
 ):
