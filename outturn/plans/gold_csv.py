@@ -59,8 +59,9 @@ def export_gold_with_extras(
 def read_gold_csv(spark: SparkSession, path: str) -> DataFrame:
     """Gold from a CSV file or a folder of them, with any further columns in the map `extras`.
 
-    Every file is read by its own header, with LF or CRLF. A broken file, or one that lacks a column
-    of the star, fails at once. A date or amount that does not parse fails the job that reads it.
+    Every file is read by its own header, with LF or CRLF, and plain or as `*.gz`. A broken file, or
+    one that lacks a column of the star, fails at once. A date or amount that does not parse fails
+    the job that reads it.
     """
     visible = list_files(spark, path).where("path NOT RLIKE '/[_.][^/]*$'")
     files = visible.selectExpr("path", "size", "'gold' AS kind")

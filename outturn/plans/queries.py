@@ -162,10 +162,10 @@ def publish_star(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def gold_csv_remodel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export gold as CSV, rebuild the star schema from that export alone, and return its fact."""
+    """Export gold as gzipped CSV, rebuild the star from that export alone, and return its fact."""
     books = Books(spark, data_dir, out_dir)
     gold_path = f"{books.out_dir}/gold_df"
-    write_csv(books.gold(), gold_path)
+    write_csv(books.gold(), gold_path, packed=True)
     return remodel_gold_csv(spark, gold_path, books.out_dir).read("fact_expenses")
 
 

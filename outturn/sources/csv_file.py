@@ -3,11 +3,13 @@
 Spark's CSV source matches columns by position and mends broken rows one at a time. These files
 each bring their own header and are to be rejected whole when broken: by invalid UTF-8, an unclosed
 quote or a row longer than the header. Records end at LF or CRLF; a lone CR is text, and so is
-whatever follows a closing quote.
+whatever follows a closing quote. A file named `*.gz` is unpacked as it is read.
 """
 
+import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from itertools import pairwise, zip_longest
 
@@ -22,7 +24,12 @@ class BrokenCsv(ValueError):
 
 
 # What a broken file raises. Failures of the storage itself are not listed: they fail the task.
-DAMAGE = (BrokenCsv, UnicodeDecodeError)
+DAMAGE = (BrokenCsv, UnicodeDecodeError, gzip.BadGzipFile, zlib.error, EOFError)
+
+PACKED_ENDING = ".gz"
+
+# About how much text of a packed file is held at a time.
+_BLOCK_BYTES = 8 * 1024 * 1024
 
 # The longest start of a text that leaves no quoted field open. A quote opens a field only at
 # the field's start; anywhere else it is an ordinary character.
@@ -34,7 +41,12 @@ _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def plan_slices(uri: str, size: int, slice_bytes: int) -> list[tuple[int, int]]:
-    """Byte ranges of about `slice_bytes` that each start at a record. Only quotes are examined."""
+    """Byte ranges of about `slice_bytes` that each start at a record. Only quotes are examined.
+
+    A packed file can only be read from its start, and so is one range.
+    """
+    if uri.endswith(PACKED_ENDING):
+        return [(0, size)]
     cuts = [0]
     with _open(uri) as file:
         _read_header(file)
@@ -45,14 +57,30 @@ def plan_slices(uri: str, size: int, slice_bytes: int) -> list[tuple[int, int]]:
 
 def read_slice(uri: str, bounds: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
     """The data rows within `bounds` as text under the header's names; empty fields are null."""
+    if uri.endswith(PACKED_ENDING):
+        yield from _read_packed(uri)
+        return
     start, end = bounds or (0, None)
     with _open(uri) as file:
         header = _read_header(file)
         if start:
             file.seek(start)
         content = file.read() if end is None else file.read(end - file.tell())
+    yield _as_batch(content, header)
+
+
+def _read_packed(uri: str) -> Iterator[pa.RecordBatch]:
+    with _open(uri) as packed, gzip.open(packed) as file:
+        header = _read_header(file)
+        while True:
+            yield _as_batch(b"".join(_next_records(file, _BLOCK_BYTES)), header)
+            if not file.peek(1):
+                return
+
+
+def _as_batch(content: bytes, header: list[str]) -> pa.RecordBatch:
     columns = _regular_columns(content, len(header)) or _irregular_columns(content, len(header))
-    yield pa.record_batch(columns, names=header)
+    return pa.record_batch(columns, names=header)
 
 
 def _open(uri: str) -> io.BufferedReader:
@@ -60,7 +88,7 @@ def _open(uri: str) -> io.BufferedReader:
     return io.BufferedReader(system.open_input_file(path))
 
 
-def _read_header(file: io.BufferedReader) -> list[str]:
+def _read_header(file: io.BufferedIOBase) -> list[str]:
     if file.read(len(_BYTE_ORDER_MARK)) != _BYTE_ORDER_MARK:
         file.seek(0)
     start = file.tell()
@@ -73,14 +101,20 @@ def _read_header(file: io.BufferedReader) -> list[str]:
     return []
 
 
-def _skip_records(file: io.BufferedReader, size: int) -> bool:
+def _skip_records(file: io.BufferedIOBase, size: int) -> bool:
     """Go `size` bytes on, and then to the end of a record. False if the file had already ended."""
+    return sum(map(len, _next_records(file, size))) > 0
+
+
+def _next_records(file: io.BufferedIOBase, size: int) -> Iterator[bytes]:
+    """The next `size` bytes and the rest of their last record, piece by piece."""
     unsettled = file.read(size) + file.readline()
+    yield unsettled
     while _ends_in_quotes(unsettled):
         if not (line := file.readline()):
             raise BrokenCsv("a quote is never closed")
+        yield line
         unsettled = b'"' + line
-    return bool(unsettled)
 
 
 def _ends_in_quotes(block: bytes) -> bool:

@@ -36,6 +36,9 @@ SLICE_BYTES = 8 * 1024 * 1024
 _TASK_BYTES = 128 * 1024 * 1024
 _OPENING_BYTES = 32 * 1024
 
+# A packed file is counted as this many times its size.
+_PACKING_RATIO = 5
+
 _ROWS_PER_CHUNK = 128
 _CHUNKS_PER_BATCH = 256
 _FILES_PER_BATCH = 10_000
@@ -96,7 +99,8 @@ def deliveries_among(files: DataFrame) -> DataFrame:
 
 def volume_of(files: DataFrame) -> Volume:
     """How much there is to read in a listing."""
-    totals = files.selectExpr("count(*)", "coalesce(sum(size), 0)", "coalesce(max(size), 0)")
+    unpacked = f"size * if(endswith(path, '{csv_file.PACKED_ENDING}'), {_PACKING_RATIO}, 1)"
+    totals = files.selectExpr("count(*)", f"coalesce(sum({unpacked}), 0)", "coalesce(max(size), 0)")
     return Volume(*totals.first())
 
 

@@ -62,10 +62,10 @@ def sink_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def scan_csv_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Gold as remodelling sees it: exported as CSV and reloaded by header name."""
+    """Gold as remodelling sees it: exported as gzipped CSV and reloaded by header name."""
     books = Books(spark, data_dir, out_dir)
     path = f"{books.out_dir}/gold_csv"
-    write_csv(books.gold(), path)
+    write_csv(books.gold(), path, packed=True)
     return read_gold_csv(spark, path).drop("extras")
 
 

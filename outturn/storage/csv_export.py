@@ -29,13 +29,19 @@ _DIALECT = {
 # A file with quoted line breaks is read by a single task, so no file may grow without limit.
 ROWS_PER_FILE = 2_000_000
 
+# A gzip file cannot be read in byte ranges, so these are kept shorter.
+_PACKED = {"compression": "gzip", "maxRecordsPerFile": 200_000}
+
 _MANIFEST = "manifest.json"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV table at `path`, once the new one is complete."""
+def write_csv(rows: DataFrame, path: str, packed: bool = False) -> None:
+    """Replace the CSV table at `path`, once the new one is complete.
+
+    If `packed`, the parts are `*.csv.gz`: the same text, in a fraction of the space.
+    """
     with replacing(rows.sparkSession, path) as draft:
-        _write_new_csv(rows, draft)
+        _write_new_csv(rows, draft, packed)
 
 
 def write_csv_columns(
@@ -57,8 +63,9 @@ def write_csv_columns(
         lines.write.option("maxRecordsPerFile", ROWS_PER_FILE).text(draft, lineSep=line_end)
 
 
-def _write_new_csv(rows: DataFrame, path: str) -> None:
-    rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def _write_new_csv(rows: DataFrame, path: str, packed: bool = False) -> None:
+    parts = _PACKED if packed else {"maxRecordsPerFile": ROWS_PER_FILE}
+    rows.write.options(**_DIALECT, **parts, emptyValue="").csv(path)
 
 
 def _quoted(text: Column) -> Column:
