@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outturn.operators.sizing import is_small, measured, shuffle_width
+from outturn.operators.sizing import is_small, measured, shuffle_width, tasks_to_hold
 from outturn.operators.skew import (
     Grid,
     hot_join_grids,
@@ -44,13 +44,22 @@ def null_safe_join(
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salted: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    salted: bool = False,
+    hold_table: bool = False,
 ) -> DataFrame:
     """Attach the columns of `table`, which has at most one row per key, to `rows`.
 
     The table is broadcast if it is known to be small; pass a summary of large inputs through
     `measured` first. Otherwise both are shuffled. If `salted`, or in a session that does not split
     skewed joins, `rows` are sampled and their hot keys are salted with their partition's number.
+
+    A shuffled join sorts both sides, so a task holds all the `rows` that it is given. For a table
+    that is much the smaller side, `hold_table` has each task hold only its share of that, while
+    `rows` pass through. Such a share cannot spill, so a table too large for it is still sorted.
     """
     if is_small(table):
         return null_safe_join(rows, F.broadcast(table), keys, how)
@@ -64,6 +73,8 @@ def lookup(
     # rather than the labels decide the sort.
     rows = rows.withColumn("_slot", F.expr(row_slot))
     table = table.withColumn("_slot", F.expr(table_slot))
+    if hold_table and tasks_to_hold(table) <= width:
+        table = table.hint("shuffle_hash")
     return null_safe_join(rows, table, ["_slot", *keys], how).drop("_slot")
 
 

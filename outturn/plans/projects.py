@@ -35,7 +35,7 @@ class Projects:
 
     def with_canonical_id(self, rows: DataFrame) -> DataFrame:
         """Add `canonical_id`: the row's `project_id`, or its replacement if that is an alias."""
-        replaced = lookup(rows, self._replacements, ["project_id"])
+        replaced = lookup(rows, self._replacements, ["project_id"], hold_table=True)
         return replaced.withColumn("canonical_id", F.expr("coalesce(canonical_id, project_id)"))
 
     def resolve(
@@ -50,7 +50,7 @@ class Projects:
         facts = self._spellings if rates is None else with_rate(self._spellings, rates)
         overridden = [name for name in facts.columns if name != "project_id"]
         how = "left" if keep_unknown else "inner"
-        return lookup(rows.drop(*overridden), facts, ["project_id"], how)
+        return lookup(rows.drop(*overridden), facts, ["project_id"], how, hold_table=True)
 
     @cached_property
     def _replacements(self) -> DataFrame:

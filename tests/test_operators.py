@@ -237,3 +237,19 @@ def test_fine_groups_are_whole_and_hot_ones_are_reduced_before_the_shuffle(any_s
     assert counts == {key: len(group) for key, group in GROUPS.items()}
     assert work.rows_shuffled < len(ROWS) / 2
     assert_same_rows(per_fine_group(skewed(any_size), ["key"]), zip(GROUPS))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_held_table_gives_the_same_rows_without_a_sort(as_if_large, how):
+    names = {None: "nameless", "k1": "one", "unused": "none"}
+    listed = table(as_if_large, "key string, name string", names.items())
+    found = lookup(skewed(as_if_large), listed, ["key"], how, hold_table=True)
+    assert "Sort" not in physical_plan(found)
+    kept = [row for row in ROWS if how == "left" or row[0] in names]
+    assert_same_rows(found, [(*row, names.get(row[0])) for row in kept])
+
+
+def test_a_table_too_large_for_its_tasks_is_not_held(as_if_large):
+    vast = as_if_large.range(10**10).selectExpr("id AS value")
+    found = lookup(skewed(as_if_large), vast, ["value"], hold_table=True)
+    assert "SortMergeJoin" in physical_plan(found)

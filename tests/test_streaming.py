@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and across a crash."""
 
 import random
+import re
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
@@ -15,6 +16,7 @@ from outturn import schemas
 from outturn.plans.books import Books
 from outturn.plans.projects import Projects
 from outturn.plans.silver import clean_budget
+from outturn.storage.stored_table import StoredTable
 from outturn.streaming import alerts, gold, landing, ledger, monitors, queries, replay
 from outturn.streaming.rates import track_latest_rates
 from outturn.streaming.runtime import StreamJob, read_inbox
@@ -25,6 +27,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     parts_used,
+    physical_plan,
     stated,
     table,
     tuples,
@@ -303,3 +306,24 @@ def test_a_stream_is_fed_without_a_sort_even_if_all_arrived_at_once(
     write_tables(tmp_path, project_registry=[("T1", "Testland", "EUR")], expense_rows=spent)
     assert_same_rows(getattr(queries, query)(spark, str(tmp_path)), stated(tmp_path, query))
     assert [(work.rows_written, work.writers_memory) for work in replays] == [(len(spent), 0)]
+
+
+def assert_batches_are_not_sorted(spark, folder: Path, query: str) -> None:
+    """The query gives its stated rows, and looks projects up without sorting by them."""
+    plans, write = [], StoredTable._write
+
+    def noting_write(stored, rows, *partition_by):
+        plans.append(physical_plan(rows))
+        return write(stored, rows, *partition_by)
+
+    spent = [expense_row(row_id=n, received=USUAL + timedelta(days=n)) for n in range(9)]
+    write_tables(folder, project_registry=[("T1", "Testland", "EUR")], expense_rows=spent)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", noting_write)
+        assert_same_rows(getattr(queries, query)(spark, str(folder)), stated(folder, query))
+    sorts = [re.findall(r"Sort \[.*project_id", plan) for plan in plans if "Join" in plan]
+    assert sorts == [[]] * replay.DELIVERIES
+
+
+def test_deliveries_meet_a_large_registry_without_being_sorted(as_if_large, tmp_path):
+    assert_batches_are_not_sorted(as_if_large, tmp_path, "stream_delivery_quality")
