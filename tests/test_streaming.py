@@ -327,3 +327,7 @@ def assert_batches_are_not_sorted(spark, folder: Path, query: str) -> None:
 
 def test_deliveries_meet_a_large_registry_without_being_sorted(as_if_large, tmp_path):
     assert_batches_are_not_sorted(as_if_large, tmp_path, "stream_delivery_quality")
+
+
+def test_silver_meets_a_large_registry_without_being_sorted(as_if_large, tmp_path):
+    assert_batches_are_not_sorted(as_if_large, tmp_path, "stream_silver_expenses")
